@@ -1,0 +1,61 @@
+"""The few file operations that DataFrame readers and writers lack, on any file system Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, addressed through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def uri(self) -> str:
+        """The path with its file system, independent of the working folder."""
+        return self._system.makeQualified(self._hadoop_path).toString()
+
+    def exists(self) -> bool:
+        return self._system.exists(self._hadoop_path)
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the folder's entries that match a glob pattern."""
+        return [entry.getPath().getName() for entry in self._entries(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, found without bringing the others over from the JVM."""
+        entries = self._entries(pattern)
+        return entries[len(entries) - 1].getPath().getName() if entries else None
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create the file. It must not exist."""
+        stream = self._system.create(self._hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def publish_as(self, target: "Location") -> None:
+        """Give a finished file or folder its final name, which must be free."""
+        if target.exists():
+            raise FileExistsError(f"{target.path} already exists")
+        if not self._system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def _entries(self, pattern: str):
+        return self._system.globStatus((self / pattern)._hadoop_path) or []

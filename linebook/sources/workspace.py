@@ -1,0 +1,45 @@
+"""Work space that every executor can reach, for intermediate results that must outlive any of them."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where all tasks share one machine and one JVM."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in `spark.checkpoint.dir`.
+
+    Where it names none, local mode falls back to a temporary folder. A cluster cannot, because each of
+    its machines would see a different one.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="linebook-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once, into Parquet in the shared folder, and read them from there.
+
+    This cuts the lineage and survives the loss of executors. Unlike a checkpoint, the result can be read
+    column by column and has a known size, from which Spark decides whether a join may broadcast it.
+    """
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
