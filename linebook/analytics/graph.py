@@ -5,14 +5,16 @@ The state is written to the shared folder as the algorithms go, so plans stay sh
 at most the step in progress.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+import itertools
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from linebook.functions.cells import total
 from linebook.operators.skew import HotKeys, salted_join
-from linebook.sources.workspace import materialize
+from linebook.sources.workspace import materialize, new_folder, written_to
+
+_ITERATIONS_PER_WRITE = 5
 
 
 class Adjacency:
@@ -22,7 +24,7 @@ class Adjacency:
         self._hubs = HotKeys(stored_links, ["src"])
         keys = self._hubs.salted_on
         salted = self._hubs.salt(stored_links, spread_by=["dst"])
-        self._links = salted.repartition(self._hubs.tasks, *keys).sortWithinPartitions(*keys)
+        self._links = salted.repartition(self._hubs.sample.tasks, *keys).sortWithinPartitions(*keys)
 
     def __enter__(self) -> "Adjacency":
         self._links.persist()
@@ -42,27 +44,58 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     Scores start equal and sum to 1. A number without outgoing links shares its score among all numbers.
     """
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration")
     links = materialize(links, "links")
-    ends = links.select(F.stack(F.lit(2), "src", F.lit(True), "dst", F.lit(False)).alias("number", "leaves"))
-    degrees = ends.groupBy("number").agg(
-        F.count_if("leaves").alias("callees"), F.count_if(~F.col("leaves")).alias("callers")
-    )
-    numbers = materialize(degrees, "numbers")
+    numbers = materialize(_degrees(links), "numbers")
     count = max(numbers.count(), 1)
-    senders = numbers.where(F.col("callees") > 0).select(F.col("number").alias("src"), "callees")
-    weighted = materialize(salted_join(links, senders, on=["src"], spread_by=["dst"]), "weighted-links")
+    shares = materialize(_with_shares(links, numbers), "shares")
 
     # A score is the `base` that every number gets plus the damped sum that it `received` over links.
-    base, received = 1 / count, numbers.select("number", F.lit(0.0).alias("received"))
-    own_part = damping * F.coalesce("received", F.lit(0.0))
-    with Adjacency(weighted) as adjacency:
-        for _ in range(iterations):
-            sums = adjacency.send(received, "left").groupBy("number")
-            sums = sums.agg(F.sum((own_part + base) / F.col("callees")).alias("received"))
-            passed_on = Observation()
-            received = materialize(sums.observe(passed_on, F.sum("received").alias("total")), "scores")
-            base = (1 - damping * (passed_on.get["total"] or 0.0)) / count
-    return numbers.join(received, "number", "left").select("number", (own_part + base).alias("score"), "callers")
+    def score(base: float) -> Column:
+        return base + damping * F.coalesce("received", F.lit(0.0))
+
+    def iterate(sent: DataFrame, base: float) -> tuple[DataFrame, float]:
+        sums = sent.groupBy("number").agg(F.sum(score(base) * F.col("share")).alias("received"))
+        passed_on = Observation()
+        received = materialize(sums.observe(passed_on, total("received").alias("total")), "scores")
+        return received, (1 - damping * passed_on.get["total"]) / count
+
+    received, base = numbers.select("number", F.lit(0.0).alias("received")).limit(0), 1 / count
+    with Adjacency(materialize(_core_shares(shares, numbers), "core-shares")) as core:
+        for _ in range(iterations - 1):
+            received, base = iterate(core.send(received, "left"), base)
+    sent = salted_join(shares, received.withColumnRenamed("number", "src"), ["src"], ["dst"], "left")
+    received, base = iterate(sent.withColumnRenamed("dst", "number"), base)
+    return numbers.join(received, "number", "left").select("number", score(base).alias("score"), "callers")
+
+
+def _degrees(links: DataFrame) -> DataFrame:
+    ends = links.select(F.stack(F.lit(2), "src", F.lit(True), "dst", F.lit(False)).alias("number", "leaves"))
+    leaves = F.col("leaves")
+    return ends.groupBy("number").agg(F.count_if(leaves).alias("callees"), F.count_if(~leaves).alias("callers"))
+
+
+def _with_shares(links: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Add the `share` of its source's score that each link carries, and whether that source is ever called."""
+    senders = numbers.where(F.col("callees") > 0).select(
+        F.col("number").alias("src"), (1 / F.col("callees")).alias("share"), (F.col("callers") > 0).alias("is_called")
+    )
+    return salted_join(links, senders, on=["src"], spread_by=["dst"])
+
+
+def _core_shares(shares: DataFrame, numbers: DataFrame) -> DataFrame:
+    """A smaller graph on which the numbers that both call and are called get the same scores.
+
+    Most numbers do only one of the two. Those that are never called all have the base score, and those that
+    never call matter only by their total until the last iteration. Each kind is merged into a null end.
+    """
+    senders = numbers.where(F.col("callees") > 0).select(F.col("number").alias("dst"), F.lit(True).alias("calls"))
+    return (
+        salted_join(shares, senders, on=["dst"], spread_by=["src"], how="left")
+        .groupBy(F.when(F.col("is_called"), F.col("src")).alias("src"), F.when(F.col("calls"), F.col("dst")).alias("dst"))
+        .agg(F.sum("share").alias("share"))
+    )
 
 
 def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
@@ -75,10 +108,11 @@ def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
     numbers = links.select("src").distinct()
     labels = numbers.select(F.col("src").alias("number"), F.col("src").alias("label"))
     with Adjacency(materialize(links.union(numbers.select("src", "src")), "voting-links")) as adjacency:
-        for _ in range(iterations):
+        for done in range(1, iterations + 1):
             votes = adjacency.send(labels).groupBy("number", "label").count()
-            winner = F.min(F.struct(-F.col("count"), "label"))["label"]
-            labels = materialize(votes.groupBy("number").agg(winner.alias("label")), "labels")
+            labels = votes.groupBy("number").agg(F.min(F.struct(-F.col("count"), "label"))["label"].alias("label"))
+            if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
+                labels = materialize(labels, "labels")
     return labels
 
 
@@ -88,19 +122,21 @@ def shortest_hops(links: DataFrame, origins: DataFrame) -> DataFrame:
     `hops` is its distance and `via` the least of its neighbours that are one hop nearer.
     """
     start = origins.select("number", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via"))
-    levels = [materialize(start, "level")]
+    folder = new_folder(links.sparkSession, "levels")
+    before = frontier = written_to(start, f"{folder}/0")
     with Adjacency(materialize(links, "links")) as adjacency:
-        while not levels[-1].isEmpty():
-            reached = adjacency.send(levels[-1].select("number")).groupBy("number")
-            reached = reached.agg(F.lit(len(levels)).alias("hops"), F.min("src").alias("via"))
-            # A neighbour that was seen before lies in the last level or the one before it.
-            seen = reduce(DataFrame.union, levels[-2:])
-            levels.append(materialize(reached.join(seen, "number", "left_anti"), "level"))
-    return reduce(DataFrame.union, levels)
+        for hops in itertools.count(1):
+            if frontier.isEmpty():
+                return links.sparkSession.read.schema(start.schema).parquet(folder, recursiveFileLookup=True)
+            reached = adjacency.send(frontier.select("number")).groupBy("number")
+            reached = reached.agg(F.lit(hops).alias("hops"), F.min("src").alias("via"))
+            # A neighbour that was seen already lies in the last level or the one before it.
+            new = reached.join(frontier.union(before), "number", "left_anti")
+            before, frontier = frontier, written_to(new, f"{folder}/{hops}")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Every `number` of an undirected graph with the least number of its component as `label`.
+    """Every `number` of an undirected graph with a `label` that is shared by just its component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node moves to the first of itself
     and its neighbours in a pseudo-random order, which shrinks the graph by a constant factor in expectation.
@@ -118,8 +154,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         for _ in range(2):
             # Rename one end and turn the link around; as links run both ways, both ends have the same hubs.
             moved = hubs.join(links, move.withColumnRenamed("number", "src"), spread_by=["dst"])
-            links = moved.select(F.col("dst").alias("src"), F.col("label").alias("dst")).distinct()
-        links = materialize(links.where(F.col("src") != F.col("dst")), "links")
+            links = moved.select(F.col("dst").alias("src"), F.col("label").alias("dst"))
+        links = materialize(links.where(F.col("src") != F.col("dst")).distinct(), "links")
 
     roots = moves.pop()
     for move in reversed(moves):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linebook.functions.cells import is_filled, total
-from linebook.functions.clock import month_of
+from linebook.functions.clock import day_of, month_of
 from linebook.model import INCOMING, OUTGOING
 from linebook.operators.calls import distinct_calls, talk_seconds
 
@@ -17,7 +17,7 @@ def daily_sketches(records: DataFrame, precision: int = 14) -> DataFrame:
     A sketch takes at most 2**precision bytes; at 14 its standard error is 0.8 percent.
     """
     contact = F.nullif("dnum", F.lit("")).alias("contact")
-    calls = distinct_calls(records, F.substring("date", 1, 8).alias("day"), "pnum", contact)
+    calls = distinct_calls(records, day_of("date").alias("day"), "pnum", contact)
     return calls.groupBy("day").agg(
         F.count("*").alias("calls"),
         F.hll_sketch_agg("pnum", precision).alias("subscribers"),

@@ -1,13 +1,14 @@
 """Calls set against each other in time: the two records of one call, callbacks, and calls that overlap."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linebook.functions.cells import is_filled
 from linebook.functions.clock import SECONDS_PER_DAY, format_date, local_seconds
 from linebook.operators.calls import distinct_calls, is_incoming, is_outgoing, talk_seconds, usable_records
 from linebook.operators.ordering import in_order
-from linebook.operators.skew import HotKeys
+from linebook.operators.skew import HotKeys, salted_join
+from linebook.sources.workspace import materialize
 
 # A subscriber's timeline is swept in blocks of this many seconds, which bounds the rows of one window.
 _SWEEP_BLOCK = 1_000_000
@@ -19,29 +20,41 @@ def match_legs(records: DataFrame, tolerance: int = 5) -> DataFrame:
     That is an incoming call with the numbers swapped, at most `tolerance` seconds apart; ties go to the lowest
     `seq`. `incoming_seq` and `drift_seconds` are null where there is none.
     """
-    calls = usable_records(records).where(is_filled("dnum")).withColumn("second", local_seconds("date"))
-    subscribers = usable_records(records).select(F.col("pnum").alias("dnum")).distinct()
-    second, block = F.col("second"), 16 * (tolerance + 1)
-
-    # Only the first record of a second can win, so the length of a block bounds its list of candidates.
-    candidates = (
-        calls.where(is_incoming())
-        .groupBy(F.col("dnum").alias("pnum"), F.col("pnum").alias("dnum"), "second")
-        .agg(F.min("seq").alias("seq"))
-        .withColumn("block", F.explode(F.sequence(F.floor((second - tolerance) / block), F.floor((second + tolerance) / block))))
-        .groupBy("pnum", "dnum", "block")
-        .agg(F.collect_list(F.struct("second", "seq")).alias("candidates"))
+    block = 16 * (tolerance + 1)
+    subscribers = materialize(usable_records(records).select(F.col("pnum").alias("dnum")).distinct(), "subscribers")
+    internal = HotKeys(records, ["dnum"]).join(_legs(records, is_outgoing()), subscribers, ["seq"], "left_semi")
+    dialled = materialize(internal.distinct(), "internal-calls").withColumn("block", F.floor(F.col("second") / block))
+    candidates = _candidates_by_block(_legs(records, is_incoming()), block, tolerance)
+
+    def ranked(candidate: Column) -> Column:
+        drift = candidate["second"] - F.col("second")
+        rank = F.struct(F.abs(drift), candidate["seq"].alias("incoming_seq"), drift.alias("drift_seconds"))
+        return F.when(F.abs(drift) <= tolerance, rank)
+
+    return (
+        salted_join(dialled, candidates, on=["pnum", "dnum", "block"], spread_by=["seq"], how="left")
+        .withColumn("match", F.array_min(F.transform("candidates", ranked)))
+        .select("seq", "pnum", "dnum", "match.incoming_seq", "match.drift_seconds")
     )
-    dialled = calls.where(is_outgoing()).select("seq", "pnum", "dnum", "second", F.floor(second / block).alias("block"))
-    internal = HotKeys(dialled, ["dnum"]).join(dialled.distinct(), subscribers, ["seq"], "left_semi")
-    paired = HotKeys(dialled, ["pnum", "dnum", "block"]).join(internal, candidates, ["seq"], "left")
 
-    def ranked(candidate):
-        drift = candidate["second"] - second
-        return F.when(F.abs(drift) <= tolerance, F.struct(F.abs(drift), candidate["seq"].alias("seq"), drift.alias("drift")))
 
-    return paired.withColumn("match", F.array_min(F.transform("candidates", ranked))).select(
-        "seq", "pnum", "dnum", F.col("match.seq").alias("incoming_seq"), F.col("match.drift").alias("drift_seconds")
+def _legs(records: DataFrame, direction: Column) -> DataFrame:
+    calls = usable_records(records.where(direction & is_filled("dnum")))
+    return calls.select("seq", "pnum", "dnum", local_seconds("date").alias("second"))
+
+
+def _candidates_by_block(incoming: DataFrame, block: int, tolerance: int) -> DataFrame:
+    """For each caller, callee and block of time, the incoming calls that a call in that block could match.
+
+    Only the first record of a second can win, so the length of a block bounds its list.
+    """
+    earliest, latest = (F.floor((F.col("second") + shift) / block) for shift in (-tolerance, tolerance))
+    return (
+        incoming.groupBy(F.col("dnum").alias("pnum"), F.col("pnum").alias("dnum"), "second")
+        .agg(F.min("seq").alias("seq"))
+        .withColumn("block", F.explode(F.sequence(earliest, latest)))
+        .groupBy("pnum", "dnum", "block")
+        .agg(F.collect_list(F.struct("second", "seq")).alias("candidates"))
     )
 
 
@@ -52,7 +65,7 @@ def find_callbacks(records: DataFrame, within: int = SECONDS_PER_DAY) -> DataFra
     call takes the outgoing call that was passed last.
     """
     is_missed = is_incoming() & (F.col("length") == "0")
-    calls = usable_records(records).where(is_filled("dnum") & (is_missed | is_outgoing()))
+    calls = usable_records(records.where(is_filled("dnum") & (is_missed | is_outgoing())))
     events = calls.select(
         "seq",
         "pnum",

@@ -4,14 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linebook.functions.cells import is_filled, total, whole_number
-from linebook.functions.clock import month_of
+from linebook.functions.clock import day_of, hour_of, month_of
 from linebook.model import KEY
 from linebook.operators.calls import distinct_calls, is_incoming, is_outgoing, latest_date, talk_seconds
 from linebook.operators.ordering import first_rows
 
-# How many leading digits of a date name a period of each grain.
-GRAIN_DIGITS = {"hour": 10, "day": 8, "month": 6}
-
 UNKNOWN_AGE_BAND = -1
 MAX_AGE = 120
 
@@ -40,12 +37,12 @@ def favourite_contacts(records: DataFrame, count: int) -> DataFrame:
 
 def traffic_by_period(records: DataFrame) -> DataFrame:
     """Calls, talk time and distinct subscribers per hour, day and month, and in total."""
-    hours = distinct_calls(records, "pnum", F.substring("date", 1, 10).alias("hour"), "type", _talk())
-    periods = [F.struct(F.lit(grain), F.substring("hour", 1, digits)) for grain, digits in GRAIN_DIGITS.items()]
-    periods.append(F.struct(F.lit("total"), F.lit("all")))
+    hours = distinct_calls(records, "pnum", hour_of("date").alias("hour"), "type", _talk())
+    grains = {"hour": F.col("hour"), "day": day_of("hour"), "month": month_of("hour"), "total": F.lit("all")}
+    periods = [F.struct(F.lit(grain).alias("grain"), period.alias("period")) for grain, period in grains.items()]
     # One row per period and subscriber makes the distinct count a plain count.
     per_subscriber = (
-        hours.select("*", F.inline(F.array(*periods)).alias("grain", "period"))
+        hours.select("*", F.inline(F.array(*periods)))
         .groupBy("grain", "period", "pnum")
         .agg(*_traffic_figures())
     )

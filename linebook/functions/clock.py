@@ -2,7 +2,10 @@
 
 Arithmetic is done on *local seconds*, the seconds since 1970-01-01 00:00:00 on that same clock. A time
 zone comes in only where an instant is needed and is always an argument, so no result depends on the
-session's zone. No expression here fails on a dirty date.
+session's zone.
+
+Nearly every job looks at every date. Reading the digits as one number and dividing it is several times
+faster than Spark's date parser or a pattern, and it cannot fail on a dirty date.
 """
 
 import re
@@ -19,51 +22,79 @@ SECONDS_PER_DAY = 86_400
 # From this date on, the start of the day lies after the epoch in every zone, so its key fits 64 bits.
 EARLIEST_DATE = "19700102000000"
 
-_DATE_SHAPE = "[0-9]{8}(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]"
 
+class _DateParts:
+    """SQL for the parts of the date in a column."""
+
+    def __init__(self, column: str):
+        self.number = f"try_cast(`{column}` AS BIGINT)"
+        self.year = f"({self.number} div 10000000000 % 10000)"
+        self.month = f"({self.number} div 100000000 % 100)"
+        self.day = f"({self.number} div 1000000 % 100)"
+        self.hour = f"({self.number} div 10000 % 100)"
+        self.minute = f"({self.number} div 100 % 100)"
+        self.second = f"({self.number} % 100)"
+        self.first_of_month = f"add_months(DATE '1969-12-01', int(({self.year} - 1970) * 12 + {self.month}))"
+        self.midnight = f"(unix_date({self.first_of_month}) + {self.day} - 1) * {SECONDS_PER_DAY}"
 
-def is_valid_date(date: ColumnOrName) -> Column:
-    """Whether `date` is 14 ASCII digits that name a real time, `EARLIEST_DATE` or later. Never null."""
-    date = as_column(date)
-    well_formed = date.isNotNull() & (date >= EARLIEST_DATE) & date.rlike(rf"\A{_DATE_SHAPE}\z")
-    return well_formed & day_number(date).isNotNull()
 
+def is_valid_date(column: str) -> Column:
+    """Whether a date is 14 ASCII digits that name a real time, `EARLIEST_DATE` or later. Never null."""
+    date = _DateParts(column)
+    # Fourteen bytes that give a number of fourteen digits leave no room for a sign or a space.
+    valid = f"""
+        octet_length(`{column}`) = 14 AND {date.number} >= {EARLIEST_DATE}
+        AND {date.month} >= 1 AND {date.month} <= 12
+        AND {date.day} >= 1 AND ({date.day} <= 28 OR {date.day} <= day(last_day({date.first_of_month})))
+        AND {date.hour} < 24 AND {date.minute} < 60 AND {date.second} < 60
+    """
+    return F.expr(f"coalesce({valid}, false)")
 
-def day_number(date: ColumnOrName) -> Column:
-    """The days from 1970-01-01 to the calendar day of a valid date."""
-    iso = F.concat_ws("-", F.substring(date, 1, 4), F.substring(date, 5, 2), F.substring(date, 7, 2))
-    return F.unix_date(iso.try_cast("date"))
+
+def local_seconds(column: str) -> Column:
+    """The local seconds of a valid date."""
+    date = _DateParts(column)
+    return F.expr(f"{date.midnight} + {date.hour} * {SECONDS_PER_HOUR} + {date.minute} * 60 + {date.second}")
 
 
-def day_start(date: ColumnOrName) -> Column:
+def day_start(column: str) -> Column:
     """The local seconds of 00:00:00 on the day of a valid date."""
-    return day_number(date).cast("long") * SECONDS_PER_DAY
+    return F.expr(_DateParts(column).midnight)
 
 
-def hour_of_day(date: ColumnOrName) -> Column:
+def hour_of_day(column: str) -> Column:
     """The hour of a valid date, 0 to 23."""
-    return _two_digits(date, 9)
+    return F.expr(_DateParts(column).hour)
 
 
 def month_of(date: ColumnOrName) -> Column:
-    """The month of a valid date, as `yyyyMM`."""
+    """A valid date cut to `yyyyMM`."""
     return F.substring(date, 1, 6)
 
 
-def local_seconds(date: ColumnOrName) -> Column:
-    """The local seconds of a valid date."""
-    minutes = hour_of_day(date) * 60 + _two_digits(date, 11)
-    return day_start(date) + minutes * 60 + _two_digits(date, 13)
+def day_of(date: ColumnOrName) -> Column:
+    """A valid date cut to `yyyyMMdd`."""
+    return F.substring(date, 1, 8)
 
 
-def wall_clock(seconds: ColumnOrName) -> Column:
-    """Local seconds as a timestamp without time zone."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 SECOND") * as_column(seconds)
+def hour_of(date: ColumnOrName) -> Column:
+    """A valid date cut to `yyyyMMddHH`."""
+    return F.substring(date, 1, 10)
 
 
 def format_date(seconds: ColumnOrName) -> Column:
     """Local seconds as `yyyyMMddHHmmss`. `date_format` would pass them through the session's zone."""
-    return F.translate(wall_clock(seconds).cast("string"), "-: ", "")
+    seconds = as_column(seconds)
+    day = F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+    number = F.year(day).cast("long")
+    for part in (F.month(day), F.day(day), F.floor(seconds / SECONDS_PER_HOUR) % 24, F.floor(seconds / 60) % 60):
+        number = number * 100 + part
+    return (number * 100 + seconds % 60).cast("string")
+
+
+def wall_clock(seconds: ColumnOrName) -> Column:
+    """Local seconds as a timestamp without time zone."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 SECOND") * as_column(seconds)
 
 
 def epoch_millis(seconds: ColumnOrName, zone: str) -> Column:
@@ -74,10 +105,7 @@ def epoch_millis(seconds: ColumnOrName, zone: str) -> Column:
 def parse_date(text: str) -> int:
     """The local seconds of a job parameter, given as `yyyyMMddHHmmss` or, for midnight, `yyyyMMdd`."""
     date = text + "000000" if len(text) == 8 else text
-    if not re.fullmatch(_DATE_SHAPE, date) or date < EARLIEST_DATE:
+    parts = re.fullmatch("([0-9]{4})" + "([0-9]{2})" * 5, date)
+    if not parts or date < EARLIEST_DATE:
         raise ValueError(f"{text!r} is not a yyyyMMddHHmmss time from {EARLIEST_DATE} on")
-    return (datetime.fromisoformat(f"{date[:8]}T{date[8:]}") - datetime(1970, 1, 1)) // timedelta(seconds=1)
-
-
-def _two_digits(date: ColumnOrName, position: int) -> Column:
-    return F.substring(date, position, 2).try_cast("int")
+    return (datetime(*map(int, parts.groups())) - datetime(1970, 1, 1)) // timedelta(seconds=1)

@@ -19,7 +19,7 @@ SUFFIX_LENGTH = len(SEPARATOR) + TIME_DIGITS
 
 def reversed_time(seconds: ColumnOrName, zone: str) -> Column:
     """The 19 digits that stand in a key for local seconds in `zone`."""
-    return (F.lit(END_OF_TIME) - epoch_millis(seconds, zone)).cast("string")
+    return F.try_subtract(F.lit(END_OF_TIME), epoch_millis(seconds, zone)).cast("string")
 
 
 def series_key(subscriber: ColumnOrName, seconds: ColumnOrName, zone: str) -> Column:

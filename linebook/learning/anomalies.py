@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linebook.functions.cells import total
-from linebook.functions.clock import hour_of_day
+from linebook.functions.clock import day_of, hour_of_day
 from linebook.operators.calls import distinct_calls, is_outgoing, talk_seconds
 
 NIGHT_HOURS = (0, 5)
@@ -22,7 +22,7 @@ def daily_activity(records: DataFrame) -> DataFrame:
     calls = distinct_calls(
         records,
         "pnum",
-        F.substring("date", 1, 8).alias("day"),
+        day_of("date").alias("day"),
         hour_of_day("date").between(*NIGHT_HOURS).alias("at_night"),
         F.when(is_outgoing(), F.nullif("dnum", F.lit(""))).alias("dialled"),
         F.when(is_outgoing(), talk_seconds()).alias("talk"),

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from linebook.functions.cells import total
 from linebook.functions.clock import local_seconds, parse_date
 from linebook.learning.logistic import fit_logistic
-from linebook.operators.calls import distinct_calls, is_incoming, is_outgoing, talk_seconds
+from linebook.operators.calls import distinct_calls, is_incoming, is_outgoing, talk_seconds, usable_records
 from linebook.operators.skew import HotKeys
 from linebook.sources.workspace import materialize
 
 # Whose habits tell of a call's direction: the subscriber's, the other party's, and those of the two together.
 _LEVELS = {"line": ["pnum"], "party": ["party"], "pair": ["pnum", "party"]}
 
+_BRIEF_SECONDS = 6
+
 
 def infer_directions(records: DataFrame, learn_until: str) -> DataFrame:
     """`p_outgoing` for every call that is not learned from, with its `seq` and unchanged `type`.
@@ -23,21 +25,31 @@ def infer_directions(records: DataFrame, learn_until: str) -> DataFrame:
     teaches = (is_incoming() | is_outgoing()) & (local_seconds("date") < parse_date(learn_until))
     party = F.coalesce("dnum", F.lit("")).alias("party")
     label = F.when(teaches, is_outgoing().cast("int")).alias("label")
-    calls = materialize(distinct_calls(records, "pnum", party, "type", label, talk_seconds().alias("talk")), "calls")
+    talk = talk_seconds()
+    answer = F.when(talk == 0, "none").when(talk <= _BRIEF_SECONDS, "brief").otherwise("other").alias("answer")
 
-    described = calls
+    # The model cannot tell apart calls that agree in these columns, so it works on one row for all of them.
+    alike = ["pnum", "party", "answer"]
+    calls = distinct_calls(records, "pnum", party, answer, label)
+    described = kinds = materialize(calls.groupBy(*alike, "label").count(), "call-kinds")
     for level, keys in _LEVELS.items():
-        habits = calls.groupBy(*keys).agg(F.count("label").alias(f"{level}_calls"), total("label").alias(f"{level}_out"))
-        described = HotKeys(calls, keys).join(described, habits, spread_by=["seq"])
+        habits = kinds.groupBy(*keys).agg(
+            total(F.col("count") * F.col("label")).alias(f"{level}_out"),
+            total(F.col("count") * (1 - F.col("label"))).alias(f"{level}_in"),
+        )
+        described = HotKeys(kinds, keys).join(described, habits, spread_by=alike)
+    described = materialize(described, "described-kinds")
 
-    talk = F.col("talk")
-    features = [*map(_log_odds_of_others, _LEVELS), talk.eqNullSafe(0), F.coalesce(talk.between(1, 6), F.lit(False))]
-    p_outgoing = fit_logistic(described.where(F.col("label").isNotNull()), features, label=F.col("label"))
-    return described.where(F.col("label").isNull()).select("seq", "type", p_outgoing.alias("p_outgoing"))
+    features = [*map(_log_odds_of_others, _LEVELS), F.col("answer") == "none", F.col("answer") == "brief"]
+    is_asked = F.col("label").isNull()
+    p_outgoing = fit_logistic(described.where(~is_asked), features, label=F.col("label"), weight=F.col("count"))
+    answers = described.where(is_asked).select(*alike, p_outgoing.alias("p_outgoing"))
+    asked = usable_records(records).where(~teaches).select("seq", "type", "pnum", party, answer)
+    return HotKeys(asked, alike).join(asked.distinct(), answers, ["seq"]).select("seq", "type", "p_outgoing")
 
 
 def _log_odds_of_others(level: str) -> Column:
     """How outgoing the other known calls at a level are. With a call's own label in it, it would be a leak."""
     outgoing = F.col(f"{level}_out") - F.coalesce("label", F.lit(0))
-    known = F.col(f"{level}_calls") - F.col("label").isNotNull().cast("int")
-    return F.log((outgoing + 1) / (known - outgoing + 1))
+    incoming = F.col(f"{level}_in") - F.coalesce(1 - F.col("label"), F.lit(0))
+    return F.log((outgoing + 1) / (incoming + 1))

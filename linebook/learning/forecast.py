@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linebook.functions.clock import SECONDS_PER_HOUR, format_date, local_seconds, parse_date
+from linebook.functions.clock import SECONDS_PER_HOUR, format_date, hour_of, local_seconds, parse_date
 from linebook.operators.calls import distinct_calls
 
 _HOURS_PER_WEEK = 168
@@ -41,5 +41,5 @@ def forecast_traffic(records: DataFrame, since: str, cutoff: str, until: str, ha
         counts.withColumns({"of_day": hour % 24, "of_week": hour % _HOURS_PER_WEEK})
         .withColumn("forecast", forecast)
         .where(hour >= split)
-        .select(F.substring(format_date(hour * SECONDS_PER_HOUR), 1, 10).alias("hour"), "actual", "forecast")
+        .select(hour_of(format_date(hour * SECONDS_PER_HOUR)).alias("hour"), "actual", "forecast")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linebook.functions.cells import any_present, byte_size, total
-from linebook.functions.clock import is_valid_date, month_of
+from linebook.functions.clock import day_of, is_valid_date, month_of
 from linebook.functions.keys import SUFFIX_LENGTH, is_series_key, key_subscriber
 from linebook.functions.wire import framed_size
 from linebook.model import CALL_FIELDS, KEY
@@ -89,7 +89,7 @@ def flat_against_packed(rows: DataFrame) -> DataFrame:
         .union(dated(packed_calls(decode_bundles(rows)), False))
         .groupBy("pnum", *CALL_FIELDS)
         .agg(F.count_if("is_flat").alias("flat"), F.count_if(~F.col("is_flat")).alias("packed"))
-        .groupBy("pnum", F.substring("date", 1, 8).alias("day"))
+        .groupBy("pnum", day_of("date").alias("day"))
         .agg(
             F.sum(flat).alias("flat_calls"),
             F.sum(packed).alias("packed_calls"),
@@ -108,7 +108,7 @@ def packing_savings(rows: DataFrame) -> DataFrame:
     sizes = [byte_size(name) for name in CALL_FIELDS]
     days = (
         packable_rows(rows)
-        .groupBy("pnum", F.substring("date", 1, 8).alias("day"))
+        .groupBy("pnum", day_of("date").alias("day"))
         .agg(
             F.count("*").alias("calls"),
             F.sum(sum(sizes)).alias("flat_bytes"),

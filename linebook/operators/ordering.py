@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from linebook.functions import ColumnOrName
-from linebook.functions.literals import array_literal
+from linebook.functions.literals import array_literal, is_among
 from linebook.operators.sampling import sample_keys
 
 _SLICE = "_slice"
+_GROUP_HASH = "_group_hash"
 
 
 def cuts_passed(key: Column, cuts: Column, count: int) -> Column:
@@ -70,30 +71,29 @@ class OrderedRows:
         rows = self.rows if self.shuffled else self.rows.repartitionById(max(2, len(self.cuts) + 1), _SLICE)
         return replace(self, rows=rows.withColumn(name, value), shuffled=True)
 
-    def _in_group_of_cut(self, index: Column) -> Column:
-        cut = F.get(self.cut_array, index)
-        inside = cut.isNotNull()
-        for column in self.group:
-            inside &= cut[column].eqNullSafe(F.col(column))
-        return inside
-
     def _carried(self, summary: Column, combine: Callable) -> Column:
-        """What a row's group brings along from earlier slices. One summary per cut is fetched for it."""
+        """What a row's group brings along from earlier slices.
+
+        Only a group with a cut in it can bring anything, so at most two summaries per cut are fetched.
+        """
         if not self.cuts:
             return F.lit(None)
-        crossing = self.rows.where(self._in_group_of_cut(F.col(_SLICE)))
-        summaries = crossing.groupBy(_SLICE).agg(summary.alias("summary"))
-        by_slice = {row[_SLICE]: row.asDict(recursive=True)["summary"] for row in summaries.collect()}
+        crossing = self.rows.withColumn(_GROUP_HASH, _hash_of(self.group))
+        crossing = crossing.where(is_among(_GROUP_HASH, {cut[_GROUP_HASH] for cut in self.cuts}))
+        summaries = crossing.groupBy(_SLICE, *self.group).agg(summary.alias("summary"))
+        by_slice = {row[:-1]: row.asDict(recursive=True)["summary"] for row in summaries.collect()}
 
         by_group, at_cuts = {}, []
         for index, cut in enumerate(self.cuts):
             group = tuple(cut[column] for column in self.group)
-            by_group[group] = combine(by_group.get(group), by_slice.get(index))
+            by_group[group] = combine(by_group.get(group), by_slice.get((index, *group)))
             at_cuts.append(by_group[group])
 
         cut_before = F.col(_SLICE) - 1
-        values = array_literal(at_cuts, summaries.schema["summary"].dataType)
-        return F.when(self._in_group_of_cut(cut_before), F.get(values, cut_before))
+        same_group = F.lit(True)
+        for column in self.group:
+            same_group &= F.get(self.cut_array, cut_before)[column].eqNullSafe(F.col(column))
+        return F.when(same_group, F.get(array_literal(at_cuts, summaries.schema["summary"].dataType), cut_before))
 
 
 def in_order(
@@ -105,7 +105,7 @@ def in_order(
     distribution as `like`.
     """
     keys = (rows if like is None else like).select(*group, *order)
-    sample = sample_keys(keys)
+    sample = sample_keys(keys.withColumn(_GROUP_HASH, _hash_of(group)))
     ascending = sorted(sample.keys, key=lambda key: [(part is not None, part) for part in key])
     cuts = [ascending[len(ascending) * task // sample.tasks].asDict() for task in range(1, sample.tasks)]
     cut_array = array_literal(cuts, keys.schema)
@@ -129,3 +129,7 @@ def first_rows(rows: DataFrame, count: int, order: Sequence[ColumnOrName], group
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _hash_of(group: Sequence[str]) -> Column:
+    return F.xxhash64(*group) if group else F.lit(0)

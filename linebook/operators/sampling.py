@@ -5,31 +5,35 @@ The sample only steers which task gets a row. No result depends on it.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
 
 # The fewest rows that are worth a task of their own.
 MIN_TASK_ROWS_SETTING = "spark.linebook.minTaskRows"
 MIN_TASK_ROWS = 5_000
 
 MAX_TASKS = 16_384
-DRAWS_PER_TASK = 40
+DRAWS_PER_TASK = 50
 
 
 @dataclass(frozen=True)
 class KeySample:
-    """The number of tasks that some rows should be spread over, and about 40 of their keys per task."""
+    """The number of tasks that some rows should be spread over, and a uniform sample of their keys."""
 
     tasks: int
     keys: list[Row]
 
 
 def sample_keys(keys: DataFrame) -> KeySample:
-    """Sample the rows of `keys`. The sample's size depends on the session's parallelism, not on the data."""
+    """Sample `keys` in one pass. At most `DRAWS_PER_TASK` rows per shuffle partition are ever fetched."""
     spark = keys.sparkSession
-    count = keys.count()
-    min_rows = int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(MIN_TASK_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(max(partitions, spark.sparkContext.defaultParallelism), MAX_TASKS, count // min_rows)
-    if tasks < 2:
-        return KeySample(1, [])
-    return KeySample(tasks, keys.sample(min(1.0, tasks * DRAWS_PER_TASK / count), seed=0).collect())
+    most_tasks = min(max(partitions, spark.sparkContext.defaultParallelism), MAX_TASKS)
+    fraction = min(1.0, DRAWS_PER_TASK / int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(MIN_TASK_ROWS))))
+
+    # Drawn rows are dealt into one pot per task, and each pot keeps only its first few.
+    dealt = keys.sample(fraction, seed=0).withColumns({"_pot": F.floor(F.rand(1 << 20) * most_tasks), "_lot": F.rand(1 << 40)})
+    place = F.row_number().over(Window.partitionBy("_pot").orderBy("_lot"))
+    drawn = dealt.withColumn("_place", place).where(F.col("_place") <= DRAWS_PER_TASK).select(*keys.columns).collect()
+    tasks = round(len(drawn) / DRAWS_PER_TASK) if fraction < 1 else min(most_tasks, len(drawn))
+    return KeySample(tasks, drawn) if tasks > 1 else KeySample(1, [])

@@ -2,65 +2,86 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from linebook.functions.literals import array_literal
-from linebook.operators.sampling import sample_keys
+from linebook.operators.sampling import KeySample, sample_keys
 
 _SALT = "_salt"
 
+# A task's share of a hot key is cut into this many pieces, which stay balanced even if some hash together.
+_PIECES_PER_SHARE = 8
+
 
 class HotKeys:
     """The keys that hold more than half a task's share of some rows.
 
-    They are found once and can then serve any number of joins whose left side is distributed like those rows.
+    They are found by one pass, when first needed, and then serve any number of joins whose left side is
+    distributed like those rows.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self.on = list(on)
-        sample = sample_keys(rows.select(F.xxhash64(*on)))
-        self.tasks = sample.tasks
-        draws = Counter(key for (key,) in sample.keys)
-        task_shares = {key: count * sample.tasks / len(sample.keys) for key, count in draws.items()}
-        # Pieces of an eighth of a task stay balanced even where several hash to the same partition.
-        self.pieces = {key: round(8 * share) for key, share in task_shares.items() if share > 0.5}
+        self._rows = rows
+        self._on = list(on)
 
-    def join(self, left: DataFrame, right: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join in which every hot key is shared among several tasks.
+    @cached_property
+    def sample(self) -> KeySample:
+        return sample_keys(self._rows.select(F.xxhash64(*self._on).alias("key")))
 
-        Left rows of a hot key are salted by the columns `spread_by`, which should differ among them, and
-        its right rows are repeated for each salt. A retried task computes the same salts again.
-        """
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"a {how} join cannot be salted, as it would repeat unmatched right rows")
-        return self.salt(left, spread_by).join(self.repeat(right), self.salted_on, how).drop(_SALT)
+    @cached_property
+    def pieces(self) -> dict[int, int]:
+        """Into how many pieces each hot key is cut, by the key's hash."""
+        draws = Counter(key for (key,) in self.sample.keys)
+        shares = {key: count * self.sample.tasks / len(self.sample.keys) for key, count in draws.items()}
+        return {key: round(_PIECES_PER_SHARE * share) for key, share in shares.items() if share > 0.5}
 
     @property
     def salted_on(self) -> list[str]:
         """The columns on which the results of `salt` and `repeat` join."""
-        return [*self.on, _SALT] if self.pieces else self.on
+        return [*self._on, _SALT] if self.pieces else self._on
 
     def salt(self, left: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Deal the rows of each hot key into its pieces, by a hash so that a retried task deals the same way."""
         if not self.pieces:
             return left
         return left.withColumn(_SALT, F.pmod(F.hash(*spread_by), self._pieces_of_key()))
 
     def repeat(self, right: DataFrame) -> DataFrame:
+        """Repeat the rows of each hot key once for each of its pieces."""
         if not self.pieces:
             return right
         return right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._pieces_of_key() - 1)))
 
+    def join(self, left: DataFrame, right: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join in which no task gets all the left rows of a hot key.
+
+        The columns `spread_by` should differ among those rows. A right side that is small enough for Spark to
+        broadcast needs no salt, as the left side then stays where it is.
+        """
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join cannot be salted, as it would repeat unmatched right rows")
+        if fits_broadcast(right):
+            return left.join(F.broadcast(right), self._on, how)
+        return self.salt(left, spread_by).join(self.repeat(right), self.salted_on, how).drop(_SALT)
+
     def _pieces_of_key(self) -> Column:
         hashes = array_literal(self.pieces.keys(), LongType())
         counts = array_literal(self.pieces.values(), IntegerType())
-        return F.coalesce(F.try_element_at(F.map_from_arrays(hashes, counts), F.xxhash64(*self.on)), F.lit(1))
+        return F.coalesce(F.try_element_at(F.map_from_arrays(hashes, counts), F.xxhash64(*self._on)), F.lit(1))
 
 
 def salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Find the hot keys of `left`, which is read twice more for this, and join with `HotKeys.join`."""
+    """`HotKeys.join` with the hot keys of `left` itself."""
     return HotKeys(left, on).join(left, right, spread_by, how)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planned size of `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

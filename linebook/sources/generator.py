@@ -7,7 +7,7 @@ after any retry.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linebook.functions.clock import SECONDS_PER_DAY, day_start, format_date, parse_date, wall_clock
+from linebook.functions.clock import SECONDS_PER_DAY, format_date, parse_date, wall_clock
 from linebook.operators.ordering import number_rows
 
 # What generated calls look like: a prefix and 8 digits for each party, days 1 to 28, and 0 to 98 seconds.
@@ -33,13 +33,14 @@ def generate_calls(subscribers: DataFrame, calls_each: int, period: str, seed: i
     """Raw records with `calls_each` calls for each distinct `pnum`, in a year (`yyyy`) or on a day (`yyyyMMdd`)."""
     if len(period) not in (4, 8) or calls_each < 1:
         raise ValueError("generate at least one call, for a period written as yyyy or yyyyMMdd")
-    first_day = parse_date((period + "1231")[:8])
+    first_day = parse_date((period + "0101")[:8])
 
     def draw(field: str, choices: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(f"{seed}/{field}"), "pnum", "call"), choices)
 
     if len(period) == 4:
-        day = day_start(F.format_string(f"{period}%02d%02d", draw("month", 12) + 1, draw("day", DAYS_PER_MONTH) + 1))
+        date = F.make_date(F.lit(int(period)), draw("month", 12) + 1, draw("day", DAYS_PER_MONTH) + 1)
+        day = F.unix_date(date).cast("long") * SECONDS_PER_DAY
     else:
         day = F.lit(first_day)
     calls = (

@@ -40,6 +40,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Unlike a checkpoint, the result can be read
     column by column and has a known size, from which Spark decides whether a join may broadcast it.
     """
-    path = new_folder(rows.sparkSession, label)
+    return written_to(rows, new_folder(rows.sparkSession, label))
+
+
+def written_to(rows: DataFrame, path: str) -> DataFrame:
+    """`materialize` at a new path of the caller's choice."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

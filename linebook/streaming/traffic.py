@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linebook.functions.cells import total
-from linebook.functions.clock import SECONDS_PER_HOUR, local_seconds, wall_clock
+from linebook.functions.clock import SECONDS_PER_HOUR, hour_of, local_seconds, wall_clock
 from linebook.operators.calls import is_outgoing, talk_seconds, usable_records
 from linebook.operators.merge_rules import Totals
 from linebook.sources.table import Batch, StoredTable
@@ -24,7 +24,7 @@ def stream_traffic(
     calls = usable_records(records).select(
         "seq",
         second.alias("second"),
-        F.substring("date", 1, 10).alias("hour"),
+        hour_of("date").alias("hour"),
         is_outgoing().alias("is_outgoing"),
         talk_seconds().alias("talk"),
         (F.col("logged_at") > wall_clock(second + late_after)).alias("is_late"),

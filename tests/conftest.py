@@ -31,7 +31,7 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def tiny_tasks(spark) -> Iterator[None]:
     """Slice and salt even a few rows, as happens to many rows on a cluster."""
-    with settings(spark, {MIN_TASK_ROWS_SETTING: "1"}):
+    with settings(spark, {MIN_TASK_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
