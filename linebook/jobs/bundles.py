@@ -14,9 +14,9 @@ def load_bundles(spark: SparkSession, source: str, target: str, zone: str) -> St
 
 
 def append_late_batches(spark: SparkSession, source: str, target: str) -> StoredTable:
-    """Append late batches to the stored bundles. The same files are not appended a second time."""
+    """Append late batches to the stored bundles. A delivery that comes again is not appended again."""
     late = read_table(spark, source)
-    return StoredTable(spark, target).rewrite(lambda bundles: merge_bundles(bundles, late), Batch.of_files(late))
+    return StoredTable(spark, target).rewrite(lambda bundles: merge_bundles(bundles, late), Batch.of_delivery(late))
 
 
 def put_resent_days(spark: SparkSession, source: str, target: str) -> StoredTable:
@@ -27,7 +27,7 @@ def put_resent_days(spark: SparkSession, source: str, target: str) -> StoredTabl
 def apply_edits(spark: SparkSession, source: str, target: str) -> StoredTable:
     """Apply a log of edits to the stored bundles, once. The quarantine `edits` gets those that were skipped."""
     edits, table = read_table(spark, source), StoredTable(spark, target)
-    batch = Batch.of_files(edits)
+    batch = Batch.of_delivery(edits)
 
     def edit(bundles: DataFrame) -> DataFrame:
         edited = edit_bundles(bundles, edits)

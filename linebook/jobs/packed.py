@@ -48,18 +48,18 @@ def load_packed(spark: SparkSession, source: str, target: str, zone: str) -> Sto
     """
     records, table = read_call_records(spark, source), StoredTable(spark, target)
     rejected = rejected_records(records, need_all_fields=True)
-    table.quarantine("records").append(rejected, batch=Batch.of_files(records))
+    table.quarantine("records").append(rejected, batch=Batch.of_delivery(records))
     return table.put(encode_bundles(pack_days(usable_records(records, need_all_fields=True), zone)))
 
 
 def append_packed(spark: SparkSession, source: str, target: str, zone: str) -> StoredTable:
-    """Add a delivery of raw records after the calls that their days hold. The same files are added only once.
+    """Add a delivery of raw records after the calls that their days hold. It is added only once.
 
     An unreadable cell is left as it is, and the records meant for it join the unusable ones in the
     quarantine `records`.
     """
     records, table = read_call_records(spark, source), StoredTable(spark, target)
-    batch = Batch.of_files(records)
+    batch = Batch.of_delivery(records)
     usable = usable_records(records, need_all_fields=True)
 
     def append(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def load_calls(spark: SparkSession, source: str, target: str, zone: str) -> Stor
 def merge_calls(spark: SparkSession, source: str, target: str, zone: str) -> StoredTable:
     """Put a delivery of raw records over a table, leaving all other rows and cells alone."""
     records, table = read_call_records(spark, source), StoredTable(spark, target)
-    table.quarantine("records").append(rejected_records(records), batch=Batch.of_files(records))
+    table.quarantine("records").append(rejected_records(records), batch=Batch.of_delivery(records))
     return table.put(load_series(records, zone))
 
 

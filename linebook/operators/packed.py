@@ -48,10 +48,14 @@ def packed_calls(decoded: DataFrame) -> DataFrame:
 
 
 def append_cells(rows: DataFrame, additions: DataFrame) -> DataFrame:
-    """Add packed calls after those that the rows hold. Packed days concatenate, so nothing is decoded."""
-    stored, added = F.col(PACKED_DAY), F.col("added_cell")
-    joined = rows.join(additions.select(KEY, stored.alias("added_cell")), KEY, "full")
-    return joined.withColumn(PACKED_DAY, F.coalesce(F.concat(stored, added), stored, added)).drop("added_cell")
+    """Add encoded bundles after the calls that the rows hold. Packed days concatenate, so nothing is decoded."""
+    stored, added = F.col(PACKED_DAY), F.col("added")
+    changes = {PACKED_DAY: F.coalesce(F.concat(stored, added[PACKED_DAY]), stored, added[PACKED_DAY])}
+    if "call_count" in rows.columns:
+        stored_count = F.when(stored.isNull(), 0).otherwise(F.col("call_count"))
+        changes["call_count"] = F.coalesce(stored_count + added["call_count"], "call_count")
+    additions = additions.select(KEY, F.struct(PACKED_DAY, "call_count").alias("added"))
+    return rows.join(additions, KEY, "full").withColumns(changes).drop("added")
 
 
 def newest_first(bundles: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linebook.model import KEY
@@ -24,9 +25,10 @@ class Batch(NamedTuple):
     number: int = 0
 
     @classmethod
-    def of_files(cls, delivery: DataFrame) -> "Batch":
-        """The batch that a delivery is, known by the paths of its files as in a file stream."""
-        return cls(hashlib.sha256("\n".join(sorted(delivery.inputFiles())).encode()).hexdigest())
+    def of_delivery(cls, rows: DataFrame) -> "Batch":
+        """Name a delivery after its columns and its `seq` values, which stay the same if its files are sent again."""
+        summary = rows.agg(F.count("*"), F.min("seq"), F.max("seq"), F.bit_xor(F.xxhash64("seq"))).first()
+        return cls("delivery " + hashlib.sha256(repr((rows.columns, tuple(summary))).encode()).hexdigest())
 
 
 class StoredTable(VersionedFolder):

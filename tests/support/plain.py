@@ -6,6 +6,8 @@ from functools import cache
 
 import pytest
 
+from tests.support.frames import dataset_rows
+
 FIELDS = ("dnum", "date", "length", "type")
 NO_CALL = (None, None, None, None)
 
@@ -38,6 +40,16 @@ def call_of(row: dict | None) -> tuple:
     return tuple(row[name] for name in FIELDS) if row else NO_CALL
 
 
+def used_calls(data_dir: str) -> list[dict]:
+    """Each raw record that has a number and a valid date, once."""
+    records = {row["seq"]: row for row in dataset_rows(data_dir, "call_records")}
+    return [row for row in records.values() if row["pnum"] and moment(row["date"])]
+
+
+def talk(call: dict) -> int | None:
+    return int(call["length"]) if re.fullmatch("[0-9]{1,9}", call["length"] or "") else None
+
+
 def varint(number: int) -> bytes:
     return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
 
