@@ -5,16 +5,18 @@ The state is written to the shared folder as the algorithms go, so plans stay sh
 at most the step in progress.
 """
 
-import itertools
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linebook.functions.cells import total
 from linebook.operators.skew import HotKeys, salted_join
-from linebook.sources.workspace import materialize, new_folder, written_to
+from linebook.sources.workspace import Pile, materialize
 
 _ITERATIONS_PER_WRITE = 5
+_CONTRACTION_RADIUS = 3
+
+# No number is empty, so this one is free to stand for others.
+_NEVER_CALLED = ""
 
 
 class Adjacency:
@@ -33,10 +35,10 @@ class Adjacency:
     def __exit__(self, *_) -> None:
         self._links.unpersist()
 
-    def send(self, values: DataFrame, how: str = "inner") -> DataFrame:
+    def send(self, values: DataFrame) -> DataFrame:
         """Put the values of each `number` on the links that leave it."""
         repeated = self._hubs.repeat(values.withColumnRenamed("number", "src"))
-        return self._links.join(repeated, self._hubs.salted_on, how).withColumnRenamed("dst", "number")
+        return self._links.join(repeated, self._hubs.salted_on).withColumnRenamed("dst", "number")
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -52,22 +54,23 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     shares = materialize(_with_shares(links, numbers), "shares")
 
     # A score is the `base` that every number gets plus the damped sum that it `received` over links.
-    def score(base: float) -> Column:
-        return base + damping * F.coalesce("received", F.lit(0.0))
+    base = 1 / count
+    core = materialize(_core_shares(shares), "core-shares")
+    scores = core.select(F.col("src").alias("number")).distinct().withColumn("score", F.lit(base))
+    with Adjacency(core) as adjacency:
+        for done in range(1, iterations + 1):
+            sent = adjacency.send(scores) if done < iterations else _send_once(shares, scores)
+            sums = sent.groupBy("number").agg(F.sum(F.col("score") * F.col("share")).alias("received"))
+            passed_on = Observation()
+            received = materialize(sums.observe(passed_on, total("received").alias("total")), "scores")
+            base = (1 - damping * passed_on.get["total"]) / count
+            scores = received.select("number", (base + damping * F.col("received")).alias("score"))
+    return numbers.join(scores, "number", "left").fillna({"score": base}).select("number", "score", "callers")
 
-    def iterate(sent: DataFrame, base: float) -> tuple[DataFrame, float]:
-        sums = sent.groupBy("number").agg(F.sum(score(base) * F.col("share")).alias("received"))
-        passed_on = Observation()
-        received = materialize(sums.observe(passed_on, total("received").alias("total")), "scores")
-        return received, (1 - damping * passed_on.get["total"]) / count
 
-    received, base = numbers.select("number", F.lit(0.0).alias("received")).limit(0), 1 / count
-    with Adjacency(materialize(_core_shares(shares, numbers), "core-shares")) as core:
-        for _ in range(iterations - 1):
-            received, base = iterate(core.send(received, "left"), base)
-    sent = salted_join(shares, received.withColumnRenamed("number", "src"), ["src"], ["dst"], "left")
-    received, base = iterate(sent.withColumnRenamed("dst", "number"), base)
-    return numbers.join(received, "number", "left").select("number", score(base).alias("score"), "callers")
+def _send_once(links: DataFrame, values: DataFrame) -> DataFrame:
+    sent = salted_join(links, values.withColumnRenamed("number", "src"), on=["src"], spread_by=["dst"])
+    return sent.withColumnRenamed("dst", "number")
 
 
 def _degrees(links: DataFrame) -> DataFrame:
@@ -77,23 +80,30 @@ def _degrees(links: DataFrame) -> DataFrame:
 
 
 def _with_shares(links: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Add the `share` of its source's score that each link carries, and whether that source is ever called."""
-    senders = numbers.where(F.col("callees") > 0).select(
-        F.col("number").alias("src"), (1 / F.col("callees")).alias("share"), (F.col("callers") > 0).alias("is_called")
+    """The links with the `share` of its source's score that each carries.
+
+    Numbers that are never called all have the same score, so one stand-in takes their place. A link to itself
+    that carries nothing keeps the stand-in among the scores.
+    """
+    senders = numbers.where(F.col("callees") > 0).withColumnRenamed("number", "src")
+    shares = (
+        salted_join(links, senders, on=["src"], spread_by=["dst"])
+        .groupBy(F.when(F.col("callers") > 0, F.col("src")).otherwise(_NEVER_CALLED).alias("src"), "dst")
+        .agg(F.sum(1 / F.col("callees")).alias("share"))
     )
-    return salted_join(links, senders, on=["src"], spread_by=["dst"])
+    stand_in = links.sparkSession.range(1, numPartitions=1).select(F.lit(_NEVER_CALLED), F.lit(_NEVER_CALLED), F.lit(0))
+    return shares.union(stand_in)
 
 
-def _core_shares(shares: DataFrame, numbers: DataFrame) -> DataFrame:
-    """A smaller graph on which the numbers that both call and are called get the same scores.
+def _core_shares(shares: DataFrame) -> DataFrame:
+    """A much smaller graph that does for all iterations but the last.
 
-    Most numbers do only one of the two. Those that are never called all have the base score, and those that
-    never call matter only by their total until the last iteration. Each kind is merged into a null end.
+    Until then, the numbers that never call matter only by their total, so they are merged into a null end.
     """
-    senders = numbers.where(F.col("callees") > 0).select(F.col("number").alias("dst"), F.lit(True).alias("calls"))
+    senders = shares.select(F.col("src").alias("dst"), F.col("src").alias("sender")).distinct()
     return (
         salted_join(shares, senders, on=["dst"], spread_by=["src"], how="left")
-        .groupBy(F.when(F.col("is_called"), F.col("src")).alias("src"), F.when(F.col("calls"), F.col("dst")).alias("dst"))
+        .groupBy("src", F.col("sender").alias("dst"))
         .agg(F.sum("share").alias("share"))
     )
 
@@ -122,35 +132,30 @@ def shortest_hops(links: DataFrame, origins: DataFrame) -> DataFrame:
     `hops` is its distance and `via` the least of its neighbours that are one hop nearer.
     """
     start = origins.select("number", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via"))
-    folder = new_folder(links.sparkSession, "levels")
-    before = frontier = written_to(start, f"{folder}/0")
+    levels = Pile(links.sparkSession, "levels")
+    before = frontier = levels.add(start)
     with Adjacency(materialize(links, "links")) as adjacency:
-        for hops in itertools.count(1):
-            if frontier.isEmpty():
-                return links.sparkSession.read.schema(start.schema).parquet(folder, recursiveFileLookup=True)
-            reached = adjacency.send(frontier.select("number")).groupBy("number")
-            reached = reached.agg(F.lit(hops).alias("hops"), F.min("src").alias("via"))
+        while not frontier.isEmpty():
+            sent = adjacency.send(frontier.select("number", (F.col("hops") + 1).alias("hops")))
+            reached = sent.groupBy("number", "hops").agg(F.min("src").alias("via"))
             # A neighbour that was seen already lies in the last level or the one before it.
-            new = reached.join(frontier.union(before), "number", "left_anti")
-            before, frontier = frontier, written_to(new, f"{folder}/{hops}")
+            before, frontier = frontier, levels.add(reached.join(frontier.union(before), "number", "left_anti"))
+    return levels.read_all()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every `number` of an undirected graph with a `label` that is shared by just its component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node moves to the first of itself
-    and its neighbours in a pseudo-random order, which shrinks the graph by a constant factor in expectation.
-    Even one long chain thus takes a logarithmic number of ever cheaper steps.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node moves to the node near it that
+    comes first in a pseudo-random order, which shrinks the graph by a constant factor in expectation. Even one
+    long chain thus takes a logarithmic number of ever cheaper steps.
     """
     links = materialize(links, "links")
     moves = []
     while not moves or not links.isEmpty():
-        places = (F.struct(F.xxhash64(F.lit(len(moves)), end), F.col(end).alias("node")) for end in ("src", "dst"))
-        first = F.min(F.least(*places))["node"]
-        move = materialize(links.groupBy(F.col("src").alias("number")).agg(first.alias("label")), "moves")
-        moves.append(move)
-
         hubs = HotKeys(links, ["src"])
+        move = materialize(_first_nearby(links, hubs, seed=len(moves)), "moves")
+        moves.append(move)
         for _ in range(2):
             # Rename one end and turn the link around; as links run both ways, both ends have the same hubs.
             moved = hubs.join(links, move.withColumnRenamed("number", "src"), spread_by=["dst"])
@@ -164,6 +169,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return roots
 
 
+def _first_nearby(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """For each `number`, as `label`, the number within `_CONTRACTION_RADIUS` links whose hash is least."""
+    first = F.min(F.struct(F.xxhash64(F.lit(seed), "label"), "label"))["label"].alias("label")
+    known = links.withColumn("label", F.col("src"))
+    for _ in range(_CONTRACTION_RADIUS):
+        labels = known.select(F.explode(F.array("src", "dst")).alias("number"), "label").groupBy("number").agg(first)
+        known = hubs.join(links, labels.withColumnRenamed("number", "src"), spread_by=["dst"])
+    return labels
+
+
 def with_label_sizes(labels: DataFrame) -> DataFrame:
     """Add to each `number` the `size` and the `least` number of the group that shares its `label`."""
     labels = materialize(labels, "labels")

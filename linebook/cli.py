@@ -12,9 +12,10 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linebook.jobs import bundles, packed, series, transfer
-from linebook.model import PERSON_COLUMNS, TableSpec
+from linebook.model import KEY, PERSON_COLUMNS, TableSpec
 from linebook.operators import scans
 from linebook.operators.lines import LineFormat
 from linebook.operators.series import scan_time_range
@@ -23,7 +24,7 @@ from linebook.session import build_session
 from linebook.sources import catalog, generator
 from linebook.sources.datasets import CALL_RECORD_SCHEMA
 from linebook.sources.jdbc import Database
-from linebook.sources.table import StoredTable, read_table
+from linebook.sources.table import StoredTable, Transform, read_table
 from linebook.streaming import bursts, sessions, traffic, upserts
 from linebook.streaming.feeds import LINE_SCHEMA, watch_folder
 
@@ -45,13 +46,15 @@ _HELP = {
     "start": "the first key",
     "stop": "the first key that is left out",
     "where": "COLUMN=VALUE; rows without that cell pass too",
+    "cells": "COLUMN=VALUE pairs, separated by commas",
+    "unstaged": "insert directly instead of through a staging table",
     "every": "keep running and look for input this often ('1 minute'), instead of ending once caught up",
 }
 
 
 def create_table(spark: SparkSession, name: str, family: str, columns: str) -> None:
     """Make an empty catalog table with one column family, in place of any table of that name."""
-    catalog.create_table(spark, name, TableSpec({family: columns.split(",")}))
+    catalog.create_table(spark, name, TableSpec({family: _names(columns)}))
 
 
 def import_text(
@@ -61,9 +64,16 @@ def import_text(
     transfer.import_mapped(spark, folder, target, _line_format(fields, count, separator))
 
 
+def put(spark: SparkSession, target: str, key: str, cells: str) -> None:
+    """Write some cells of one row."""
+    values = {KEY: key} | _pairs(cells)
+    row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+    StoredTable(spark, target).patch(row)
+
+
 def upsert(spark: SparkSession, source: str, target: str, *, columns: str = _PERSON) -> None:
     """Apply puts (rowkey, seq and cells) to a table."""
-    transfer.apply_puts(spark, source, target, columns.split(","))
+    transfer.apply_puts(spark, source, target, _names(columns))
 
 
 def copy(
@@ -79,7 +89,7 @@ def copy(
 ) -> None:
     """Copy columns of a table, or of a part of it, into another."""
     job = transfer.copy_table_sorted if in_key_order else transfer.copy_table
-    job(spark, source, target, columns.split(","), _scan(start, stop, where))
+    job(spark, source, target, _names(columns), _scan(start, stop, where))
 
 
 def export_text(
@@ -94,7 +104,7 @@ def export_text(
     where: str = "",
 ) -> None:
     """Write a table as delimited lines to a new folder."""
-    transfer.export_delimited(spark, source, folder, columns.split(","), separator, _scan(start, stop, where))
+    transfer.export_delimited(spark, source, folder, _names(columns), separator, _scan(start, stop, where))
 
 
 def export_database(
@@ -105,26 +115,28 @@ def export_database(
     *,
     mapping: str = "id=rowkey,name=name,age=age",
     user: str = "",
+    unstaged: bool = False,
     start: str = "",
     stop: str = "",
     where: str = "",
 ) -> None:
     """Insert a table's rows into a JDBC table. The user's password is read from LINEBOOK_JDBC_PASSWORD."""
     login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE, "")} if user else {}
-    transfer.export_jdbc(spark, source, Database(url, login), table, _pairs(mapping), _scan(start, stop, where))
+    database = Database(spark, url, login)
+    transfer.export_jdbc(spark, source, database, table, _pairs(mapping), _scan(start, stop, where), not unstaged)
 
 
 def import_copy_export(
     spark: SparkSession, folder: str, imported: str, copied: str, exported: str, *, columns: str = _PERSON
 ) -> None:
     """Import text, copy the table and export the copy, going on where an earlier run stopped."""
-    stages = transfer.import_copy_export(spark, folder, imported, copied, exported, columns.split(","))
+    stages = transfer.import_copy_export(spark, folder, imported, copied, exported, _names(columns))
     print("stages run:", ", ".join(stages) or "none")
 
 
 def get(spark: SparkSession, source: str, key: str, *, columns: str = "") -> DataFrame:
     """Fetch one row by its key."""
-    return scans.get_row(read_table(spark, source), key, columns.split(",") if columns else None)
+    return scans.get_row(read_table(spark, source), key, _names(columns))
 
 
 def scan(
@@ -138,8 +150,8 @@ def scan(
     columns: str = "",
 ) -> DataFrame:
     """List the rows of a key range that pass all filters, in key order."""
-    rows = scans.filter_prefix(_scan(start, stop, where)(read_table(spark, source)), prefix)
-    return scans.order_by_key(scans.select_columns(rows, columns.split(",") if columns else None))
+    rows, pick = read_table(spark, source), _scan(start, stop, where, prefix)
+    return scans.order_by_key(scans.select_columns(pick(rows) if pick else rows, _names(columns)))
 
 
 def scan_calls(
@@ -188,7 +200,7 @@ def stream_text(
 
 def stream_puts(spark: SparkSession, folder: str, target: str, *, columns: str = _PERSON, every: str = "") -> None:
     """Apply Parquet files of puts as they arrive in a folder."""
-    spec = TableSpec({"cells": columns.split(",")})
+    spec = TableSpec({"cells": _names(columns)})
     puts = watch_folder(spark, folder, spec.schema.add("seq", "long"))
     upserts.stream_puts(puts, target, spec.columns, every).awaitTermination()
 
@@ -221,6 +233,7 @@ COMMANDS = (
     create_table,
     catalog.drop_table,
     import_text,
+    put,
     upsert,
     copy,
     export_text,
@@ -297,6 +310,10 @@ def _chosen(name: str, choices: dict[str, Callable]) -> Callable:
     return choices[name]
 
 
+def _names(text: str) -> list[str] | None:
+    return text.split(",") if text else None
+
+
 def _pairs(text: str) -> dict[str, str]:
     return dict(pair.split("=", 1) for pair in text.split(","))
 
@@ -305,6 +322,9 @@ def _line_format(fields: str, count: int, separator: str) -> LineFormat:
     return LineFormat({name: int(field) for name, field in _pairs(fields).items()}, count, separator=separator)
 
 
-def _scan(start: str, stop: str, where: str) -> Callable[[DataFrame], DataFrame]:
+def _scan(start: str, stop: str, where: str, prefix: str = "") -> Transform | None:
     predicates = [scans.has_value(*where.split("=", 1))] if where else []
+    predicates += [scans.has_prefix(prefix)] if prefix else []
+    if not (start or stop or predicates):
+        return None
     return partial(scans.scan_filtered, start=start or None, stop=stop or None, predicates=predicates)

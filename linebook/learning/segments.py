@@ -14,9 +14,12 @@ DAYTIME_HOURS = (8, 17)
 
 def calling_habits(records: DataFrame, min_calls: int = 10) -> DataFrame:
     """For subscribers with enough calls: how many, the shares outgoing and in daytime, and their mean length."""
-    is_daytime = hour_of_day("date").between(*DAYTIME_HOURS)
     calls = distinct_calls(
-        records, "pnum", is_outgoing().alias("is_outgoing"), is_daytime.alias("is_daytime"), talk_seconds().alias("talk")
+        records,
+        "pnum",
+        is_outgoing().alias("is_outgoing"),
+        hour_of_day("date").between(*DAYTIME_HOURS).alias("is_daytime"),
+        talk_seconds().alias("talk"),
     )
     habits = calls.groupBy("pnum").agg(
         F.count("*").alias("calls"),

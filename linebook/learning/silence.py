@@ -19,7 +19,7 @@ _EARLIER_CUTOFFS = 2
 def silence_risk(records: DataFrame, since: str, cutoff: str, until: str, min_calls: int = 5) -> DataFrame:
     """For subscribers with `min_calls` calls in [since, cutoff), the `risk` of having none in [cutoff, until).
 
-    `silent` tells what did happen. It is there to judge the model and has no influence on `risk`.
+    `silent` tells what did happen. It is there to check the model and has no influence on `risk`.
     """
     start, now, end = map(parse_date, (since, cutoff, until))
     if not start < now < end:

@@ -17,6 +17,8 @@ from linebook.model import KEY
 
 @dataclass(frozen=True)
 class MergeRule:
+    """A way to merge the rows that agree in the columns `key`."""
+
     key: Sequence[str] = (KEY,)
 
     def combine(self, rows: DataFrame) -> DataFrame:
@@ -24,7 +26,9 @@ class MergeRule:
         raise NotImplementedError
 
     def to_dict(self) -> dict:
-        return {"kind": type(self).__name__, **asdict(self)}
+        """The rule as it is saved with a table."""
+        settings = {name: value if isinstance(value, str) else list(value) for name, value in asdict(self).items()}
+        return {"kind": type(self).__name__, **settings}
 
     @staticmethod
     def from_dict(saved: dict) -> "MergeRule":
@@ -37,22 +41,26 @@ class MergeRule:
 
 @dataclass(frozen=True)
 class NewestCells(MergeRule):
-    """Each cell keeps the value with the highest `seq`. A cell that was stored without one is the oldest."""
+    """Each cell keeps the value that is greatest in `by`. A cell that was stored without that is the oldest."""
+
+    by: str = "seq"
 
-    def stamp(self, puts: DataFrame, seq: str = "seq") -> DataFrame:
-        """Turn puts into rows for this rule, by noting `seq` beside each cell that they supply."""
-        cells = [column for column in self._others(puts) if column != seq]
-        stamps = [F.when(F.col(cell).isNotNull(), F.col(seq)).alias(f"_seq_{cell}") for cell in cells]
+    def stamp(self, puts: DataFrame) -> DataFrame:
+        """Turn puts into rows for this rule, by noting their `by` beside each cell that they supply."""
+        cells = [column for column in self._others(puts) if column != self.by]
+        stamps = [F.when(F.col(cell).isNotNull(), F.col(self.by)).alias(self._stamp_of(cell)) for cell in cells]
         return puts.where(any_present(cells)).select(*self.key, *cells, *stamps)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        newest = [
-            F.max(F.struct(f"_seq_{column}", column))[column].alias(column)
-            if f"_seq_{column}" in rows.columns
-            else F.max(column).alias(column)
-            for column in self._others(rows)
-        ]
-        return rows.groupBy(*self.key).agg(*newest)
+        newest = {column: F.first(column, ignorenulls=True) for column in self._others(rows)}
+        for cell in self._others(rows):
+            if (stamp := self._stamp_of(cell)) in newest:
+                newest[cell] = F.max_by(cell, F.when(F.col(cell).isNotNull(), F.struct(stamp)))
+                newest[stamp] = F.max(stamp)
+        return rows.groupBy(*self.key).agg(*(value.alias(column) for column, value in newest.items()))
+
+    def _stamp_of(self, cell: str) -> str:
+        return f"_{self.by}_{cell}"
 
 
 @dataclass(frozen=True)

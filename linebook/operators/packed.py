@@ -60,16 +60,19 @@ def append_cells(rows: DataFrame, additions: DataFrame) -> DataFrame:
 
 def newest_first(bundles: DataFrame) -> DataFrame:
     """The calls of some bundles, numbered in `position` by key, then descending date, then `stored_position`."""
-    entries = F.transform("calls", lambda call, place: F.struct(call["date"], (-place).alias("back"), call.alias("call")))
+
+    def sortable(call: Column, stored_position: Column) -> Column:
+        return F.struct(call["date"], -stored_position, stored_position.alias("stored_position"), call.alias("call"))
+
+    # A day is sorted where it lies, so only the sizes of the days have to be added up across tasks.
     counted = in_order(with_call_count(bundles), [KEY]).with_running_sum("through", F.col("call_count"))
     calls = counted.to_frame().select(
         KEY,
         (F.col("through") - F.col("call_count")).alias("before"),
-        F.posexplode(F.sort_array(entries, asc=False)).alias("place", "entry"),
+        F.posexplode(F.sort_array(F.transform("calls", sortable), asc=False)).alias("place", "entry"),
     )
     position = F.col("before") + F.col("place")
-    stored_position = -F.col("entry.back")
-    return calls.select(position.alias("position"), KEY, stored_position.alias("stored_position"), "entry.call.*")
+    return calls.select(position.alias("position"), KEY, "entry.stored_position", "entry.call.*")
 
 
 def packable_rows(rows: DataFrame) -> DataFrame:

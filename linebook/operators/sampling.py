@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from linebook.operators.sizes import planned_size
+
 # The fewest rows that are worth a task of their own.
 MIN_TASK_ROWS_SETTING = "spark.linebook.minTaskRows"
 MIN_TASK_ROWS = 5_000
@@ -15,6 +17,8 @@ MIN_TASK_ROWS = 5_000
 MAX_TASKS = 16_384
 DRAWS_PER_TASK = 50
 
+_BYTES_PER_KEY = 8
+
 
 @dataclass(frozen=True)
 class KeySample:
@@ -27,13 +31,16 @@ class KeySample:
 def sample_keys(keys: DataFrame) -> KeySample:
     """Sample `keys` in one pass. At most `DRAWS_PER_TASK` rows per shuffle partition are ever fetched."""
     spark = keys.sparkSession
+    min_rows = int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(MIN_TASK_ROWS)))
+    if planned_size(keys) < min_rows * _BYTES_PER_KEY:
+        return KeySample(1, [])
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     most_tasks = min(max(partitions, spark.sparkContext.defaultParallelism), MAX_TASKS)
-    fraction = min(1.0, DRAWS_PER_TASK / int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(MIN_TASK_ROWS))))
+    fraction = min(1.0, DRAWS_PER_TASK / min_rows)
 
-    # Drawn rows are dealt into one pot per task, and each pot keeps only its first few.
-    dealt = keys.sample(fraction, seed=0).withColumns({"_pot": F.floor(F.rand(1 << 20) * most_tasks), "_lot": F.rand(1 << 40)})
-    place = F.row_number().over(Window.partitionBy("_pot").orderBy("_lot"))
-    drawn = dealt.withColumn("_place", place).where(F.col("_place") <= DRAWS_PER_TASK).select(*keys.columns).collect()
+    # Every row draws a lot. Those under `most_tasks` go into the pot of that number, which keeps its lowest few.
+    lots = keys.withColumn("_lot", F.rand(seed=0) * (most_tasks / fraction)).where(F.col("_lot") < most_tasks)
+    place = F.row_number().over(Window.partitionBy(F.floor("_lot")).orderBy("_lot"))
+    drawn = lots.withColumn("_place", place).where(F.col("_place") <= DRAWS_PER_TASK).select(*keys.columns).collect()
     tasks = round(len(drawn) / DRAWS_PER_TASK) if fraction < 1 else min(most_tasks, len(drawn))
     return KeySample(tasks, drawn) if tasks > 1 else KeySample(1, [])

@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType, LongType
 
 from linebook.functions.literals import array_literal
 from linebook.operators.sampling import KeySample, sample_keys
+from linebook.operators.sizes import fits_broadcast
 
 _SALT = "_salt"
 
@@ -79,9 +80,3 @@ def salted_join(
 ) -> DataFrame:
     """`HotKeys.join` with the hot keys of `left` itself."""
     return HotKeys(left, on).join(left, right, spread_by, how)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planned size of `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -15,7 +15,7 @@ from linebook.plans.defaults import PERSON_KEY_RANGE
 from linebook.plans.staging import as_text_files, stored_copy
 from linebook.sources import catalog
 from linebook.sources.datasets import dataset_path, read_dataset
-from linebook.sources.jdbc import Database, range_predicates
+from linebook.sources.jdbc import Database
 from linebook.sources.text import read_export
 from linebook.sources.workspace import new_folder
 
@@ -91,8 +91,7 @@ def export_people_database(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"people_{uuid.uuid4().hex[:16]}"
     transfer.export_jdbc(spark, dataset_path(data_dir, "people"), database, table)
     splits = split_points(read_dataset(spark, data_dir, "people"), _READ_CONNECTIONS, tolerance=0.05)
-    bounds = [split.split_key for split in splits.collect()]
-    return database.read(spark, table, range_predicates('CAST("id" AS CHAR(64))', bounds))
+    return database.read_in_ranges(table, "id", [split.split_key for split in splits.collect()])
 
 
 def import_copy_export(spark: SparkSession, data_dir: str) -> DataFrame:

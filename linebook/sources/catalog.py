@@ -1,16 +1,15 @@
 """Keyed tables under a name in Spark's catalog, where SQL can query them too."""
 
-import json
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from linebook.functions.cells import any_present
 from linebook.model import KEY, TableSpec
 from linebook.operators.scans import cell_columns
 
-_FAMILIES_PROPERTY = "linebook.families"
-
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Make a database whose tables keep their data under `location`."""
@@ -28,8 +27,20 @@ def drop_table(spark: SparkSession, name: str) -> bool:
 def create_table(spark: SparkSession, name: str, spec: TableSpec) -> None:
     """Make an empty table, in place of any table of that name."""
     drop_table(spark, name)
-    families = json.dumps({family: list(columns) for family, columns in spec.families.items()})
-    spark.catalog.createTable(name, source="parquet", schema=spec.schema, **{_FAMILIES_PROPERTY: families})
+    schema = StructType([spec.schema[KEY]])
+    for family, columns in spec.families.items():
+        for column in columns:
+            schema.add(column, spec.schema[column].dataType, metadata={"family": family})
+    spark.catalog.createTable(name, source="parquet", schema=schema)
+
+
+def table_spec(spark: SparkSession, name: str) -> TableSpec:
+    """The spec with which a table was created."""
+    cells = [field for field in scan_table(spark, name).schema if field.name != KEY]
+    families = defaultdict(list)
+    for field in cells:
+        families[field.metadata["family"]].append(field.name)
+    return TableSpec(dict(families), tuple(field.name for field in cells if field.dataType == BinaryType()))
 
 
 def load_table(spark: SparkSession, name: str, rows: DataFrame) -> None:

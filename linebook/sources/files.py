@@ -57,5 +57,9 @@ class Location:
         if not self._system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def remove_at_exit(self) -> None:
+        """Have a folder that this run made for its own use removed when the application ends."""
+        self._system.deleteOnExit(self._hadoop_path)
+
     def _entries(self, pattern: str):
         return self._system.globStatus((self / pattern)._hadoop_path) or []

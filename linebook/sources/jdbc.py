@@ -1,6 +1,8 @@
 """Tables in a relational database."""
 
+import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +13,16 @@ from linebook.sources.workspace import runs_in_one_process
 SETTINGS_PREFIX = "spark.linebook.jdbc."
 
 # `numPartitions` is also the most connections that one job opens.
-_DEFAULT_OPTIONS = {"batchsize": "10000", "numPartitions": "16"}
+_WRITE_OPTIONS = {"batchsize": "10000", "numPartitions": "16"}
+
+_STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL with Spark's JDBC options, among them `user` and `password`. Neither is ever printed."""
 
+    spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
@@ -29,33 +34,75 @@ class Database:
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        return cls(options.pop("url"), options) if "url" in options else None
+        return cls(spark, options.pop("url"), options) if "url" in options else None
 
     @classmethod
-    def embedded(cls, spark: SparkSession, name: str = "linebook") -> "Database":
+    def embedded(cls, spark: SparkSession) -> "Database":
         """An in-memory Derby database for trying jobs out. Only its own JVM sees it, so it needs local mode."""
         if not runs_in_one_process(spark):
             raise RuntimeError(f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
         # Derby would otherwise leave a log file in the working folder.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:memory:{name};create=true")
+        return cls(spark, "jdbc:derby:memory:linebook;create=true")
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Insert rows, creating the table if need be. Each task is one transaction; a failed one fails the job."""
-        rows.write.jdbc(self.url, table, mode="append", properties=_DEFAULT_OPTIONS | dict(self.options))
+        """Insert rows directly, creating the table if need be.
+
+        Each task is one transaction. A job that fails leaves the rows of its finished tasks, and a task whose
+        executor is lost just after its commit inserts its rows a second time.
+        """
+        rows.write.jdbc(self.url, table, mode="append", properties=_WRITE_OPTIONS | dict(self.options))
+
+    def append_atomically(self, rows: DataFrame, table: str) -> None:
+        """Insert every row exactly once, or none. This needs the right to create tables.
+
+        The tasks fill a staging table of this run's own, and the database moves its rows over in one transaction.
+        If their number shows that a task was repeated, that transaction is rolled back and the load starts over.
+        """
+        expected = rows.count()
+        columns = ", ".join(map(self._quoted, rows.columns))
+        schema_name, dot, _ = table.rpartition(".")
+        self.append(rows.limit(0), table)
+        for _ in range(_STAGING_ATTEMPTS):
+            staging = f"{schema_name}{dot}staging_{uuid.uuid4().hex[:16]}"
+            self.append(rows.limit(0), staging)
+            try:
+                self.append(rows, staging)
+                if self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}", expected):
+                    return
+            finally:
+                self._execute(f"DROP TABLE {staging}")
+        raise RuntimeError(f"could not stage exactly {expected} rows for {table}; nothing was inserted")
 
-    def read(self, spark: SparkSession, table: str, predicates: Sequence[str] | None = None) -> DataFrame:
-        """A table's rows, with one task for each of the predicates if there are any."""
-        return spark.read.jdbc(self.url, table, predicates=predicates or None, properties=dict(self.options))
+    def read(self, table: str) -> DataFrame:
+        """A small table's rows, over one connection."""
+        return self.spark.read.jdbc(self.url, table, properties=dict(self.options))
 
+    def read_in_ranges(self, table: str, column: str, bounds: Sequence[str]) -> DataFrame:
+        """A table's rows, with one task for each range that `bounds` cut a non-null text column into."""
+        # Databases differ in how they escape text, and a bound that is left out only makes one range wider.
+        plain = [bound for bound in dict.fromkeys(bounds) if bound.isascii() and bound.replace("_", "").isalnum()]
+        value = f"CAST({self._quoted(column)} AS CHAR(64))"
+        # Each range rules out all earlier ones, so a row is in exactly one however the database sorts text.
+        passed = [f"{value} >= '{bound}'" for bound in plain]
+        ranges = [[*passed[:index], f"{value} < '{bound}'"] for index, bound in enumerate(plain)]
+        predicates = [" AND ".join(conditions) or "1 = 1" for conditions in [*ranges, passed]]
+        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=dict(self.options))
 
-def range_predicates(expression: str, bounds: Sequence[str]) -> list[str]:
-    """SQL conditions that cut a table at the given values of a non-null text expression.
+    def _quoted(self, column: str) -> str:
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.url).quoteIdentifier(column)
 
-    Each condition rules out all earlier ones, so every row meets exactly one however the database sorts text.
-    """
-    # Databases differ in how they escape text, and a bound that is left out only makes one range wider.
-    safe = [bound for bound in dict.fromkeys(bounds) if bound.isascii() and bound.replace("_", "").isalnum()]
-    passed = [f"{expression} >= '{bound}'" for bound in safe]
-    ranges = [[*passed[:index], f"{expression} < '{bound}'"] for index, bound in enumerate(safe)]
-    return [" AND ".join(conditions) for conditions in [*ranges, passed] if conditions]
+    def _execute(self, statement: str, expected_rows: int | None = None) -> bool:
+        """Run a statement, and commit it unless it touched another number of rows than expected."""
+        login = self.spark._jvm.java.util.Properties()
+        login.putAll(dict(self.options))
+        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                touched = connection.createStatement().executeLargeUpdate(statement)
+                if as_expected := expected_rows in (None, touched):
+                    connection.commit()
+            finally:
+                connection.rollback()
+        return as_expected

@@ -2,21 +2,28 @@
 
 import hashlib
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linebook.model import KEY
-from linebook.operators.merge_rules import MergeRule
+from linebook.operators.merge_rules import MergeRule, NewestCells
 from linebook.operators.puts import overlay
+from linebook.operators.sizes import fits_broadcast, planned_size
 from linebook.sources.files import Location
 from linebook.sources.versions import Version, VersionedFolder
 
+# Changes below this share of a table are kept beside it, since rewriting it would cost far more than they do.
+SMALL_SHARE = 0.1
+_EMPTY_PART_BYTES = 2_000
+
 # Small parts are rewritten as one as soon as there are this many.
 PARTS_PER_MERGE = 8
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class Batch(NamedTuple):
     """Names a write so that it is made once, however often it is tried. A source's numbers must ascend."""
@@ -26,13 +33,13 @@ class Batch(NamedTuple):
 
     @classmethod
     def of_delivery(cls, rows: DataFrame) -> "Batch":
-        """Name a delivery after its columns and its `seq` values, which stay the same if its files are sent again."""
+        """Name a delivery after its columns and `seq` values, which stay the same if its files are sent again."""
         summary = rows.agg(F.count("*"), F.min("seq"), F.max("seq"), F.bit_xor(F.xxhash64("seq"))).first()
         return cls("delivery " + hashlib.sha256(repr((rows.columns, tuple(summary))).encode()).hexdigest())
 
 
 class StoredTable(VersionedFolder):
-    """A table that bulk jobs `replace` or `rewrite` whole, and that streams `append` to batch by batch."""
+    """A table that bulk jobs write whole, and that streams and small deliveries add to batch by batch."""
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -40,10 +47,10 @@ class StoredTable(VersionedFolder):
     def has_applied(self, batch: Batch) -> bool:
         return _has_applied(self.version(), batch)
 
-    def read(self, version: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, version: int | None = None, narrow: Transform | None = None) -> DataFrame:
         """The table's rows, as of now or of an earlier version.
 
-        `narrow` picks keys before the rows of different batches are combined, which spares the shuffle of all
+        `narrow` picks keys before the rows of different batches are merged, which spares the shuffle of all
         other keys. Plain filters on the key need no such help.
         """
         return self._read(self.version(version), narrow)
@@ -57,57 +64,64 @@ class StoredTable(VersionedFolder):
         """The table, kept inside this one's folder, for input of some kind that could not be stored."""
         return StoredTable(self.spark, f"{self.path}/quarantine/{name}")
 
-    def adopt(self, parquet_path: str) -> "StoredTable":
+    def adopt(self, parquet_path: str) -> Self:
         """Make existing Parquet files the table's rows without copying them. They are never changed."""
         files = Location(self.spark, parquet_path)
         schema = self.spark.read.parquet(files.path).schema.jsonValue()
         self.commit(self.version(), parts={files.uri(): files.size()}, schema=schema, merge_rule=None, applied={})
         return self
 
-    def replace(self, rows: DataFrame, ordered_by: str | None = None) -> "StoredTable":
+    def replace(self, rows: DataFrame, ordered_by: str | None = None) -> Self:
         """Make `rows` the whole table.
 
         Each file is sorted by `rowkey`, which lets scans skip most of it. With `ordered_by`, one more shuffle
         gives the files disjoint ranges of that column as well.
         """
-        self._store(self.version(), rows, ordered_by, applied={})
+        self._store(self.version(), rows, applied={}, ordered_by=ordered_by)
         return self
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> "StoredTable":
+    def rewrite(self, change: Transform, batch: Batch | None = None) -> Self:
         """Replace the rows by a function of them. Name the `batch` if that must not happen twice."""
         base = self.version()
         if not _has_applied(base, batch):
-            self._store(base, change(self._read(base)), None, _applied_after(base, batch))
+            self._store(base, change(self._read(base)), _applied_after(base, batch))
         return self
 
-    def put(self, changes: DataFrame, ordered_by: str | None = None) -> "StoredTable":
-        """Write one put per key over the table, creating it if need be."""
+    def put(self, changes: DataFrame, ordered_by: str | None = None) -> Self:
+        """Write one put per key over the table, creating it if need be. Small changes go in as a `patch`."""
         base = self.version()
-        self._store(base, overlay(self._read(base), changes) if base.number else changes, ordered_by, base.applied)
+        small = SMALL_SHARE * sum(base.parts.values())
+        if not ordered_by and small > _EMPTY_PART_BYTES and planned_size(changes) < small:
+            return self.patch(changes)
+        self._store(base, overlay(self._read(base), changes) if base.number else changes, base.applied, ordered_by)
         return self
 
-    def append(self, rows: DataFrame, rule: MergeRule | None = None, batch: Batch | None = None) -> "StoredTable":
+    def patch(self, changes: DataFrame, batch: Batch | None = None) -> Self:
+        """Write one put per key without reading or rewriting the stored rows."""
+        rule = NewestCells(by="_version")
+        return self.append(rule.stamp(changes.withColumn(rule.by, F.lit(self.version().number))), rule, batch)
+
+    def append(self, rows: DataFrame, rule: MergeRule | None = None, batch: Batch | None = None) -> Self:
         """Add a batch at a cost that depends on the batch, not on the table.
 
         With a `rule`, the batch must hold one row per key, and readers see it merged with the stored rows.
         """
-        base = self.version()
+        base, saved_rule = self.version(), rule.to_dict() if rule else None
         if _has_applied(base, batch):
             return self
+        if base.merge_rule not in (None, saved_rule):
+            # Batches under another rule cannot be ranked against this one, so they are settled first.
+            base = self._store(base, self._read(base), base.applied)
         base = self._merge_parts(base, _small_parts(base.parts))
+
         stored = StructType.fromJson(base.schema) if base.schema else StructType()
         widened = StructType(stored.fields + [field for field in rows.schema if field.name not in stored.names])
-        part = self.write_part((rows.sortWithinPartitions(*rule.key) if rule else rows).write.format("parquet"))
-        self.commit(
-            base,
-            parts=base.parts | part,
-            schema=widened.jsonValue(),
-            merge_rule=rule.to_dict() if rule else None,
-            applied=_applied_after(base, batch),
-        )
+        parts = base.parts | self._write(rows.sortWithinPartitions(*rule.key) if rule else rows)
+        applied = _applied_after(base, batch)
+        self.commit(base, parts=parts, schema=widened.jsonValue(), merge_rule=saved_rule, applied=applied)
         return self
 
-    def compact(self) -> "StoredTable":
+    def compact(self) -> Self:
         """Rewrite all batches as one part, after which reading the table takes no shuffle."""
         base = self.version()
         self._merge_parts(base, list(base.parts))
@@ -118,33 +132,41 @@ class StoredTable(VersionedFolder):
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*map(self.part_path, parts))
 
-    def _combined(self, version: Version, parts: list[str], narrow: Callable | None = None) -> DataFrame:
-        scanned = self._scan(version, parts)
-        rows = narrow(scanned) if narrow else scanned
-        if version.merge_rule and len(parts) > 1:
-            rows = MergeRule.from_dict(version.merge_rule).combine(rows)
-        return rows.select(*scanned.columns)
-
-    def _read(self, version: Version, narrow: Callable | None = None) -> DataFrame:
-        rows = self._combined(version, list(version.parts), narrow)
+    def _merged(self, version: Version, parts: list[str], narrow: Transform | None = None) -> DataFrame:
+        rows = narrow(self._scan(version, parts)) if narrow else self._scan(version, parts)
+        if not version.merge_rule or len(parts) < 2:
+            return rows
+        rule = MergeRule.from_dict(version.merge_rule)
+        if not narrow and sum(version.parts[part] for part in parts[1:]) < SMALL_SHARE * version.parts[parts[0]]:
+            touched = self._scan(version, parts[1:]).select(*rule.key)
+            if fits_broadcast(touched):
+                # Nearly all rows are in the first part only, and those need no shuffle.
+                untouched = self._scan(version, parts[:1]).join(F.broadcast(touched), rule.key, "left_anti")
+                merged = rule.combine(rows.join(F.broadcast(touched), rule.key, "left_semi"))
+                return untouched.unionByName(merged).select(*rows.columns)
+        return rule.combine(rows).select(*rows.columns)
+
+    def _read(self, version: Version, narrow: Transform | None = None) -> DataFrame:
+        rows = self._merged(version, list(version.parts), narrow)
         return rows.drop(*(name for name in rows.columns if name.startswith("_"))) if version.merge_rule else rows
 
-    def _store(self, base: Version, rows: DataFrame, ordered_by: str | None, applied: dict[str, int]) -> None:
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        return self.write_part(rows.write.format("parquet"))
+
+    def _store(self, base: Version, rows: DataFrame, applied: dict[str, int], ordered_by: str | None = None) -> Version:
         if ordered_by:
             rows = rows.orderBy(ordered_by)
         elif KEY in rows.columns:
             rows = rows.sortWithinPartitions(KEY)
-        part = self.write_part(rows.write.format("parquet"))
-        self.commit(base, parts=part, schema=rows.schema.jsonValue(), merge_rule=None, applied=applied)
+        schema = rows.schema.jsonValue()
+        return self.commit(base, parts=self._write(rows), schema=schema, merge_rule=None, applied=applied)
 
     def _merge_parts(self, base: Version, parts: list[str]) -> Version:
         if len(parts) < 2:
             return base
-        rows = self._combined(base, parts)
-        if base.merge_rule:
-            rows = rows.sortWithinPartitions(*base.merge_rule["key"])
-        kept = {part: size for part, size in base.parts.items() if part not in parts}
-        return self.commit(base, parts=kept | self.write_part(rows.write.format("parquet")))
+        rows = self._merged(base, parts)
+        merged = self._write(rows.sortWithinPartitions(*base.merge_rule["key"]) if base.merge_rule else rows)
+        return self.commit(base, parts={part: size for part, size in base.parts.items() if part not in parts} | merged)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -156,7 +178,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def _small_parts(parts: dict[str, int]) -> list[str]:
     """The newest parts, from the first that those after it outweigh, if they are enough to be worth merging.
 
-    A row thus lands in a part at least twice as large each time it is rewritten.
+    A large part is thus rewritten only when as much again has been added after it.
     """
     names, sizes = list(parts), list(parts.values())
     for first in range(len(names) - PARTS_PER_MERGE + 1):

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linebook.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,12 +40,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, into Parquet in the shared folder, and read them from there.
 
     This cuts the lineage and survives the loss of executors. Unlike a checkpoint, the result can be read
-    column by column and has a known size, from which Spark decides whether a join may broadcast it.
+    column by column and has a known size, from which joins decide whether they may broadcast it.
     """
-    return written_to(rows, new_folder(rows.sparkSession, label))
+    return Pile(rows.sparkSession, label).add(rows)
+
+
+class Pile:
+    """Intermediate results of one schema, in a new folder that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._reader = spark.read
+        self._folder = Location(spark, new_folder(spark, label))
+        self._paths: list[str] = []
 
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` and return them as read back."""
+        path = f"{self._folder.path}/{len(self._paths)}"
+        rows.write.parquet(path)
+        self._folder.remove_at_exit()
+        self._paths.append(path)
+        self._reader = self._reader.schema(rows.schema)
+        return self._reader.parquet(path)
 
-def written_to(rows: DataFrame, path: str) -> DataFrame:
-    """`materialize` at a new path of the caller's choice."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    def read_all(self) -> DataFrame:
+        """Everything that was added, as one scan."""
+        return self._reader.parquet(*self._paths)

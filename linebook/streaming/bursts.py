@@ -49,7 +49,8 @@ def stream_bursts(
             .groupBy("pnum", "start")
             .agg(F.count("*").alias("calls"), F.count_distinct("dnum").alias("numbers"))
             .where(F.col("numbers") >= min_numbers)
+            .select("pnum", format_date("start").alias("window_start"), "calls", "numbers")
         )
-        table.append(alerts.select("pnum", format_date("start").alias("window_start"), "calls", "numbers"), _RULE, batch)
+        table.append(alerts, _RULE, batch)
 
     return feed_table(calls, target, apply, every)

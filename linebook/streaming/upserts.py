@@ -26,9 +26,10 @@ def stream_puts(puts: DataFrame, target: str, columns: Sequence[str], every: str
 
 def stream_lines(lines: DataFrame, target: str, line_format: LineFormat, every: str | None = None) -> StreamingQuery:
     """Import text lines. As in a bulk import the greatest line of a key wins, whichever batch brought it."""
+    rule = NewestCells(by="_line")
     line = F.col("value")
-    rows = keyed_lines(lines, line_format).select(KEY, *line_format.cells(line), line.alias("_line"))
-    return _merge_into(rows, target, GreatestRow(by=["_line"]), every)
+    puts = keyed_lines(lines, line_format).select(KEY, line.alias(rule.by), *line_format.cells(line))
+    return _merge_into(rule.stamp(puts), target, rule, every)
 
 
 def stream_newest_calls(records: DataFrame, target: str, every: str | None = None) -> StreamingQuery:

@@ -24,7 +24,8 @@ LENGTHS = ["0", "0", "1", "5", "295", "1800", "007", "999999999", "1000000000",
 TYPES = ["0"] * 5 + ["1"] * 7 + ["01", "1 ", "out", "", None]
 PERSON_KEYS = ["123123", "1231230", "0123123", "100", "1001", "10029999", "1003", " 1002", "9", "10", "é", "😀", "￮"]
 PERSON_KEYS += [f"1002{number}" for number in range(20)]
-TEXTS = [None, None, "", "30", "30", "07", "7", "120", "121", "null", 'a,"b"', "a\nb", "a\r\nb", "a\r", " É ", "x" * 300]
+TEXTS = [None, None, "", "30", "30", "07", "7", "120", "121", "null"]
+TEXTS += ['a,"b"', "a\nb", "a\r\nb", "a\r", " É ", "x" * 300]
 
 
 def write_datasets(folder: Path, datasets: dict[str, list[tuple]]) -> str:

@@ -22,8 +22,8 @@ def edited_one_by_one(data_dir: str) -> tuple[dict[str, list[tuple]], list[int]]
     lists = {row["rowkey"]: [plain.call_of(call) for call in row["calls"] or []] for row in stored}
     skipped = []
     for seq, edit in sorted({row["seq"]: row for row in dataset_rows(data_dir, "bundle_edits")}.items()):
-        key = edit["rowkey"]
-        result = plain.edited(lists[key], edit["op"], edit["pos"], plain.call_of(edit["detail"])) if key in lists else None
+        key, detail = edit["rowkey"], plain.call_of(edit["detail"])
+        result = plain.edited(lists[key], edit["op"], edit["pos"], detail) if key in lists else None
         if result is None:
             skipped.append(seq)
         else:

@@ -143,7 +143,8 @@ def test_appending_adds_no_call_twice_and_leaves_an_unreadable_cell_alone(spark,
 
 def test_appending_keeps_the_call_count_of_a_loaded_table_right(spark, delivery, table, tmp_path):
     packed.load_packed(spark, delivery, table.path, ZONE)
-    packed.append_packed(spark, parquet_file(tmp_path / "more.parquet", [record(8), record(9, pnum="b")]), table.path, ZONE)
+    more = parquet_file(tmp_path / "more.parquet", [record(8), record(9, pnum="b")])
+    packed.append_packed(spark, more, table.path, ZONE)
     counts = [(plain.day_key("a", MORNING), 3), (plain.day_key("a", NEXT_DAY), 1), (plain.day_key("b", MORNING), 1)]
     assert_rows(table.read().select("rowkey", "call_count"), counts)
 

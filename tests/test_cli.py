@@ -32,6 +32,9 @@ def test_people_go_from_text_to_text_and_to_a_database(spark, run, tmp_path):
     assert_rows(read_table(spark, tmp_path / "streamed"), tuples(read_table(spark, tmp_path / "people")))
     assert "bea" in run("get @/people 1002 --columns name")
 
+    run("put @/streamed 1002 age=32,weight=60")
+    assert_rows(read_table(spark, tmp_path / "streamed").where("weight > ''"), [("1002", "bea", "32", "171", "60")])
+
     run("copy @/people @/copy --stop 1003 --in-key-order")
     run("scan @/copy --prefix 10 --columns age --output @/scanned")
     assert_rows(read_table(spark, tmp_path / "scanned"), [(0, "1001", "30"), (1, "1002", "31")])
@@ -40,7 +43,7 @@ def test_people_go_from_text_to_text_and_to_a_database(spark, run, tmp_path):
 
     database = Database.embedded(spark)
     run(f"export-database @/copy {database.url} from_the_command_line --start 1002")
-    assert_rows(database.read(spark, "from_the_command_line"), [("1002", "bea", "31")])
+    assert_rows(database.read("from_the_command_line"), [("1002", "bea", "31")])
 
 
 def test_generated_calls_read_the_same_flat_and_packed(spark, run, tmp_path):

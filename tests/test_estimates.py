@@ -17,7 +17,7 @@ def test_distinct_counts(spark, data_dir):
         periods[call["date"][:6]].append(call)
 
     estimates = queries.approx_distinct_contacts(spark, data_dir).collect()
-    assert sorted((row.period, row.calls) for row in estimates) == sorted((p, len(calls)) for p, calls in periods.items())
+    assert sorted(row[:2] for row in estimates) == sorted((period, len(calls)) for period, calls in periods.items())
     for row in estimates:
         for estimate, column in ((row.subscribers, "pnum"), (row.contacts, "dnum")):
             exact = len({call[column] for call in periods[row.period] if call[column]})

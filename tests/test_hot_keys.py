@@ -37,7 +37,8 @@ def test_slices_give_what_a_plain_window_gives(spark, tiny_tasks, count, group):
 
 def test_a_misleading_sample_does_not_change_the_result(spark, tiny_tasks):
     rows = skewed(spark, 500)
-    counted = in_order(rows, ["id"], ["key"], like=rows.where("key = 'hot' AND id > 0").withColumn("id", F.lit(7).cast("long")))
+    all_alike = rows.where("key = 'hot'").withColumn("id", F.lit(7).cast("long"))
+    counted = in_order(rows, ["id"], ["key"], like=all_alike)
     expected = rows.select("*", F.row_number().over(Window.partitionBy("key").orderBy("id")))
     assert_rows(counted.with_running_sum("number", F.lit(1)).to_frame(), tuples(expected))
 

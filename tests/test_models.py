@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not learn from, and must not peek at it."""
+"""Models are scored on data that they did not learn from, and must not peek at it."""
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -43,7 +43,8 @@ def test_segments_describe_each_subscriber_exactly(spark, data_dir):
     expected = []
     for pnum, calls in calls_by_subscriber(data_dir).items():
         lengths = [plain.talk(call) for call in calls if plain.talk(call) is not None]
-        outgoing, daytime = [call["type"] == "1" for call in calls], ["08" <= call["date"][8:10] <= "17" for call in calls]
+        outgoing = [call["type"] == "1" for call in calls]
+        daytime = ["08" <= call["date"][8:10] <= "17" for call in calls]
         if len(calls) >= 10:
             expected.append((pnum, len(calls), np.mean(outgoing), np.mean(daytime), np.mean(lengths or [0])))
     segments = queries.segment_subscribers(spark, data_dir)
@@ -89,7 +90,8 @@ def test_the_risk_of_silence_ignores_later_calls(records):
 
 def test_a_direction_is_inferred_for_every_call_not_learned_from(spark, data_dir):
     calls = plain.used_calls(data_dir)
-    expected = [(call["seq"], call["type"]) for call in calls if call["type"] not in ("0", "1") or call["date"] >= "201712"]
+    asked = [call for call in calls if call["type"] not in ("0", "1") or call["date"] >= "201712"]
+    expected = [(call["seq"], call["type"]) for call in asked]
     inferred = queries.infer_call_direction(spark, data_dir)
     assert_rows(inferred.where("p_outgoing BETWEEN 0 AND 1").drop("p_outgoing"), expected)
 

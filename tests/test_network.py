@@ -29,7 +29,8 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark, tiny_tasks):
 
 def test_hops_take_the_shortest_way_through_the_least_neighbour(spark):
     ring = itertools.pairwise(["o", "b", "d", "e", "c", "a", "o"])
-    hops = graph.shortest_hops(both_ways(spark, [*ring, ("a", "b"), ("x", "y")]), frame(spark, [("o",)], "number string"))
+    links = both_ways(spark, [*ring, ("a", "b"), ("x", "y")])
+    hops = graph.shortest_hops(links, frame(spark, [("o",)], "number string"))
     assert_rows(hops, [("o", 0, None), ("a", 1, "o"), ("b", 1, "o"), ("c", 2, "a"), ("d", 2, "b"), ("e", 3, "c")])
 
 
@@ -46,10 +47,10 @@ def test_page_rank_agrees_with_its_definition(spark, iterations):
     callees = {number: [dst for src, dst in links if src == number] or list(numbers) for number in numbers}
     scores = dict.fromkeys(numbers, 1 / len(numbers))
     for _ in range(iterations):
-        scores = {
-            number: 0.15 / len(numbers) + 0.85 * sum(scores[src] / len(out) for src, out in callees.items() if number in out)
-            for number in numbers
-        }
+        before, scores = scores, dict.fromkeys(numbers, 0.15 / len(numbers))
+        for caller, called in callees.items():
+            for number in called:
+                scores[number] += 0.85 * before[caller] / len(called)
     expected = [(number, score, sum(dst == number for _, dst in links)) for number, score in scores.items()]
     assert_rows(graph.page_rank(frame(spark, links, LINKS), iterations), expected)
 
@@ -58,7 +59,8 @@ def test_page_rank_agrees_with_its_definition(spark, iterations):
 def test_the_similarity_join_finds_what_comparing_all_pairs_finds(spark, tiny_tasks, threshold):
     dice = Random(2)
     circles = [dice.sample(range(120), 18) for _ in range(8)]
-    contacts = {f"s{line}": {"common", *map(str, dice.sample(dice.choice(circles), dice.randint(6, 18)))} for line in range(80)}
+    drawn = [dice.sample(dice.choice(circles), dice.randint(6, 18)) for _ in range(80)]
+    contacts = {f"s{line}": {"common", *map(str, numbers)} for line, numbers in enumerate(drawn)}
     contacts |= {"twin": contacts["s0"] | set("abcdefghij"), "other twin": contacts["s0"] | set("abcdefghij")}
     contacts["switchboard"] = set(map(str, range(500)))
 
@@ -69,4 +71,5 @@ def test_the_similarity_join_finds_what_comparing_all_pairs_finds(spark, tiny_ta
     ]
     pairs = [(pnum, dnum) for pnum, numbers in contacts.items() for dnum in numbers]
     assert expected
-    assert_rows(similar_pairs(frame(spark, [record(seq, *pair) for seq, pair in enumerate(pairs)]), threshold), expected)
+    records = frame(spark, [record(seq, *pair) for seq, pair in enumerate(pairs)])
+    assert_rows(similar_pairs(records, threshold), expected)

@@ -16,7 +16,12 @@ def lines(spark):
 
 def test_a_put_overwrites_only_the_cells_that_it_supplies(spark):
     base = frame(spark, [("k", "ann", "30"), ("untouched", None, None)], PERSON)
-    changes = [(3, "k", "", None, None), (2, "k", "bea", "31", None), (1, "new", None, None, "70"), (4, "no", None, None, None)]
+    changes = [
+        (3, "k", "", None, None),
+        (2, "k", "bea", "31", None),
+        (1, "new", None, None, "70"),
+        (4, "no cells", None, None, None),
+    ]
     puts = frame(spark, changes, f"seq bigint, {PERSON}, weight string")
     expected = [("k", "", "31", None), ("untouched", None, None, None), ("new", None, None, "70")]
     assert_rows(upsert(base, puts), expected)
@@ -24,7 +29,8 @@ def test_a_put_overwrites_only_the_cells_that_it_supplies(spark):
 
 
 def test_a_copy_blanks_what_the_source_lacks_unless_told_otherwise(spark):
-    source, target = frame(spark, [("k", "ann", None), ("bare", None, None)], PERSON), frame(spark, [("k", "x", "9")], PERSON)
+    source = frame(spark, [("k", "ann", None), ("bare", None, None)], PERSON)
+    target = frame(spark, [("k", "x", "9")], PERSON)
     assert_rows(overlay(target, copied_cells(source, ["name", "age"])), [("k", "ann", ""), ("bare", "", "")])
     assert_rows(overlay(target, copied_cells(source, ["name", "age"], keep_absent=True)), [("k", "ann", "9")])
 

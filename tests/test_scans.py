@@ -20,7 +20,11 @@ MAY_CALLS = {
 
 @pytest.fixture
 def calls(spark, tmp_path):
-    rows = [(plain.key(pnum, date), "x", date, "5", kind, "") for pnum in ("186", "1860") for date, kind in MAY_CALLS.items()]
+    rows = [
+        (plain.key(pnum, date), "x", date, "5", kind, "")
+        for pnum in ("186", "1860")
+        for date, kind in MAY_CALLS.items()
+    ]
     rows.append((plain.key("186", "20170515000000"), None, None, None, None, "no call"))
     return spark.read.parquet(parquet_file(tmp_path / "calls.parquet", rows, CALLS_SCHEMA))
 

@@ -89,6 +89,26 @@ def test_compaction_spares_readers_the_shuffle_and_remembers_the_write_order(spa
     assert_rows(table.read(), [("a", "newest")])
 
 
+def test_a_small_put_neither_rewrites_nor_shuffles_a_large_table(spark, table):
+    table.replace(spark.range(50_000).selectExpr("string(id) AS rowkey", "string(xxhash64(id)) AS name"))
+    (large,) = table.version().parts
+    table.put(frame(spark, [("7", "zoe", "30"), ("new", None, "40")], f"{NAMES}, age string"))
+    table.put(frame(spark, [("7", "ann")], NAMES))
+
+    assert large in table.version().parts
+    assert "BroadcastHashJoin LeftAnti" in physical_plan(table.read())
+    assert_rows(table.read().where("age IS NOT NULL"), [("7", "ann", "30"), ("new", None, "40")])
+    assert table.read().count() == 50_001
+
+
+def test_the_later_write_wins_when_streams_and_patches_take_turns(spark, table):
+    rule = NewestCells()
+    table.append(rule.stamp(frame(spark, [(900, "a", "streamed")], f"seq bigint, {NAMES}")), rule)
+    assert_rows(table.patch(frame(spark, [("a", "patched")], NAMES)).read(), [("a", "patched")])
+    table.append(rule.stamp(frame(spark, [(-1, "a", "streamed again")], f"seq bigint, {NAMES}")), rule)
+    assert_rows(table.read(), [("a", "streamed again")])
+
+
 def test_adopted_files_are_never_changed(spark, table, tmp_path):
     source = Path(parquet_file(tmp_path / "people.parquet", [("a", "ann")], NAMES))
     content = source.read_bytes()

@@ -8,6 +8,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from linebook.model import PERSON_COLUMNS
 from linebook.operators.bundles import unpack_days
 from linebook.operators.lines import PERSON_LINES
 from linebook.plans.expected import expected_sql
@@ -30,7 +31,7 @@ JOBS = {
     queries.stream_call_sessions: ("call_records", stream_sessions),
     queries.stream_dialing_bursts: ("call_records", stream_bursts),
     queries.stream_import_people: ("people_lines", partial(upserts.stream_lines, line_format=PERSON_LINES)),
-    queries.stream_upsert_people: ("people_puts", partial(upserts.stream_puts, columns=["name", "age", "height", "weight"])),
+    queries.stream_upsert_people: ("people_puts", partial(upserts.stream_puts, columns=[*PERSON_COLUMNS, "weight"])),
 }
 
 
@@ -52,7 +53,7 @@ def deliver(spark, table, tmp_path):
 
 
 @pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
-def test_a_stream_that_is_stopped_after_every_write_loses_and_doubles_nothing(spark, awkward_dir, table, tmp_path, query):
+def test_stopping_after_every_write_loses_and_doubles_nothing(spark, awkward_dir, table, tmp_path, query):
     dataset, job = JOBS[query]
     rows, inbox = pq.read_table(dataset_path(awkward_dir, dataset)), tmp_path / "inbox"
     inbox.mkdir()
@@ -72,6 +73,15 @@ def test_a_stream_that_is_stopped_after_every_write_loses_and_doubles_nothing(sp
     assert_rows(result, run_sql(awkward_dir, expected_sql(query)).fetchall())
 
 
+def test_streamed_lines_leave_the_other_columns_of_a_stored_row_alone(spark, table, tmp_path):
+    table.replace(frame(spark, [("1", "zoe", None, "180", "186", "note")], SCHEMAS["people"]))
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "people.txt").write_text("1,ann,,170\n")
+    lines = watch_folder(spark, tmp_path / "inbox", SCHEMAS["people_lines"], "text")
+    upserts.stream_lines(lines, table.path, PERSON_LINES).awaitTermination()
+    assert_rows(table.read(), [("1", "ann", "", "170", "186", "note")])
+
+
 def test_a_late_call_joins_two_sessions(deliver, table):
     first, middle, last = "20171214233000", "20171215000000", "20171215003000"
     deliver(stream_sessions, [record(1, date=first), record(2, date=last)])

@@ -6,11 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from linebook.jobs import transfer
-from linebook.model import TableSpec
+from linebook.model import PERSON_COLUMNS, TableSpec
 from linebook.plans.transfer.queries import copy_people_sorted
 from linebook.sources import catalog
 from linebook.sources.files import Location
-from linebook.sources.jdbc import SETTINGS_PREFIX, Database, range_predicates
+from linebook.sources.jdbc import SETTINGS_PREFIX, Database
 from linebook.sources.table import StoredTable
 from linebook.sources.text import read_export
 from tests.support.frames import assert_rows, dataset_rows, frame, parquet_file, settings, tuples
@@ -46,16 +46,14 @@ def test_an_import_can_be_stopped_and_repeated(spark, text_folder, tmp_path):
 
 
 def test_a_stopped_copy_loses_no_row_of_the_target(spark, source, tmp_path):
-    target = StoredTable(spark, tmp_path / "target")
-    target.replace(frame(spark, [("1", "old", "9", "9", "kept"), ("9", None, None, None, None)], f"{PERSON}, note string"))
+    stored = [("1", "old", "9", "9", "kept"), ("9", None, None, None, "only here")]
+    target = StoredTable(spark, tmp_path / "target").replace(frame(spark, stored, f"{PERSON}, note string"))
     run_through_stops(
         lambda: transfer.copy_table(spark, source, target.path),
-        after_stop=lambda: assert_rows(target.read().where("rowkey IN ('1', '9')").select("note"), [("kept",), (None,)]),
-    )
-    assert_rows(
-        target.read(),
-        [("1", "ann", "", "170", "kept"), ("2", "", "31", "", None), ("3", "", "", "", None), ("9", None, None, None, None)],
+        after_stop=lambda: assert_rows(target.read().select("note").dropna(), [("kept",), ("only here",)]),
     )
+    copied = [("1", "ann", "", "170", "kept"), ("2", "", "31", "", None), ("3", "", "", "", None)]
+    assert_rows(target.read(), [*copied, stored[1]])
 
 
 def test_a_sorted_copy_has_sorted_files_with_disjoint_ranges(spark, tmp_path):
@@ -72,7 +70,8 @@ def test_the_file_index_ascends_with_the_keys_and_has_no_gaps(spark, data_dir):
     with settings(spark, MANY_FILES):
         copy = sorted(tuples(copy_people_sorted(spark, data_dir)))
     people = dataset_rows(data_dir, "people")
-    assert [row[:4] for row in copy] == sorted((p["rowkey"], p["name"] or "", p["age"] or "", p["height"] or "") for p in people)
+    expected = [(person["rowkey"], *(person[column] or "" for column in PERSON_COLUMNS)) for person in people]
+    assert [row[:4] for row in copy] == sorted(expected)
     runs = [index for index, _ in itertools.groupby(row[4] for row in copy)]
     assert runs == list(range(len(runs)))
 
@@ -104,22 +103,38 @@ def test_the_chain_resumes_at_the_first_unfinished_stage(spark, text_folder, tmp
 
 
 def test_a_second_database_export_inserts_every_row_again(spark, source, database):
-    for _ in range(2):
-        transfer.export_jdbc(spark, source, database, "twice")
-    assert_rows(database.read(spark, "twice"), [person[:3] for person in PEOPLE] * 2)
+    for staged in (True, False):
+        transfer.export_jdbc(spark, source, database, "app.twice", staged=staged)
+    assert_rows(database.read("twice"), [person[:3] for person in PEOPLE] * 2)
 
 
-def test_a_failed_insert_fails_the_export(spark, tmp_path, database):
-    source = parquet_file(tmp_path / "people.parquet", [("too long", None, None, None)], PERSON)
-    narrow = Database(database.url, {"createTableColumnTypes": "id VARCHAR(3)"})
+def test_a_failed_insert_fails_the_export_and_leaves_nothing_behind(spark, tmp_path, database):
+    people = frame(spark, [*PEOPLE, ("too long", None, None, None)], PERSON)
+    people.repartition(4).write.parquet(str(tmp_path / "people"))
+    narrow = Database(spark, database.url, {"createTableColumnTypes": "id VARCHAR(3)"})
     with pytest.raises(Exception, match="truncation"):
-        transfer.export_jdbc(spark, source, narrow, "narrow")
+        transfer.export_jdbc(spark, tmp_path / "people", narrow, "narrow")
+    assert_rows(database.read("narrow"), [])
+    assert_rows(database.read("(SELECT tablename FROM sys.systables WHERE tablename LIKE 'STAGING%') AS leftover"), [])
+
+
+def test_a_task_that_is_repeated_after_its_commit_doubles_no_row(spark, source, database):
+    append, repeats = Database.append, iter([True])
+
+    def with_a_repeat(self, rows, table):
+        append(self, rows, table)
+        if not rows.isEmpty() and next(repeats, False):
+            append(self, rows.limit(1), table)
+
+    with mock.patch.object(Database, "append", with_a_repeat):
+        transfer.export_jdbc(spark, source, database, "once")
+    assert_rows(database.read("once"), [person[:3] for person in PEOPLE])
 
 
-def test_range_predicates_hold_every_row_once_whatever_their_bounds(spark, source, database):
-    transfer.export_jdbc(spark, source, database, "ranges")
-    predicates = range_predicates('CAST("id" AS CHAR(64))', ["3", "o'clock", "2", "2"])
-    assert_rows(database.read(spark, "ranges", predicates), [person[:3] for person in PEOPLE])
+@pytest.mark.parametrize("bounds", [[], ["2"], ["3", "o'clock", "2", "2"]])
+def test_reading_in_ranges_gives_every_row_once_whatever_the_bounds(spark, source, database, bounds):
+    transfer.export_jdbc(spark, source, database, f"ranges{len(bounds)}")
+    assert_rows(database.read_in_ranges(f"ranges{len(bounds)}", "id", bounds), [person[:3] for person in PEOPLE])
 
 
 def test_the_login_comes_from_the_session_and_is_not_printed(spark):
@@ -138,7 +153,9 @@ def test_a_catalog_table_is_created_empty_and_dropped_with_its_data(spark, tmp_p
     name = f"{database}.people"
     assert not catalog.drop_table(spark, name)
 
-    catalog.create_table(spark, name, TableSpec({"cf1": ["name", "age", "height"], "cf2": ["note"]}))
+    spec = TableSpec({"cf1": ["name", "age", "height"], "cf2": ["photo"]}, binary=("photo",))
+    catalog.create_table(spark, name, spec)
+    assert catalog.table_spec(spark, name) == spec
     catalog.load_table(spark, name, frame(spark, PEOPLE, PERSON))
     assert_rows(catalog.scan_table(spark, name), [(*person, None) for person in PEOPLE[:2]])
     with pytest.raises(ValueError, match="already holds rows"):
