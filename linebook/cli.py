@@ -244,6 +244,7 @@ COMMANDS = (
     series.load_calls,
     series.merge_calls,
     scan_calls,
+    series.repair_keys,
     series.archive_calls,
     series.build_other_party_index,
     export_statements,

@@ -1,14 +1,16 @@
-"""Jobs on the table of one row per call: loading, merging, archiving, indexing and statements."""
+"""Jobs on the table of one row per call: loading, merging, repairing, archiving, indexing and statements."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linebook.model import KEY
+from linebook.operators.audits import key_repairs, move_calls
 from linebook.operators.calls import rejected_records
 from linebook.operators.series import is_older_than, load_series, other_party_index, statement_lines
 from linebook.sources.datasets import read_call_records
 from linebook.sources.table import Batch, StoredTable, read_table
 from linebook.sources.versions import VersionedFolder
+from linebook.sources.workspace import materialize
 
 
 def load_calls(spark: SparkSession, source: str, target: str, zone: str) -> StoredTable:
@@ -25,6 +27,13 @@ def merge_calls(spark: SparkSession, source: str, target: str, zone: str) -> Sto
     return table.put(load_series(records, zone))
 
 
+def repair_keys(spark: SparkSession, target: str, zone: str) -> StoredTable:
+    """Move calls whose key disagrees with their date, as after a load in the wrong zone, to the right key if free."""
+    return StoredTable(spark, target).rewrite(
+        lambda rows: move_calls(rows, materialize(key_repairs(rows, zone), "key-repairs"))
+    )
+
+
 def archive_calls(spark: SparkSession, live: str, archive: str, cutoff: str, zone: str) -> None:
     """Move the rows that are keyed before `cutoff` from the live table to the archive.
 

@@ -12,7 +12,7 @@ from linebook.functions.wire import framed_size
 from linebook.model import CALL_FIELDS, KEY
 from linebook.operators.calls import distinct_calls
 from linebook.operators.packed import decode_bundles, packable_rows, packed_calls
-from linebook.operators.scans import cell_columns
+from linebook.operators.scans import cell_columns, select_columns
 from linebook.operators.series import call_key, series_rows
 from linebook.operators.skew import salted_join
 
@@ -39,6 +39,27 @@ def faulty_keys(rows: DataFrame, zone: str) -> DataFrame:
     )
 
 
+def key_repairs(rows: DataFrame, zone: str) -> DataFrame:
+    """The `faulty_keys` that can be put right without overwriting anything, as `rowkey` and `correct_rowkey`.
+
+    The right key must be free. If several calls belong there, the one with the least key gets it.
+    """
+    movable = faulty_keys(rows, zone).where(~F.col("occupied"))
+    return movable.groupBy("correct_rowkey").agg(F.min(KEY).alias(KEY))
+
+
+def move_calls(rows: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Carry out `key_repairs`. Only the call cells move; any other cells of their rows stay under the old key."""
+    others = [column for column in cell_columns(rows) if column not in CALL_FIELDS]
+    moving = rows.join(repairs, KEY)
+    arrived = moving.select(F.col("correct_rowkey").alias(KEY), *CALL_FIELDS)
+    return (
+        rows.join(repairs, KEY, "left_anti")
+        .unionByName(arrived, allowMissingColumns=True)
+        .unionByName(select_columns(moving, others), allowMissingColumns=True)
+    )
+
+
 def key_collisions(records: DataFrame, zone: str) -> DataFrame:
     """The keys that several calls share, with the call that wins and the number of differing `variants`."""
     variants = (

@@ -1,6 +1,7 @@
 """Day bundles: one row per subscriber and day, with the day's calls in a nested list `calls`.
 
-The list is in insertion order, which need not be time order, and equal calls are all kept.
+The list is in insertion order, which need not be time order, and equal calls are all kept. A bundle is
+one row, so the operators that build it gather one subscriber's day, and never more, in a task.
 """
 
 from pyspark.sql import DataFrame
@@ -8,20 +9,23 @@ from pyspark.sql import functions as F
 
 from linebook.functions.wire import is_complete
 from linebook.model import CALL_FIELDS, KEY
-from linebook.operators.calls import distinct_calls
+from linebook.operators.calls import usable_records
 from linebook.operators.puts import overlay
 from linebook.operators.series import day_key
 
 
 def collect_calls(calls: DataFrame, order: str, ascending: bool = True) -> DataFrame:
-    """One bundle per `rowkey` of flat calls, listed by a column that has no ties within a key."""
+    """One bundle per `rowkey` of flat calls, listed by the column `order`.
+
+    Calls with the same `order` must be copies. Each task drops them before the one shuffle that this takes.
+    """
     entry = F.struct(order, F.struct(*CALL_FIELDS).alias("call"))
-    return calls.groupBy(KEY).agg(F.sort_array(F.collect_list(entry), ascending)["call"].alias("calls"))
+    return calls.groupBy(KEY).agg(F.sort_array(F.collect_set(entry), ascending)["call"].alias("calls"))
 
 
 def pack_days(records: DataFrame, zone: str) -> DataFrame:
     """The bundles of raw records, each in ascending `seq`. A busy subscriber's days go to different tasks."""
-    return collect_calls(distinct_calls(records, day_key(zone).alias(KEY), *CALL_FIELDS), order="seq")
+    return collect_calls(usable_records(records).withColumn(KEY, day_key(zone)), order="seq")
 
 
 def unpack_days(bundles: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -64,10 +68,10 @@ def validate_bundles(bundles: DataFrame) -> DataFrame:
 
 def merge_bundles(bundles: DataFrame, late: DataFrame) -> DataFrame:
     """Append late batches (`seq`, `rowkey`, `calls`) to their bundles in ascending `seq`, or start new ones."""
-    # A null `seq` sorts first, which is the place of the stored list.
-    batches = late.dropDuplicates(["seq"]).unionByName(bundles, allowMissingColumns=True)
+    # A null `seq` sorts first, which is the place of the stored list. The set drops copies of a batch.
+    batches = late.unionByName(bundles, allowMissingColumns=True)
     batch = F.when(F.col("calls").isNotNull(), F.struct("seq", "calls"))
-    return batches.groupBy(KEY).agg(F.flatten(F.sort_array(F.collect_list(batch))["calls"]).alias("calls"))
+    return batches.groupBy(KEY).agg(F.flatten(F.sort_array(F.collect_set(batch))["calls"]).alias("calls"))
 
 
 def replace_bundles(bundles: DataFrame, resent: DataFrame) -> DataFrame:

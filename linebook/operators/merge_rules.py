@@ -7,6 +7,7 @@ part of the table.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ class MergeRule:
 
     key: Sequence[str] = (KEY,)
 
+    # Whether batches may lack columns of the table and bring new ones.
+    takes_partial_rows: ClassVar[bool] = False
+
     def combine(self, rows: DataFrame) -> DataFrame:
         """Reduce rows to one per key, keeping their columns."""
         raise NotImplementedError
@@ -45,6 +49,8 @@ class NewestCells(MergeRule):
 
     by: str = "seq"
 
+    takes_partial_rows: ClassVar[bool] = True
+
     def stamp(self, puts: DataFrame) -> DataFrame:
         """Turn puts into rows for this rule, by noting their `by` beside each cell that they supply."""
         cells = [column for column in self._others(puts) if column != self.by]
@@ -89,8 +95,6 @@ class CallsBySeq(MergeRule):
     """The lists `calls` unite in ascending order of `_seqs`, which numbers their calls. Copies count once."""
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        pooled = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("_seqs", "calls"))))
-        entries = F.col("entries")
-        distinct = F.filter(entries, lambda entry, at: ~entry["_seqs"].eqNullSafe(F.get(entries, at - 1)["_seqs"]))
-        united = rows.groupBy(*self.key).agg(pooled.alias("entries")).withColumn("entries", distinct)
+        entries = rows.select(*self.key, F.explode_outer(F.arrays_zip("_seqs", "calls")).alias("entry"))
+        united = entries.groupBy(*self.key).agg(F.sort_array(F.collect_set("entry")).alias("entries"))
         return united.select(*self.key, "entries.calls", "entries._seqs")

@@ -48,5 +48,5 @@ def copied_cells(source: DataFrame, columns: Sequence[str], keep_absent: bool =
     """
     if keep_absent:
         return source.where(any_present(columns)).select(KEY, *columns)
-    blanked = [F.coalesce(name, F.lit("").cast(source.schema[name].dataType)).alias(name) for name in columns]
-    return source.select(KEY, *blanked)
+    types = dict(source.dtypes)
+    return source.select(KEY, *(F.coalesce(name, F.lit("").try_cast(types[name])).alias(name) for name in columns))

@@ -109,9 +109,20 @@ def is_older_than(cutoff: str, zone: str) -> Column:
 
 def other_party_index(rows: DataFrame) -> DataFrame:
     """The stored calls under `index_key`, `<dnum>_<time>_<pnum>`, which sorts them by the other party."""
-    index_key = F.concat_ws(SEPARATOR, "dnum", key_time(KEY), "pnum")
     calls = series_rows(rows).where(is_filled("dnum"))
-    return calls.select(index_key.alias("index_key"), KEY, "date", "length", "type")
+    return calls.select(_index_key(F.col("dnum")).alias("index_key"), KEY, "date", "length", "type")
+
+
+def scan_other_party(index: DataFrame, number: str) -> DataFrame:
+    """From `other_party_index`, everybody's calls with one number, newest first and numbered in `position`."""
+    # The prefix lets the scan skip, but it also fits longer numbers that contain the separator.
+    near = index.where(F.col("index_key").startswith(number + SEPARATOR)).withColumn("pnum", key_subscriber(KEY))
+    calls = near.where(F.col("index_key") == _index_key(F.lit(number)))
+    return number_rows(calls, order=["index_key"]).select("position", "pnum", KEY, "date", "length", "type")
+
+
+def _index_key(other_party: Column) -> Column:
+    return F.concat_ws(SEPARATOR, other_party, key_time(KEY), "pnum")
 
 
 def statement_lines(rows: DataFrame) -> DataFrame:

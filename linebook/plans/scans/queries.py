@@ -21,6 +21,11 @@ def multi_get_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.get_rows(read_dataset(spark, data_dir, "people"), requests, ["name", "age"])
 
 
+def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people in the mixed phone table, picked out by reading only their columns."""
+    return scans.select_columns(read_dataset(spark, data_dir, "phone_rows"), ["name", "age"])
+
+
 def select_column_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line and note of every person who has either."""
     return scans.select_family(read_dataset(spark, data_dir, "people"), PEOPLE, "cf2")

@@ -63,6 +63,16 @@ def index_calls_by_other_party(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_other_party_index(spark, source, new_folder(spark, "index")).read()
 
 
+def scan_calls_with_party(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All subscribers' calls with the switchboard, newest first, as one key range of that index."""
+    return series.scan_other_party(index_calls_by_other_party(spark, data_dir), SWITCHBOARD)
+
+
+def repair_series_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phone table after calls under a key of the wrong time were moved to their right key, where it is free."""
+    return with_payload_size(jobs.repair_keys(spark, adopted(spark, data_dir, "phone_rows"), ZONE).read())
+
+
 def archive_old_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live and the archive table, told apart by `store`, after everything before May 2017 was moved."""
     stores = {"live": adopted(spark, data_dir, "phone_rows"), "archive": new_folder(spark, "archive")}

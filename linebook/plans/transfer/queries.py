@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from linebook.jobs import transfer
 from linebook.model import KEY, PERSON_COLUMNS, TableSpec
+from linebook.operators import lines
 from linebook.operators.layout import split_points, with_file_index
-from linebook.operators.lines import PERSON_LINES, LineFormat, dropped_lines
 from linebook.operators.scans import has_value, scan_filtered
 from linebook.plans.defaults import PERSON_KEY_RANGE
 from linebook.plans.staging import as_text_files, stored_copy
@@ -30,7 +30,7 @@ def import_people_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_people_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same import with a mapping that uses one field twice and leaves another out."""
-    line_format = LineFormat({"name": 1, "age": 1, "height": 2}, field_count=4)
+    line_format = lines.LineFormat({"name": 1, "age": 1, "height": 2}, field_count=4)
     folder = as_text_files(spark, data_dir, "people_lines")
     return transfer.import_mapped(spark, folder, new_folder(spark, "people"), line_format).read()
 
@@ -41,9 +41,14 @@ def import_into_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfer.import_delimited(spark, folder, stored_copy(spark, data_dir, "people")).read()
 
 
+def filter_arity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that have the four fields of a person, repeats included."""
+    return lines.filter_arity(read_dataset(spark, data_dir, "people_lines"), lines.PERSON_LINES)
+
+
 def report_dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that an import leaves out, and why."""
-    return dropped_lines(read_dataset(spark, data_dir, "people_lines"), PERSON_LINES)
+    return lines.dropped_lines(read_dataset(spark, data_dir, "people_lines"), lines.PERSON_LINES)
 
 
 def upsert_people(spark: SparkSession, data_dir: str) -> DataFrame:

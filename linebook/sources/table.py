@@ -114,8 +114,7 @@ class StoredTable(VersionedFolder):
             base = self._store(base, self._read(base), base.applied)
         base = self._merge_parts(base, _small_parts(base.parts))
 
-        stored = StructType.fromJson(base.schema) if base.schema else StructType()
-        widened = StructType(stored.fields + [field for field in rows.schema if field.name not in stored.names])
+        widened = _widened(base, rows.schema, may_differ=rule is None or rule.takes_partial_rows)
         parts = base.parts | self._write(rows.sortWithinPartitions(*rule.key) if rule else rows)
         applied = _applied_after(base, batch)
         self.commit(base, parts=parts, schema=widened.jsonValue(), merge_rule=saved_rule, applied=applied)
@@ -175,6 +174,15 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.exists() else spark.read.parquet(table.path)
 
 
+def _widened(version: Version, added: StructType, may_differ: bool) -> StructType:
+    """The table's schema with a batch's new columns. A batch that readers could not merge is refused."""
+    stored = StructType.fromJson(version.schema) if version.schema else added
+    old, new = ({field.name: field.dataType.simpleString() for field in schema} for schema in (stored, added))
+    if any(old[name] != new[name] for name in old.keys() & new.keys()) or not (may_differ or old == new):
+        raise ValueError(f"a batch with the columns {new} does not fit a table with {old}")
+    return StructType(stored.fields + [field for field in added if field.name not in old])
+
+
 def _small_parts(parts: dict[str, int]) -> list[str]:
     """The newest parts, from the first that those after it outweigh, if they are enough to be worth merging.
 

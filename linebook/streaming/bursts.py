@@ -8,6 +8,7 @@ from linebook.functions.cells import is_filled
 from linebook.functions.clock import SECONDS_PER_DAY, format_date, local_seconds
 from linebook.operators.calls import is_outgoing, usable_records
 from linebook.operators.merge_rules import GreatestRow
+from linebook.operators.skew import salted_join
 from linebook.sources.table import Batch, StoredTable
 from linebook.streaming.ledger import CallLedger, days_around
 from linebook.streaming.runner import feed_table
@@ -37,15 +38,15 @@ def stream_bursts(
     def in_windows(rows: DataFrame) -> DataFrame:
         latest = F.col("second") - F.col("second") % slide
         starts = F.sequence(latest - (window - slide), latest, F.lit(slide))
-        return rows.select("pnum", "dnum", F.explode(starts).alias("start"))
+        return rows.select("seq", "pnum", "dnum", F.explode(starts).alias("start"))
 
     def apply(rows: DataFrame, table: StoredTable, batch: Batch) -> None:
         ledger = CallLedger(table)
         new = ledger.admit(rows, batch)
         changed = in_windows(new.calls).select("pnum", "start").distinct()
+        history = in_windows(ledger.calls_on(days_around(new.days, before=1, after=1)))
         alerts = (
-            in_windows(ledger.calls_on(days_around(new.days, before=1, after=1)))
-            .join(changed, ["pnum", "start"], "left_semi")
+            salted_join(history, changed, on=["pnum", "start"], spread_by=["seq"], how="left_semi")
             .groupBy("pnum", "start")
             .agg(F.count("*").alias("calls"), F.count_distinct("dnum").alias("numbers"))
             .where(F.col("numbers") >= min_numbers)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linebook.model import CALL_FIELDS, KEY
-from linebook.operators.calls import distinct_calls, rejected_records, usable_records
+from linebook.operators.calls import rejected_records, usable_records
 from linebook.operators.lines import LineFormat, keyed_lines
 from linebook.operators.merge_rules import CallsBySeq, GreatestRow, MergeRule, NewestCells
 from linebook.operators.series import call_puts, day_key
@@ -51,14 +51,10 @@ def stream_series(records: DataFrame, target: str, zone: str, every: str | None
 
 def stream_bundles(records: DataFrame, target: str, zone: str, every: str | None = None) -> StreamingQuery:
     """Keep the day bundles, each in ascending `seq`. A late call takes its proper place in an old day."""
-    rule = CallsBySeq()
-
-    def apply(rows: DataFrame, table: StoredTable, batch: Batch) -> None:
-        calls = distinct_calls(rows, day_key(zone).alias(KEY), *CALL_FIELDS)
-        singles = calls.select(KEY, F.array(F.struct(*CALL_FIELDS)).alias("calls"), F.array("seq").alias("_seqs"))
-        table.append(rule.combine(singles), rule, batch)
-
-    return feed_table(records, target, apply, every)
+    singles = usable_records(records).select(
+        day_key(zone).alias(KEY), F.array(F.struct(*CALL_FIELDS)).alias("calls"), F.array("seq").alias("_seqs")
+    )
+    return _merge_into(singles, target, CallsBySeq(), every)
 
 
 def _merge_into(stream: DataFrame, target: str, rule: MergeRule, every: str | None) -> StreamingQuery:

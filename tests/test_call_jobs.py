@@ -77,6 +77,16 @@ def test_a_merge_keeps_other_cells_and_quarantines_each_delivery_once(spark, del
     assert_rows(table.quarantine("records").read().select("seq"), [(4,), (5,), (7,)])
 
 
+def test_a_repair_moves_only_call_cells_and_only_to_free_keys(spark, table, phone_file):
+    late = ("x", NEXT_DAY, "5", "1")
+    blocked = [phone_row(plain.key("b", MORNING), late), phone_row(plain.key("b", NEXT_DAY), name="in the way")]
+    rival = phone_row(plain.key("a", "20171214010000"), late)
+    table.adopt(phone_file([phone_row(plain.key("a", MORNING), late, b"cell"), rival, *blocked]))
+    run_through_stops(lambda: series.repair_keys(spark, table.path, ZONE))
+    repaired = [phone_row(plain.key("a", MORNING), cell=b"cell"), phone_row(plain.key("a", NEXT_DAY), late)]
+    assert_rows(table.read(), [*repaired, rival, *blocked])
+
+
 def test_archiving_never_loses_or_doubles_a_row(spark, awkward_dir, table, tmp_path):
     keys = [(row["rowkey"],) for row in dataset_rows(awkward_dir, "phone_rows")]
     table.adopt(f"{awkward_dir}/phone_rows.parquet")

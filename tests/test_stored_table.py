@@ -109,6 +109,15 @@ def test_the_later_write_wins_when_streams_and_patches_take_turns(spark, table):
     assert_rows(table.read(), [("a", "streamed again")])
 
 
+def test_a_batch_that_does_not_fit_the_table_is_refused(spark, table):
+    table.replace(frame(spark, [("a", "ann")], NAMES))
+    with pytest.raises(ValueError, match="does not fit"):
+        table.patch(frame(spark, [("a", 1)], "rowkey string, name int"))
+    with pytest.raises(ValueError, match="does not fit"):
+        table.append(frame(spark, [("a", 1)], COUNTS), Totals())
+    assert_rows(table.read(), [("a", "ann")])
+
+
 def test_adopted_files_are_never_changed(spark, table, tmp_path):
     source = Path(parquet_file(tmp_path / "people.parquet", [("a", "ann")], NAMES))
     content = source.read_bytes()
