@@ -26,7 +26,7 @@ class Adjacency:
         self._hubs = HotKeys(stored_links, ["src"])
         keys = self._hubs.salted_on
         salted = self._hubs.salt(stored_links, spread_by=["dst"])
-        self._links = salted.repartition(self._hubs.sample.tasks, *keys).sortWithinPartitions(*keys)
+        self._links = salted.repartition(max(2, self._hubs.sample.tasks), *keys).sortWithinPartitions(*keys)
 
     def __enter__(self) -> "Adjacency":
         self._links.persist()

@@ -4,8 +4,8 @@ Arithmetic is done on *local seconds*, the seconds since 1970-01-01 00:00:00 on
 zone comes in only where an instant is needed and is always an argument, so no result depends on the
 session's zone.
 
-Nearly every job looks at every date. Reading the digits as one number and dividing it is several times
-faster than Spark's date parser or a pattern, and it cannot fail on a dirty date.
+Nearly every job looks at every date. Checking it with one pattern and dividing its digits is several
+times faster than Spark's date parser, and it cannot fail on a dirty date.
 """
 
 import re
@@ -22,49 +22,34 @@ SECONDS_PER_DAY = 86_400
 # From this date on, the start of the day lies after the epoch in every zone, so its key fits 64 bits.
 EARLIEST_DATE = "19700102000000"
 
+_MONTH_AND_DAY = "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+_LEAP_YEAR = "[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_TIME_OF_DAY = "(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]"
+_REAL_TIME = f"(?:[0-9]{{4}}(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})0229){_TIME_OF_DAY}"
 
-class _DateParts:
-    """SQL for the parts of the date in a column."""
 
-    def __init__(self, column: str):
-        self.number = f"try_cast(`{column}` AS BIGINT)"
-        self.year = f"({self.number} div 10000000000 % 10000)"
-        self.month = f"({self.number} div 100000000 % 100)"
-        self.day = f"({self.number} div 1000000 % 100)"
-        self.hour = f"({self.number} div 10000 % 100)"
-        self.minute = f"({self.number} div 100 % 100)"
-        self.second = f"({self.number} % 100)"
-        self.first_of_month = f"add_months(DATE '1969-12-01', int(({self.year} - 1970) * 12 + {self.month}))"
-        self.midnight = f"(unix_date({self.first_of_month}) + {self.day} - 1) * {SECONDS_PER_DAY}"
-
-
-def is_valid_date(column: str) -> Column:
+def is_valid_date(date: ColumnOrName) -> Column:
     """Whether a date is 14 ASCII digits that name a real time, `EARLIEST_DATE` or later. Never null."""
-    date = _DateParts(column)
-    # Fourteen bytes that give a number of fourteen digits leave no room for a sign or a space.
-    valid = f"""
-        octet_length(`{column}`) = 14 AND {date.number} >= {EARLIEST_DATE}
-        AND {date.month} >= 1 AND {date.month} <= 12
-        AND {date.day} >= 1 AND ({date.day} <= 28 OR {date.day} <= day(last_day({date.first_of_month})))
-        AND {date.hour} < 24 AND {date.minute} < 60 AND {date.second} < 60
-    """
-    return F.expr(f"coalesce({valid}, false)")
+    date = as_column(date)
+    return date.isNotNull() & (date >= EARLIEST_DATE) & date.rlike(rf"\A{_REAL_TIME}\z")
 
 
 def local_seconds(column: str) -> Column:
-    """The local seconds of a valid date."""
-    date = _DateParts(column)
-    return F.expr(f"{date.midnight} + {date.hour} * {SECONDS_PER_HOUR} + {date.minute} * 60 + {date.second}")
+    """The local seconds of the valid date in a column."""
+    hour, minute, second = (_digits(column, first, 2) for first in (9, 11, 13))
+    return day_start(column) + F.expr(f"({hour} * 60 + {minute}) * 60 + {second}")
 
 
 def day_start(column: str) -> Column:
-    """The local seconds of 00:00:00 on the day of a valid date."""
-    return F.expr(_DateParts(column).midnight)
+    """The local seconds of 00:00:00 on the day of the valid date in a column."""
+    year, month, day = _digits(column, 1, 4), _digits(column, 5, 2), _digits(column, 7, 2)
+    first_of_month = f"add_months(DATE '1970-01-01', int(({year} - 1970) * 12 + {month} - 1))"
+    return F.expr(f"(unix_date({first_of_month}) + {day} - 1) * {SECONDS_PER_DAY}")
 
 
 def hour_of_day(column: str) -> Column:
-    """The hour of a valid date, 0 to 23."""
-    return F.expr(_DateParts(column).hour)
+    """The hour, 0 to 23, of the valid date in a column."""
+    return F.expr(_digits(column, 9, 2))
 
 
 def month_of(date: ColumnOrName) -> Column:
@@ -105,7 +90,11 @@ def epoch_millis(seconds: ColumnOrName, zone: str) -> Column:
 def parse_date(text: str) -> int:
     """The local seconds of a job parameter, given as `yyyyMMddHHmmss` or, for midnight, `yyyyMMdd`."""
     date = text + "000000" if len(text) == 8 else text
-    parts = re.fullmatch("([0-9]{4})" + "([0-9]{2})" * 5, date)
-    if not parts or date < EARLIEST_DATE:
+    if not re.fullmatch(_REAL_TIME, date) or date < EARLIEST_DATE:
         raise ValueError(f"{text!r} is not a yyyyMMddHHmmss time from {EARLIEST_DATE} on")
-    return (datetime(*map(int, parts.groups())) - datetime(1970, 1, 1)) // timedelta(seconds=1)
+    return (datetime.strptime(date, "%Y%m%d%H%M%S") - datetime(1970, 1, 1)) // timedelta(seconds=1)
+
+
+def _digits(column: str, first: int, count: int) -> str:
+    """SQL for the number that `count` digits of a date form, from the `first` on, counting from 1."""
+    return f"(try_cast(`{column}` AS BIGINT) div {10 ** (15 - first - count)} % {10**count})"

@@ -77,7 +77,7 @@ def append_packed(spark: SparkSession, source: str, target: str, zone: str) -> S
 
 def read_day(spark: SparkSession, source: str, subscriber: str, day: str, zone: str) -> PackedRead:
     """The calls of one subscriber's day (`yyyyMMdd`) in stored order, each also as a printed `line`."""
-    decoded = _decode_and_report(get_row(read_table(spark, source), key_at(subscriber, day, zone)))
+    decoded = _decode_and_report(get_row(read_table(spark, source), key_at(subscriber, day[:8], zone)))
     # A printed call is `<dnum> - <date> - <type> - <length>`.
     line = F.concat_ws(" - ", "dnum", "date", "type", "length")
     return PackedRead(unpack_days(decoded.select("calls")).withColumn("line", line), unreadable_cells(decoded))

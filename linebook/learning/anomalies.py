@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linebook.functions.cells import total
 from linebook.functions.clock import day_of, hour_of_day
 from linebook.operators.calls import distinct_calls, is_outgoing, talk_seconds
+from linebook.operators.ordering import first_rows
 
 NIGHT_HOURS = (0, 5)
 
@@ -43,22 +44,31 @@ def unusual_days(records: DataFrame, threshold: float = 3.5, min_other_days: int
     `score`, and `usual` its typical value. A subscriber's window holds one row per day, however busy the line.
     """
     line = Window.partitionBy("pnum")
-    others = F.count("*").over(line) - 1
 
-    def departure(measure: str, floor: int) -> Column:
+    def reading(measure: str, floor: int) -> Column:
         # The offset keeps days with next to nothing from dominating the spread.
         offset = floor / 10
         level = F.log(F.col(measure) + offset)
-        mean = F.try_divide(F.sum(level).over(line) - level, others)
-        squares = F.sum(level**2).over(line) - level**2 - others * mean**2
-        spread = F.sqrt((squares + _PRIOR_DAYS * _PRIOR_SPREAD**2) / (others + _PRIOR_DAYS))
-        finding = F.struct(
-            F.round((level - mean) / spread, 3).alias("score"),
+        return F.struct(
             F.lit(measure).alias("reason"),
-            F.round(F.exp(mean) - offset, 1).alias("usual"),
+            (F.col(measure) >= floor).alias("matters"),
+            F.lit(offset).alias("offset"),
+            level.alias("level"),
+            (F.sum(level).over(line) - level).alias("other_levels"),
+            (F.sum(level * level).over(line) - level * level).alias("other_squares"),
         )
-        return F.when((F.col(measure) >= floor) & (others >= min_other_days), finding)
 
-    worst = F.greatest(*(departure(measure, floor) for measure, floor in MEASURES.items()))
-    scored = daily_activity(records).withColumn("worst", worst)
-    return scored.where(F.col("worst.score") >= threshold).select("pnum", "day", "worst.*", *MEASURES)
+    readings = F.array(*(reading(measure, floor) for measure, floor in MEASURES.items()))
+    days = daily_activity(records).withColumns({"readings": readings, "others": F.count("*").over(line) - 1})
+
+    others = F.col("others")
+    mean = F.try_divide("other_levels", others)
+    variance = (F.col("other_squares") - others * mean**2 + _PRIOR_DAYS * _PRIOR_SPREAD**2) / (others + _PRIOR_DAYS)
+    score = F.round((F.col("level") - mean) / F.sqrt(variance), 3)
+    usual = F.round(F.exp(mean) - F.col("offset"), 1)
+    findings = (
+        days.select("pnum", "day", *MEASURES, others, F.inline("readings"))
+        .where(F.col("matters") & (others >= min_other_days) & (score >= threshold))
+        .select("pnum", "day", score.alias("score"), "reason", usual.alias("usual"), *MEASURES)
+    )
+    return first_rows(findings, 1, order=[F.desc("score"), "reason"], group=["pnum", "day"]).drop("place")

@@ -30,8 +30,12 @@ def calling_habits(records: DataFrame, min_calls: int = 10) -> DataFrame:
     return habits.where(F.col("calls") >= min_calls)
 
 
-def assign_segments(habits: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Add a `segment`, from 0, to `calling_habits`. Counts and lengths enter as logarithms, all at unit variance."""
+def assign_segments(habits: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame:
+    """Add a `segment`, from 0, to `calling_habits`.
+
+    Counts and lengths enter as logarithms, and all traits at unit variance. An unlucky start can spend a whole
+    segment on one switchboard, so the best of several starts is kept.
+    """
     habits = materialize(habits, "habits")
     traits = [F.log("calls"), F.col("outgoing_share"), F.col("daytime_share"), F.log1p("mean_length")]
     spreads = habits.agg(*map(F.stddev_pop, traits)).first()
@@ -39,5 +43,6 @@ def assign_segments(habits: DataFrame, segments: int = 5, seed: int = 1) -> Data
     if not scaled:
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    solver = KMeans(k=segments, maxIter=50, tol=0.01, predictionCol="segment")
+    models = [solver.fit(points, {solver.seed: seed}) for seed in range(starts)]
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -108,6 +108,8 @@ def in_order(
     sample = sample_keys(keys.withColumn(_GROUP_HASH, _hash_of(group)))
     ascending = sorted(sample.keys, key=lambda key: [(part is not None, part) for part in key])
     cuts = [ascending[len(ascending) * task // sample.tasks].asDict() for task in range(1, sample.tasks)]
+    # Invalid UTF-8 reaches Python repaired, and such a cut would no longer belong to the group of its hash.
+    cuts = [cut for cut in cuts if not any("\ufffd" in str(cut[column]) for column in group)]
     cut_array = array_literal(cuts, keys.schema)
     sliced = rows.withColumn(_SLICE, cuts_passed(F.struct(*group, *order), cut_array, len(cuts)))
     return OrderedRows(sliced, group, order, cuts, cut_array)
@@ -124,8 +126,8 @@ def number_rows(
 def first_rows(rows: DataFrame, count: int, order: Sequence[ColumnOrName], group: Sequence[str]) -> DataFrame:
     """The first `count` rows of each group, with their `place` counted from 1.
 
-    This needs no slices: Spark applies the limit in every task before the shuffle, so even the largest
-    group sends only `count` rows per task.
+    This needs no slices: Spark applies a limit of up to 1,000 in every task before the shuffle, so even the
+    largest group sends only `count` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
