@@ -1,3 +1,84 @@
-"""Keyed tables, call histories and the bulk jobs around them, on PySpark."""
+"""Keyed tables, call histories and the bulk jobs around them, on PySpark.
+
+The everyday operators and jobs can be imported from here. The rest are in the subpackages.
+"""
+
+from linebook.jobs.transfer import (
+    copy_table,
+    copy_table_sorted,
+    export_delimited,
+    export_jdbc,
+    import_delimited,
+    import_mapped,
+)
+from linebook.model import TableSpec
+from linebook.operators.bundles import inspect_bundles, merge_bundles, pack_days, unpack_days, validate_bundles
+from linebook.operators.edits import edit_bundles
+from linebook.operators.lines import LineFormat, filter_arity
+from linebook.operators.packed import decode_bundles, encode_bundles
+from linebook.operators.puts import latest_cells, upsert
+from linebook.operators.scans import (
+    filter_prefix,
+    filter_value,
+    get_row,
+    get_rows,
+    has_prefix,
+    has_value,
+    order_by_key,
+    scan_filtered,
+    scan_range,
+    select_columns,
+    select_family,
+)
+from linebook.operators.series import load_series, scan_time_range, with_series_key
+from linebook.sources.catalog import create_table, drop_table, load_table, scan_table
+from linebook.sources.generator import generate_calls, generate_subscribers
+from linebook.sources.jdbc import Database
+from linebook.sources.table import StoredTable, read_table
 
 __version__ = "0.1.0"
+
+__all__ = [
+    "Database",
+    "LineFormat",
+    "StoredTable",
+    "TableSpec",
+    "copy_table",
+    "copy_table_sorted",
+    "create_table",
+    "decode_bundles",
+    "drop_table",
+    "edit_bundles",
+    "encode_bundles",
+    "export_delimited",
+    "export_jdbc",
+    "filter_arity",
+    "filter_prefix",
+    "filter_value",
+    "generate_calls",
+    "generate_subscribers",
+    "get_row",
+    "get_rows",
+    "has_prefix",
+    "has_value",
+    "import_delimited",
+    "import_mapped",
+    "inspect_bundles",
+    "latest_cells",
+    "load_series",
+    "load_table",
+    "merge_bundles",
+    "order_by_key",
+    "pack_days",
+    "read_table",
+    "scan_filtered",
+    "scan_range",
+    "scan_table",
+    "scan_time_range",
+    "select_columns",
+    "select_family",
+    "unpack_days",
+    "upsert",
+    "validate_bundles",
+    "with_series_key",
+]

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from linebook.functions.cells import is_filled
 from linebook.operators.calls import is_incoming, is_outgoing
-from linebook.operators.skew import salted_join
+from linebook.operators.skew import HotKeys
+from linebook.sources.workspace import materialize
 
 
 def subscribers(records: DataFrame) -> DataFrame:
@@ -35,8 +36,9 @@ def mutual_links(records: DataFrame) -> DataFrame:
 
 def contact_links(records: DataFrame) -> DataFrame:
     """Links both ways between subscribers who appear in one record, whatever its type."""
-    calls = _between_two_numbers(records).select("seq", "pnum", "dnum")
-    internal = salted_join(calls, subscribers(records).toDF("dnum"), ["dnum"], ["seq"], "left_semi")
+    contacts = _between_two_numbers(records).select("pnum", "dnum").distinct()
+    known = materialize(subscribers(records).toDF("dnum"), "subscribers")
+    internal = HotKeys(records, ["dnum"]).join(contacts, known, spread_by=["pnum"], how="left_semi")
     pairs = internal.select(F.least("pnum", "dnum").alias("src"), F.greatest("pnum", "dnum").alias("dst"))
     return _both_ways(pairs.distinct())
 

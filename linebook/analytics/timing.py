@@ -22,8 +22,9 @@ def match_legs(records: DataFrame, tolerance: int = 5) -> DataFrame:
     """
     block = 16 * (tolerance + 1)
     subscribers = materialize(usable_records(records).select(F.col("pnum").alias("dnum")).distinct(), "subscribers")
-    internal = HotKeys(records, ["dnum"]).join(_legs(records, is_outgoing()), subscribers, ["seq"], "left_semi")
-    dialled = materialize(internal.distinct(), "internal-calls").withColumn("block", F.floor(F.col("second") / block))
+    outgoing = _legs(records, is_outgoing()).distinct()
+    internal = HotKeys(records, ["dnum"]).join(outgoing, subscribers, spread_by=["seq"], how="left_semi")
+    dialled = materialize(internal, "internal-calls").withColumn("block", F.floor(F.col("second") / block))
     candidates = _candidates_by_block(_legs(records, is_incoming()), block, tolerance)
 
     def ranked(candidate: Column) -> Column:

@@ -38,7 +38,7 @@ _HELP = {
     "source": "a stored table or Parquet files",
     "target": "the folder of a stored table",
     "folder": "a folder of files",
-    "zone": "the clock of the dates, as an offset (+08:00) or a region",
+    "zone": "the clock of the dates, as an offset (+08:00, UTC-05:00) or a region",
     "since": "yyyyMMddHHmmss, or yyyyMMdd for midnight",
     "until": "yyyyMMddHHmmss, or yyyyMMdd for midnight",
     "columns": "column names, separated by commas",

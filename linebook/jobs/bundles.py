@@ -14,7 +14,7 @@ def load_bundles(spark: SparkSession, source: str, target: str, zone: str) -> St
 
 
 def append_late_batches(spark: SparkSession, source: str, target: str) -> StoredTable:
-    """Append late batches to the stored bundles. A delivery that comes again is not appended again."""
+    """Append a delivery of late batches to the stored bundles, once."""
     late = read_table(spark, source)
     return StoredTable(spark, target).rewrite(lambda bundles: merge_bundles(bundles, late), Batch.of_delivery(late))
 

@@ -67,9 +67,10 @@ def append_packed(spark: SparkSession, source: str, target: str, zone: str) -> S
         touched = rows.select(KEY, PACKED_DAY).join(additions, KEY, "left_semi")
         blocked = materialize(unreadable_cells(decode_bundles(touched)).select(KEY), "blocked-days")
 
-        refused = salted_join(usable.withColumn(KEY, day_key(zone)), blocked, [KEY], ["seq"], "left_semi")
-        refused = refused.select(*records.columns, F.lit("unreadable_cell").alias("problem"))
-        table.quarantine("records").append(rejected_records(records, True).union(refused), batch=batch)
+        keyed = usable.withColumns({KEY: day_key(zone), "problem": F.lit("unreadable_cell")})
+        refused = salted_join(keyed, blocked, on=[KEY], spread_by=["seq"], how="left_semi").drop(KEY)
+        rejected = rejected_records(records, need_all_fields=True)
+        table.quarantine("records").append(rejected.unionByName(refused), batch=batch)
         return append_cells(rows, additions.join(blocked, KEY, "left_anti"))
 
     return table.rewrite(append, batch)

@@ -14,7 +14,10 @@ from linebook.sources.workspace import materialize
 
 
 def load_calls(spark: SparkSession, source: str, target: str, zone: str) -> StoredTable:
-    """Build a call table in key order from raw records. The quarantine `records` gets the unusable ones."""
+    """Build a call table in key order from raw records, in place of what the target held.
+
+    The quarantine `records` gets those without a number or a valid date.
+    """
     records, table = read_call_records(spark, source), StoredTable(spark, target)
     table.quarantine("records").replace(rejected_records(records))
     return table.replace(load_series(records, zone), ordered_by=KEY)

@@ -10,11 +10,12 @@ from linebook.functions.clock import day_of, is_valid_date, month_of
 from linebook.functions.keys import SUFFIX_LENGTH, is_series_key, key_subscriber
 from linebook.functions.wire import framed_size
 from linebook.model import CALL_FIELDS, KEY
-from linebook.operators.calls import distinct_calls
+from linebook.operators.calls import usable_records
 from linebook.operators.packed import decode_bundles, packable_rows, packed_calls
 from linebook.operators.scans import cell_columns, select_columns
 from linebook.operators.series import call_key, series_rows
-from linebook.operators.skew import salted_join
+from linebook.operators.skew import HotKeys, salted_join
+from linebook.sources.workspace import materialize
 
 
 def faulty_keys(rows: DataFrame, zone: str) -> DataFrame:
@@ -62,19 +63,21 @@ def move_calls(rows: DataFrame, repairs: DataFrame) -> DataFrame:
 
 def key_collisions(records: DataFrame, zone: str) -> DataFrame:
     """The keys that several calls share, with the call that wins and the number of differing `variants`."""
-    variants = (
-        distinct_calls(records, "pnum", *CALL_FIELDS)
-        .groupBy("pnum", *CALL_FIELDS)
-        .agg(F.count("*").alias("calls"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
-    )
-    seconds = variants.groupBy("pnum", "date").agg(
-        F.sum("calls").alias("calls"),
-        F.min("first_seq").alias("first_seq"),
-        F.max("last_seq").alias("winning_seq"),
-        F.count("*").alias("variants"),
+    calls = usable_records(records).select("seq", "pnum", *CALL_FIELDS)
+    # Collisions are rare, so one narrow aggregation finds them before any whole call is shuffled.
+    seconds = calls.groupBy("pnum", "date").agg((F.min("seq") < F.max("seq")).alias("is_shared"))
+    shared = materialize(seconds.where("is_shared").drop("is_shared"), "shared-seconds")
+    return (
+        HotKeys(records, ["pnum", "date"])
+        .join(calls.distinct(), shared, spread_by=["seq"], how="left_semi")
+        .groupBy(call_key(zone).alias(KEY))
+        .agg(
+            F.count("*").alias("calls"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("winning_seq"),
+            F.count_distinct(F.struct("dnum", "length", "type")).alias("variants"),
+        )
     )
-    shared = seconds.where(F.col("calls") > 1)
-    return shared.select(call_key(zone).alias(KEY), "calls", "first_seq", "winning_seq", "variants")
 
 
 def table_differences(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -42,5 +42,8 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_call_records(spark: SparkSession, path: str) -> DataFrame:
-    """A delivery of raw call records."""
-    return spark.read.schema(CALL_RECORD_SCHEMA).parquet(path)
+    """A delivery of raw call records. Files that lack a column are refused, as they would read as all null."""
+    records = spark.read.schema(CALL_RECORD_SCHEMA).parquet(str(path))
+    if missing := set(records.columns) - set(spark.read.parquet(str(path)).columns):
+        raise ValueError(f"{path} holds no call records: it lacks the columns {sorted(missing)}")
+    return records

@@ -50,6 +50,8 @@ class VersionedFolder:
 
     def write_part(self, writer: DataFrameWriter) -> dict[str, int]:
         """Write a part that no version names yet."""
+        if Location(self.spark, self.path).last_name("{part-*,*.parquet,*=*}"):
+            raise FileExistsError(f"{self.path} holds plain data files, which a new version there would hide")
         part = f"data/{uuid.uuid4().hex}"
         writer.save(self.part_path(part))
         return {part: Location(self.spark, self.part_path(part)).size()}

@@ -51,6 +51,13 @@ def test_a_load_merges_calls_of_one_second_cell_by_cell(spark, delivery, table):
     assert_rows(table.quarantine("records").read().select("seq", "problem"), [(4, "no_number"), (5, "bad_date")])
 
 
+def test_files_that_are_no_call_records_do_not_empty_the_table(spark, delivery, table, phone_file):
+    series.load_calls(spark, delivery, table.path, ZONE)
+    with pytest.raises(ValueError, match="lacks the columns"):
+        series.load_calls(spark, phone_file([phone_row("123", name="ann")]), table.path, ZONE)
+    assert table.read().count() == 2
+
+
 def test_loads_and_indexes_are_stored_in_key_order(spark, awkward_dir, tmp_path):
     records, rows = f"{awkward_dir}/call_records.parquet", f"{awkward_dir}/phone_rows.parquet"
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -43,6 +43,14 @@ def test_a_misleading_sample_does_not_change_the_result(spark, tiny_tasks):
     assert_rows(counted.with_running_sum("number", F.lit(1)).to_frame(), tuples(expected))
 
 
+def test_groups_that_are_not_valid_utf8_are_numbered_too(spark, tiny_tasks):
+    # The bytes are made up for the test: two invalid ones, and the replacement character that both repair to.
+    key = "string(unhex(CASE WHEN id % 50 = 0 THEN 'EFBFBD' WHEN id % 2 = 0 THEN 'FF' ELSE '80' END)) AS key"
+    rows = spark.range(600).selectExpr("id", key)
+    expected = rows.select(F.row_number().over(Window.partitionBy("key").orderBy("id")) - 1, "id")
+    assert_rows(number_rows(rows, ["id"], ["key"]).drop("key"), tuples(expected))
+
+
 def test_numbered_rows_come_out_in_order(spark, tiny_tasks):
     numbered = tuples(number_rows(skewed(spark, 500).select("id"), ["id"]))
     assert numbered == list(enumerate(sorted(identity for _, identity in numbered)))

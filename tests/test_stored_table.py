@@ -126,6 +126,13 @@ def test_adopted_files_are_never_changed(spark, table, tmp_path):
     assert source.read_bytes() == content
 
 
+def test_a_folder_of_plain_parquet_is_not_taken_for_an_empty_table(spark, table):
+    parquet_file(Path(table.path) / "people.parquet", [("a", "ann")], NAMES)
+    with pytest.raises(FileExistsError, match="plain data files"):
+        table.put(frame(spark, [("b", "bea")], NAMES))
+    assert_rows(read_table(spark, table.path), [("a", "ann")])
+
+
 def test_a_copy_of_the_folder_is_a_table_of_its_own(spark, table, tmp_path):
     table.replace(frame(spark, [("a", "ann")], NAMES))
     copy = read_table(spark, shutil.copytree(table.path, tmp_path / "a copy"))

@@ -4,16 +4,19 @@ import itertools
 import shutil
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from linebook.model import PERSON_COLUMNS
 from linebook.operators.bundles import unpack_days
 from linebook.operators.lines import PERSON_LINES
 from linebook.plans.expected import expected_sql
 from linebook.plans.streams import queries
-from linebook.sources.datasets import CALL_RECORD_SCHEMA, SCHEMAS, dataset_path
+from linebook.sources.datasets import CALL_RECORD_SCHEMA, SCHEMAS, dataset_path, read_dataset
 from linebook.sources.table import StoredTable
 from linebook.streaming import upserts
 from linebook.streaming.bursts import stream_bursts
@@ -35,6 +38,11 @@ JOBS = {
 }
 
 
+def shown(rows: DataFrame) -> DataFrame:
+    """A table as its query returns it, with nested lists flattened."""
+    return unpack_days(rows) if dict(rows.dtypes).get("calls", "").startswith("array") else rows
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return StoredTable(spark, tmp_path / "table")
@@ -69,8 +77,7 @@ def test_stopping_after_every_write_loses_and_doubles_nothing(spark, awkward_dir
     stream = watch_folder(spark, inbox, SCHEMAS[dataset], "text" if dataset == "people_lines" else "parquet", 1)
     assert run_stream_through_stops(lambda: job(stream, table.path)) >= 2
 
-    result = unpack_days(table.read()) if query is queries.stream_pack_days else table.read()
-    assert_rows(result, run_sql(awkward_dir, expected_sql(query)).fetchall())
+    assert_rows(shown(table.read()), run_sql(awkward_dir, expected_sql(query)).fetchall())
 
 
 def test_streamed_lines_leave_the_other_columns_of_a_stored_row_alone(spark, table, tmp_path):
@@ -129,6 +136,28 @@ def test_a_lost_checkpoint_neither_skips_nor_doubles_calls(deliver, table):
     assert_rows(table.read().select("calls"), [(2,)])
 
 
+@pytest.mark.parametrize("query", [queries.stream_call_sessions, queries.stream_pack_days], ids=["sessions", "bundles"])
+def test_merging_parts_between_batches_changes_nothing(spark, awkward_dir, table, query):
+    with mock.patch("linebook.sources.table.PARTS_PER_MERGE", 2):
+        JOBS[query][1](replay(read_dataset(spark, awkward_dir, "call_records"), 6), table.path).awaitTermination()
+    assert len(table.version().parts) < 6
+    assert_rows(shown(table.read()), run_sql(awkward_dir, expected_sql(query)).fetchall())
+
+
+def test_a_running_stream_picks_up_files_as_they_come(spark, table, tmp_path):
+    parquet_file(tmp_path / "inbox" / "0.parquet", [record(1)])
+    records = watch_folder(spark, tmp_path / "inbox", CALL_RECORD_SCHEMA)
+    query = upserts.stream_newest_calls(records, table.path, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert_rows(table.read().select("seq"), [(1,)])
+        Path(parquet_file(tmp_path / "1.parquet", [record(2)])).rename(tmp_path / "inbox" / "1.parquet")
+        query.processAllAvailable()
+        assert_rows(table.read().select("seq"), [(2,)])
+    finally:
+        query.stop()
+
+
 def test_a_replay_comes_in_several_batches(spark, table):
     stream = replay(frame(spark, [record(seq) for seq in range(100)]), batches=3)
     upserts.stream_newest_calls(stream, table.path).awaitTermination()
