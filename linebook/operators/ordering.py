@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import DataType
 
 from linebook.functions import ColumnOrName
 from linebook.functions.literals import array_literal, is_among
@@ -21,14 +21,17 @@ _SLICE = "_slice"
 _GROUP_HASH = "_group_hash"
 
 
-def cuts_passed(key: Column, cuts: Column, count: int) -> Column:
-    """How many of the `count` ascending values in the array `cuts` are at most `key`, by binary search."""
-    steps = [2**power for power in reversed(range(max(1, count.bit_length())))]
-    return F.aggregate(
-        array_literal(steps, IntegerType()),
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed),
-    )
+def with_cuts_passed(rows: DataFrame, name: str, key: Column, cuts: list, key_type: DataType) -> DataFrame:
+    """Add how many of the ascending `cuts` are at most `key`.
+
+    This is a binary search with one projection per halving, which Spark compiles with the rest of the stage.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for height in reversed(range(len(cuts).bit_length())):
+        middles = array_literal(cuts[2**height - 1 :: 2 ** (height + 1)], key_type)
+        upper_half = F.when(F.get(middles, name) <= key, 1).otherwise(0)
+        rows = rows.withColumn(name, F.col(name) * 2 + upper_half)
+    return rows
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,6 @@ class OrderedRows:
     group: Sequence[str]
     order: Sequence[str]
     cuts: list[dict]
-    cut_array: Column
     shuffled: bool = False
 
     def with_running_sum(self, name: str, value: Column) -> "OrderedRows":
@@ -92,7 +94,8 @@ class OrderedRows:
         cut_before = F.col(_SLICE) - 1
         same_group = F.lit(True)
         for column in self.group:
-            same_group &= F.get(self.cut_array, cut_before)[column].eqNullSafe(F.col(column))
+            cut_groups = array_literal((cut[column] for cut in self.cuts), self.rows.schema[column].dataType)
+            same_group &= F.get(cut_groups, cut_before).eqNullSafe(F.col(column))
         return F.when(same_group, F.get(array_literal(at_cuts, summaries.schema["summary"].dataType), cut_before))
 
 
@@ -110,9 +113,9 @@ def in_order(
     cuts = [ascending[len(ascending) * task // sample.tasks].asDict() for task in range(1, sample.tasks)]
     # Invalid UTF-8 reaches Python repaired, and such a cut would no longer belong to the group of its hash.
     cuts = [cut for cut in cuts if not any("\ufffd" in str(cut[column]) for column in group)]
-    cut_array = array_literal(cuts, keys.schema)
-    sliced = rows.withColumn(_SLICE, cuts_passed(F.struct(*group, *order), cut_array, len(cuts)))
-    return OrderedRows(sliced, group, order, cuts, cut_array)
+    # Without cuts, one below every key gives a few rows the same kind of plan as many.
+    sliced = with_cuts_passed(rows, _SLICE, F.struct(*group, *order), cuts or [{}], keys.schema)
+    return OrderedRows(sliced, group, order, cuts)
 
 
 def number_rows(
