@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linebook.functions.cells import total
 from linebook.operators.skew import HotKeys, salted_join
-from linebook.sources.workspace import Pile, materialize
+from linebook.workspace import Pile, materialize
 
 _ITERATIONS_PER_WRITE = 5
 _CONTRACTION_RADIUS = 3

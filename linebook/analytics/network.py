@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linebook.functions.cells import is_filled
 from linebook.operators.calls import is_incoming, is_outgoing
 from linebook.operators.skew import HotKeys
-from linebook.sources.workspace import materialize
+from linebook.workspace import materialize
 
 
 def subscribers(records: DataFrame) -> DataFrame:

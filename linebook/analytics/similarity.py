@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linebook.functions.cells import is_filled
 from linebook.operators.ordering import number_rows
 from linebook.operators.skew import HotKeys, salted_join
-from linebook.sources.workspace import materialize
+from linebook.workspace import materialize
 
 
 def similar_pairs(records: DataFrame, threshold: float = 0.4, min_contacts: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from linebook.functions.clock import SECONDS_PER_DAY, format_date, local_seconds
 from linebook.operators.calls import distinct_calls, is_incoming, is_outgoing, talk_seconds, usable_records
 from linebook.operators.ordering import in_order
 from linebook.operators.skew import HotKeys, salted_join
-from linebook.sources.workspace import materialize
+from linebook.workspace import materialize
 
 # A subscriber's timeline is swept in blocks of this many seconds, which bounds the rows of one window.
 _SWEEP_BLOCK = 1_000_000

@@ -224,6 +224,12 @@ def compact(spark: SparkSession, target: str) -> None:
         print(path)
 
 
+def list_queries(spark: SparkSession) -> None:
+    """Print what each ready-made query returns."""
+    for name, ready_made in sorted(ready_made_queries().items()):
+        print(f"{name}: {inspect.getdoc(ready_made).splitlines()[0]}")
+
+
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a ready-made query on a folder of datasets."""
     return _chosen(name, ready_made_queries())(spark, data_dir)
@@ -265,6 +271,7 @@ COMMANDS = (
     stream_puts,
     stream_calls,
     compact,
+    list_queries,
     query,
 )
 

@@ -29,7 +29,7 @@ from linebook.operators.series import day_key, in_period, key_at
 from linebook.operators.skew import salted_join
 from linebook.sources.datasets import read_call_records
 from linebook.sources.table import Batch, StoredTable, read_table
-from linebook.sources.workspace import materialize
+from linebook.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from linebook.operators.series import is_older_than, load_series, other_party_in
 from linebook.sources.datasets import read_call_records
 from linebook.sources.table import Batch, StoredTable, read_table
 from linebook.sources.versions import VersionedFolder
-from linebook.sources.workspace import materialize
+from linebook.workspace import materialize
 
 
 def load_calls(spark: SparkSession, source: str, target: str, zone: str) -> StoredTable:

@@ -8,7 +8,7 @@ from linebook.functions.clock import local_seconds, parse_date
 from linebook.learning.logistic import fit_logistic
 from linebook.operators.calls import distinct_calls, is_incoming, is_outgoing, talk_seconds, usable_records
 from linebook.operators.skew import HotKeys
-from linebook.sources.workspace import materialize
+from linebook.workspace import materialize
 
 # Whose habits tell of a call's direction: the subscriber's, the other party's, and those of the two together.
 _LEVELS = {"line": ["pnum"], "party": ["party"], "pair": ["pnum", "party"]}

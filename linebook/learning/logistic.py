@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linebook.functions.cells import total
-from linebook.sources.workspace import materialize
+from linebook.workspace import materialize
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column, weight: Column | int = 1) -> Column:

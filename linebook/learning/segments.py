@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linebook.functions.clock import hour_of_day
 from linebook.operators.calls import distinct_calls, is_outgoing, talk_seconds
-from linebook.sources.workspace import materialize
+from linebook.workspace import materialize
 
 DAYTIME_HOURS = (8, 17)
 

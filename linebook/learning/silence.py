@@ -11,7 +11,7 @@ from linebook.functions.cells import total
 from linebook.functions.clock import SECONDS_PER_DAY, format_date, local_seconds, parse_date
 from linebook.learning.logistic import fit_logistic
 from linebook.operators.calls import distinct_calls
-from linebook.sources.workspace import materialize
+from linebook.workspace import materialize
 
 _EARLIER_CUTOFFS = 2
 

@@ -15,7 +15,7 @@ from linebook.operators.packed import decode_bundles, packable_rows, packed_call
 from linebook.operators.scans import cell_columns, select_columns
 from linebook.operators.series import call_key, series_rows
 from linebook.operators.skew import HotKeys, salted_join
-from linebook.sources.workspace import materialize
+from linebook.workspace import materialize
 
 
 def faulty_keys(rows: DataFrame, zone: str) -> DataFrame:

@@ -11,18 +11,31 @@ _ROWS_PER_BATCH = 1_000
 
 def replay(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Stream through edits that are sorted by key, stretch and `seq`, holding one list at a time."""
-    outcomes = _outcomes(step for batch in batches for step in batch.to_pylist())
+    outcomes = _outcomes(step for batch in batches for step in _rows(batch))
     while rows := list(islice(outcomes, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    # NumPy unpacks nested values several times faster than `to_pylist`, but would turn integers into floats.
+    columns = [
+        column.to_pylist() if pa.types.is_integer(column.type) else column.to_numpy(zero_copy_only=False)
+        for column in batch.columns
+    ]
+    names = batch.schema.names
+    return (dict(zip(names, values)) for values in zip(*columns))
+
+
 def _outcomes(steps: Iterable[dict]) -> Iterator[dict]:
-    """Yield each edit whose position is out of range, and the list that each key ends with."""
+    """Yield each edit whose position is out of range, and the list that each key ends with.
+
+    A step without a `seq` is the stored list. Every other stretch begins with a `clear`.
+    """
     for (key, cleared_at), stretch in groupby(steps, itemgetter("rowkey", "cleared_at")):
         calls = []
         for step in stretch:
             if step["seq"] is None:
-                calls = step["calls"] or []
+                calls = [] if step["calls"] is None else list(step["calls"])
             elif not _apply(calls, step["op"], step["pos"], step["detail"]):
                 yield step
         if cleared_at is None:

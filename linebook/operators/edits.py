@@ -20,7 +20,7 @@ from linebook.model import KEY
 from linebook.operators import edit_replay
 from linebook.operators.ordering import in_order
 from linebook.operators.skew import HotKeys
-from linebook.sources.workspace import materialize
+from linebook.workspace import materialize
 
 # The replay travels inside each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(edit_replay)

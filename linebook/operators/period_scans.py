@@ -16,7 +16,7 @@ from linebook.model import CALL_FIELDS, KEY
 from linebook.operators.ordering import in_order
 from linebook.operators.scans import select_columns
 from linebook.operators.skew import salted_join
-from linebook.sources.workspace import materialize
+from linebook.workspace import materialize
 
 # A lane is what requests for one subscriber and one wanted type can see. Calls are numbered per lane.
 _LANE = ["pnum", "wanted"]

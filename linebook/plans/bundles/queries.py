@@ -8,7 +8,7 @@ from linebook.operators.bundles import inspect_bundles, unpack_days, validate_bu
 from linebook.plans.defaults import ZONE
 from linebook.plans.staging import adopted
 from linebook.sources.datasets import dataset_path, read_dataset
-from linebook.sources.workspace import new_folder
+from linebook.workspace import new_folder
 
 
 def pack_call_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from linebook.analytics import sketches
 from linebook.operators.layout import split_points
 from linebook.sources.datasets import read_dataset
 from linebook.sources.table import StoredTable
-from linebook.sources.workspace import new_folder
+from linebook.workspace import new_folder
 
 
 def approx_distinct_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from linebook.operators.packed import decode_bundles
 from linebook.plans.defaults import MAY_2017, SWITCHBOARD, ZONE
 from linebook.plans.staging import adopted, with_payload_hex
 from linebook.sources.datasets import dataset_path
-from linebook.sources.workspace import new_folder
+from linebook.workspace import new_folder
 
 
 def load_packed_days(spark: SparkSession, data_dir: str) -> DataFrame:

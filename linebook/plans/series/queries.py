@@ -14,7 +14,7 @@ from linebook.plans.staging import adopted, stored_copy, with_payload_size
 from linebook.sources import generator
 from linebook.sources.datasets import PHONE_ROWS, dataset_path, read_dataset
 from linebook.sources.table import StoredTable
-from linebook.sources.workspace import new_folder
+from linebook.workspace import new_folder
 
 
 def add_series_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def index_calls_by_other_party(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_calls_with_party(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All subscribers' calls with the switchboard, newest first, as one key range of that index."""
+    """All subscribers' calls with the switchboard, newest first, as one key range of the index by other party."""
     return series.scan_other_party(index_calls_by_other_party(spark, data_dir), SWITCHBOARD)
 
 

@@ -7,7 +7,7 @@ from linebook.functions.cells import byte_size
 from linebook.model import PACKED_DAY
 from linebook.sources.datasets import dataset_path, read_dataset
 from linebook.sources.table import StoredTable
-from linebook.sources.workspace import new_folder
+from linebook.workspace import new_folder
 
 
 def stored_copy(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -12,12 +12,12 @@ from linebook.plans.defaults import ZONE
 from linebook.plans.staging import stored_copy
 from linebook.sources.datasets import read_dataset
 from linebook.sources.table import StoredTable
-from linebook.sources.workspace import new_folder
 from linebook.streaming import upserts
 from linebook.streaming.bursts import stream_bursts
 from linebook.streaming.feeds import replay
 from linebook.streaming.sessions import stream_sessions
 from linebook.streaming.traffic import stream_traffic
+from linebook.workspace import new_folder
 
 
 def stream_upsert_people(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,17 +37,17 @@ def stream_import_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of one row per call."""
+    """The table of one row per call, kept current from the call stream."""
     return _after_all_calls(spark, data_dir, upserts.stream_series, zone=ZONE)
 
 
 def stream_pack_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls of the day bundles."""
+    """The calls of the day bundles, which are reopened for calls that come late."""
     return unpack_days(_after_all_calls(spark, data_dir, upserts.stream_bundles, zone=ZONE))
 
 
 def stream_latest_call(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every subscriber's newest call."""
+    """A lookup table of every subscriber's newest call, kept current from the call stream."""
     return _after_all_calls(spark, data_dir, upserts.stream_newest_calls)
 
 

@@ -17,7 +17,7 @@ from linebook.sources import catalog
 from linebook.sources.datasets import dataset_path, read_dataset
 from linebook.sources.jdbc import Database
 from linebook.sources.text import read_export
-from linebook.sources.workspace import new_folder
+from linebook.workspace import new_folder
 
 _READ_CONNECTIONS = 8
 
@@ -29,7 +29,7 @@ def import_people_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_people_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same import with a mapping that uses one field twice and leaves another out."""
+    """A new person table from the same files, by a mapping that uses one field twice and leaves another out."""
     line_format = lines.LineFormat({"name": 1, "age": 1, "height": 2}, field_count=4)
     folder = as_text_files(spark, data_dir, "people_lines")
     return transfer.import_mapped(spark, folder, new_folder(spark, "people"), line_format).read()

@@ -1 +1 @@
-"""Sources and sinks: stored and catalog tables, text files, JDBC, generated calls and work space."""
+"""Sources and sinks: stored and catalog tables, text files, JDBC and generated calls."""

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linebook.sources.workspace import runs_in_one_process
+from linebook.workspace import runs_in_one_process
 
 # Session settings under this prefix are JDBC options: `spark.linebook.jdbc.url`, `.user`, `.password`, ...
 SETTINGS_PREFIX = "spark.linebook.jdbc."

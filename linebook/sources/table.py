@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linebook.files import Location
 from linebook.model import KEY
 from linebook.operators.merge_rules import MergeRule, NewestCells
 from linebook.operators.puts import overlay
 from linebook.operators.sizes import fits_broadcast, planned_size
-from linebook.sources.files import Location
 from linebook.sources.versions import Version, VersionedFolder
 
 # Changes below this share of a table are kept beside it, since rewriting it would cost far more than they do.

@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linebook.sources.files import Location
+from linebook.files import Location
 
 _SUCCESS_MARKER = "_SUCCESS"
 

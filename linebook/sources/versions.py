@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from linebook.sources.files import Location
+from linebook.files import Location
 
 
 @dataclass(frozen=True)

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linebook.sources.files import Location
-from linebook.sources.workspace import new_folder
+from linebook.files import Location
+from linebook.workspace import new_folder
 
 LINE_SCHEMA = "value string"
 

@@ -66,6 +66,7 @@ def test_generated_calls_read_the_same_flat_and_packed(spark, run, tmp_path):
 
 
 def test_queries_are_run_by_name(run, awkward_dir):
+    assert "get_person_row: The name and age" in run("list-queries")
     assert "123123" in run(f"query get_person_row {awkward_dir}")
     with pytest.raises(SystemExit, match="scan_outgoing_calls"):
         run(f"query no_such_query {awkward_dir}")

@@ -6,8 +6,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from linebook import workspace
 from linebook.operators.merge_rules import NewestCells, Totals
-from linebook.sources import workspace
 from linebook.sources.table import PARTS_PER_MERGE, Batch, StoredTable, read_table
 from tests.support.frames import assert_rows, frame, parquet_file, physical_plan
 from tests.support.stops import Stopped, stopping

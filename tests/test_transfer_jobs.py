@@ -5,11 +5,11 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
+from linebook.files import Location
 from linebook.jobs import transfer
 from linebook.model import PERSON_COLUMNS, TableSpec
 from linebook.plans.transfer.queries import copy_people_sorted
 from linebook.sources import catalog
-from linebook.sources.files import Location
 from linebook.sources.jdbc import SETTINGS_PREFIX, Database
 from linebook.sources.table import StoredTable
 from linebook.sources.text import read_export
