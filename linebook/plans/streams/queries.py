@@ -24,16 +24,14 @@ def stream_upsert_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person table, kept current from a stream of partial puts."""
     target = stored_copy(spark, data_dir, "people")
     puts = replay(read_dataset(spark, data_dir, "people_puts"))
-    upserts.stream_puts(puts, target, [*PERSON_COLUMNS, "weight"]).awaitTermination()
-    return StoredTable(spark, target).read()
+    return _caught_up(spark, upserts.stream_puts(puts, target, [*PERSON_COLUMNS, "weight"]), target)
 
 
 def stream_import_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """A person table, filled from text files as they arrive."""
     target = new_folder(spark, "people")
     lines = replay(read_dataset(spark, data_dir, "people_lines"), file_format="text")
-    upserts.stream_lines(lines, target, PERSON_LINES).awaitTermination()
-    return StoredTable(spark, target).read()
+    return _caught_up(spark, upserts.stream_lines(lines, target, PERSON_LINES), target)
 
 
 def stream_load_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +66,11 @@ def stream_dialing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _after_all_calls(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], **options) -> DataFrame:
     target = new_folder(spark, job.__name__)
-    job(replay(read_dataset(spark, data_dir, "call_records")), target, **options).awaitTermination()
-    return StoredTable(spark, target).read()
+    records = replay(read_dataset(spark, data_dir, "call_records"))
+    return _caught_up(spark, job(records, target, **options), target)
+
+
+def _caught_up(spark: SparkSession, stream: StreamingQuery, target: str) -> DataFrame:
+    """The table at the end of a backfill, compacted so that its readers need not merge the batches each time."""
+    stream.awaitTermination()
+    return StoredTable(spark, target).compact().read()
