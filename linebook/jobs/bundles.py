@@ -15,13 +15,14 @@ def load_bundles(spark: SparkSession, source: str, target: str, zone: str) -> St
 
 def append_late_batches(spark: SparkSession, source: str, target: str) -> StoredTable:
     """Append a delivery of late batches to the stored bundles, once."""
-    late = read_table(spark, source)
-    return StoredTable(spark, target).rewrite(lambda bundles: merge_bundles(bundles, late), Batch.of_delivery(late))
+    late, table = read_table(spark, source), StoredTable(spark, target)
+    return table.rewrite(lambda bundles: merge_bundles(bundles, late), Batch.of_delivery(late), delivery=late)
 
 
 def put_resent_days(spark: SparkSession, source: str, target: str) -> StoredTable:
     """Let the newest re-sent list of each day replace the stored one."""
-    return StoredTable(spark, target).rewrite(lambda bundles: replace_bundles(bundles, read_table(spark, source)))
+    resent = read_table(spark, source)
+    return StoredTable(spark, target).rewrite(lambda bundles: replace_bundles(bundles, resent), delivery=resent)
 
 
 def apply_edits(spark: SparkSession, source: str, target: str) -> StoredTable:
@@ -34,4 +35,4 @@ def apply_edits(spark: SparkSession, source: str, target: str) -> StoredTable:
         table.quarantine("edits").append(edited.skipped, batch=batch)
         return edited.bundles
 
-    return table.rewrite(edit, batch)
+    return table.rewrite(edit, batch, delivery=edits)

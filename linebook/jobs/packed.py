@@ -60,20 +60,20 @@ def append_packed(spark: SparkSession, source: str, target: str, zone: str) -> S
     """
     records, table = read_call_records(spark, source), StoredTable(spark, target)
     batch = Batch.of_delivery(records)
-    usable = usable_records(records, need_all_fields=True)
+    usable = usable_records(records, need_all_fields=True).withColumn(KEY, day_key(zone))
 
     def append(rows: DataFrame) -> DataFrame:
         additions = materialize(encode_bundles(pack_days(usable, zone)), "added-cells")
         touched = rows.select(KEY, PACKED_DAY).join(additions, KEY, "left_semi")
         blocked = materialize(unreadable_cells(decode_bundles(touched)).select(KEY), "blocked-days")
 
-        keyed = usable.withColumns({KEY: day_key(zone), "problem": F.lit("unreadable_cell")})
-        refused = salted_join(keyed, blocked, on=[KEY], spread_by=["seq"], how="left_semi").drop(KEY)
+        refused = salted_join(usable, blocked, on=[KEY], spread_by=["seq"], how="left_semi")
+        refused = refused.drop(KEY).withColumn("problem", F.lit("unreadable_cell"))
         rejected = rejected_records(records, need_all_fields=True)
         table.quarantine("records").append(rejected.unionByName(refused), batch=batch)
         return append_cells(rows, additions.join(blocked, KEY, "left_anti"))
 
-    return table.rewrite(append, batch)
+    return table.rewrite(append, batch, delivery=usable)
 
 
 def read_day(spark: SparkSession, source: str, subscriber: str, day: str, zone: str) -> PackedRead:

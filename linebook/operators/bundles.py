@@ -11,6 +11,7 @@ from linebook.functions.wire import is_complete
 from linebook.model import CALL_FIELDS, KEY
 from linebook.operators.calls import usable_records
 from linebook.operators.puts import overlay
+from linebook.operators.scans import cell_columns
 from linebook.operators.series import day_key
 
 
@@ -69,9 +70,11 @@ def validate_bundles(bundles: DataFrame) -> DataFrame:
 def merge_bundles(bundles: DataFrame, late: DataFrame) -> DataFrame:
     """Append late batches (`seq`, `rowkey`, `calls`) to their bundles in ascending `seq`, or start new ones."""
     # A null `seq` sorts first, which is the place of the stored list. The set drops copies of a batch.
-    batches = late.unionByName(bundles, allowMissingColumns=True)
+    batches = late.select("seq", KEY, "calls").unionByName(bundles, allowMissingColumns=True)
     batch = F.when(F.col("calls").isNotNull(), F.struct("seq", "calls"))
-    return batches.groupBy(KEY).agg(F.flatten(F.sort_array(F.collect_set(batch))["calls"]).alias("calls"))
+    cells = {column: F.first(column, ignorenulls=True) for column in cell_columns(bundles)}
+    cells["calls"] = F.flatten(F.sort_array(F.collect_set(batch))["calls"])
+    return batches.groupBy(KEY).agg(*(value.alias(column) for column, value in cells.items()))
 
 
 def replace_bundles(bundles: DataFrame, resent: DataFrame) -> DataFrame:

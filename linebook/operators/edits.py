@@ -19,6 +19,7 @@ from linebook.functions.wire import is_complete
 from linebook.model import KEY
 from linebook.operators import edit_replay
 from linebook.operators.ordering import in_order
+from linebook.operators.puts import overlay
 from linebook.operators.skew import HotKeys
 from linebook.workspace import materialize
 
@@ -49,16 +50,12 @@ def edit_bundles(bundles: DataFrame, edits: DataFrame) -> Edited:
     checked = materialize(looked_up.select(*EDIT_COLUMNS, _problem().alias("problem")), "checked-edits")
     sound = checked.where(F.col("problem").isNull()).drop("problem")
 
-    touched = sound.select(KEY).distinct()
-    starts = bundles.select(KEY, "calls").join(touched, KEY, "left_semi")
+    starts = bundles.select(KEY, "calls").join(sound.select(KEY).distinct(), KEY, "left_semi")
     outcomes = materialize(_replay(sound, starts), "replayed-edits")
 
     edited = outcomes.where(F.col("seq").isNull()).select(KEY, "calls")
     out_of_range = outcomes.where(F.col("seq").isNotNull()).select(*EDIT_COLUMNS, F.lit("bad_position"))
-    return Edited(
-        bundles.select(KEY, "calls").join(touched, KEY, "left_anti").union(edited),
-        checked.where(F.col("problem").isNotNull()).union(out_of_range),
-    )
+    return Edited(overlay(bundles, edited), checked.where(F.col("problem").isNotNull()).union(out_of_range))
 
 
 def _problem() -> Column:

@@ -80,44 +80,44 @@ class StoredTable(VersionedFolder):
         self._store(self.version(), rows, applied={}, ordered_by=ordered_by)
         return self
 
-    def rewrite(self, change: Transform, batch: Batch | None = None) -> Self:
-        """Replace the rows by a function of them. Name the `batch` if that must not happen twice."""
+    def rewrite(self, change: Transform, batch: Batch | None = None, delivery: DataFrame | None = None) -> Self:
+        """Replace the rows by a function of them. Name the `batch` if that must not happen twice.
+
+        If the function only writes cells under the keys of a `delivery`, pass that. A small one is then applied
+        to just those rows, and the result goes in as a `patch`.
+        """
         base = self.version()
-        if not _has_applied(base, batch):
-            self._store(base, change(self._read(base)), _applied_after(base, batch))
+        if _has_applied(base, batch):
+            return self
+        rows = self._read(base)
+        if delivery is not None and _is_small(delivery, base):
+            self._patch(base, change(rows.join(delivery.select(KEY).distinct(), KEY, "left_semi")), batch)
+        else:
+            self._store(base, change(rows), _applied_after(base, batch))
         return self
 
     def put(self, changes: DataFrame, ordered_by: str | None = None) -> Self:
         """Write one put per key over the table, creating it if need be. Small changes go in as a `patch`."""
         base = self.version()
-        small = SMALL_SHARE * sum(base.parts.values())
-        if not ordered_by and small > _EMPTY_PART_BYTES and planned_size(changes) < small:
-            return self.patch(changes)
-        self._store(base, overlay(self._read(base), changes) if base.number else changes, base.applied, ordered_by)
+        if not ordered_by and _is_small(changes, base):
+            self._patch(base, changes)
+        else:
+            self._store(base, overlay(self._read(base), changes) if base.number else changes, base.applied, ordered_by)
         return self
 
-    def patch(self, changes: DataFrame, batch: Batch | None = None) -> Self:
+    def patch(self, changes: DataFrame) -> Self:
         """Write one put per key without reading or rewriting the stored rows."""
-        rule = NewestCells(by="_version")
-        return self.append(rule.stamp(changes.withColumn(rule.by, F.lit(self.version().number))), rule, batch)
+        self._patch(self.version(), changes)
+        return self
 
     def append(self, rows: DataFrame, rule: MergeRule | None = None, batch: Batch | None = None) -> Self:
         """Add a batch at a cost that depends on the batch, not on the table.
 
         With a `rule`, the batch must hold one row per key, and readers see it merged with the stored rows.
         """
-        base, saved_rule = self.version(), rule.to_dict() if rule else None
-        if _has_applied(base, batch):
-            return self
-        if base.merge_rule not in (None, saved_rule):
-            # Batches under another rule cannot be ranked against this one, so they are settled first.
-            base = self._store(base, self._read(base), base.applied)
-        base = self._merge_parts(base, _small_parts(base.parts))
-
-        widened = _widened(base, rows.schema, may_differ=rule is None or rule.takes_partial_rows)
-        parts = base.parts | self._write(rows.sortWithinPartitions(*rule.key) if rule else rows)
-        applied = _applied_after(base, batch)
-        self.commit(base, parts=parts, schema=widened.jsonValue(), merge_rule=saved_rule, applied=applied)
+        base = self.version()
+        if not _has_applied(base, batch):
+            self._append(base, rows, rule, batch)
         return self
 
     def compact(self) -> Self:
@@ -160,6 +160,21 @@ class StoredTable(VersionedFolder):
         schema = rows.schema.jsonValue()
         return self.commit(base, parts=self._write(rows), schema=schema, merge_rule=None, applied=applied)
 
+    def _patch(self, base: Version, changes: DataFrame, batch: Batch | None = None) -> None:
+        rule = NewestCells(by="_version")
+        self._append(base, rule.stamp(changes.withColumn(rule.by, F.lit(base.number))), rule, batch)
+
+    def _append(self, base: Version, rows: DataFrame, rule: MergeRule | None, batch: Batch | None) -> None:
+        saved_rule = rule.to_dict() if rule else None
+        if base.merge_rule not in (None, saved_rule):
+            # Batches under another rule cannot be ranked against this one, so they are settled first.
+            base = self._store(base, self._read(base), base.applied)
+        base = self._merge_parts(base, _small_parts(base.parts))
+
+        schema = _widened(base, rows.schema, may_differ=rule is None or rule.takes_partial_rows).jsonValue()
+        parts = base.parts | self._write(rows.sortWithinPartitions(*rule.key) if rule else rows)
+        self.commit(base, parts=parts, schema=schema, merge_rule=saved_rule, applied=_applied_after(base, batch))
+
     def _merge_parts(self, base: Version, parts: list[str]) -> Version:
         if len(parts) < 2:
             return base
@@ -174,6 +189,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.exists() else spark.read.parquet(table.path)
 
 
+def _is_small(rows: DataFrame, beside: Version) -> bool:
+    limit = SMALL_SHARE * sum(beside.parts.values())
+    return limit > _EMPTY_PART_BYTES and planned_size(rows) < limit
+
+
 def _widened(version: Version, added: StructType, may_differ: bool) -> StructType:
     """The table's schema with a batch's new columns. A batch that readers could not merge is refused."""
     stored = StructType.fromJson(version.schema) if version.schema else added

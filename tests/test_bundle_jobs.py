@@ -1,3 +1,5 @@
+from unittest import mock
+
 import pytest
 
 from linebook.jobs import bundles
@@ -80,3 +82,19 @@ def test_an_empty_list_replaces_a_day_and_a_null_list_does_not(spark, table, tmp
     resent = [(1, "k", [B]), (2, "k", []), (3, "k", None), (4, "new", None)]
     bundles.put_resent_days(spark, parquet_file(tmp_path / "late.parquet", resent, SCHEMAS["late_bundles"]), table.path)
     assert_rows(table.read(), [("k", [], 2)])
+
+
+def test_small_deliveries_give_the_same_table_without_rewriting_it(spark, awkward_dir, tmp_path):
+    stored, late, edits = (dataset_path(awkward_dir, name) for name in ("day_bundles", "late_bundles", "bundle_edits"))
+
+    def after_all_deliveries(name: str, small_share: float) -> StoredTable:
+        table = StoredTable(spark, tmp_path / name).adopt(stored)
+        with mock.patch("linebook.sources.table.SMALL_SHARE", small_share):
+            bundles.put_resent_days(spark, late, table.path)
+            bundles.apply_edits(spark, edits, table.path)
+            run_through_stops(lambda: bundles.append_late_batches(spark, late, table.path))
+        return table
+
+    rewritten, patched = after_all_deliveries("rewritten", 0), after_all_deliveries("patched", 100)
+    assert (len(rewritten.version().parts), len(patched.version().parts)) == (1, 4)
+    assert_rows(patched.read(), rewritten.read().select("rowkey", "calls", "source_seq").collect())

@@ -158,6 +158,17 @@ def test_appending_adds_no_call_twice_and_leaves_an_unreadable_cell_alone(spark,
     assert_rows(table.quarantine("records").read().select("seq", "problem"), problems)
 
 
+def test_a_small_delivery_is_appended_without_rewriting_the_table(spark, delivery, table, phone_file):
+    others = [phone_row(str(number), name=str(number**3)) for number in range(20_000)]
+    today, tomorrow = plain.day_key("a", MORNING), plain.day_key("a", NEXT_DAY)
+    table.adopt(phone_file([*others, phone_row(today, CALL, b""), phone_row(tomorrow, cell=DAMAGED)]))
+    run_through_stops(lambda: packed.append_packed(spark, delivery, table.path, ZONE))
+
+    assert len(table.version().parts) == 2
+    appended = phone_row(today, CALL, plain.pack([CALL, ("y", *CALL[1:])]))
+    assert_rows(table.read(), [*others, appended, phone_row(tomorrow, cell=DAMAGED)])
+
+
 def test_appending_keeps_the_call_count_of_a_loaded_table_right(spark, delivery, table, tmp_path):
     packed.load_packed(spark, delivery, table.path, ZONE)
     more = parquet_file(tmp_path / "more.parquet", [record(8), record(9, pnum="b")])

@@ -1,9 +1,11 @@
+from pathlib import Path
+
 import pytest
 
 from linebook.cli import COMMANDS, main
 from linebook.sources.jdbc import Database
 from linebook.sources.table import read_table
-from tests.support.frames import assert_rows, tuples
+from tests.support.frames import assert_rows, parquet_file, tuples
 
 
 @pytest.fixture
@@ -61,10 +63,33 @@ def test_generated_calls_read_the_same_flat_and_packed(spark, run, tmp_path):
     run(f"read-day @/packed {pnum} 20171214 Asia/Shanghai --output @/day")
     assert_rows(read_table(spark, tmp_path / "day").select("position", "date"), enumerate(call.date for call in calls))
 
+    assert calls[0].date in run(f"scan-days @/packed {pnum} 20171214 20171215 +08:00")
+    assert (Path(run("export-statements @/flat @/statements").strip()) / "month=201712").is_dir()
+
     run("stream-calls calls @/feed @/streamed +08:00")
     assert_rows(read_table(spark, tmp_path / "streamed"), tuples(read_table(spark, tmp_path / "flat")))
 
 
+def test_puts_give_the_same_table_in_bulk_and_as_a_stream(spark, run, tmp_path):
+    puts = [(2, "k", "bea", None), (1, "k", "ann", "30")]
+    parquet_file(tmp_path / "puts" / "0.parquet", puts, "seq bigint, rowkey string, name string, age string")
+    run("upsert @/puts @/bulk --columns name,age")
+    run("stream-puts @/puts @/streamed --columns name,age")
+    for table in ("bulk", "streamed"):
+        assert_rows(read_table(spark, tmp_path / table), [("k", "bea", "30")])
+
+    run("put @/bulk k age=31")
+    assert len(run("compact @/bulk").splitlines()) == 2
+    assert "|k     |bea |31 |" in run("scan @/bulk")
+
+
+def test_catalog_tables_come_and_go(spark, run):
+    run("create-table from_the_command_line cf name,age")
+    assert spark.table("from_the_command_line").columns == ["rowkey", "name", "age"]
+    run("drop-table from_the_command_line")
+    assert not spark.catalog.tableExists("from_the_command_line")
+
+
 def test_queries_are_run_by_name(run, awkward_dir):
     assert "get_person_row: The name and age" in run("list-queries")
     assert "123123" in run(f"query get_person_row {awkward_dir}")
