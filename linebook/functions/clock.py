@@ -4,8 +4,8 @@ Arithmetic is done on *local seconds*, the seconds since 1970-01-01 00:00:00 on
 zone comes in only where an instant is needed and is always an argument, so no result depends on the
 session's zone.
 
-Nearly every job looks at every date. Checking it with one pattern and dividing its digits is several
-times faster than Spark's date parser, and it cannot fail on a dirty date.
+Nearly every job looks at every date. Checking it with one pattern and dividing its digits is
+faster than Spark's date parser, and it cannot fail on a dirty date.
 """
 
 import re

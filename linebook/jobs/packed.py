@@ -10,7 +10,7 @@ from linebook.functions.clock import is_valid_date
 from linebook.functions.keys import is_series_key
 from linebook.functions.wire import is_unreadable
 from linebook.model import KEY, PACKED_DAY
-from linebook.operators.bundles import pack_days, unpack_days
+from linebook.operators.bundles import unpack_days
 from linebook.operators.calls import rejected_records, usable_records
 from linebook.operators.packed import (
     append_cells,
@@ -19,6 +19,7 @@ from linebook.operators.packed import (
     flat_to_packed,
     is_encodable,
     newest_first,
+    pack_cells,
     packed_calls,
     packed_to_flat,
     unpackable_rows,
@@ -49,7 +50,7 @@ def load_packed(spark: SparkSession, source: str, target: str, zone: str) -> Sto
     records, table = read_call_records(spark, source), StoredTable(spark, target)
     rejected = rejected_records(records, need_all_fields=True)
     table.quarantine("records").append(rejected, batch=Batch.of_delivery(records))
-    return table.put(encode_bundles(pack_days(usable_records(records, need_all_fields=True), zone)))
+    return table.put(pack_cells(records, zone))
 
 
 def append_packed(spark: SparkSession, source: str, target: str, zone: str) -> StoredTable:
@@ -63,7 +64,7 @@ def append_packed(spark: SparkSession, source: str, target: str, zone: str) -> S
     usable = usable_records(records, need_all_fields=True).withColumn(KEY, day_key(zone))
 
     def append(rows: DataFrame) -> DataFrame:
-        additions = materialize(encode_bundles(pack_days(usable, zone)), "added-cells")
+        additions = materialize(pack_cells(records, zone), "added-cells")
         touched = rows.select(KEY, PACKED_DAY).join(additions, KEY, "left_semi")
         blocked = materialize(unreadable_cells(decode_bundles(touched)).select(KEY), "blocked-days")
 

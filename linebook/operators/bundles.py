@@ -1,32 +1,71 @@
 """Day bundles: one row per subscriber and day, with the day's calls in a nested list `calls`.
 
 The list is in insertion order, which need not be time order, and equal calls are all kept. A bundle is
-one row, so the operators that build it gather one subscriber's day, and never more, in a task.
+one row, so a subscriber's finished day, though never more, has to fit in one task.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linebook.functions.clock import day_of
 from linebook.functions.wire import is_complete
 from linebook.model import CALL_FIELDS, KEY
 from linebook.operators.calls import usable_records
+from linebook.operators.ordering import in_order
 from linebook.operators.puts import overlay
 from linebook.operators.scans import cell_columns
 from linebook.operators.series import day_key
+from linebook.operators.sizes import fits_broadcast
 
 
-def collect_calls(calls: DataFrame, order: str, ascending: bool = True) -> DataFrame:
-    """One bundle per `rowkey` of flat calls, listed by the column `order`.
+def collect_days(
+    calls: DataFrame,
+    zone: str,
+    order: str,
+    ascending: bool = True,
+    convert: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """One bundle per `pnum` and day of the flat calls that have both, listed by the column `order`.
 
-    Calls with the same `order` must be copies. Each task drops them before the one shuffle that this takes.
+    Calls with the same `order` must be copies, which each task drops before the shuffle. A day with more than a
+    task's share of the calls is sorted in pieces by several tasks, and only the finished pieces are joined.
+    `convert` is applied to bundles and pieces alike, so its lists and bytes must concatenate and its numbers add up.
     """
     entry = F.struct(order, F.struct(*CALL_FIELDS).alias("call"))
-    return calls.groupBy(KEY).agg(F.sort_array(F.collect_set(entry), ascending)["call"].alias("calls"))
+
+    def bundles(rows: DataFrame, *piece: str) -> DataFrame:
+        days = rows.groupBy("pnum", "day", *piece).agg(F.sort_array(F.collect_set(entry), ascending).alias("entries"))
+        midnights = days.withColumn("date", F.concat("day", F.lit("000000")))
+        keyed = midnights.select(day_key(zone).alias(KEY), *piece, F.col("entries.call").alias("calls"))
+        return convert(keyed) if convert else keyed
+
+    dated = calls.withColumn("day", day_of("date"))
+    usable = usable_records(dated)
+    if fits_broadcast(dated):
+        # All of the input would fit in one task, so there is no need to look for crowded days.
+        return bundles(usable)
+    ordinary, crowded = in_order(usable, [order], group=["pnum", "day"], like=dated).split_off_large_groups("piece")
+    if crowded is None:
+        return bundles(ordinary)
+    return bundles(ordinary).unionByName(_join_pieces(bundles(crowded, "piece"), ascending))
+
+
+def _join_pieces(pieces: DataFrame, ascending: bool) -> DataFrame:
+    def joined(column: str, kind: str) -> Column:
+        in_turn = F.sort_array(F.collect_list(F.struct("piece", column)), ascending)[column]
+        if kind == "binary":
+            return F.array_join(in_turn.cast("array<string>"), "").cast("binary")
+        return F.flatten(in_turn) if kind.startswith("array") else F.sum(column)
+
+    cells = pieces.drop(KEY, "piece").dtypes
+    return pieces.groupBy(KEY).agg(*(joined(column, kind).alias(column) for column, kind in cells))
 
 
 def pack_days(records: DataFrame, zone: str) -> DataFrame:
-    """The bundles of raw records, each in ascending `seq`. A busy subscriber's days go to different tasks."""
-    return collect_calls(usable_records(records).withColumn(KEY, day_key(zone)), order="seq")
+    """The bundles of raw records, each in ascending `seq`."""
+    return collect_days(records, zone, order="seq")
 
 
 def unpack_days(bundles: DataFrame, keep_empty: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ runs inside each slice, and a group that crosses a cut takes over one value from
 cuts are constants of the plan, so a task that is run again gets the same rows.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -63,9 +64,19 @@ class OrderedRows:
         return self._with(name, F.coalesce(F.last(value, ignorenulls=True).over(earlier), carried))
 
     def to_frame(self) -> DataFrame:
-        """The rows with the added columns, sorted within and across partitions."""
+        """The rows with the added columns. After any step they are sorted within and across partitions."""
         return self.rows.drop(_SLICE)
 
+    def split_off_large_groups(self, name: str) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary groups, and those of groups that fill a slice, if any, with their slice as `name`."""
+        cuts_inside = Counter(cut[_GROUP_HASH] for cut in self.cuts)
+        large = {group for group, cuts in cuts_inside.items() if cuts > 1}
+        if not large:
+            return self.to_frame(), None
+        rows, is_large = self.rows.withColumn(_GROUP_HASH, _hash_of(self.group)), is_among(_GROUP_HASH, large)
+        ordinary = rows.where(~is_large).drop(_GROUP_HASH, _SLICE)
+        return ordinary, rows.where(is_large).drop(_GROUP_HASH).withColumnRenamed(_SLICE, name)
+
     def _window(self) -> WindowSpec:
         return Window.partitionBy(_SLICE, *self.group).orderBy(*self.order)
 

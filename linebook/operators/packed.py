@@ -8,9 +8,9 @@ from linebook.functions.clock import is_valid_date
 from linebook.functions.keys import is_series_key
 from linebook.functions.wire import decode_day, encode_day, is_complete, is_unreadable
 from linebook.model import CALL_FIELDS, CALL_LIST, KEY, PACKED_DAY
-from linebook.operators.bundles import collect_calls, unpack_days, with_call_count
+from linebook.operators.bundles import collect_days, unpack_days, with_call_count
 from linebook.operators.ordering import in_order
-from linebook.operators.series import call_key, day_key, series_rows
+from linebook.operators.series import call_key, series_rows
 
 
 def is_encodable() -> Column:
@@ -25,6 +25,11 @@ def encode_bundles(bundles: DataFrame) -> DataFrame:
     return with_call_count(bundles).withColumn(PACKED_DAY, cell).drop("calls")
 
 
+def pack_cells(records: DataFrame, zone: str) -> DataFrame:
+    """The packed days, each in ascending `seq`, of the raw records that have all required fields."""
+    return collect_days(records.where(all_present(CALL_FIELDS)), zone, order="seq", convert=encode_bundles)
+
+
 def decode_bundles(rows: DataFrame) -> DataFrame:
     """Decode the rows that have a packed cell to `rowkey`, `status` and `calls`.
 
@@ -93,8 +98,8 @@ def unpackable_rows(rows: DataFrame) -> DataFrame:
 
 def flat_to_packed(rows: DataFrame, zone: str) -> DataFrame:
     """Pack flat call rows by subscriber and the day of their date, each day from its oldest key to its newest."""
-    calls = packable_rows(rows).select(day_key(zone).alias(KEY), F.col(KEY).alias("old_key"), *CALL_FIELDS)
-    return encode_bundles(collect_calls(calls, order="old_key", ascending=False))
+    calls = series_rows(rows).where(all_present(CALL_FIELDS))
+    return collect_days(calls, zone, order=KEY, ascending=False, convert=encode_bundles)
 
 
 def packed_to_flat(decoded: DataFrame, zone: str) -> DataFrame:

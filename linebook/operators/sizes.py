@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 
 def planned_size(rows: DataFrame) -> int:
-    """The estimate in bytes. It ignores filters and aggregation and multiplies for joins, so it errs high."""
+    """The estimate in stored bytes. Filters and grouping do not lower it, and joins multiply it."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

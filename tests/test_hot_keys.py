@@ -1,15 +1,19 @@
 """Ordered work and joins stay exact, and stay balanced, when one key holds a third of the rows."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linebook.operators.bundles import pack_days
 from linebook.operators.ordering import first_rows, in_order, number_rows
+from linebook.operators.packed import flat_to_packed, pack_cells
 from linebook.operators.sampling import DRAWS_PER_TASK, sample_keys
+from linebook.operators.series import load_series
 from linebook.operators.skew import salted_join
-from tests.support.frames import assert_rows, physical_plan, settings, tuples
+from tests.support import plain
+from tests.support.frames import ZONE, assert_rows, frame, physical_plan, record, settings, tuples
 
 
 def skewed(spark, count: int) -> DataFrame:
@@ -95,3 +99,22 @@ def test_the_sample_does_not_grow_with_the_data(spark):
     sample = sample_keys(spark.range(5_000_000))
     assert len(sample.keys) == sample.tasks * DRAWS_PER_TASK
     assert sample.tasks == max(8, spark.sparkContext.defaultParallelism)
+
+
+def test_a_crowded_day_is_packed_in_pieces_and_comes_out_whole(spark, tiny_tasks):
+    dates = [f"20171214{minute // 60:02d}{minute % 60:02d}00" for minute in range(600)]
+    records = [record(seq, pnum="hot" if seq % 2 else f"p{seq}", date=date) for seq, date in enumerate(dates)]
+    days = defaultdict(list)
+    for _, _, pnum, *call in records:
+        days[plain.day_key(pnum, call[1])].append(tuple(call))
+    cells = [(key, len(calls), plain.pack(calls)) for key, calls in days.items()]
+
+    feed = frame(spark, records[::-1] + records[:100])
+    flat = load_series(feed, ZONE)
+    for result, expected in (
+        (pack_days(feed, ZONE), days.items()),
+        (pack_cells(feed, ZONE), cells),
+        (flat_to_packed(flat, ZONE), cells),
+    ):
+        assert "piece" in physical_plan(result)
+        assert_rows(result, expected)
