@@ -1,11 +1,18 @@
-"""The Spark session for jobs that are started from the command line."""
+"""The Spark session for jobs that are started from the command line. The library works with any other too."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterative jobs run the same stages again and again, and should not compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(name: str = "linebook", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session without a web page. Master, memory and parallelism come from `spark-submit` or `settings`."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """Master, memory and parallelism come from `spark-submit` or from `settings`."""
+    return SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
