@@ -26,10 +26,12 @@ class CallLedger:
     """
 
     def __init__(self, served: StoredTable):
+        self._served = served
         self._table = StoredTable(served.spark, f"{served.path}/ledger")
 
     def admit(self, calls: DataFrame, batch: Batch) -> Admitted:
         """Enter a batch's new calls. Trying the batch again gives the same answer."""
+        self._check_nothing_is_pending(batch)
         dated = calls.withColumn("day", F.floor(F.col("second") / SECONDS_PER_DAY))
         days, low, high = dated.agg(F.collect_set("day"), F.min("seq"), F.max("seq")).first()
         new = dated.distinct()
@@ -42,6 +44,12 @@ class CallLedger:
         """All calls entered for the given days, which are counted from 1970-01-01."""
         return self._table.read().where(is_among("day", days))
 
+    def _check_nothing_is_pending(self, current: Batch) -> None:
+        """Calls that were entered but never counted would pass for repeats from now on."""
+        for entered in (Batch(*last) for last in self._table.version().applied.items()):
+            if entered != current and not self._served.has_applied(entered):
+                raise RuntimeError(f"{self._served.path} has an unfinished batch whose checkpoint is gone")
+
 
 def days_around(days: Iterable[int], before: int, after: int) -> set[int]:
     """The given days and their neighbours."""

@@ -9,6 +9,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from linebook.model import PERSON_COLUMNS
@@ -24,7 +25,7 @@ from linebook.streaming.feeds import replay, watch_folder
 from linebook.streaming.sessions import stream_sessions
 from linebook.streaming.traffic import stream_traffic
 from tests.support.frames import ZONE, assert_rows, frame, parquet_file, record, run_sql
-from tests.support.stops import run_stream_through_stops
+from tests.support.stops import run_stream_through_stops, stopping
 
 JOBS = {
     queries.stream_load_calls: ("call_records", partial(upserts.stream_series, zone=ZONE)),
@@ -136,6 +137,14 @@ def test_a_lost_checkpoint_neither_skips_nor_doubles_calls(deliver, table):
     assert_rows(table.read().select("calls"), [(2,)])
 
 
+def test_a_checkpoint_that_is_lost_in_mid_batch_is_an_error_and_not_a_wrong_count(deliver, table):
+    with pytest.raises(StreamingQueryException, match="Stopped"), stopping(iter([False, True])):
+        deliver(stream_traffic, [record(1)])
+    shutil.rmtree(f"{table.path}/_checkpoint")
+    with pytest.raises(StreamingQueryException, match="unfinished batch"):
+        deliver(stream_traffic, [record(2)])
+
+
 @pytest.mark.parametrize("query", [queries.stream_call_sessions, queries.stream_pack_days], ids=["sessions", "bundles"])
 def test_merging_parts_between_batches_changes_nothing(spark, awkward_dir, table, query):
     with mock.patch("linebook.sources.table.PARTS_PER_MERGE", 2):
