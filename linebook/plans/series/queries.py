@@ -64,8 +64,8 @@ def index_calls_by_other_party(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_calls_with_party(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All subscribers' calls with the switchboard, newest first, as one key range of the index by other party."""
-    return series.scan_other_party(index_calls_by_other_party(spark, data_dir), SWITCHBOARD)
+    """Everybody's calls with a much-called number, newest first, as one key range of the index by other party."""
+    return series.scan_other_party(index_calls_by_other_party(spark, data_dir), "17700000100")
 
 
 def repair_series_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tests.support.frames import parquet_file
 
 HOT = "18600000007"
 SUBSCRIBERS = [f"186000001{number:02d}" for number in range(10)] + [HOT + "01", HOT + "_2", " " + HOT, "１８６", "😀", "￮"]
-PARTIES = [HOT, *SUBSCRIBERS, *(f"177000000{number:02d}" for number in range(12)), "sip:" + "é" * 90, "", None]
+PARTIES = [HOT, *SUBSCRIBERS, *(f"177000001{number:02d}" for number in range(12)), "sip:" + "é" * 90, "", None]
 
 # Calls cluster around the ends of the months that queries look at, a leap day and an hour that New York skips.
 MOMENTS = ["20170501000000", "20170601000000", "20170515120000", "20171214000000", "20170312023000", "20160229235959"]
