@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linebook.llm.arrays import equal_runs, text_slices
+from linebook.llm.arrays import SLICE_BYTES, equal_runs, text_slices
 from linebook.workspace import Pile
 
 Batches = Iterator[pa.RecordBatch]
@@ -41,6 +41,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def valid_text() -> Column:
+    """`text_or_empty` with U+FFFD in place of invalid UTF-8, for work on characters rather than bytes."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def document_key() -> list[Column]:
     """Two non-null numbers that tell documents apart even if their `doc_id` is null or used twice."""
     ids = F.col("doc_id").cast("long")
@@ -85,9 +90,9 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
     return F.arrow_udf(apply, result_type)
 
 
-def in_text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
-    """Cut batches into pieces with a few hundred kilobytes of text."""
-    return (batch[part] for batch in batches for part in text_slices(batch[column]))
+def in_text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Batches:
+    """Cut batches into pieces with about `size` bytes in the column `text`."""
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], size))
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Batches]]:

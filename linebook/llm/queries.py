@@ -6,18 +6,31 @@ Queries that learn hold a fold of the documents out, so that their results can b
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linebook.llm.decontamination import find_benchmark_overlaps
+from linebook.llm.embeddings import embedding_groups
+from linebook.llm.katz import fit_katz_model, score_texts
+from linebook.llm.language_id import fit_language_network, identify_languages
 from linebook.llm.license_templates import MENTIONS
 from linebook.llm.licenses import scan_licenses
+from linebook.llm.packing import pack_documents, tokenizer_file
 from linebook.llm.quality import fit_quality_model, score_quality
 from linebook.llm.simhash import simhash_groups
 from linebook.llm.substrings import remove_repeated_passages
+from linebook.llm.toxicity import fit_toxicity_model, score_toxicity
 from linebook.sources.datasets import dataset_path
 
 # A fold is a number of folds and the one among them that is held out.
+TOXICITY_FOLD = (5, 0)
+LANGUAGE_MODEL_FOLD = (5, 1)
 QUALITY_FOLD = (4, 2)
+LANGUAGE_ID_FOLD = (4, 2)
 
+TOXICITY_THRESHOLD = 0.5
 QUALITY_THRESHOLD = 0.7
 
+TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
@@ -34,6 +47,41 @@ def training_labels(spark: SparkSession, data_dir: str, column: str, fold: tuple
     return read_table(spark, data_dir, "labels").where(~is_held_out(fold)).select("doc_id", F.col(column).alias("label"))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, once its disguised words are restored."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = fit_toxicity_model(docs, training_labels(spark, sf_dir, "toxic", TOXICITY_FOLD))
+    return _predictions(score_toxicity(docs, model), TOXICITY_FOLD, TOXICITY_THRESHOLD)
+
+
+def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, quoted or with other numbers, units and names, and which."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return find_benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark")).select(
+        "doc_id",
+        "contaminated",
+        F.size("overlaps").cast("long").alias("n_items"),
+        F.array_join(F.col("overlaps.item_id").cast("array<string>"), ",").alias("item_ids"),
+        F.coalesce(F.array_max("overlaps.matched_tokens"), F.lit(0)).cast("long").alias("matched_tokens"),
+        F.coalesce(F.array_max("overlaps.changed_slots"), F.lit(0)).cast("long").alias("changed_slots"),
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of each document under a Katz model of the corpus, and under smoothed unigrams."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = fit_katz_model(docs.where(~is_held_out(LANGUAGE_MODEL_FOLD)))
+    return score_texts(docs, model).select(
+        "doc_id",
+        is_held_out(LANGUAGE_MODEL_FOLD),
+        "n_tokens",
+        "n_known",
+        F.lit(model.totals.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be of good quality."""
     docs = read_table(spark, sf_dir, "documents")
@@ -63,6 +111,25 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The place of every piece of every document in the training sequences, with a checksum of its ids."""
+    pieces = pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def embedding_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number of near duplicates of each vector, and the smallest id in its group."""
+    return embedding_groups(read_table(spark, sf_dir, "embeddings"))
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document as told from its text."""
+    docs = read_table(spark, sf_dir, "documents")
+    network = fit_language_network(docs.where(~is_held_out(LANGUAGE_ID_FOLD)))
+    return identify_languages(docs, network).select("doc_id", is_held_out(LANGUAGE_ID_FOLD), "lang_pred", "score")
+
+
 def passage_removals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in repeated passages, and a digest of the others."""
     cleaned = remove_repeated_passages(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
