@@ -140,14 +140,14 @@ def restored_text(text: Column, model: CharacterModel) -> Column:
 def lattice(stretch: bytes) -> list[list[tuple[bytes, float]]]:
     """For each byte, what it may stand for and at what cost."""
     columns = []
-    decorated_from = len(stretch.rstrip(b"!|+*"))
+    decorated_from, in_case = len(stretch.rstrip(b"!|+*")), bytes.upper if stretch.isupper() else bytes.lower
     for byte, run in groupby(stretch.lower()):
         length = len(list(run))
         for repeat in range(length):
             place = len(columns)
             is_inner_sign = byte in _SIGNS and place < decorated_from
             readings = [(stretch[place : place + 1], _LITERAL_SIGN_COST if is_inner_sign else 0.0)]
-            readings += [(letter.encode(), _SUBSTITUTION_COST) for letter in LEETSPEAK.get(chr(byte), "")]
+            readings += [(in_case(letter.encode()), _SUBSTITUTION_COST) for letter in LEETSPEAK.get(chr(byte), "")]
             if byte in SEPARATORS:
                 readings.append((b"", _DROPPED_FILLER_COST))
             elif repeat and byte < 0x80 and place < decorated_from:
