@@ -33,11 +33,12 @@ class SearchPlan:
 
     @classmethod
     def calibrated(cls, vectors: int, threshold: float, recall: float, cell_size: int) -> "SearchPlan":
-        """The cheapest plan that finds a pair right at the threshold with probability `recall`, and nearer ones more often."""
+        """The cheapest plan that finds a pair at the threshold with probability `recall`, nearer ones more often."""
         if not (0 < threshold < 1 and 0 < recall < 1):
             raise ValueError("the threshold and the recall must lie strictly between 0 and 1")
         collides = math.erf(_WINDOW_DISTANCES / math.sqrt(2))
-        chances = [math.comb(PROJECTIONS, k) * collides**k * (1 - collides) ** (PROJECTIONS - k) for k in range(PROJECTIONS)]
+        counts = range(PROJECTIONS)
+        chances = [math.comb(PROJECTIONS, k) * collides**k * (1 - collides) ** (PROJECTIONS - k) for k in counts]
         # A tenth of the allowed misses is left to the count, and the rest to the cells.
         min_collisions = int(np.searchsorted(np.cumsum(chances), 0.1 * (1 - recall), "right"))
         cell_bits = (max(vectors - 1, 0) // cell_size).bit_length()
@@ -60,7 +61,8 @@ class SearchPlan:
             ranks[order] = np.arange(len(units))
             first, end = np.searchsorted(values[order], [centres - self.half_width, centres + self.half_width])
             # Ranks before the window wrap around to large numbers.
-            counts += (ranks - first.astype(np.uint16)[:, None] < (end - first).astype(np.uint16)[:, None]).view(np.uint8)
+            past_first = ranks - first.astype(np.uint16)[:, None]
+            counts += (past_first < (end - first).astype(np.uint16)[:, None]).view(np.uint8)
         return counts
 
     def are_linked(self, queries: np.ndarray, units: np.ndarray, allowed: np.ndarray) -> np.ndarray:

@@ -125,7 +125,8 @@ def _overlaps(alignments: DataFrame, min_tokens: int) -> DataFrame:
     tokens = alignments.select(*pair, "quotes", F.explode("covers").alias("place"))
     covered = tokens.groupBy(*pair, "place").agg(F.bool_or(F.array_contains("quotes", F.col("place"))).alias("quoted"))
     items = covered.groupBy(*pair).agg(
-        F.count("*").cast("int").alias("matched_tokens"), F.count_if(~F.col("quoted")).cast("int").alias("changed_slots")
+        F.count("*").cast("int").alias("matched_tokens"),
+        F.count_if(~F.col("quoted")).cast("int").alias("changed_slots"),
     )
     held = items.where(F.col("matched_tokens") >= F.least(F.lit(min_tokens), "item_tokens"))
     overlap = F.struct("item_id", "item_tokens", "matched_tokens", "changed_slots")

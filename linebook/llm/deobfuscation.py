@@ -98,7 +98,8 @@ class CharacterModel:
 
     def _suspicious_stretches(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of words with signs or odd repeats, and of three or more spaced-out characters."""
-        codes, is_letter, is_sign = texts.lowered().codes, texts.is_among(LOWER_CASE + UPPER_CASE), texts.is_among(_SIGNS)
+        codes = texts.lowered().codes
+        is_letter, is_sign = texts.is_among(LOWER_CASE + UPPER_CASE), texts.is_among(_SIGNS)
         words = texts.words(LETTERS + _SIGNS)
         repeats = np.append(codes[:-1] == codes[1:], [False, False])
         triples = repeats[:-1] & repeats[1:]

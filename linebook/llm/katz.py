@@ -52,6 +52,8 @@ _TOKEN_LOSS = 0.01
 # What a count loses where the counts of counts are too irregular for Good-Turing, as in a tiny or repetitive corpus.
 _FALLBACK_LOSS = 0.5
 
+_PARTIAL_COUNTS = "bucket long, prefix array<long>, suffix array<long>, count array<int>"
+
 
 @dataclass(frozen=True)
 class KatzModel:
@@ -162,9 +164,10 @@ def _count(texts: DataFrame, size: int, shorter: DataFrame | None, tokens: int,
     prefixes, suffixes, counts = (column.to_numpy() for column in frequent.columns)
     hot = _by_key(ngram_keys(prefixes, suffixes), counts)
     count_locally = partial(_partial_counts, size=size, hot=hot, buckets=buckets)
-    partial_counts = texts.mapInArrow(count_locally, "bucket long, prefix array<long>, suffix array<long>, count array<int>")
+    partial_counts = texts.mapInArrow(count_locally, _PARTIAL_COUNTS)
     schema = "prefix long, suffix long, count long, suffix_count long"
-    return stream_past(_entries([shorter], [], buckets), partial_counts, "bucket", partial(_total_counts, hot=hot), schema)
+    add_up = partial(_total_counts, hot=hot)
+    return stream_past(_entries([shorter], [], buckets), partial_counts, "bucket", add_up, schema)
 
 
 def _partial_counts(batches: Batches, size: int, hot: list[np.ndarray], buckets: int) -> Batches:
@@ -232,7 +235,7 @@ def _entries(ngrams: Sequence[DataFrame], backoffs: Sequence[DataFrame], buckets
 
     counts = reduce(DataFrame.union, ngrams).select("prefix", "suffix", "count")
     entries = counts.mapInArrow(pack_counts, "bucket long, key array<long>, count array<long>")
-    entries = entries.withColumns({"context": F.lit(None).cast("array<long>"), "backoff": F.lit(None).cast("array<double>")})
+    entries = entries.selectExpr("*", "cast(NULL AS array<long>) AS context", "cast(NULL AS array<double>) AS backoff")
     for table in backoffs:
         weights = table.mapInArrow(pack_backoffs, "bucket long, context array<long>, backoff array<double>")
         entries = entries.unionByName(weights, allowMissingColumns=True)

@@ -34,7 +34,8 @@ def tokenize(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, with A to Z in lower case, and of each text's end; and where each text begins."""
     texts = Texts.of(column).lowered()
     words = texts.words()
-    return np.insert(texts.hashes(words).view(np.int64), words.bounds[1:], _END), words.bounds + np.arange(len(texts) + 1)
+    tokens = np.insert(texts.hashes(words).view(np.int64), words.bounds[1:], _END)
+    return tokens, words.bounds + np.arange(len(texts) + 1)
 
 
 def grams_by_order(tokens: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[Grams]:

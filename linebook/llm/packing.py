@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linebook.files import Location
-from linebook.llm.arrays import bounds_of, equal_runs, ranges
+from linebook.llm.arrays import bounds_of, equal_runs
 from linebook.llm.differencing import fit_into_windows
 from linebook.llm.frames import (
     DOCUMENT_KEY,
@@ -86,7 +86,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row for each sequence of `pack_documents`: its `ids` without padding, and its pieces' `doc_ids` and `offsets`."""
+    """One row per sequence of `pack_documents`: its unpadded `ids`, and its pieces' `doc_ids` and `offsets`."""
     gathered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         pieces.groupBy("sequence_id")

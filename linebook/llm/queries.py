@@ -44,7 +44,8 @@ def is_held_out(fold: tuple[int, int]) -> Column:
 
 def training_labels(spark: SparkSession, data_dir: str, column: str, fold: tuple[int, int]) -> DataFrame:
     """One column of the table `labels` as `label`, without the held-out fold."""
-    return read_table(spark, data_dir, "labels").where(~is_held_out(fold)).select("doc_id", F.col(column).alias("label"))
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(fold))
+    return labels.select("doc_id", F.col(column).alias("label"))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

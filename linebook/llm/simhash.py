@@ -72,7 +72,8 @@ def drop_near_duplicates(
     groups = groups.withColumn("loose", F.when(F.col("component_id").isNull(), F.col("fingerprint")))
     winners = first_rows(groups, 1, [F.col("doc_id").asc_nulls_last(), "text_hash"], ["component_id", "loose"])
     # One row per key, picked before and after the shuffle that the join needs anyway.
-    rows = first_rows(docs.select(*document_key(), whole_row()), 1, [F.col("row").cast("string")], DOCUMENT_KEY)
+    other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+    rows = first_rows(docs.select(*document_key(), whole_row()), 1, [other_columns], DOCUMENT_KEY)
     return rows.join(winners.select(*DOCUMENT_KEY), DOCUMENT_KEY, "left_semi").select("row.*")
 
 

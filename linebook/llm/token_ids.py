@@ -41,7 +41,8 @@ class Encoder:
         examples[kinds] = np.arange(len(kinds))
         order = np.argsort(distinct)
         places = np.zeros(len(distinct), np.int64)
-        places[order] = self._remember(distinct[order], texts, words.starts[examples[order]], words.ends[examples[order]])
+        shown = examples[order]
+        places[order] = self._remember(distinct[order], texts, words.starts[shown], words.ends[shown])
         starts, counts = self._starts[places][kinds], self._counts[places][kinds]
         return self._ids[ranges(starts, counts)], bounds_of(counts)[words.bounds]
 

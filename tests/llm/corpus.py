@@ -22,7 +22,8 @@ def prose(seed: int, words: int, syllables: list[str] = _SYLLABLES) -> str:
     """Invented words in sentences. Different seeds share no long phrase."""
     dice = Random(seed)
     return " ".join(
-        "".join(dice.choices(syllables, k=dice.randint(1, 4))) + dice.choice([""] * 8 + [",", "."]) for _ in range(words)
+        "".join(dice.choices(syllables, k=dice.randint(1, 4))) + dice.choice([""] * 8 + [",", "."])
+        for _ in range(words)
     )
 
 

@@ -27,7 +27,8 @@ def turned(units: np.ndarray, cosine: float | np.ndarray, random: np.random.Gene
 
 
 def test_collisions_are_the_projections_on_which_a_vector_is_near_the_query():
-    units, plan = unit_vectors(np.random.default_rng(0).standard_normal((90, 8))), SearchPlan.calibrated(90, 0.95, 0.99, 256)
+    units = unit_vectors(np.random.default_rng(0).standard_normal((90, 8)))
+    plan = SearchPlan.calibrated(90, 0.95, 0.99, 256)
     values = units @ _directions(8, PROJECTIONS, seed=2)
     expected = (np.abs(values[:30, None] - values[None, 20:]) < plan.half_width).sum(axis=2)
     assert np.array_equal(plan.collision_counts(units[:30], units[20:]), expected)
@@ -68,7 +69,8 @@ def test_odd_vectors_and_an_empty_table(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     rows = list(enumerate(unusable * 2))
     alone = [(number, 0, number, True) for number, _ in rows]
-    rows += [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (None, [1.0, 1.0])]
+    rows += [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300])]
+    rows += [(22, [1.0, 1.0, 0.0]), (None, [1.0, 1.0])]
     rows += [(30, [-1.0, 0.0]), (31, [-1.0, 0.0]), (31, [0.0, -1.0]), (32, [0.0, -2.0])]
     linked = [(20, 2, 20, True), (21, 2, 20, False), (21, 2, 20, False), (22, 0, 22, True), (None, 0, None, True)]
     linked += [(30, 1, 30, True), (31, 1, 30, False), (31, 1, 30, False), (32, 1, 30, False)]

@@ -100,7 +100,8 @@ def test_odd_rows_and_empty_tables(spark):
 
 def test_the_query_learns_only_from_its_training_fold(spark, samples):
     data_dir = str(samples / "sf0.001")
-    rows = [(row["doc_id"], row["text"], zlib.crc32(b"%d" % row["doc_id"]) % 5 == 1) for row in dataset_rows(data_dir, "documents")]
+    texts = {row["doc_id"]: row["text"] for row in dataset_rows(data_dir, "documents")}
+    rows = [(doc_id, text, zlib.crc32(b"%d" % doc_id) % 5 == 1) for doc_id, text in texts.items()]
     plain = PlainKatz([text for _, text, held_out in rows if not held_out], order=2)
     scored = [(plain.row(doc_id, text), held_out) for doc_id, text, held_out in rows]
     expected = [(row[0], held_out, *row[1:3], plain.total, row[4], row[3]) for row, held_out in scored]

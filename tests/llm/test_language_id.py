@@ -68,7 +68,8 @@ def test_odd_rows_and_empty_tables(spark, network):
 
 def test_a_tie_goes_to_the_first_language(network):
     undecided = replace(network, output=0 * network.output, output_bias=0 * network.output_bias)
-    assert undecided.predict(pa.array(["text"])).to_pylist() == [{"language": "cyrillic", "probability": pytest.approx(1 / 3)}]
+    (found,) = undecided.predict(pa.array(["text"])).to_pylist()
+    assert found == {"language": "cyrillic", "probability": pytest.approx(1 / 3)}
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, samples):

@@ -86,14 +86,16 @@ def test_odd_rows_and_an_empty_table_in_one_pass_without_a_shuffle(spark):
 
 def test_the_query_counts_every_mention(spark, samples, tmp_path):
     rows = [(row["doc_id"], row["text"]) for row in dataset_rows(str(samples / "sf0.01"), "documents")]
-    rows += [(-1, None), (-2, "ends with MIT"), (-3, "License: MIT_license, mit license!"), (-4, "a " * 200_000 + "MIT License")]
+    rows += [(-1, None), (-2, "ends with MIT"), (-3, "License: MIT_license, mit license!")]
+    rows += [(-4, "a " * 200_000 + "MIT License")]
     parquet_file(tmp_path / "documents.parquet", rows, DOCS)
     phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
     found = {row.doc_id: row for row in queries.license_findings(spark, str(tmp_path)).collect()}
     for doc_id, text in rows:
         words, row = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text)), found[doc_id]
         ends = [end for end, word in enumerate(words, 1) if word == "license"]
-        hits = {end - len(name): label for end in ends for label, name in phrases.items() if words[:end][-len(name) :] == name}
+        places = [(end - len(name), end, label) for end in ends for label, name in phrases.items()]
+        hits = {start: label for start, end, label in places if words[start:end] == phrases[label]}
         labels = sorted(set(hits.values()))
         assert row[1:6] == (len(words), len(hits), min(hits, default=None), max(hits, default=None), ",".join(labels))
         assert set(labels) <= set(row.labels.split(",")) and (row.score > 0) == bool(row.labels)

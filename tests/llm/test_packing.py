@@ -75,7 +75,8 @@ def test_the_window_count_rises_when_the_least_will_not_do():
 
 def test_odd_rows_come_back_whole_from_their_sequences(spark):
     rows, tokenizer = odd_rows() + [(9, prose(9, 300))] * 40, load()
-    packed = pack_documents(with_clashing_columns(documents(spark, rows)), tokenizer_file(WORD_PIECES), 1, 256, pool_bytes=9_000)
+    docs = with_clashing_columns(documents(spark, rows))
+    packed = pack_documents(docs, tokenizer_file(WORD_PIECES), 1, 256, pool_bytes=9_000)
     pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     assert assert_gapless(pieces, 256) == len(sequences)
 

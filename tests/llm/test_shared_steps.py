@@ -34,7 +34,8 @@ def test_slices_cover_all_texts_whole():
 
 def test_components_of_a_long_chain_a_hub_and_pairs_with_few_links_per_task(spark):
     chain = Random(1).sample(range(-500, 500), 1_000)
-    links = [*itertools.pairwise(chain), *((9_000, spoke) for spoke in range(1_000, 1_500)), (2_001, 2_000), (7_000, 7_000)]
+    hub = [(9_000, spoke) for spoke in range(1_000, 1_500)]
+    links = [*itertools.pairwise(chain), *hub, (2_001, 2_000), (7_000, 7_000)]
     expected = smallest_linked(itertools.chain(*links), links)
     roots = smallest_reachable(frame(spark, links, "a bigint, b bigint"), links_per_task=500)
     assert_rows(roots, [(node, root) for node, root in expected.items() if node != root])
@@ -66,5 +67,6 @@ def test_a_step_is_stored_in_the_shared_folder_and_leaves_the_settings_alone(spa
 
 
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
-    program = "import pickle, sys, pyarrow; pickle.load(sys.stdin.buffer)(pyarrow.array(['a b'])); assert 'linebook' not in sys.modules"
+    program = "import pickle, sys, pyarrow; pickle.load(sys.stdin.buffer)(pyarrow.array(['a b']))"
+    program += "; assert 'linebook' not in sys.modules"
     subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(text_features), cwd=tmp_path, check=True)

@@ -30,7 +30,8 @@ ROWS = [(seed, text_of(seed, Random(seed).choices(INSULTS, k=0 if seed % 4 else
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_toxicity_model(documents(spark, ROWS), frame(spark, [(seed, int(seed % 4 == 0)) for seed, _ in ROWS], LABELS))
+    labels = frame(spark, [(seed, int(seed % 4 == 0)) for seed, _ in ROWS], LABELS)
+    return fit_toxicity_model(documents(spark, ROWS), labels)
 
 
 @pytest.mark.parametrize(
