@@ -52,6 +52,9 @@ _TOKEN_LOSS = 0.01
 # What a count loses where the counts of counts are too irregular for Good-Turing, as in a tiny or repetitive corpus.
 _FALLBACK_LOSS = 0.5
 
+# Their keys and counts take 16 MB.
+_MAX_HOT_SUFFIXES = 1 << 20
+
 _PARTIAL_COUNTS = "bucket long, prefix array<long>, suffix array<long>, count array<int>"
 
 
@@ -156,11 +159,12 @@ def _count(texts: DataFrame, size: int, shorter: DataFrame | None, tokens: int,
 
     An n-gram is summed in the bucket of its suffix, where the count of that suffix is at hand. A suffix with over a
     sixteenth of a bucket's tokens would crowd its bucket, so its n-grams are dealt by their own key and its count is
-    sent to all tasks. There can be at most sixteen such suffixes for each bucket.
+    sent to all tasks. The share is never so low that more than `_MAX_HOT_SUFFIXES` could exceed it.
     """
     if shorter is None:
         shorter = texts.sparkSession.createDataFrame([], "prefix long, suffix long, count long").limit(0)
-    frequent = shorter.where(F.col("count") > tokens / (16 * buckets)).select("prefix", "suffix", "count").toArrow()
+    is_hot = F.col("count") > tokens / min(16 * buckets, _MAX_HOT_SUFFIXES)
+    frequent = shorter.where(is_hot).select("prefix", "suffix", "count").toArrow()
     prefixes, suffixes, counts = (column.to_numpy() for column in frequent.columns)
     hot = _by_key(ngram_keys(prefixes, suffixes), counts)
     count_locally = partial(_partial_counts, size=size, hot=hot, buckets=buckets)
