@@ -1,49 +1,37 @@
-"""Subscribers with largely the same contacts, found by an exact set-similarity join.
+"""Subscribers with largely the same contacts, found by MinHash bands and verified exactly.
 
-All contacts are put in one order, rarest first. Two sets that overlap enough must share one of their first
-few contacts (the prefix filter of Bayardo, Ma and Srikant, 2007), and early enough for the rest to make up
-the overlap (the positional filter of Xiao et al., 2008). Numbers that everybody calls come last in every
-set and so pair nobody up. No qualifying pair is missed.
+Two sets have the same least hash with a probability equal to their Jaccard similarity. A band is several such hashes,
+so it seldom agrees for subscribers who merely share a few popular numbers, while a similar pair agrees in at least
+one of many bands. No bucket is capped, and every returned figure is exact.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linebook.functions.cells import is_filled
-from linebook.operators.ordering import number_rows
-from linebook.operators.skew import HotKeys, salted_join
+from linebook.operators.skew import salted_join
 from linebook.workspace import materialize
 
+# A band has as many hashes as leave a pair at the threshold this chance of agreeing in it.
+_BAND_CHANCE = 0.05
+_MAX_BAND_HASHES = 8
 
-def similar_pairs(records: DataFrame, threshold: float = 0.4, min_contacts: int = 10) -> DataFrame:
-    """The pairs of subscribers, each with `min_contacts` or more, whose Jaccard similarity reaches `threshold`."""
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(1_000_000)
-
-    def reaches(shared: Column, size_a: Column, size_b: Column) -> Column:
-        return shared * least.denominator >= (size_a + size_b - shared) * least.numerator
+_PAIR = ["small_pnum", "large_pnum", "small_size", "large_size"]
 
-    contacts = materialize(_shareable_contacts(records, min_contacts), "ranked-contacts")
-    size, left = F.col("size"), F.col("left")
 
-    def side(name: str, can_open: Column) -> DataFrame:
-        columns = (F.col(column).alias(f"{name}_{column}") for column in ("pnum", "size", "left"))
-        return contacts.where(can_open).select("dnum", *columns)
+def similar_pairs(
+    records: DataFrame, threshold: float = 0.4, min_contacts: int = 10, recall: float = 0.999
+) -> DataFrame:
+    """The pairs of subscribers, each with `min_contacts` or more, whose Jaccard similarity reaches `threshold`.
 
-    # If a contact is the first that a pair shares, they share at most the `left` contacts from there on.
-    smaller, larger = side("small", reaches(left, size, size)), side("large", reaches(left, size, left))
-    small_size, large_size = F.col("small_size"), F.col("large_size")
-    pair = ["small_pnum", "large_pnum", "small_size", "large_size"]
-    candidates = (
-        salted_join(larger, smaller, on=["dnum"], spread_by=["large_pnum"])
-        .where(F.struct(small_size, "small_pnum") < F.struct(large_size, "large_pnum"))
-        .where(reaches(F.least("small_left", "large_left"), small_size, large_size))
-        .select(*pair)
-        .distinct()
-    )
+    A pair right at the threshold is found with probability `recall`, and a more similar one more surely.
+    """
+    pairs = records.where(is_filled("pnum") & is_filled("dnum")).select("pnum", "dnum")
+    contacts = materialize(pairs.distinct(), "contacts")
+    candidates = materialize(candidate_pairs(contacts, threshold, min_contacts, recall).distinct(), "candidates")
 
     # Each contact of the smaller set is looked up in the larger one, so no set is ever gathered in a row.
     small_contacts = contacts.select(F.col("pnum").alias("small_pnum"), "dnum")
@@ -52,27 +40,44 @@ def similar_pairs(records: DataFrame, threshold: float = 0.4, min_contacts: int
     return (
         salted_join(small_contacts, candidates, on=["small_pnum"], spread_by=["dnum"])
         .join(large_contacts, ["large_pnum", "dnum"], "left_semi")
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .count()
-        .where(reaches(shared, small_size, large_size))
+        .where(_reaches(shared, threshold))
         .select(
             F.least("small_pnum", "large_pnum").alias("pnum_a"),
             F.greatest("small_pnum", "large_pnum").alias("pnum_b"),
             shared.alias("shared"),
-            (shared / (small_size + large_size - shared)).alias("similarity"),
+            (shared / (F.col("small_size") + F.col("large_size") - shared)).alias("similarity"),
         )
     )
 
 
-def _shareable_contacts(records: DataFrame, min_contacts: int) -> DataFrame:
-    """The contacts that more than one subscriber has, with the `size` of the subscriber's whole set.
+def candidate_pairs(contacts: DataFrame, threshold: float, min_contacts: int, recall: float) -> DataFrame:
+    """The pairs of subscribers in distinct `contacts` whose sizes allow the threshold, once per band that agrees."""
+    if not (0 < threshold <= 1 and 0 < recall < 1):
+        raise ValueError("the threshold must be above 0 and at most 1, and the recall between 0 and 1")
+    width = max(1, sum(threshold**count >= _BAND_CHANCE for count in range(1, _MAX_BAND_HASHES + 1)))
+    bands = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**width))) if threshold < 1 else 1
 
-    `left` counts the subscriber's contacts from this one to the most common.
-    """
-    pairs = records.where(is_filled("pnum") & is_filled("dnum")).select("pnum", "dnum")
-    contacts = materialize(pairs.distinct(), "contacts")
-    sizes = contacts.groupBy("pnum").agg(F.count("*").alias("size")).where(F.col("size") >= min_contacts)
-    common = contacts.groupBy("dnum").agg((-F.count("*")).alias("rarity")).where(F.col("rarity") < -1)
-    shareable = salted_join(contacts, common, on=["dnum"], spread_by=["pnum"])
-    sized = materialize(HotKeys(contacts, ["pnum"]).join(shareable, sizes, spread_by=["dnum"]), "shareable-contacts")
-    return number_rows(sized, order=["rarity", "dnum"], group=["pnum"], name="left", first=1).drop("rarity")
+    least_hashes = [F.min(F.xxhash64("contact", F.col("band") * width + place)) for place in range(width)]
+    banded = contacts.select("pnum", F.xxhash64("dnum").alias("contact"))
+    signatures = (
+        banded.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("pnum", "band")
+        .agg(F.xxhash64(*least_hashes).alias("bucket"), F.count("*").alias("size"))
+        .where(F.col("size") >= min_contacts)
+    )
+    signatures = materialize(signatures.select("bucket", "pnum", "size"), "signatures")
+    smaller, larger = (signatures.toDF("bucket", f"{side}_pnum", f"{side}_size") for side in ("small", "large"))
+    return (
+        salted_join(larger, smaller, on=["bucket"], spread_by=["large_pnum"])
+        .where(F.struct("small_size", "small_pnum") < F.struct("large_size", "large_pnum"))
+        .where(_reaches(F.col("small_size"), threshold))
+        .select(*_PAIR)
+    )
+
+
+def _reaches(shared: Column, threshold: float) -> Column:
+    """Whether a pair that shares so many contacts is similar enough, decided in integers."""
+    least = Fraction(threshold).limit_denominator(1_000_000)
+    return shared * least.denominator >= (F.col("small_size") + F.col("large_size") - shared) * least.numerator

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from linebook.analytics import graph
-from linebook.analytics.similarity import similar_pairs
+from linebook.analytics.similarity import candidate_pairs, similar_pairs
 from tests.support.frames import assert_rows, frame, record
 
 LINKS = "src string, dst string"
@@ -73,3 +73,10 @@ def test_the_similarity_join_finds_what_comparing_all_pairs_finds(spark, tiny_ta
     assert expected
     records = frame(spark, [record(seq, *pair) for seq, pair in enumerate(pairs)])
     assert_rows(similar_pairs(records, threshold), expected)
+
+
+def test_few_candidates_come_from_a_small_shared_pool_of_contacts(spark):
+    dice = Random(3)
+    contacts = [(f"s{line}", str(number)) for line in range(1_000) for number in dice.sample(range(200), 12)]
+    candidates = candidate_pairs(frame(spark, contacts, "pnum string, dnum string"), 0.4, 10, recall=0.999)
+    assert candidates.count() < 0.03 * (1_000 * 999 / 2)
