@@ -12,15 +12,10 @@ from linebook.workspace import materialize
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column, weight: Column | int = 1) -> Column:
-    """Learn the probability of a boolean label, and return the expression that computes it from the features.
-
-    Features should be on a logarithmic or similar scale: examples that agree in them to one decimal are
-    counted together, so the solver's passes run over far fewer rows than there are examples.
-    """
+    """Learn the probability of a boolean label, and return the expression that computes it from the features."""
     features = [feature.cast("double") for feature in features]
-    rounded = F.array(*(F.round(feature, 1) for feature in features))
-    alike = examples.groupBy(rounded.alias("x"), label.cast("int").alias("label"))
-    cases = materialize(alike.agg(F.sum(F.lit(weight)).alias("count")), "examples")
+    columns = F.array(*features).alias("x"), label.cast("int").alias("label"), F.lit(weight).alias("count")
+    cases = materialize(examples.select(*columns), "examples")
     count, positives = cases.agg(total("count"), total(F.col("count") * F.col("label"))).first()
     if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))

@@ -164,3 +164,7 @@ def test_unusual_days_are_few_and_counted_exactly(spark, data_dir):
     flagged = queries.flag_unusual_subscribers(spark, data_dir).collect()
     assert len(flagged) <= 0.05 * len(days)
     assert all(row.calls == days[row.pnum, row.day] and row[row.reason] > row.usual for row in flagged)
+
+
+def test_the_large_sample_has_unusual_days(spark, samples):
+    assert not queries.flag_unusual_subscribers(spark, str(samples / "sf0.1")).isEmpty()
