@@ -71,7 +71,7 @@ def test_round_trip_at_every_size_of_length_prefix(spark):
 def test_unusual_and_damaged_cells(cell, status, calls):
     neighbour = plain.pack([CALL])
     assert decoded([cell]) == [(status, calls)]
-    assert decoded([neighbour, cell, neighbour]) == [("ok", [CALL]), (status, calls), ("ok", [CALL])]
+    assert decoded([neighbour, cell, neighbour] * 20) == [("ok", [CALL]), (status, calls), ("ok", [CALL])] * 20
 
 
 @st.composite
@@ -87,7 +87,9 @@ def damaged_cells(draw) -> bytes:
 @settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
 @given(st.lists(damaged_cells(), max_size=4))
 def test_reader_agrees_with_the_official_library(cells):
-    assert decoded(cells) == [plain.unpack(cell) for cell in cells]
+    expected = [plain.unpack(cell) for cell in cells]
+    assert decoded(cells) == expected
+    assert decoded(cells * 16) == expected * 16
 
 
 def test_a_filter_on_the_status_does_not_decode_twice(spark):
