@@ -9,6 +9,7 @@ from linebook.jobs.transfer import (
     export_delimited,
     export_jdbc,
     import_delimited,
+    import_jdbc,
     import_mapped,
 )
 from linebook.model import TableSpec
@@ -31,12 +32,12 @@ from linebook.operators.scans import (
     select_family,
 )
 from linebook.operators.series import load_series, scan_time_range, with_series_key
-from linebook.sources.catalog import create_table, drop_table, load_table, scan_table
+from linebook.sources.catalog import create_table, drop_table, get_from_table, scan_table
 from linebook.sources.generator import generate_calls, generate_subscribers
 from linebook.sources.jdbc import Database
 from linebook.sources.table import StoredTable, read_table
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "Database",
@@ -57,16 +58,17 @@ __all__ = [
     "filter_value",
     "generate_calls",
     "generate_subscribers",
+    "get_from_table",
     "get_row",
     "get_rows",
     "has_prefix",
     "has_value",
     "import_delimited",
+    "import_jdbc",
     "import_mapped",
     "inspect_bundles",
     "latest_cells",
     "load_series",
-    "load_table",
     "merge_bundles",
     "order_by_key",
     "pack_days",

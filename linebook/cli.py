@@ -14,9 +14,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linebook.jobs import bundles, packed, series, transfer
+from linebook.jobs import accounts, bundles, packed, series, transfer
 from linebook.model import KEY, PERSON_COLUMNS, TableSpec
 from linebook.operators import scans
+from linebook.operators.billing import Tariff
 from linebook.operators.lines import LineFormat
 from linebook.operators.series import scan_time_range
 from linebook.plans.registry import ready_made_queries
@@ -33,10 +34,11 @@ PASSWORD_VARIABLE = "LINEBOOK_JDBC_PASSWORD"
 
 _PERSON = ",".join(PERSON_COLUMNS)
 _PERSON_FIELDS = "name=1,age=2,height=3"
+_PERSON_MAPPING = "id=rowkey,name=name,age=age"
 
 _HELP = {
-    "source": "a stored table or Parquet files",
-    "target": "the folder of a stored table",
+    "source": "a table, by name or folder, or Parquet files",
+    "target": "a table, by name or folder; write a relative folder as ./folder",
     "folder": "a folder of files",
     "zone": "the clock of the dates, as an offset (+08:00, UTC-05:00) or a region",
     "since": "yyyyMMddHHmmss, or yyyyMMdd for midnight",
@@ -47,14 +49,18 @@ _HELP = {
     "stop": "the first key that is left out",
     "where": "COLUMN=VALUE; rows without that cell pass too",
     "cells": "COLUMN=VALUE pairs, separated by commas",
-    "unstaged": "insert directly instead of through a staging table",
+    "family": "a column family of the table",
+    "staged": "insert all rows or none, through a staging table",
     "every": "keep running and look for input this often ('1 minute'), instead of ending once caught up",
 }
 
 
-def create_table(spark: SparkSession, name: str, family: str, columns: str) -> None:
-    """Make an empty catalog table with one column family, in place of any table of that name."""
-    catalog.create_table(spark, name, TableSpec({family: _names(columns)}))
+def create_table(spark: SparkSession, name: str, families: str, *, free_qualifiers: bool = False) -> None:
+    """Make an empty table in place of any of that name. Families are written as in cf1:name,age/cf2:note."""
+    declared = (family.partition(":") for family in families.split("/"))
+    columns = {family: _names(listed) or [] for family, _, listed in declared}
+    spec = TableSpec(columns, free_qualifiers=free_qualifiers)
+    catalog.create_table(spark, name, spec)
 
 
 def import_text(
@@ -64,11 +70,16 @@ def import_text(
     transfer.import_mapped(spark, folder, target, _line_format(fields, count, separator))
 
 
-def put(spark: SparkSession, target: str, key: str, cells: str) -> None:
-    """Write some cells of one row."""
-    values = {KEY: key} | _pairs(cells)
-    row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
-    StoredTable(spark, target).patch(row)
+def put(spark: SparkSession, target: str, key: str, cells: str, *, family: str = "") -> None:
+    """Write some cells of one row. New columns join the given family, or else the first."""
+    table, one_row = StoredTable(spark, target), spark.range(1, numPartitions=1).select(F.lit(key).alias(KEY))
+    if table.exists() and (spec := table.spec()).free_qualifiers:
+        family = family or next(iter(spec.families))
+        spec.family(family)
+        named = F.create_map(*(F.lit(part) for pair in _pairs(cells).items() for part in pair))
+        table.put(one_row.select(KEY, F.lit(family).alias("family"), F.explode(named).alias("qualifier", "value")))
+    else:
+        table.put(one_row.withColumns({name: F.lit(value) for name, value in _pairs(cells).items()}), family)
 
 
 def upsert(spark: SparkSession, source: str, target: str, *, columns: str = _PERSON) -> None:
@@ -85,11 +96,9 @@ def copy(
     start: str = "",
     stop: str = "",
     where: str = "",
-    in_key_order: bool = False,
 ) -> None:
     """Copy columns of a table, or of a part of it, into another."""
-    job = transfer.copy_table_sorted if in_key_order else transfer.copy_table
-    job(spark, source, target, _names(columns), _scan(start, stop, where))
+    transfer.copy_table(spark, source, target, _names(columns), _scan(start, stop, where))
 
 
 def export_text(
@@ -113,17 +122,23 @@ def export_database(
     url: str,
     table: str,
     *,
-    mapping: str = "id=rowkey,name=name,age=age",
+    mapping: str = _PERSON_MAPPING,
     user: str = "",
-    unstaged: bool = False,
+    staged: bool = False,
     start: str = "",
     stop: str = "",
     where: str = "",
 ) -> None:
     """Insert a table's rows into a JDBC table. The user's password is read from LINEBOOK_JDBC_PASSWORD."""
-    login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE, "")} if user else {}
-    database = Database(spark, url, login)
-    transfer.export_jdbc(spark, source, database, table, _pairs(mapping), _scan(start, stop, where), not unstaged)
+    database = _database(spark, url, user)
+    transfer.export_jdbc(spark, source, database, table, _pairs(mapping), _scan(start, stop, where), staged)
+
+
+def import_database(
+    spark: SparkSession, url: str, table: str, target: str, *, mapping: str = _PERSON_MAPPING, user: str = ""
+) -> None:
+    """Put a JDBC table's rows into a table. The user's password is read from LINEBOOK_JDBC_PASSWORD."""
+    transfer.import_jdbc(spark, _database(spark, url, user), table, target, _pairs(mapping))
 
 
 def import_copy_export(
@@ -134,9 +149,9 @@ def import_copy_export(
     print("stages run:", ", ".join(stages) or "none")
 
 
-def get(spark: SparkSession, source: str, key: str, *, columns: str = "") -> DataFrame:
+def get(spark: SparkSession, source: str, key: str, *, columns: str = "", family: str = "") -> DataFrame:
     """Fetch one row by its key."""
-    return scans.get_row(read_table(spark, source), key, _names(columns))
+    return scans.get_row(catalog.scan_table(spark, source, family or None), key, _names(columns))
 
 
 def scan(
@@ -148,9 +163,10 @@ def scan(
     prefix: str = "",
     where: str = "",
     columns: str = "",
+    family: str = "",
 ) -> DataFrame:
     """List the rows of a key range that pass all filters, in key order."""
-    rows, pick = read_table(spark, source), _scan(start, stop, where, prefix)
+    rows, pick = catalog.scan_table(spark, source, family or None), _scan(start, stop, where, prefix)
     return scans.order_by_key(scans.select_columns(pick(rows) if pick else rows, _names(columns)))
 
 
@@ -178,6 +194,19 @@ def export_statements(spark: SparkSession, source: str, folder: str) -> None:
     print(series.current_statements(spark, folder))
 
 
+def bill(
+    spark: SparkSession,
+    source: str,
+    charges: str,
+    invoices: str,
+    *,
+    free_minutes: int = Tariff.free_minutes,
+    cents_per_minute: int = Tariff.cents_per_minute,
+) -> None:
+    """Price the outgoing calls among raw records, into tables of itemised charges and of monthly invoices."""
+    accounts.bill_calls(spark, source, charges, invoices, Tariff(free_minutes, cents_per_minute))
+
+
 def generate(spark: SparkSession, subscribers: int, calls_each: int, period: str, *, seed: int = 0) -> DataFrame:
     """Make random call records for a year (yyyy) or a day (yyyyMMdd)."""
     return generator.generate_calls(generator.generate_subscribers(spark, subscribers, seed), calls_each, period, seed)
@@ -219,7 +248,7 @@ def stream_calls(spark: SparkSession, keep: str, folder: str, target: str, zone:
 
 
 def compact(spark: SparkSession, target: str) -> None:
-    """Rewrite a table's batches as one part, and print the paths that it no longer needs."""
+    """Rewrite a table, with all that streams added, in key ranges, and print the paths that it no longer needs."""
     for path in StoredTable(spark, target).compact().unused_parts():
         print(path)
 
@@ -241,9 +270,11 @@ COMMANDS = (
     import_text,
     put,
     upsert,
+    transfer.put_cells,
     copy,
     export_text,
     export_database,
+    import_database,
     import_copy_export,
     get,
     scan,
@@ -253,7 +284,11 @@ COMMANDS = (
     series.repair_keys,
     series.archive_calls,
     series.build_other_party_index,
+    series.scan_party,
     export_statements,
+    bill,
+    accounts.consolidate_history,
+    accounts.erase_subscribers,
     bundles.load_bundles,
     bundles.append_late_batches,
     bundles.put_resent_days,
@@ -318,6 +353,10 @@ def _chosen(name: str, choices: dict[str, Callable]) -> Callable:
     return choices[name]
 
 
+def _database(spark: SparkSession, url: str, user: str) -> Database:
+    return Database(spark, url, {"user": user, "password": os.environ.get(PASSWORD_VARIABLE, "")} if user else {})
+
+
 def _names(text: str) -> list[str] | None:
     return text.split(",") if text else None
 

@@ -22,10 +22,6 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
-    def size(self) -> int:
-        """The bytes of the file, or of all files below the folder."""
-        return self._system.getContentSummary(self._hadoop_path).getLength()
-
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the folder's entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._entries(pattern)]

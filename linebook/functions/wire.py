@@ -8,6 +8,8 @@ Writing uses built-in expressions only. Reading has to follow length prefixes, w
 it takes Arrow batches to `wire_reader`. The concatenation of two packed days is again a packed day.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,15 +31,17 @@ def is_complete(call: Column) -> Column:
     return all_present(call[name] for name in CALL_FIELDS)
 
 
-def encode_day(calls: ColumnOrName) -> Column:
-    """The packed form of a list of complete calls, with fields in order and shortest length prefixes."""
+def encode_call() -> Column:
+    """The packed day of the one complete call in the columns `dnum`, `date`, `length` and `type`, held in a string.
+
+    Spark joins and compares strings byte for byte without validating them, so they can carry the prefixes too.
+    """
+    return F.expr(_call_sql(CALL_FIELDS))
 
-    def call_bytes(call: Column) -> Column:
-        fields = F.array(*(call[name] for name in CALL_FIELDS))
-        return F.array_join(F.transform(fields, lambda text, index: _framed(index + 1, text)), "")
 
-    # Spark joins strings byte for byte without validating them, so they can carry the prefixes too.
-    frames = F.transform(F.transform(calls, call_bytes), lambda body: _framed(F.lit(1), body))
+def encode_day(calls: str) -> Column:
+    """The packed form of a column of complete calls, with fields in order and shortest length prefixes."""
+    frames = F.expr(f"transform(`{calls}`, call -> {_call_sql([f'call.{name}' for name in CALL_FIELDS])})")
     return F.array_join(frames, "").cast("binary")
 
 
@@ -59,15 +63,25 @@ def framed_size(size: Column) -> Column:
     return size + prefix.otherwise(5) + 1
 
 
-def _framed(field_number: Column, content: Column) -> Column:
-    tag = F.char(field_number * 8 + wire_reader.LENGTH_DELIMITED)
-    return F.concat(tag, _varint(F.octet_length(content)), content)
+def _call_sql(fields: Sequence[str]) -> str:
+    """A call as field 1 of a day. Nearly all calls are so short that every length prefix is one byte."""
+    sizes = [f"octet_length({field})" for field in fields]
+
+    def framed(prefix: Callable[[str], str], body_size: str) -> str:
+        tags = [f"char({number * 8 + wire_reader.LENGTH_DELIMITED})" for number in wire_reader.FIELDS]
+        body = (f"{tag}, {prefix(size)}, {field}" for tag, size, field in zip(tags, sizes, fields))
+        return f"concat({tags[0]}, {prefix(body_size)}, {', '.join(body)})"
+
+    short_size = f"({' + '.join(sizes)} + {2 * len(fields)})"
+    any_size = " + ".join(f"{size} + {_varint_size_sql(size)} + 1" for size in sizes)
+    return f"if({short_size} < 128, {framed('char({})'.format, short_size)}, {framed(_varint_sql, any_size)})"
+
+
+def _varint_size_sql(number: str) -> str:
+    return f"int((length(bin({number})) + 6) div 7)"
 
 
-def _varint(number: Column) -> Column:
-    rests = F.transform(F.lit(_VARINT_SHIFTS), lambda shift: F.call_function("shiftright", number, shift))
-    octets = F.transform(
-        F.filter(rests, lambda rest: rest > 0),
-        lambda rest: F.format_string("%02x", F.least(rest, rest % 128 + 128)),
-    )
-    return F.when(number < 128, F.char(number)).otherwise(F.unhex(F.array_join(octets, "")).cast("string"))
+def _varint_sql(number: str) -> str:
+    rests = [f"shiftright({number}, {shift})" for shift in _VARINT_SHIFTS]
+    octets = ", ".join(f"least({rest}, {rest} % 128 + 128)" for rest in rests)
+    return f"string(substr(unhex(format_string('{'%02x' * len(rests)}', {octets})), 1, {_varint_size_sql(number)}))"

@@ -1,4 +1,4 @@
-"""Batch jobs from paths to paths.
+"""Batch jobs between tables, each given by its name or its folder.
 
 A source is a stored table or plain Parquet; a target is a stored table. Each job can be stopped at any
 moment and run again. Input that cannot be stored goes to one of the target's quarantine tables, which is

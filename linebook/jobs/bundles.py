@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linebook.operators.bundles import merge_bundles, pack_days, replace_bundles
 from linebook.operators.edits import edit_bundles
 from linebook.sources.datasets import read_call_records
-from linebook.sources.table import Batch, StoredTable, read_table
+from linebook.sources.deliveries import apply_once
+from linebook.sources.table import StoredTable, read_table
 
 
 def load_bundles(spark: SparkSession, source: str, target: str, zone: str) -> StoredTable:
@@ -14,25 +15,23 @@ def load_bundles(spark: SparkSession, source: str, target: str, zone: str) -> St
 
 
 def append_late_batches(spark: SparkSession, source: str, target: str) -> StoredTable:
-    """Append a delivery of late batches to the stored bundles, once."""
-    late, table = read_table(spark, source), StoredTable(spark, target)
-    return table.rewrite(lambda bundles: merge_bundles(bundles, late), Batch.of_delivery(late), delivery=late)
+    """Append late batches to the stored bundles. Each `seq` counts once, in whichever deliveries it comes."""
+    return apply_once(StoredTable(spark, target), "batches", read_table(spark, source), merge_bundles)
 
 
 def put_resent_days(spark: SparkSession, source: str, target: str) -> StoredTable:
     """Let the newest re-sent list of each day replace the stored one."""
     resent = read_table(spark, source)
-    return StoredTable(spark, target).rewrite(lambda bundles: replace_bundles(bundles, resent), delivery=resent)
+    return StoredTable(spark, target).rewrite(lambda bundles: replace_bundles(bundles, resent), keys=resent)
 
 
 def apply_edits(spark: SparkSession, source: str, target: str) -> StoredTable:
-    """Apply a log of edits to the stored bundles, once. The quarantine `edits` gets those that were skipped."""
-    edits, table = read_table(spark, source), StoredTable(spark, target)
-    batch = Batch.of_delivery(edits)
+    """Apply a log of edits to the stored bundles, each `seq` once. The quarantine `edits` gets the skipped ones."""
+    table = StoredTable(spark, target)
 
-    def edit(bundles: DataFrame) -> DataFrame:
+    def edit(bundles: DataFrame, edits: DataFrame) -> DataFrame:
         edited = edit_bundles(bundles, edits)
-        table.quarantine("edits").append(edited.skipped, batch=batch)
+        table.quarantine("edits").add_missing(edited.skipped)
         return edited.bundles
 
-    return table.rewrite(edit, batch, delivery=edits)
+    return apply_once(table, "edits", read_table(spark, source), edit)

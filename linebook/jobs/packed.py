@@ -29,11 +29,14 @@ from linebook.operators.scans import get_row
 from linebook.operators.series import day_key, in_period, key_at
 from linebook.operators.skew import salted_join
 from linebook.sources.datasets import read_call_records
-from linebook.sources.table import Batch, StoredTable, read_table
+from linebook.sources.deliveries import apply_once
+from linebook.sources.table import StoredTable, read_table
 from linebook.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_KEYS_IN_WARNING = 5
+
 
 class PackedRead(NamedTuple):
     """The calls that a read found, and the cells that it had to pass over."""
@@ -48,38 +51,38 @@ def load_packed(spark: SparkSession, source: str, target: str, zone: str) -> Sto
     The quarantine `records` gets those without a key or without a field that the format requires.
     """
     records, table = read_call_records(spark, source), StoredTable(spark, target)
-    rejected = rejected_records(records, need_all_fields=True)
-    table.quarantine("records").append(rejected, batch=Batch.of_delivery(records))
+    table.quarantine("records").add_missing(rejected_records(records, need_all_fields=True))
     return table.put(pack_cells(records, zone))
 
 
 def append_packed(spark: SparkSession, source: str, target: str, zone: str) -> StoredTable:
-    """Add a delivery of raw records after the calls that their days hold. It is added only once.
+    """Add raw records after the calls that their days hold. Each `seq` counts once, in whichever deliveries it comes.
 
     An unreadable cell is left as it is, and the records meant for it join the unusable ones in the
     quarantine `records`.
     """
-    records, table = read_call_records(spark, source), StoredTable(spark, target)
-    batch = Batch.of_delivery(records)
-    usable = usable_records(records, need_all_fields=True).withColumn(KEY, day_key(zone))
+    table = StoredTable(spark, target)
+
+    def with_days(records: DataFrame) -> DataFrame:
+        return usable_records(records, need_all_fields=True).withColumn(KEY, day_key(zone))
 
-    def append(rows: DataFrame) -> DataFrame:
+    def append(rows: DataFrame, records: DataFrame) -> DataFrame:
         additions = materialize(pack_cells(records, zone), "added-cells")
         touched = rows.select(KEY, PACKED_DAY).join(additions, KEY, "left_semi")
         blocked = materialize(unreadable_cells(decode_bundles(touched)).select(KEY), "blocked-days")
 
-        refused = salted_join(usable, blocked, on=[KEY], spread_by=["seq"], how="left_semi")
+        refused = salted_join(with_days(records), blocked, on=[KEY], spread_by=["seq"], how="left_semi")
         refused = refused.drop(KEY).withColumn("problem", F.lit("unreadable_cell"))
         rejected = rejected_records(records, need_all_fields=True)
-        table.quarantine("records").append(rejected.unionByName(refused), batch=batch)
+        table.quarantine("records").add_missing(rejected.unionByName(refused))
         return append_cells(rows, additions.join(blocked, KEY, "left_anti"))
 
-    return table.rewrite(append, batch, delivery=usable)
+    return apply_once(table, "records", read_call_records(spark, source), append, keys_of=with_days)
 
 
 def read_day(spark: SparkSession, source: str, subscriber: str, day: str, zone: str) -> PackedRead:
-    """The calls of one subscriber's day (`yyyyMMdd`) in stored order, each also as a printed `line`."""
-    decoded = _decode_and_report(get_row(read_table(spark, source), key_at(subscriber, day[:8], zone)))
+    """The calls of one subscriber's day (`yyyyMMdd`) in stored order, each also as a printed `line`. Writes nothing."""
+    decoded = _reported(decode_bundles(get_row(read_table(spark, source), key_at(subscriber, day[:8], zone))))
     # A printed call is `<dnum> - <date> - <type> - <length>`.
     line = F.concat_ws(" - ", "dnum", "date", "type", "length")
     return PackedRead(unpack_days(decoded.select("calls")).withColumn("line", line), unreadable_cells(decoded))
@@ -88,7 +91,7 @@ def read_day(spark: SparkSession, source: str, subscriber: str, day: str, zone:
 def scan_days(spark: SparkSession, source: str, subscriber: str, since: str, until: str, zone: str) -> PackedRead:
     """One subscriber's packed calls from the day `since` up to, but without, the day `until`, newest first."""
     days = read_table(spark, source).where(in_period(subscriber, since, until, zone, closed="left"))
-    decoded = _decode_and_report(days)
+    decoded = _reported(materialize(decode_bundles(days), "decoded"))
     return PackedRead(newest_first(decoded.select(KEY, "calls")), unreadable_cells(decoded))
 
 
@@ -125,12 +128,11 @@ def migrate_to_flat(spark: SparkSession, source: str, target: str, zone: str) ->
     ownerless = cells.where(~is_series_key(KEY)).withColumn("problem", F.lit("bad_key"))
     table.quarantine("cells").replace(unreadable_cells(decoded).union(ownerless))
     table.quarantine("calls").replace(packed_calls(decoded).where(~is_valid_date("date")))
-    return table.replace(packed_to_flat(decoded, zone), ordered_by=KEY)
+    return table.replace(packed_to_flat(decoded, zone))
 
 
-def _decode_and_report(rows: DataFrame) -> DataFrame:
-    decoded = materialize(decode_bundles(rows), "decoded")
-    count, first = unreadable_cells(decoded).agg(F.count("*"), F.min(KEY)).first()
-    if count:
-        log.warning("passed over %d unreadable packed day(s); the first is %r", count, first)
+def _reported(decoded: DataFrame) -> DataFrame:
+    """Warn of the unreadable cells among decoded ones, naming the first few."""
+    if named := unreadable_cells(decoded).select(KEY).orderBy(KEY).take(_KEYS_IN_WARNING):
+        log.warning("passed over unreadable packed days, beginning with %r", [key for (key,) in named])
     return decoded

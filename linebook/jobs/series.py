@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linebook.model import KEY
 from linebook.operators.audits import key_repairs, move_calls
 from linebook.operators.calls import rejected_records
-from linebook.operators.series import is_older_than, load_series, other_party_index, statement_lines
+from linebook.operators.series import (
+    calls_with_party,
+    is_older_than,
+    load_series,
+    other_party_index,
+    scan_other_party,
+    statement_lines,
+)
 from linebook.sources.datasets import read_call_records
-from linebook.sources.table import Batch, StoredTable, read_table
+from linebook.sources.table import StoredTable, read_table
+from linebook.sources.text import BYTE_ORDER_MARK, escaped, unescaped
 from linebook.sources.versions import VersionedFolder
-from linebook.workspace import materialize
+
+_UNSAFE_IN_LINE = "\r\n"
+_UNSAFE_IN_SUBSCRIBER = "\r\n\t" + BYTE_ORDER_MARK
 
 
 def load_calls(spark: SparkSession, source: str, target: str, zone: str) -> StoredTable:
@@ -20,21 +29,22 @@ def load_calls(spark: SparkSession, source: str, target: str, zone: str) -> Stor
     """
     records, table = read_call_records(spark, source), StoredTable(spark, target)
     table.quarantine("records").replace(rejected_records(records))
-    return table.replace(load_series(records, zone), ordered_by=KEY)
+    return table.replace(load_series(records, zone))
 
 
 def merge_calls(spark: SparkSession, source: str, target: str, zone: str) -> StoredTable:
     """Put a delivery of raw records over a table, leaving all other rows and cells alone."""
     records, table = read_call_records(spark, source), StoredTable(spark, target)
-    table.quarantine("records").append(rejected_records(records), batch=Batch.of_delivery(records))
+    table.quarantine("records").add_missing(rejected_records(records))
     return table.put(load_series(records, zone))
 
 
 def repair_keys(spark: SparkSession, target: str, zone: str) -> StoredTable:
-    """Move calls whose key disagrees with their date, as after a load in the wrong zone, to the right key if free."""
-    return StoredTable(spark, target).rewrite(
-        lambda rows: move_calls(rows, materialize(key_repairs(rows, zone), "key-repairs"))
-    )
+    """Move calls whose key disagrees with their date, as after a load in the wrong zone, to the right key.
+
+    No call is overwritten, and a second repair changes nothing.
+    """
+    return StoredTable(spark, target).rewrite(lambda rows: move_calls(rows, key_repairs(rows, zone)))
 
 
 def archive_calls(spark: SparkSession, live: str, archive: str, cutoff: str, zone: str) -> None:
@@ -54,29 +64,47 @@ def archive_calls(spark: SparkSession, live: str, archive: str, cutoff: str, zon
 
 def build_other_party_index(spark: SparkSession, source: str, target: str) -> StoredTable:
     """Build, or rebuild, the table in which all calls with one other party are a single key range."""
-    return StoredTable(spark, target).replace(other_party_index(read_table(spark, source)), ordered_by="index_key")
+    return StoredTable(spark, target, key=["index_key"]).replace(other_party_index(read_table(spark, source)))
+
+
+def scan_party(spark: SparkSession, source: str, number: str) -> DataFrame:
+    """List everybody's calls with one number, newest first, from a call table or from its index by other party."""
+    rows = read_table(spark, source)
+    return scan_other_party(rows, number) if "index_key" in rows.columns else calls_with_party(rows, number)
 
 
 def export_statements(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    """Write all itemised statements as text and return their lines.
+    """Write all itemised statements as text and return their lines as read back.
 
     `current_statements` names the folder, which holds one `month=yyyyMM` folder per month. A line there is
-    the subscriber, the line number and the statement line, with tabs between them. Each run publishes all
-    months together in place of the earlier ones.
+    the subscriber, the line number and the statement line, with tabs between them. Line breaks and percent signs,
+    and tabs in the subscriber, are percent-encoded. Each run publishes all months together, in place of the
+    earlier ones.
     """
     lines, editions = statement_lines(read_table(spark, source)), VersionedFolder(spark, folder)
-    # A line break inside a cell would start a line that names no subscriber.
-    text = F.translate(F.concat_ws("\t", "pnum", "line_no", "line"), "\r\n", "  ")
+    text = F.concat_ws("\t", escaped("pnum", _UNSAFE_IN_SUBSCRIBER), "line_no", escaped("line", _UNSAFE_IN_LINE))
     files = lines.sortWithinPartitions("month", "pnum", "line_no").select("month", text.alias("value"))
     base = editions.version()
-    editions.commit(base, parts=editions.write_part(files.write.format("text").partitionBy("month")))
-    return lines
+    editions.commit(base, parts=[editions.write_part(files.write.format("text").partitionBy("month"))])
+    return read_statements(spark, folder)
+
+
+def read_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The `pnum`, `month`, `line_no` and unchanged `line` in the files that `export_statements` wrote last."""
+    files = spark.read.text(current_statements(spark, folder), recursiveFileLookup=True)
+    fields = F.split("value", "\t", 3)
+    return files.select(
+        unescaped(fields[0], _UNSAFE_IN_SUBSCRIBER).alias("pnum"),
+        F.regexp_extract("_metadata.file_path", r"(\d{6})/[^/]+$", 1).alias("month"),
+        fields[1].cast("long").alias("line_no"),
+        unescaped(fields[2], _UNSAFE_IN_LINE).alias("line"),
+    )
 
 
 def current_statements(spark: SparkSession, folder: str) -> str:
     """The path of the newest complete set of statements that `export_statements` wrote to `folder`."""
     editions = VersionedFolder(spark, folder)
-    parts = list(editions.version().parts)
+    parts = editions.version().parts
     if not parts:
         raise FileNotFoundError(f"{folder} holds no finished statements")
     return editions.part_path(parts[0])

@@ -5,8 +5,8 @@ absent cell and `''` a present, empty one. Keys are never trimmed or read as num
 their UTF-8 bytes.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
@@ -27,18 +27,66 @@ PACKED_DAY = "day_phone"
 
 PERSON_COLUMNS = ("name", "age", "height")
 
+# The family of the columns of a table that was not created with any.
+DEFAULT_FAMILY = "cf"
+
+
+def is_reserved(column: str) -> bool:
+    """Whether a name is kept for the library's own columns, such as a stream's write order."""
+    return column.startswith("_")
+
+
+def refuse_reserved(columns: Iterable[str]) -> None:
+    if reserved := list(filter(is_reserved, columns)):
+        raise ValueError(f"column names that start with '_' are reserved, got {reserved}")
+
+
+def widened(stored: StructType, written: StructType, may_differ: bool = True) -> StructType:
+    """A table's schema with the new columns of a write. A write that would change a column's type is refused."""
+    old, new = ({field.name.lower(): field.dataType.simpleString() for field in schema} for schema in (stored, written))
+    if any(old[name] != new[name] for name in old.keys() & new.keys()) or not (may_differ or old == new):
+        raise ValueError(f"a write with the columns {new} does not fit a table with {old}")
+    return StructType(stored.fields + [field for field in written if field.name.lower() not in old])
+
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The column families of a keyed table. Cells are text unless they are listed in `binary`."""
+    """The column families of a keyed table. Cells are text unless they are listed in `binary`.
+
+    With `free_qualifiers`, writers may name cells as they like, even in ways that differ only in case. Such a table
+    has one row per cell: `rowkey`, `family`, `qualifier` and `value`. Its files are in order of family first, so a
+    scan of one family skips the others.
+    """
 
     families: Mapping[str, Sequence[str]]
     binary: Sequence[str] = ()
+    free_qualifiers: bool = False
 
     def __post_init__(self) -> None:
         names = [KEY, *self.columns]
-        if len(names) == 1 or len(set(names)) < len(names):
-            raise ValueError(f"a table needs at least one column and no name twice, got {names}")
+        refuse_reserved(names)
+        if not self.families or len(set(names)) < len(names):
+            raise ValueError(f"a table needs at least one family and no name twice, got {dict(self.families)}")
+
+    @classmethod
+    def from_dict(cls, saved: dict | None, schema: StructType) -> "TableSpec":
+        """A saved spec, brought up to date with the table's `schema`."""
+        spec = cls(**saved or {"families": {DEFAULT_FAMILY: []}})
+        if spec.free_qualifiers:
+            return spec
+        spec = spec.with_columns([name for name in schema.names if name != KEY], next(iter(spec.families)))
+        present = {family: [name for name in names if name in schema.names] for family, names in spec.families.items()}
+        return cls(present, tuple(field.name for field in schema if field.dataType == BinaryType()))
+
+    def to_dict(self) -> dict:
+        """The spec as it is saved with a table, whose schema has the types."""
+        families = {name: self.family(name) for name in self.families}
+        return {"families": families, "free_qualifiers": self.free_qualifiers}
+
+    @property
+    def key(self) -> list[str]:
+        """The columns that identify a stored row, in the order in which they sort the table."""
+        return ["family", KEY, "qualifier"] if self.free_qualifiers else [KEY]
 
     @property
     def columns(self) -> list[str]:
@@ -46,10 +94,13 @@ class TableSpec:
 
     @property
     def schema(self) -> StructType:
-        fields = [StructField(KEY, StringType())]
-        for column in self.columns:
-            fields.append(StructField(column, BinaryType() if column in self.binary else StringType()))
-        return StructType(fields)
+        names = [KEY, *(["family", "qualifier", "value"] if self.free_qualifiers else self.columns)]
+        return StructType([StructField(name, BinaryType() if name in self.binary else StringType()) for name in names])
+
+    def with_columns(self, columns: Iterable[str], family: str) -> "TableSpec":
+        """The spec in which those of `columns` that are new belong to `family`."""
+        new = [column for column in columns if column not in self.columns]
+        return replace(self, families={**self.families, family: self.family(family) + new})
 
     def family(self, name: str) -> list[str]:
         """The columns of one family."""

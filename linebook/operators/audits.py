@@ -12,6 +12,7 @@ from linebook.functions.wire import framed_size
 from linebook.model import CALL_FIELDS, KEY
 from linebook.operators.calls import usable_records
 from linebook.operators.packed import decode_bundles, packable_rows, packed_calls
+from linebook.operators.puts import overlay
 from linebook.operators.scans import cell_columns, select_columns
 from linebook.operators.series import call_key, series_rows
 from linebook.operators.skew import HotKeys, salted_join
@@ -43,22 +44,29 @@ def faulty_keys(rows: DataFrame, zone: str) -> DataFrame:
 def key_repairs(rows: DataFrame, zone: str) -> DataFrame:
     """The `faulty_keys` that can be put right without overwriting anything, as `rowkey` and `correct_rowkey`.
 
-    The right key must be free. If several calls belong there, the one with the least key gets it.
+    A key is taken only by a call that stays there. If several calls belong under one key, the one with the least key
+    gets it. A call may thus wait for another to move, and that for a third. Each pass follows such chains twice as
+    far as the one before, until no more of them are found to end at a call that stays.
     """
-    movable = faulty_keys(rows, zone).where(~F.col("occupied"))
-    return movable.groupBy("correct_rowkey").agg(F.min(KEY).alias(KEY))
+    wanted = faulty_keys(rows, zone).where(F.col("correct_rowkey").isNotNull())
+    claims = materialize(wanted.groupBy("correct_rowkey").agg(F.min(KEY).alias(KEY)), "key-claims")
+    staying = rows.where(any_present(CALL_FIELDS)).join(claims, KEY, "left_anti")
+    in_the_way = staying.select(F.col(KEY).alias("ahead"), F.lit(True).alias("blocked"))
+    chains = claims.withColumn("ahead", F.col("correct_rowkey")).join(in_the_way, "ahead", "left")
+    chains, known = materialize(chains, "key-chains"), 0
+    while known < (known := chains.where("blocked").count()):
+        onward = chains.select(F.col(KEY).alias("ahead"), F.struct("ahead", "blocked").alias("next"))
+        doubled = {"ahead": F.col("next.ahead"), "blocked": F.coalesce("blocked", "next.blocked")}
+        chains = materialize(chains.join(onward, "ahead", "left").withColumns(doubled).drop("next"), "key-chains")
+    return chains.where(F.col("blocked").isNull()).select(KEY, "correct_rowkey")
 
 
 def move_calls(rows: DataFrame, repairs: DataFrame) -> DataFrame:
-    """Carry out `key_repairs`. Only the call cells move; any other cells of their rows stay under the old key."""
+    """Carry out `key_repairs`. Only the call cells move: other cells stay under the old key and under the new one."""
     others = [column for column in cell_columns(rows) if column not in CALL_FIELDS]
     moving = rows.join(repairs, KEY)
-    arrived = moving.select(F.col("correct_rowkey").alias(KEY), *CALL_FIELDS)
-    return (
-        rows.join(repairs, KEY, "left_anti")
-        .unionByName(arrived, allowMissingColumns=True)
-        .unionByName(select_columns(moving, others), allowMissingColumns=True)
-    )
+    vacated = rows.join(repairs, KEY, "left_anti").unionByName(select_columns(moving, others), allowMissingColumns=True)
+    return overlay(vacated, moving.select(F.col("correct_rowkey").alias(KEY), *CALL_FIELDS))
 
 
 def key_collisions(records: DataFrame, zone: str) -> DataFrame:

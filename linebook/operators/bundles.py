@@ -4,8 +4,6 @@ The list is in insertion order, which need not be time order, and equal calls ar
 one row, so a subscriber's finished day, though never more, has to fit in one task.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,59 +11,23 @@ from linebook.functions.clock import day_of
 from linebook.functions.wire import is_complete
 from linebook.model import CALL_FIELDS, KEY
 from linebook.operators.calls import usable_records
-from linebook.operators.ordering import in_order
+from linebook.operators.lists import gather_pieces, join_pieces, with_piece
 from linebook.operators.puts import overlay
-from linebook.operators.scans import cell_columns
 from linebook.operators.series import day_key
-from linebook.operators.sizes import fits_broadcast
-
-
-def collect_days(
-    calls: DataFrame,
-    zone: str,
-    order: str,
-    ascending: bool = True,
-    convert: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """One bundle per `pnum` and day of the flat calls that have both, listed by the column `order`.
-
-    Calls with the same `order` must be copies, which each task drops before the shuffle. A day with more than a
-    task's share of the calls is sorted in pieces by several tasks, and only the finished pieces are joined.
-    `convert` is applied to bundles and pieces alike, so its lists and bytes must concatenate and its numbers add up.
-    """
-    entry = F.struct(order, F.struct(*CALL_FIELDS).alias("call"))
-
-    def bundles(rows: DataFrame, *piece: str) -> DataFrame:
-        days = rows.groupBy("pnum", "day", *piece).agg(F.sort_array(F.collect_set(entry), ascending).alias("entries"))
-        midnights = days.withColumn("date", F.concat("day", F.lit("000000")))
-        keyed = midnights.select(day_key(zone).alias(KEY), *piece, F.col("entries.call").alias("calls"))
-        return convert(keyed) if convert else keyed
-
-    dated = calls.withColumn("day", day_of("date"))
-    usable = usable_records(dated)
-    if fits_broadcast(dated):
-        # All of the input would fit in one task, so there is no need to look for crowded days.
-        return bundles(usable)
-    ordinary, crowded = in_order(usable, [order], group=["pnum", "day"], like=dated).split_off_large_groups("piece")
-    if crowded is None:
-        return bundles(ordinary)
-    return bundles(ordinary).unionByName(_join_pieces(bundles(crowded, "piece"), ascending))
-
 
-def _join_pieces(pieces: DataFrame, ascending: bool) -> DataFrame:
-    def joined(column: str, kind: str) -> Column:
-        in_turn = F.sort_array(F.collect_list(F.struct("piece", column)), ascending)[column]
-        if kind == "binary":
-            return F.array_join(in_turn.cast("array<string>"), "").cast("binary")
-        return F.flatten(in_turn) if kind.startswith("array") else F.sum(column)
 
-    cells = pieces.drop(KEY, "piece").dtypes
-    return pieces.groupBy(KEY).agg(*(joined(column, kind).alias(column) for column, kind in cells))
+def day_pieces(calls: DataFrame, zone: str, order: str, item: Column, ascending: bool = True) -> DataFrame:
+    """`gather_pieces` for each `pnum` and day of the flat calls that have both, under that day's `rowkey`."""
+    dated = usable_records(calls).withColumn("day", day_of("date"))
+    pieces = gather_pieces(dated, order, item, group=["pnum", "day"], ascending=ascending)
+    midnights = pieces.withColumn("date", F.concat("day", F.lit("000000")))
+    return midnights.select(day_key(zone).alias(KEY), "piece", "items")
 
 
 def pack_days(records: DataFrame, zone: str) -> DataFrame:
     """The bundles of raw records, each in ascending `seq`."""
-    return collect_days(records, zone, order="seq")
+    pieces = day_pieces(with_piece(records), zone, "seq", F.struct(*CALL_FIELDS))
+    return join_pieces(pieces.withColumnRenamed("items", "calls"))
 
 
 def unpack_days(bundles: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -108,12 +70,10 @@ def validate_bundles(bundles: DataFrame) -> DataFrame:
 
 def merge_bundles(bundles: DataFrame, late: DataFrame) -> DataFrame:
     """Append late batches (`seq`, `rowkey`, `calls`) to their bundles in ascending `seq`, or start new ones."""
-    # A null `seq` sorts first, which is the place of the stored list. The set drops copies of a batch.
-    batches = late.select("seq", KEY, "calls").unionByName(bundles, allowMissingColumns=True)
-    batch = F.when(F.col("calls").isNotNull(), F.struct("seq", "calls"))
-    cells = {column: F.first(column, ignorenulls=True) for column in cell_columns(bundles)}
-    cells["calls"] = F.flatten(F.sort_array(F.collect_set(batch))["calls"])
-    return batches.groupBy(KEY).agg(*(value.alias(column) for column, value in cells.items()))
+    pieces = gather_pieces(with_piece(late), "seq", F.coalesce("calls", F.array()))
+    added = join_pieces(pieces.select(KEY, "piece", F.flatten("items").alias("_added")))
+    merged = F.coalesce(F.concat("calls", "_added"), "_added", "calls")
+    return bundles.join(added, KEY, "full").withColumn("calls", merged).drop("_added")
 
 
 def replace_bundles(bundles: DataFrame, resent: DataFrame) -> DataFrame:

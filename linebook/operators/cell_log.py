@@ -31,6 +31,11 @@ def to_cells(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(KEY, F.inline(F.array(*cells))).where(F.col("value").isNotNull())
 
 
+def newest_values(log: DataFrame) -> DataFrame:
+    """Each cell's newest `value`. Every task reduces its own writes before the shuffle."""
+    return _writes(log).groupBy(*CELL).agg(F.max_by("value", "seq").alias("value"))
+
+
 def current_cells(log: DataFrame) -> DataFrame:
     """Each cell's newest `value` with its `seq`, and the number of its writes as `versions`."""
     return (

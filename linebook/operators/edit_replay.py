@@ -1,4 +1,4 @@
-"""The step of bundle editing that has to go one edit at a time. This runs in Python workers."""
+"""The edits of a bundle that name a position, and so have to go one at a time. This runs in Python workers."""
 
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
@@ -29,25 +29,21 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
 def _outcomes(steps: Iterable[dict]) -> Iterator[dict]:
     """Yield each edit whose position is out of range, and the list that each key ends with.
 
-    A step without a `seq` is the stored list. Every other stretch begins with a `clear`.
+    A stretch starts with an empty list. A step without an `op` adds its `calls`, which are stored or appended ones.
     """
     for (key, cleared_at), stretch in groupby(steps, itemgetter("rowkey", "cleared_at")):
         calls = []
         for step in stretch:
-            if step["seq"] is None:
-                calls = [] if step["calls"] is None else list(step["calls"])
+            if step["op"] is None:
+                calls.extend(step["calls"])
             elif not _apply(calls, step["op"], step["pos"], step["detail"]):
                 yield step
         if cleared_at is None:
             yield {"rowkey": key, "calls": calls}
 
 
-def _apply(calls: list, op: str, position: int | None, detail: dict | None) -> bool:
-    if op == "clear":
-        calls.clear()
-    elif op == "append":
-        calls.append(detail)
-    elif op == "insert" and position <= len(calls):
+def _apply(calls: list, op: str, position: int, detail: dict | None) -> bool:
+    if op == "insert" and position <= len(calls):
         calls.insert(position, detail)
     elif position >= len(calls):
         return False

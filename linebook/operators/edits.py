@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from linebook.functions.wire import is_complete
 from linebook.model import KEY
 from linebook.operators import edit_replay
+from linebook.operators.lists import gather_pieces, join_pieces, with_piece
 from linebook.operators.ordering import in_order
 from linebook.operators.puts import overlay
 from linebook.operators.skew import HotKeys
@@ -42,7 +43,8 @@ class Edited(NamedTuple):
 def edit_bundles(bundles: DataFrame, edits: DataFrame) -> Edited:
     """Apply edits in ascending `seq`, each to the result of those before. Copies of an edit count once.
 
-    Only bundles that have an edit go through Python, and their edits are streamed, never gathered.
+    Appends and clears are worked out by built-in operators, in many tasks even for one key. Only the edits that name
+    a position, each of which depends on those before it, are streamed through Python.
     """
     keys = bundles.select(KEY, F.lit(True).alias("known"))
     distinct = edits.select(*EDIT_COLUMNS).dropDuplicates(["seq"])
@@ -51,9 +53,14 @@ def edit_bundles(bundles: DataFrame, edits: DataFrame) -> Edited:
     sound = checked.where(F.col("problem").isNull()).drop("problem")
 
     starts = bundles.select(KEY, "calls").join(sound.select(KEY).distinct(), KEY, "left_semi")
-    outcomes = materialize(_replay(sound, starts), "replayed-edits")
-
-    edited = outcomes.where(F.col("seq").isNull()).select(KEY, "calls")
+    steps = materialize(_with_outlook(sound, starts), "edit-steps")
+    runs = _appended_runs(steps)
+    outcomes = materialize(_replay(steps, runs.where(F.col("needed_at").isNotNull())), "replayed-edits")
+
+    # A list is what the replay, if any, left of it, and then the calls that were added after every other edit.
+    replayed = outcomes.where(F.col("seq").isNull()).select(KEY, "calls")
+    last_runs = runs.where(F.col("needed_at").isNull()).select(KEY, "piece", "calls")
+    edited = join_pieces(last_runs.unionByName(replayed, allowMissingColumns=True))
     out_of_range = outcomes.where(F.col("seq").isNotNull()).select(*EDIT_COLUMNS, F.lit("bad_position"))
     return Edited(overlay(bundles, edited), checked.where(F.col("problem").isNotNull()).union(out_of_range))
 
@@ -69,26 +76,48 @@ def _problem() -> Column:
     )
 
 
-def _replay(edits: DataFrame, starts: DataFrame) -> DataFrame:
-    """The final lists (`seq` null) and the edits that were out of range.
+def _with_outlook(edits: DataFrame, starts: DataFrame) -> DataFrame:
+    """The edits, and the stored lists as steps without `seq`, each with what comes after it under its key.
 
-    Nothing before a `clear` bears on what follows it, so the log of a much edited key falls into stretches
-    that are replayed in different tasks. A stretch is named by `cleared_at`, the `seq` of the next clear.
+    `cleared_at` is the `seq` of the next clear, and `needed_at` that of the next edit with a position.
     """
 
     def backwards(steps: DataFrame) -> DataFrame:
         return steps.withColumns({"is_start": F.col("seq").isNull(), "countdown": F.bitwise_not("seq")})
 
     steps = edits.unionByName(starts, allowMissingColumns=True)
-    stretches = (
+    return (
         in_order(backwards(steps), order=["is_start", "countdown"], group=[KEY], like=backwards(edits))
         .with_previous("cleared_at", F.when(F.col("op") == "clear", F.col("seq")))
+        .with_previous("needed_at", F.when(F.col("op").isin(*OPS_WITH_POSITION), F.col("seq")))
         .to_frame()
-        .select(*steps.columns, "cleared_at")
+        .select(*steps.columns, "cleared_at", "needed_at")
     )
-    schema = steps.schema.toNullable()
+
+
+def _appended_runs(steps: DataFrame) -> DataFrame:
+    """The calls that are added between two other edits, in pieces. Those that a clear removes unseen are left out.
+
+    The stored list counts as added first, and a clear adds nothing, so that a list that ends empty has a piece too.
+    """
+    op = F.col("op")
+    adding = steps.where(op.isNull() | op.isin("append", "clear"))
+    seen = adding.where(F.col("cleared_at").isNull() | (F.col("needed_at") < F.col("cleared_at")))
+    added = F.when(op == "append", F.array("detail")).otherwise(F.coalesce("calls", F.array()))
+    pieces = gather_pieces(with_piece(seen), "seq", added, group=[KEY, "cleared_at", "needed_at"])
+    return pieces.withColumn("calls", F.flatten("items")).drop("items")
+
+
+def _replay(steps: DataFrame, runs: DataFrame) -> DataFrame:
+    """The edits that were out of range and, with a null `seq`, each list as its last edit with a position left it.
+
+    Nothing before a `clear` bears on what follows it, so the stretches between clears go to different tasks.
+    """
+    positional = steps.where(F.col("op").isin(*OPS_WITH_POSITION)).drop("needed_at")
+    schema = positional.drop("cleared_at").schema.toNullable()
     return (
-        stretches.repartition(KEY, "cleared_at")
-        .sortWithinPartitions(KEY, "cleared_at", "seq")
+        positional.unionByName(runs.withColumnRenamed("needed_at", "seq"), allowMissingColumns=True)
+        .repartition(KEY, "cleared_at")
+        .sortWithinPartitions(KEY, "cleared_at", "seq", F.col("op").isNotNull(), "piece")
         .mapInArrow(partial(edit_replay.replay, schema=to_arrow_schema(schema)), schema)
     )

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linebook.functions.cells import any_present
-from linebook.model import KEY
+from linebook.model import KEY, is_reserved, refuse_reserved
+from linebook.operators.lists import gather_pieces, join_pieces, with_piece
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,10 @@ class MergeRule:
         """Reduce rows to one per key, keeping their columns."""
         raise NotImplementedError
 
+    def carry_over(self, stored: DataFrame, rewritten: DataFrame) -> DataFrame:
+        """Give rows that a batch job has rewritten what the rule needs to merge later batches with them."""
+        raise ValueError(f"only its stream can write to a table that is merged by {type(self).__name__}; copy it first")
+
     def to_dict(self) -> dict:
         """The rule as it is saved with a table."""
         settings = {name: value if isinstance(value, str) else list(value) for name, value in asdict(self).items()}
@@ -54,6 +59,7 @@ class NewestCells(MergeRule):
     def stamp(self, puts: DataFrame) -> DataFrame:
         """Turn puts into rows for this rule, by noting their `by` beside each cell that they supply."""
         cells = [column for column in self._others(puts) if column != self.by]
+        refuse_reserved(cells)
         stamps = [F.when(F.col(cell).isNotNull(), F.col(self.by)).alias(self._stamp_of(cell)) for cell in cells]
         return puts.where(any_present(cells)).select(*self.key, *cells, *stamps)
 
@@ -65,6 +71,10 @@ class NewestCells(MergeRule):
                 newest[stamp] = F.max(stamp)
         return rows.groupBy(*self.key).agg(*(value.alias(column) for column, value in newest.items()))
 
+    def carry_over(self, stored: DataFrame, rewritten: DataFrame) -> DataFrame:
+        """Every cell keeps its place in the write order, so a stale put loses to it whatever was written since."""
+        return rewritten.join(stored.select(*self.key, *filter(is_reserved, stored.columns)), list(self.key), "left")
+
     def _stamp_of(self, cell: str) -> str:
         return f"_{self.by}_{cell}"
 
@@ -95,6 +105,6 @@ class CallsBySeq(MergeRule):
     """The lists `calls` unite in ascending order of `_seqs`, which numbers their calls. Copies count once."""
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        entries = rows.select(*self.key, F.explode_outer(F.arrays_zip("_seqs", "calls")).alias("entry"))
-        united = entries.groupBy(*self.key).agg(F.sort_array(F.collect_set("entry")).alias("entries"))
-        return united.select(*self.key, "entries.calls", "entries._seqs")
+        entries = rows.select(KEY, F.inline(F.arrays_zip("_seqs", "calls")))
+        pieces = gather_pieces(with_piece(entries, "_seqs"), "_seqs", F.struct("calls", "_seqs"))
+        return join_pieces(pieces).select(KEY, "items.calls", "items._seqs")

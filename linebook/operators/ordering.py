@@ -6,13 +6,12 @@ runs inside each slice, and a group that crosses a cut takes over one value from
 cuts are constants of the plan, so a task that is run again gets the same rows.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType
 
 from linebook.functions import ColumnOrName
 from linebook.functions.literals import array_literal, is_among
@@ -67,16 +66,6 @@ class OrderedRows:
         """The rows with the added columns. After any step they are sorted within and across partitions."""
         return self.rows.drop(_SLICE)
 
-    def split_off_large_groups(self, name: str) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of ordinary groups, and those of groups that fill a slice, if any, with their slice as `name`."""
-        cuts_inside = Counter(cut[_GROUP_HASH] for cut in self.cuts)
-        large = {group for group, cuts in cuts_inside.items() if cuts > 1}
-        if not large:
-            return self.to_frame(), None
-        rows, is_large = self.rows.withColumn(_GROUP_HASH, _hash_of(self.group)), is_among(_GROUP_HASH, large)
-        ordinary = rows.where(~is_large).drop(_GROUP_HASH, _SLICE)
-        return ordinary, rows.where(is_large).drop(_GROUP_HASH).withColumnRenamed(_SLICE, name)
-
     def _window(self) -> WindowSpec:
         return Window.partitionBy(_SLICE, *self.group).orderBy(*self.order)
 
@@ -137,6 +126,23 @@ def number_rows(
     return counted.select((F.col(name) + (first - 1)).alias(name), *rows.columns)
 
 
+def number_between_cuts(rows: DataFrame, key: str, cuts: list[str]) -> DataFrame:
+    """`number_rows` by a unique text `key` whose spread is known, so that the rows are read just once.
+
+    One aggregation passes the rows on and counts those of each slice. Every count is then sent to all later slices,
+    where it sorts in front of the rows and so starts their running number.
+    """
+    whole = rows.select(F.struct("*").alias("row"))
+    sliced = with_cuts_passed(whole, _SLICE, F.col("row")[key], cuts, StringType())
+    weighted = sliced.groupingSets([[_SLICE, "row"], [_SLICE]], _SLICE, "row").count()
+    own, is_count = F.col(_SLICE), F.col("row").isNull()
+    bound_for = F.when(is_count, F.sequence(own + 1, F.lit(len(cuts) + 1))).otherwise(F.array(own))
+    dealt = weighted.withColumn(_SLICE, F.explode(bound_for)).where(own <= len(cuts))
+    so_far = Window.partitionBy(_SLICE).orderBy(F.col("row")[key]).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = dealt.repartitionById(len(cuts) + 1, _SLICE).withColumn("position", F.sum("count").over(so_far) - 1)
+    return numbered.where(~is_count).select("position", "row.*")
+
+
 def first_rows(rows: DataFrame, count: int, order: Sequence[ColumnOrName], group: Sequence[str]) -> DataFrame:
     """The first `count` rows of each group, with their `place` counted from 1.
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from linebook.functions.cells import all_present, any_present
 from linebook.functions.clock import is_valid_date
-from linebook.functions.keys import is_series_key
-from linebook.functions.wire import decode_day, encode_day, is_complete, is_unreadable
-from linebook.model import CALL_FIELDS, CALL_LIST, KEY, PACKED_DAY
-from linebook.operators.bundles import collect_days, unpack_days, with_call_count
+from linebook.functions.keys import TIME_DIGITS, is_series_key, key_time
+from linebook.functions.wire import decode_day, encode_call, encode_day, is_complete, is_unreadable
+from linebook.model import CALL_FIELDS, KEY, PACKED_DAY
+from linebook.operators.bundles import day_pieces, unpack_days, with_call_count
+from linebook.operators.lists import concatenated_bytes, join_pieces, with_piece
 from linebook.operators.ordering import in_order
 from linebook.operators.series import call_key, series_rows
 
@@ -20,14 +21,21 @@ def is_encodable() -> Column:
 
 def encode_bundles(bundles: DataFrame) -> DataFrame:
     """Replace `calls` by its `call_count` and its packed cell, which is null unless `is_encodable`."""
-    calls = F.coalesce("calls", F.array().cast(CALL_LIST))
-    cell = F.when(is_encodable(), encode_day(calls))
+    cell = F.when(is_encodable(), F.coalesce(encode_day("calls"), F.lit(b"")))
     return with_call_count(bundles).withColumn(PACKED_DAY, cell).drop("calls")
 
 
 def pack_cells(records: DataFrame, zone: str) -> DataFrame:
     """The packed days, each in ascending `seq`, of the raw records that have all required fields."""
-    return collect_days(records.where(all_present(CALL_FIELDS)), zone, order="seq", convert=encode_bundles)
+    return _packed_days(with_piece(records), zone, order="seq")
+
+
+def _packed_days(calls: DataFrame, zone: str, order: str, ascending: bool = True) -> DataFrame:
+    """Each call is encoded while it is still a flat row, so only its bytes are gathered."""
+    encoded = calls.where(all_present(CALL_FIELDS)).withColumn("encoded", encode_call())
+    pieces, items = day_pieces(encoded, zone, order, F.col("encoded"), ascending), F.col("items")
+    cells = F.array_size(items).alias("call_count"), concatenated_bytes(items).alias(PACKED_DAY)
+    return join_pieces(pieces.select(KEY, "piece", *cells), ascending)
 
 
 def decode_bundles(rows: DataFrame) -> DataFrame:
@@ -98,8 +106,9 @@ def unpackable_rows(rows: DataFrame) -> DataFrame:
 
 def flat_to_packed(rows: DataFrame, zone: str) -> DataFrame:
     """Pack flat call rows by subscriber and the day of their date, each day from its oldest key to its newest."""
-    calls = series_rows(rows).where(all_present(CALL_FIELDS))
-    return collect_days(calls, zone, order=KEY, ascending=False, convert=encode_bundles)
+    # A piece is the keys that agree in all but the last six digits, which span a thousand seconds.
+    calls = series_rows(rows).withColumn("piece", F.left(key_time(KEY), F.lit(TIME_DIGITS - 6)))
+    return _packed_days(calls, zone, order=KEY, ascending=False)
 
 
 def packed_to_flat(decoded: DataFrame, zone: str) -> DataFrame:

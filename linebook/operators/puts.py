@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linebook.functions.cells import any_present
-from linebook.model import KEY
+from linebook.model import KEY, widened
 from linebook.operators.scans import cell_columns
 
+_IS_NEW = "_is_new"
+
 
 def latest_cells(puts: DataFrame, seq: str = "seq") -> DataFrame:
     """Reduce puts to one row per key, in which each cell has the supplied value with the highest `seq`.
@@ -24,15 +26,21 @@ def latest_cells(puts: DataFrame, seq: str = "seq") -> DataFrame:
     return puts.where(any_present(columns)).groupBy(KEY).agg(*newest)
 
 
-def overlay(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Lay one put per key over a table. New keys add rows and new columns widen the table."""
-
-    def cell(column: str) -> Column:
-        sides = [side for side, rows in (("new", changes), ("old", base)) if column in rows.columns]
-        return F.coalesce(*(f"{side}.`{column}`" for side in sides)).alias(column)
+def overlay(base: DataFrame | None, changes: DataFrame, key: Sequence[str] = (KEY,)) -> DataFrame:
+    """Lay one put per key over a table, or over none. New keys add rows and new columns widen the table.
 
-    columns = dict.fromkeys(cell_columns(base) + cell_columns(changes))
-    return base.alias("old").join(changes.alias("new"), KEY, "full").select(KEY, *map(cell, columns))
+    A put without any cell does nothing, and one whose column has another type than the table's is refused. Both sides
+    meet in one shuffle by key range, so the result can be stored in key order without another.
+    """
+    supplied = changes.where(any_present(map(_cell, changes.drop(*key).columns)))
+    if base is None:
+        return supplied
+    columns = widened(base.schema, changes.schema).names
+    old, new = base.withColumn(_IS_NEW, F.lit(False)), supplied.withColumn(_IS_NEW, F.lit(True))
+    cells = {name: _cell(name) for name in columns if name not in key}
+    newest = [F.max_by(cell, F.when(cell.isNotNull(), F.col(_IS_NEW))).alias(name) for name, cell in cells.items()]
+    both = old.unionByName(new, allowMissingColumns=True).repartitionByRange(*key)
+    return both.groupBy(*key).agg(*newest).select(*map(_cell, columns))
 
 
 def upsert(base: DataFrame, puts: DataFrame, seq: str = "seq") -> DataFrame:
@@ -50,3 +58,8 @@ def copied_cells(source: DataFrame, columns: Sequence[str], keep_absent: bool =
         return source.where(any_present(columns)).select(KEY, *columns)
     types = dict(source.dtypes)
     return source.select(KEY, *(F.coalesce(name, F.lit("").try_cast(types[name])).alias(name) for name in columns))
+
+
+def _cell(name: str) -> Column:
+    """A column by its exact name, which may hold dots."""
+    return F.col(f"`{name.replace('`', '``')}`")

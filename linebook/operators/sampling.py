@@ -5,7 +5,7 @@ The sample only steers which task gets a row. No result depends on it.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linebook.operators.sizes import planned_size
@@ -28,10 +28,14 @@ class KeySample:
     keys: list[Row]
 
 
+def min_task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(MIN_TASK_ROWS)))
+
+
 def sample_keys(keys: DataFrame) -> KeySample:
     """Sample `keys` in one pass. At most `DRAWS_PER_TASK` rows per shuffle partition are ever fetched."""
     spark = keys.sparkSession
-    min_rows = int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(MIN_TASK_ROWS)))
+    min_rows = min_task_rows(spark)
     if planned_size(keys) < min_rows * _BYTES_PER_KEY:
         return KeySample(1, [])
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -31,8 +31,9 @@ def select_columns(rows: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 
 def select_family(rows: DataFrame, spec: TableSpec, family: str) -> DataFrame:
-    """`select_columns` for the columns of one family."""
-    return select_columns(rows, spec.family(family))
+    """`select_columns` for the columns of one family, or that family's cells if qualifiers are free."""
+    columns = spec.family(family)
+    return rows.where(F.col("family") == family) if spec.free_qualifiers else select_columns(rows, columns)
 
 
 def get_row(rows: DataFrame, key: Key, columns: Sequence[str] | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linebook.functions.cells import any_present, is_filled, printed
 from linebook.functions.clock import day_start, is_valid_date, local_seconds, month_of, parse_date
 from linebook.functions.keys import (
+    END_OF_TIME,
     SEPARATOR,
     is_series_key,
     key_subscriber,
@@ -18,9 +19,12 @@ from linebook.functions.keys import (
 )
 from linebook.model import CALL_FIELDS, KEY
 from linebook.operators.calls import record_problem, usable_records
-from linebook.operators.ordering import first_rows, number_rows
+from linebook.operators.ordering import first_rows, number_between_cuts, number_rows
 from linebook.operators.puts import latest_cells
-from linebook.operators.scans import order_by_key, scan_filtered
+from linebook.operators.scans import scan_filtered
+
+_MAX_PERIOD_SLICES = 256
+_MAX_ZONE_OFFSET = 18 * 3_600
 
 
 def call_key(zone: str) -> Column:
@@ -85,9 +89,18 @@ def scan_time_range(
     predicates: Iterable[Column] = (),
     columns: Sequence[str] = CALL_FIELDS,
 ) -> DataFrame:
-    """A subscriber's calls `in_period` that pass all predicates, newest first, numbered in `position`."""
+    """A subscriber's calls `in_period` that pass all predicates, newest first, numbered in `position`.
+
+    The table is read once. A subscriber has one row per second at most, so equal stretches of the period share the
+    numbering out among tasks without any sample.
+    """
     period = in_period(subscriber, since, until, zone, closed)
-    return order_by_key(scan_filtered(rows, predicates=[period, *predicates], columns=columns))
+    calls = scan_filtered(rows, predicates=[period, *predicates], columns=columns)
+    slices = min(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2), _MAX_PERIOD_SLICES)
+    first, last = sorted(map(parse_date, (since, until)))
+    step = (last - first + 2 * _MAX_ZONE_OFFSET) // slices
+    moments = (max(last + _MAX_ZONE_OFFSET - step * index, 0) for index in range(1, slices))
+    return number_between_cuts(calls, KEY, [f"{subscriber}{SEPARATOR}{END_OF_TIME - 1000 * at}" for at in moments])
 
 
 def series_rows(rows: DataFrame) -> DataFrame:
@@ -121,6 +134,11 @@ def scan_other_party(index: DataFrame, number: str) -> DataFrame:
     return number_rows(calls, order=["index_key"]).select("position", "pnum", KEY, "date", "length", "type")
 
 
+def calls_with_party(rows: DataFrame, number: str) -> DataFrame:
+    """What `scan_other_party` gives, from the call table itself. The test on `dnum` reaches the Parquet scan."""
+    return scan_other_party(other_party_index(rows.where(F.col("dnum") == number)), number)
+
+
 def _index_key(other_party: Column) -> Column:
     return F.concat_ws(SEPARATOR, other_party, key_time(KEY), "pnum")
 

@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linebook.jobs.transfer import put_cells
+from linebook.model import TableSpec
 from linebook.operators import cell_log
-from linebook.sources.datasets import PEOPLE, read_dataset
+from linebook.plans.staging import new_table_name
+from linebook.sources import catalog
+from linebook.sources.datasets import PEOPLE, dataset_path, read_dataset
 
 
 def scan_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +28,12 @@ def assemble_rows_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each value that a cell has had, and from which write to which."""
     return cell_log.version_history(read_dataset(spark, data_dir, "cell_log"))
+
+
+def serve_column_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From a named table of the people's cells and the logged writes, all of `cf2` and the requested rows of `cf1`."""
+    name, spec = new_table_name(spark, "people"), TableSpec(dict.fromkeys(PEOPLE.families, ()), free_qualifiers=True)
+    catalog.create_table(spark, name, spec).put(scan_table_cells(spark, data_dir))
+    put_cells(spark, dataset_path(data_dir, "cell_log"), name)
+    requested = catalog.get_from_table(spark, name, read_dataset(spark, data_dir, "get_requests"), family="cf1")
+    return catalog.scan_table(spark, name, family="cf2").unionByName(requested)

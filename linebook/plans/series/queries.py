@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linebook.functions.cells import is_filled
 from linebook.jobs import series as jobs
 from linebook.model import KEY, OUTGOING
 from linebook.operators import series
@@ -11,7 +10,6 @@ from linebook.operators.period_scans import scan_periods
 from linebook.operators.scans import has_prefix, has_value
 from linebook.plans.defaults import MAY_2017, SWITCHBOARD, ZONE
 from linebook.plans.staging import adopted, stored_copy, with_payload_size
-from linebook.sources import generator
 from linebook.sources.datasets import PHONE_ROWS, dataset_path, read_dataset
 from linebook.sources.table import StoredTable
 from linebook.workspace import new_folder
@@ -64,12 +62,12 @@ def index_calls_by_other_party(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_calls_with_party(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everybody's calls with a much-called number, newest first, as one key range of the index by other party."""
-    return series.scan_other_party(index_calls_by_other_party(spark, data_dir), "17700000100")
+    """Everybody's calls with a much-called number, newest first."""
+    return jobs.scan_party(spark, dataset_path(data_dir, "phone_rows"), "17700000100")
 
 
 def repair_series_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The phone table after calls under a key of the wrong time were moved to their right key, where it is free."""
+    """The phone table after calls under a key of the wrong time were moved to their right key, if no call stays."""
     return with_payload_size(jobs.repair_keys(spark, adopted(spark, data_dir, "phone_rows"), ZONE).read())
 
 
@@ -87,9 +85,3 @@ def archive_old_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all itemised statements, which are written as text in one folder per month."""
     return jobs.export_statements(spark, dataset_path(data_dir, "phone_rows"), new_folder(spark, "statements"))
-
-
-def generate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load-test feed of a hundred random calls in 2017 for every line in the person table."""
-    lines = read_dataset(spark, data_dir, "people").where(is_filled("pnum"))
-    return generator.generate_calls(lines, calls_each=100, period="2017")

@@ -1,11 +1,17 @@
-WITH keyed AS (
+WITH RECURSIVE keyed AS (
     SELECT *, pnum || '_' || (9223372036854775807 - epoch_ms(started - INTERVAL 8 HOUR)) AS right_key
     FROM ($stored_calls)
-), moved AS (
+), claims AS (
     SELECT * FROM keyed
-    WHERE right_key NOT IN (SELECT rowkey FROM phone_rows)
+    WHERE right_key <> rowkey
     QUALIFY row_number() OVER (PARTITION BY right_key ORDER BY rowkey) = 1
-), repaired AS (
+), staying AS (
+    SELECT rowkey FROM keyed ANTI JOIN claims USING (rowkey)
+    UNION
+    SELECT claims.rowkey FROM claims JOIN staying ON claims.right_key = staying.rowkey
+), moved AS (
+    SELECT * FROM claims ANTI JOIN staying USING (rowkey)
+), cells AS (
     SELECT * FROM phone_rows ANTI JOIN moved USING (rowkey)
     UNION ALL BY NAME
     SELECT right_key AS rowkey, dnum, date, length, type FROM moved
@@ -13,5 +19,7 @@ WITH keyed AS (
     SELECT rowkey, name, age, day_phone FROM phone_rows SEMI JOIN moved USING (rowkey)
     WHERE coalesce(name, age) IS NOT NULL OR day_phone IS NOT NULL
 )
-SELECT rowkey, name, age, dnum, date, length, type, octet_length(day_phone) AS payload_bytes
-FROM repaired
+SELECT rowkey, max(name) AS name, max(age) AS age, max(dnum) AS dnum, max(date) AS date, max(length) AS length,
+       max(type) AS type, max(octet_length(day_phone)) AS payload_bytes
+FROM cells
+GROUP BY rowkey

@@ -1,13 +1,17 @@
 """Steps that ready-made queries share: storing a dataset for a job to work on, and showing binary cells."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linebook.functions.cells import byte_size
 from linebook.model import PACKED_DAY
+from linebook.sources.catalog import create_database
 from linebook.sources.datasets import dataset_path, read_dataset
 from linebook.sources.table import StoredTable
-from linebook.workspace import new_folder
+from linebook.sources.text import text_writer
+from linebook.workspace import new_folder, write_scratch
 
 
 def stored_copy(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -22,9 +26,14 @@ def adopted(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def as_text_files(spark: SparkSession, data_dir: str, name: str) -> str:
     """The path of a new folder of text files with a dataset's lines."""
-    folder = new_folder(spark, name)
-    read_dataset(spark, data_dir, name).write.text(folder)
-    return folder
+    return write_scratch(spark, text_writer(read_dataset(spark, data_dir, name)), name)
+
+
+def new_table_name(spark: SparkSession, name: str) -> str:
+    """`name` in a new database in the shared folder, where it can replace nobody's table."""
+    database = f"linebook_{uuid.uuid4().hex}"
+    create_database(spark, database, new_folder(spark, "database"))
+    return f"{database}.{name}"
 
 
 def with_payload_size(rows: DataFrame) -> DataFrame:

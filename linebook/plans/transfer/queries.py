@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from linebook.jobs import transfer
 from linebook.model import KEY, PERSON_COLUMNS, TableSpec
 from linebook.operators import lines
-from linebook.operators.layout import split_points, with_file_index
-from linebook.operators.scans import has_value, scan_filtered
+from linebook.operators.layout import split_keys, with_file_index
+from linebook.operators.scans import cell_columns, has_value, scan_filtered
 from linebook.plans.defaults import PERSON_KEY_RANGE
-from linebook.plans.staging import as_text_files, stored_copy
+from linebook.plans.staging import as_text_files, new_table_name, stored_copy
 from linebook.sources import catalog
 from linebook.sources.datasets import dataset_path, read_dataset
 from linebook.sources.jdbc import Database
@@ -20,6 +20,8 @@ from linebook.sources.text import read_export
 from linebook.workspace import new_folder
 
 _READ_CONNECTIONS = 8
+_KEY_RANGES = 8
+_MIN_FILE_ROWS = 10
 
 
 def import_people_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +94,15 @@ def export_people_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The database is the one in the `spark.linebook.jdbc.*` settings, or else an embedded one.
     """
-    database = Database.from_session(spark) or Database.embedded(spark)
-    table = f"people_{uuid.uuid4().hex[:16]}"
-    transfer.export_jdbc(spark, dataset_path(data_dir, "people"), database, table)
-    splits = split_points(read_dataset(spark, data_dir, "people"), _READ_CONNECTIONS, tolerance=0.05)
-    return database.read_in_ranges(table, "id", [split.split_key for split in splits.collect()])
+    database, table = _exported_people(spark, data_dir)
+    bounds = split_keys(read_dataset(spark, data_dir, "people"), _READ_CONNECTIONS, tolerance=0.05)
+    return database.read_in_ranges(table, "id", bounds)
+
+
+def import_people_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replica after the names and ages in a relational table of the people were put over it."""
+    database, table = _exported_people(spark, data_dir)
+    return transfer.import_jdbc(spark, database, table, stored_copy(spark, data_dir, "people_replica")).read()
 
 
 def import_copy_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +114,34 @@ def import_copy_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recreate_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A catalog table that held the replica, after it was created anew and loaded with names and ages."""
-    database = f"linebook_{uuid.uuid4().hex}"
-    catalog.create_database(spark, database, new_folder(spark, "database"))
-    name = f"{database}.people"
-    read_dataset(spark, data_dir, "people_replica").write.saveAsTable(name, format="parquet")
+    """A named table that held the replica, after it was created anew and loaded with names and ages."""
+    name, replica = new_table_name(spark, "people"), read_dataset(spark, data_dir, "people_replica")
+    catalog.create_table(spark, name, TableSpec({"cf1": cell_columns(replica)})).replace(replica)
 
     spec = TableSpec({"cf": ["name", "age"]})
-    catalog.create_table(spark, name, spec)
-    catalog.load_table(spark, name, read_dataset(spark, data_dir, "people").select(KEY, *spec.columns))
+    catalog.create_table(spark, name, spec).put(read_dataset(spark, data_dir, "people").select(KEY, *spec.columns))
     return catalog.scan_table(spark, name)
+
+
+def build_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A named table after a copy, a text import and two deliveries of puts, with the file that holds each row."""
+    name, people = new_table_name(spark, "people"), read_dataset(spark, data_dir, "people")
+    rows_per_file = max(people.count() // _KEY_RANGES, _MIN_FILE_ROWS)
+    catalog.create_table(spark, name, TableSpec({"cf1": PERSON_COLUMNS}), rows_per_file)
+    transfer.copy_table(spark, dataset_path(data_dir, "people"), name)
+    transfer.import_delimited(spark, as_text_files(spark, data_dir, "people_lines"), name)
+
+    middle = read_dataset(spark, data_dir, "people_puts").agg(F.percentile_approx("seq", 0.5)).first()[0] or 0
+    for in_delivery in (F.col("seq") <= middle, F.col("seq") > middle):
+        delivery = partial(scan_filtered, predicates=[in_delivery])
+        transfer.apply_puts(spark, dataset_path(data_dir, "people_puts"), name, [*PERSON_COLUMNS, "weight"], delivery)
+    return with_file_index(catalog.scan_table(spark, name))
+
+
+def _exported_people(spark: SparkSession, data_dir: str) -> tuple[Database, str]:
+    """A database and the name of a new table there that holds the people."""
+    # Left to itself, Derby would keep the key as a large object, which it cannot compare.
+    database = Database.from_session(spark) or Database.embedded(spark, createTableColumnTypes="id VARCHAR(32672)")
+    table = f"people_{uuid.uuid4().hex[:16]}"
+    transfer.export_jdbc(spark, dataset_path(data_dir, "people"), database, table)
+    return database, table

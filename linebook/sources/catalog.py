@@ -1,14 +1,16 @@
-"""Keyed tables under a name in Spark's catalog, where SQL can query them too."""
+"""Creating, reading and dropping keyed tables by name. Every job takes such a name wherever it takes a folder."""
 
-from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
 
-from linebook.functions.cells import any_present
+from linebook.files import Location
 from linebook.model import KEY, TableSpec
-from linebook.operators.scans import cell_columns
+from linebook.operators.scans import get_row, select_family
+from linebook.operators.skew import salted_join
+from linebook.sources.names import catalog_entry, folder_of_name
+from linebook.sources.table import StoredTable, read_table
+from linebook.sources.versions import Version
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
@@ -18,42 +20,50 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
 
 
 def drop_table(spark: SparkSession, name: str) -> bool:
-    """Have the catalog drop a table with its data. Tells whether there was one."""
-    existed = spark.catalog.tableExists(name)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    """Drop a table, and tell whether there was one.
+
+    Spark's catalog removes the data of a table that it lists. Any other table, given by its folder or created under
+    a catalog that ended with its session, ceases to exist but leaves its files to the retention policy.
+    """
+    table = _table(spark, name)
+    existed = table.exists()
+    if entry := catalog_entry(spark, name):
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": _quoted(entry)})
+    if table.exists():
+        last = table.version()
+        table.commit(Version(last.number, generation=last.generation + 1))
     return existed
 
 
-def create_table(spark: SparkSession, name: str, spec: TableSpec) -> None:
-    """Make an empty table, in place of any table of that name."""
+def create_table(spark: SparkSession, name: str, spec: TableSpec, rows_per_file: int | None = None) -> StoredTable:
+    """Make an empty table in place of any of that name or folder. Key ranges are split at `rows_per_file`, if given."""
     drop_table(spark, name)
-    schema = StructType([spec.schema[KEY]])
-    for family, columns in spec.families.items():
-        for column in columns:
-            schema.add(column, spec.schema[column].dataType, metadata={"family": family})
-    spark.catalog.createTable(name, source="parquet", schema=schema)
-
-
-def table_spec(spark: SparkSession, name: str) -> TableSpec:
-    """The spec with which a table was created."""
-    cells = [field for field in scan_table(spark, name).schema if field.name != KEY]
-    families = defaultdict(list)
-    for field in cells:
-        families[field.metadata["family"]].append(field.name)
-    return TableSpec(dict(families), tuple(field.name for field in cells if field.dataType == BinaryType()))
-
-
-def load_table(spark: SparkSession, name: str, rows: DataFrame) -> None:
-    """Fill an empty table. Columns that `rows` lack are absent, and a row without any cell is not stored."""
-    table = scan_table(spark, name)
-    if unknown := set(rows.columns) - set(table.columns):
-        raise ValueError(f"{name} has no columns {sorted(unknown)}")
-    if not table.isEmpty():
-        raise ValueError(f"{name} already holds rows, whose keys a load could repeat")
-    cells = [F.col(field.name) if field.name in rows.columns else F.lit(None) for field in table.schema]
-    rows.where(any_present(cell_columns(rows))).sortWithinPartitions(KEY).select(*cells).write.insertInto(name)
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """All rows and columns of a table."""
-    return spark.table(name)
+    table, entry = _table(spark, name), catalog_entry(spark, name)
+    if entry and not Location(spark, table.path).exists():
+        about = "Owns the folder of a keyed table, whose rows are read with linebook.scan_table."
+        spark.catalog.createTable(_quoted(entry), source="parquet", schema=spec.schema, description=about)
+    settings = {"key": spec.key, "spec": spec.to_dict(), "rows_per_file": rows_per_file}
+    table.commit(table.version(), schema=spec.schema.jsonValue(), **settings)
+    return table
+
+
+def scan_table(spark: SparkSession, name: str, family: str | None = None) -> DataFrame:
+    """All rows and columns of a table, or the cells of one family in the rows that have any."""
+    rows = read_table(spark, name)
+    return rows if family is None else select_family(rows, StoredTable(spark, name).spec(), family)
+
+
+def get_from_table(spark: SparkSession, name: str, keys: str | DataFrame, family: str | None = None) -> DataFrame:
+    """What `scan_table` has under one key, or under each distinct `rowkey` of a DataFrame."""
+    rows = scan_table(spark, name, family)
+    if isinstance(keys, str):
+        return get_row(rows, keys)
+    return salted_join(rows, keys.select(KEY).distinct(), on=[KEY], spread_by=rows.columns, how="left_semi")
+
+
+def _table(spark: SparkSession, name: str) -> StoredTable:
+    return StoredTable(spark, folder_of_name(spark, name) or name)
+
+
+def _quoted(entry: Sequence[str]) -> str:
+    return ".".join(f"`{part}`" for part in entry)

@@ -37,13 +37,13 @@ class Database:
         return cls(spark, options.pop("url"), options) if "url" in options else None
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> "Database":
+    def embedded(cls, spark: SparkSession, **options: str) -> "Database":
         """An in-memory Derby database for trying jobs out. Only its own JVM sees it, so it needs local mode."""
         if not runs_in_one_process(spark):
             raise RuntimeError(f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
         # Derby would otherwise leave a log file in the working folder.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, "jdbc:derby:memory:linebook;create=true")
+        return cls(spark, "jdbc:derby:memory:linebook;create=true", options)
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows directly, creating the table if need be.
@@ -79,25 +79,38 @@ class Database:
         return self.spark.read.jdbc(self.url, table, properties=dict(self.options))
 
     def read_in_ranges(self, table: str, column: str, bounds: Sequence[str]) -> DataFrame:
-        """A table's rows, with one task for each range that `bounds` cut a non-null text column into."""
+        """A table's rows, with one task for each range that `bounds` cut a text column into.
+
+        The column is compared as it is, so an index on it serves the ranges. Only a large object has to be cast.
+        """
         # Databases differ in how they escape text, and a bound that is left out only makes one range wider.
         plain = [bound for bound in dict.fromkeys(bounds) if bound.isascii() and bound.replace("_", "").isalnum()]
-        value = f"CAST({self._quoted(column)} AS CHAR(64))"
+        name = self._quoted(column)
+        value = f"CAST({name} AS CHAR(64))" if self._is_large_object(table, name) else name
         # Each range rules out all earlier ones, so a row is in exactly one however the database sorts text.
         passed = [f"{value} >= '{bound}'" for bound in plain]
         ranges = [[*passed[:index], f"{value} < '{bound}'"] for index, bound in enumerate(plain)]
         predicates = [" AND ".join(conditions) or "1 = 1" for conditions in [*ranges, passed]]
+        predicates[0] += f" OR {name} IS NULL"
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=dict(self.options))
 
     def _quoted(self, column: str) -> str:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)
 
-    def _execute(self, statement: str, expected_rows: int | None = None) -> bool:
-        """Run a statement, and commit it unless it touched another number of rows than expected."""
+    def _is_large_object(self, table: str, quoted_column: str) -> bool:
+        with self._connection() as connection:
+            no_rows = connection.createStatement().executeQuery(f"SELECT {quoted_column} FROM {table} WHERE 1 = 0")
+            return "CLOB" in no_rows.getMetaData().getColumnTypeName(1).upper()
+
+    def _connection(self) -> closing:
         login = self.spark._jvm.java.util.Properties()
         login.putAll(dict(self.options))
-        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+        return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, login))
+
+    def _execute(self, statement: str, expected_rows: int | None = None) -> bool:
+        """Run a statement, and commit it unless it touched another number of rows than expected."""
+        with self._connection() as connection:
             connection.setAutoCommit(False)
             try:
                 touched = connection.createStatement().executeLargeUpdate(statement)

@@ -1,27 +1,20 @@
 """Tables kept as Parquet in a `VersionedFolder`, so that a job that stops never leaves half a table."""
 
-import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linebook.files import Location
-from linebook.model import KEY
-from linebook.operators.merge_rules import MergeRule, NewestCells
+from linebook.model import KEY, TableSpec, is_reserved, refuse_reserved, widened
+from linebook.operators.merge_rules import MergeRule
 from linebook.operators.puts import overlay
-from linebook.operators.sizes import fits_broadcast, planned_size
+from linebook.sources.key_ranges import KeyRanges
+from linebook.sources.names import folder_of_name
 from linebook.sources.versions import Version, VersionedFolder
 
-# Changes below this share of a table are kept beside it, since rewriting it would cost far more than they do.
-SMALL_SHARE = 0.1
-_EMPTY_PART_BYTES = 2_000
-
-# Small parts are rewritten as one as soon as there are this many.
-PARTS_PER_MERGE = 8
-
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -31,83 +24,94 @@ class Batch(NamedTuple):
     source: str
     number: int = 0
 
-    @classmethod
-    def of_delivery(cls, rows: DataFrame) -> "Batch":
-        """Name a delivery after its columns and `seq` values, which stay the same if its files are sent again."""
-        summary = rows.agg(F.count("*"), F.min("seq"), F.max("seq"), F.bit_xor(F.xxhash64("seq"))).first()
-        return cls("delivery " + hashlib.sha256(repr((rows.columns, tuple(summary))).encode()).hexdigest())
-
 
 class StoredTable(VersionedFolder):
-    """A table that bulk jobs write whole, and that streams and small deliveries add to batch by batch."""
+    """A table, given by its folder or by the name under which it was created.
+
+    Batch jobs leave it in sorted files with disjoint ranges of its key. Streams add their batches beside those, until
+    the next compaction. The columns `key` apply if the table is new; without any, it is a plain list of rows.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, key: Sequence[str] = (KEY,)):
+        named_folder = folder_of_name(spark, table)
+        super().__init__(spark, named_folder or table)
+        self._new_key = list(key)
+        if named_folder and not self.exists():
+            raise FileNotFoundError(f"no table is named {table}; create it first, or write ./{table} for a folder")
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self.version().schema is not None
 
     def has_applied(self, batch: Batch) -> bool:
         return _has_applied(self.version(), batch)
 
+    def spec(self) -> TableSpec:
+        """The table's families, with the columns that they have by now."""
+        return TableSpec.from_dict(self.version().spec, self.read().schema)
+
     def read(self, version: int | None = None, narrow: Transform | None = None) -> DataFrame:
         """The table's rows, as of now or of an earlier version.
 
-        `narrow` picks keys before the rows of different batches are merged, which spares the shuffle of all
-        other keys. Plain filters on the key need no such help.
+        `narrow` picks keys before a stream's batches are merged, which spares the shuffle of all other keys. Plain
+        filters on the key need no such help.
         """
-        return self._read(self.version(version), narrow)
+        return _visible(self._merged(self.version(version), narrow))
 
     def last_batch(self) -> DataFrame:
         """The rows of the newest `append`."""
         current = self.version()
-        return self._scan(current, list(current.parts)[-1:])
+        return self._scan(current, current.parts[-1:])
+
+    def companion(self, name: str, key: Sequence[str] = ()) -> "StoredTable":
+        """A table that serves this one, inside its folder. A table that takes this one's place does not inherit it."""
+        generation = self.version().generation
+        return StoredTable(self.spark, f"{self.path}/{name}" + (f"-{generation}" if generation else ""), key)
 
     def quarantine(self, name: str) -> "StoredTable":
-        """The table, kept inside this one's folder, for input of some kind that could not be stored."""
-        return StoredTable(self.spark, f"{self.path}/quarantine/{name}")
+        """The companion for input of some kind that could not be stored."""
+        return self.companion(f"quarantine/{name}")
 
     def adopt(self, parquet_path: str) -> Self:
-        """Make existing Parquet files the table's rows without copying them. They are never changed."""
+        """Make existing Parquet files the table's rows. They are never changed: the first write sorts a copy."""
         files = Location(self.spark, parquet_path)
-        schema = self.spark.read.parquet(files.path).schema.jsonValue()
-        self.commit(self.version(), parts={files.uri(): files.size()}, schema=schema, merge_rule=None, applied={})
+        schema = self.spark.read.parquet(files.path).schema
+        refuse_reserved(schema.names)
+        self.commit(self.version().emptied(), parts=[files.uri()], schema=schema.jsonValue())
         return self
 
-    def replace(self, rows: DataFrame, ordered_by: str | None = None) -> Self:
-        """Make `rows` the whole table.
-
-        Each file is sorted by `rowkey`, which lets scans skip most of it. With `ordered_by`, one more shuffle
-        gives the files disjoint ranges of that column as well.
-        """
-        self._store(self.version(), rows, applied={}, ordered_by=ordered_by)
+    def replace(self, rows: DataFrame) -> Self:
+        """Make `rows` the whole table."""
+        refuse_reserved(rows.columns)
+        self._store(self.version().emptied(), rows)
         return self
 
-    def rewrite(self, change: Transform, batch: Batch | None = None, delivery: DataFrame | None = None) -> Self:
-        """Replace the rows by a function of them. Name the `batch` if that must not happen twice.
-
-        If the function only writes cells under the keys of a `delivery`, pass that. A small one is then applied
-        to just those rows, and the result goes in as a `patch`.
-        """
+    def put(self, changes: DataFrame, family: str | None = None) -> Self:
+        """`overlay` one put per key on the table, creating it if need be. New columns join `family`, or the first."""
         base = self.version()
-        if _has_applied(base, batch):
-            return self
-        rows = self._read(base)
-        if delivery is not None and _is_small(delivery, base):
-            self._patch(base, change(rows.join(delivery.select(KEY).distinct(), KEY, "left_semi")), batch)
-        else:
-            self._store(base, change(rows), _applied_after(base, batch))
-        return self
-
-    def put(self, changes: DataFrame, ordered_by: str | None = None) -> Self:
-        """Write one put per key over the table, creating it if need be. Small changes go in as a `patch`."""
-        base = self.version()
-        if not ordered_by and _is_small(changes, base):
-            self._patch(base, changes)
+        key, noted = self._key(base), {}
+        if family:
+            noted["spec"] = self.spec().with_columns(changes.drop(*key).columns, family).to_dict()
+        if base.schema is None:
+            return self.replace(overlay(None, changes, key))
+        return self.rewrite(lambda rows: overlay(rows, changes, key), changes, base, **noted)
+
+    def rewrite(self, change: Transform, keys: DataFrame | None = None, base: Version | None = None, **noted) -> Self:
+        """Replace the rows of the newest version, or of `base`, by a function of them, and commit `noted` with that.
+
+        If the function only writes under the keys that occur in `keys`, it gets just the rows of their key ranges,
+        and all other files stay as they are.
+        """
+        base, ranges = base or self.version(), KeyRanges()
+        if keys is None or base.parts or not base.ranges:
+            stored = self._merged(base)
         else:
-            self._store(base, overlay(self._read(base), changes) if base.number else changes, base.applied, ordered_by)
-        return self
-
-    def patch(self, changes: DataFrame) -> Self:
-        """Write one put per key without reading or rewriting the stored rows."""
-        self._patch(self.version(), changes)
+            ranges = KeyRanges.touched_by(keys, self._key(base), base.ranges, lambda parts: self._scan(base, parts))
+            stored = self._scan(base, ranges.touched)
+        rows = change(_visible(stored))
+        refuse_reserved(rows.columns)
+        if base.merge_rule:
+            rows = MergeRule.from_dict(base.merge_rule).carry_over(stored, rows)
+        self._store(base, rows, ranges, **noted)
         return self
 
     def append(self, rows: DataFrame, rule: MergeRule | None = None, batch: Batch | None = None) -> Self:
@@ -115,109 +119,68 @@ class StoredTable(VersionedFolder):
 
         With a `rule`, the batch must hold one row per key, and readers see it merged with the stored rows.
         """
-        base = self.version()
-        if not _has_applied(base, batch):
-            self._append(base, rows, rule, batch)
+        base, saved_rule = self.version(), rule.to_dict() if rule else None
+        if _has_applied(base, batch):
+            return self
+        if base.merge_rule not in (None, saved_rule):
+            raise ValueError(f"a batch under the rule {saved_rule} does not fit a table under {base.merge_rule}")
+        if not rule:
+            refuse_reserved(rows.columns)
+        stored = StructType.fromJson(base.schema) if base.schema else rows.schema
+        schema = widened(stored, rows.schema, may_differ=not rule or rule.takes_partial_rows)
+        part = self.write_part((rows.sortWithinPartitions(*rule.key) if rule else rows).write.format("parquet"))
+        applied = base.applied | {batch.source: batch.number} if batch else base.applied
+        layout = {"key": self._key(base), "schema": schema.jsonValue(), "merge_rule": saved_rule}
+        self.commit(base, parts=[*base.parts, part], applied=applied, **layout)
         return self
 
+    def add_missing(self, rows: DataFrame) -> Self:
+        """Append each of the rows once, unless the table has it already. This can be repeated without harm."""
+        return self.append(rows.subtract(self.read().select(*rows.columns)) if self.exists() else rows.distinct())
+
     def compact(self) -> Self:
-        """Rewrite all batches as one part, after which reading the table takes no shuffle."""
+        """Rewrite the whole table in key ranges, after which reading it takes no shuffle."""
         base = self.version()
-        self._merge_parts(base, list(base.parts))
+        # A stream that is started again may ask for the `last_batch` of a list that it keeps, so that stays apart.
+        apart = base.parts[-1:] if base.applied and not base.merge_rule else []
+        self._store(base, self._merged(replace(base, parts=base.parts[: len(base.parts) - len(apart)])), parts=apart)
         return self
 
-    def _scan(self, version: Version, parts: list[str]) -> DataFrame:
-        if version.number == 0:
+    def _key(self, version: Version) -> list[str]:
+        if version.merge_rule:
+            return version.merge_rule["key"]
+        return self._new_key if version.key is None else version.key
+
+    def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
+        if version.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*map(self.part_path, parts))
+        return self.read_parts(parts, StructType.fromJson(version.schema))
 
-    def _merged(self, version: Version, parts: list[str], narrow: Transform | None = None) -> DataFrame:
-        rows = narrow(self._scan(version, parts)) if narrow else self._scan(version, parts)
-        if not version.merge_rule or len(parts) < 2:
+    def _merged(self, version: Version, narrow: Transform | None = None) -> DataFrame:
+        rows = self._scan(version, [*version.ranges, *version.parts])
+        rows = narrow(rows) if narrow else rows
+        if not version.merge_rule or len(version.parts) + bool(version.ranges) < 2:
             return rows
-        rule = MergeRule.from_dict(version.merge_rule)
-        if not narrow and sum(version.parts[part] for part in parts[1:]) < SMALL_SHARE * version.parts[parts[0]]:
-            touched = self._scan(version, parts[1:]).select(*rule.key)
-            if fits_broadcast(touched):
-                # Nearly all rows are in the first part only, and those need no shuffle.
-                untouched = self._scan(version, parts[:1]).join(F.broadcast(touched), rule.key, "left_anti")
-                merged = rule.combine(rows.join(F.broadcast(touched), rule.key, "left_semi"))
-                return untouched.unionByName(merged).select(*rows.columns)
-        return rule.combine(rows).select(*rows.columns)
-
-    def _read(self, version: Version, narrow: Transform | None = None) -> DataFrame:
-        rows = self._merged(version, list(version.parts), narrow)
-        return rows.drop(*(name for name in rows.columns if name.startswith("_"))) if version.merge_rule else rows
-
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        return self.write_part(rows.write.format("parquet"))
-
-    def _store(self, base: Version, rows: DataFrame, applied: dict[str, int], ordered_by: str | None = None) -> Version:
-        if ordered_by:
-            rows = rows.orderBy(ordered_by)
-        elif KEY in rows.columns:
-            rows = rows.sortWithinPartitions(KEY)
-        schema = rows.schema.jsonValue()
-        return self.commit(base, parts=self._write(rows), schema=schema, merge_rule=None, applied=applied)
-
-    def _patch(self, base: Version, changes: DataFrame, batch: Batch | None = None) -> None:
-        rule = NewestCells(by="_version")
-        self._append(base, rule.stamp(changes.withColumn(rule.by, F.lit(base.number))), rule, batch)
-
-    def _append(self, base: Version, rows: DataFrame, rule: MergeRule | None, batch: Batch | None) -> None:
-        saved_rule = rule.to_dict() if rule else None
-        if base.merge_rule not in (None, saved_rule):
-            # Batches under another rule cannot be ranked against this one, so they are settled first.
-            base = self._store(base, self._read(base), base.applied)
-        base = self._merge_parts(base, _small_parts(base.parts))
+        return MergeRule.from_dict(version.merge_rule).combine(rows).select(*rows.columns)
 
-        schema = _widened(base, rows.schema, may_differ=rule is None or rule.takes_partial_rows).jsonValue()
-        parts = base.parts | self._write(rows.sortWithinPartitions(*rule.key) if rule else rows)
-        self.commit(base, parts=parts, schema=schema, merge_rule=saved_rule, applied=_applied_after(base, batch))
+    def _store(self, base: Version, rows: DataFrame, ranges: KeyRanges = KeyRanges(), **noted) -> None:
+        key = self._key(base)
+        schema = widened(StructType.fromJson(base.schema), rows.schema) if ranges.kept else rows.schema
+        writer = ranges.writer(rows, key).format("parquet")
+        part = self.write_part(writer.option("maxRecordsPerFile", base.rows_per_file) if base.rows_per_file else writer)
+        written = {"ranges": ranges.kept | {part: None}, "parts": [], "key": key, "schema": schema.jsonValue()}
+        self.commit(base, **written | noted)
 
-    def _merge_parts(self, base: Version, parts: list[str]) -> Version:
-        if len(parts) < 2:
-            return base
-        rows = self._merged(base, parts)
-        merged = self._write(rows.sortWithinPartitions(*base.merge_rule["key"]) if base.merge_rule else rows)
-        return self.commit(base, parts={part: size for part, size in base.parts.items() if part not in parts} | merged)
 
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rows at `path`, which holds a stored table or plain Parquet."""
-    table = StoredTable(spark, path)
+def read_table(spark: SparkSession, source: str) -> DataFrame:
+    """The rows of a stored table, by name or folder, or of plain Parquet files."""
+    table = StoredTable(spark, source)
     return table.read() if table.exists() else spark.read.parquet(table.path)
 
 
-def _is_small(rows: DataFrame, beside: Version) -> bool:
-    limit = SMALL_SHARE * sum(beside.parts.values())
-    return limit > _EMPTY_PART_BYTES and planned_size(rows) < limit
-
-
-def _widened(version: Version, added: StructType, may_differ: bool) -> StructType:
-    """The table's schema with a batch's new columns. A batch that readers could not merge is refused."""
-    stored = StructType.fromJson(version.schema) if version.schema else added
-    old, new = ({field.name: field.dataType.simpleString() for field in schema} for schema in (stored, added))
-    if any(old[name] != new[name] for name in old.keys() & new.keys()) or not (may_differ or old == new):
-        raise ValueError(f"a batch with the columns {new} does not fit a table with {old}")
-    return StructType(stored.fields + [field for field in added if field.name not in old])
-
-
-def _small_parts(parts: dict[str, int]) -> list[str]:
-    """The newest parts, from the first that those after it outweigh, if they are enough to be worth merging.
-
-    A large part is thus rewritten only when as much again has been added after it.
-    """
-    names, sizes = list(parts), list(parts.values())
-    for first in range(len(names) - PARTS_PER_MERGE + 1):
-        if sizes[first] <= sum(sizes[first + 1 :]):
-            return names[first:]
-    return []
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.drop(*filter(is_reserved, rows.columns))
 
 
 def _has_applied(version: Version, batch: Batch | None) -> bool:
     return batch is not None and version.applied.get(batch.source, -1) >= batch.number
-
-
-def _applied_after(version: Version, batch: Batch | None) -> dict[str, int]:
-    return version.applied | {batch.source: batch.number} if batch else version.applied

@@ -1,14 +1,46 @@
 """Folders of UTF-8 text files, one record per line."""
 
 import uuid
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from linebook.files import Location
+from linebook.functions import ColumnOrName
+
+BYTE_ORDER_MARK = "\ufeff"
 
 _SUCCESS_MARKER = "_SUCCESS"
 
 
+def text_writer(lines: DataFrame, lines_per_file: int | None = None) -> DataFrameWriter:
+    """A writer of the column `value` whose lines all come back unchanged.
+
+    Readers take a U+FEFF at the start of a file for a byte order mark and drop it. So a file whose first line begins
+    with that character, and no other file, gets a real mark in front.
+    """
+    limit = lines_per_file or int(lines.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    place_in_task = F.monotonically_increasing_id() % 2**33
+    opens_file = (place_in_task % limit if limit > 0 else place_in_task) == 0
+    mark = F.when(opens_file & F.col("value").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    return lines.select(F.concat(mark, "value").alias("value")).write.format("text").option("maxRecordsPerFile", limit)
+
+
+def escaped(text: ColumnOrName, characters: str) -> Column:
+    """Text with `characters`, and the percent sign itself, percent-encoded."""
+    for character in "%" + characters:
+        text = F.replace(text, F.lit(character), F.lit(quote(character)))
+    return text
+
+
+def unescaped(text: ColumnOrName, characters: str) -> Column:
+    """The inverse of `escaped`."""
+    for character in characters + "%":
+        text = F.replace(text, F.lit(quote(character)), F.lit(character))
+    return text
+
+
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write the column `value` to a folder that must not exist yet.
 
@@ -20,7 +52,7 @@ def write_lines(lines: DataFrame, folder: str) -> None:
         raise FileExistsError(f"{target.path} already exists")
     parent, _, name = target.uri().rpartition("/")
     draft = Location(lines.sparkSession, f"{parent}/_{name}.{uuid.uuid4().hex}.draft")
-    lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").text(draft.path)
+    text_writer(lines).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").text(draft.path)
     draft.publish_as(target)
 
 

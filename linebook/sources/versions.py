@@ -11,9 +11,13 @@ A job that stops early leaves data that no version names. Nothing is overwritten
 
 import json
 import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import chain
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from linebook.files import Location
 
@@ -23,12 +27,25 @@ class Version:
     """One state of a folder. Version 0 is the state before the first write."""
 
     number: int = 0
-    # The size in bytes of each part by its path, oldest first.
-    parts: dict[str, int] = field(default_factory=dict)
+    # The data in key order: single files with their first key, and whole parts whose files have not been looked at.
+    ranges: dict[str, str | None] = field(default_factory=dict)
+    # The data in no order, oldest first.
+    parts: list[str] = field(default_factory=list)
     schema: dict | None = None
     merge_rule: dict | None = None
-    # The last batch that each stream or delivery has written.
+    # The last batch that each stream has written, and the parts that list the rows applied from each feed.
     applied: dict[str, int] = field(default_factory=dict)
+    receipts: dict[str, list[str]] = field(default_factory=dict)
+    # What a table was created with.
+    key: list[str] | None = None
+    spec: dict | None = None
+    rows_per_file: int | None = None
+    # How many tables were dropped from this folder before.
+    generation: int = 0
+
+    def emptied(self) -> "Version":
+        """This version without its data and without the memory of where that came from."""
+        return replace(self, ranges={}, parts=[], schema=None, merge_rule=None, applied={}, receipts={})
 
 
 class VersionedFolder:
@@ -48,13 +65,17 @@ class VersionedFolder:
         """Parts inside the folder are named relative to it, so that the folder can be moved."""
         return f"{self.path}/{part}" if part.startswith("data/") else part
 
-    def write_part(self, writer: DataFrameWriter) -> dict[str, int]:
+    def read_parts(self, parts: Sequence[str], schema: StructType | str) -> DataFrame:
+        """The Parquet files in some parts."""
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(self.part_path, parts))
+
+    def write_part(self, writer: DataFrameWriter) -> str:
         """Write a part that no version names yet."""
         if Location(self.spark, self.path).last_name("{part-*,*.parquet,*=*}"):
             raise FileExistsError(f"{self.path} holds plain data files, which a new version there would hide")
         part = f"data/{uuid.uuid4().hex}"
         writer.save(self.part_path(part))
-        return {part: Location(self.spark, self.part_path(part)).size()}
+        return part
 
     def commit(self, base: Version, **changes) -> Version:
         """Publish the version after `base`. This fails if another writer has already done so."""
@@ -66,9 +87,18 @@ class VersionedFolder:
 
     def unused_parts(self) -> list[str]:
         """The paths that the newest version does not need, for a retention policy to remove."""
-        written = [f"data/{name}" for name in Location(self.spark, f"{self.path}/data").names("*")]
-        used = self.version().parts
-        return [self.part_path(part) for part in written if part not in used]
+        version = self.version()
+        used = {*version.ranges, *version.parts, *chain(*version.receipts.values())}
+        partly_used = {str(folder) for part in used for folder in PurePosixPath(part).parents}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for name in Location(self.spark, f"{self.path}/{folder}").names("[^.]*"):
+                if f"{folder}/{name}" in partly_used:
+                    yield from unused_in(f"{folder}/{name}")
+                elif f"{folder}/{name}" not in used and name != "_SUCCESS":
+                    yield self.part_path(f"{folder}/{name}")
+
+        return list(unused_in("data"))
 
 
 def _file_name(number: int) -> str:

@@ -6,16 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linebook.functions.cells import is_filled
 from linebook.functions.clock import SECONDS_PER_DAY, format_date, local_seconds
+from linebook.functions.literals import is_among
 from linebook.operators.calls import is_outgoing, usable_records
 from linebook.operators.merge_rules import GreatestRow
 from linebook.operators.skew import salted_join
 from linebook.sources.table import Batch, StoredTable
-from linebook.streaming.ledger import CallLedger, days_around
+from linebook.streaming.ledger import CallLedger
 from linebook.streaming.runner import feed_table
 
 # A window only ever gains calls, so of two alerts for it the one with more calls is the newer.
 _RULE = GreatestRow(key=["pnum", "window_start"], by=["calls"])
 
+# Counts are filed by day and by a hash of the subscriber, so that a scan skips the other days and most subscribers.
+_SHELVES_PER_DAY = 16
+
 
 def stream_bursts(
     records: DataFrame,
@@ -27,31 +31,41 @@ def stream_bursts(
 ) -> StreamingQuery:
     """Keep one alert per subscriber and sliding window in which at least `min_numbers` numbers were dialled.
 
-    Windows last `window` seconds and start every `slide` seconds. Each batch counts again just the windows
-    that it adds a call to, so a late call can still raise or update an alert.
+    Windows last `window` seconds and start every `slide` seconds. The calls to each number are counted per window
+    in a table beside the alerts. A batch fetches from it just the windows that it adds a call to, so a late call
+    regroups only its own subscriber's windows, and can still raise or update an alert.
     """
     if not 0 < slide <= window <= SECONDS_PER_DAY or window % slide:
         raise ValueError("the window must be a multiple of the slide and at most one day")
     dialled = usable_records(records).where(is_outgoing() & is_filled("dnum"))
     calls = dialled.select("seq", "pnum", "dnum", local_seconds("date").alias("second"))
 
-    def in_windows(rows: DataFrame) -> DataFrame:
+    def counted(new_calls: DataFrame) -> DataFrame:
         latest = F.col("second") - F.col("second") % slide
-        starts = F.sequence(latest - (window - slide), latest, F.lit(slide))
-        return rows.select("seq", "pnum", "dnum", F.explode(starts).alias("start"))
+        start = F.explode(F.sequence(latest - (window - slide), latest, F.lit(slide)))
+        counts = new_calls.withColumn("start", start).groupBy("pnum", "start", "dnum").count()
+        shelf = F.floor(F.col("start") / SECONDS_PER_DAY) * _SHELVES_PER_DAY + F.pmod(F.hash("pnum"), _SHELVES_PER_DAY)
+        return counts.withColumn("shelf", shelf).sortWithinPartitions("shelf")
 
     def apply(rows: DataFrame, table: StoredTable, batch: Batch) -> None:
-        ledger = CallLedger(table)
-        new = ledger.admit(rows, batch)
-        changed = in_windows(new.calls).select("pnum", "start").distinct()
-        history = in_windows(ledger.calls_on(days_around(new.days, before=1, after=1)))
+        counts = table.companion("dialled", key=["shelf", "pnum", "start", "dnum"])
+        counts.append(counted(CallLedger(table).admit(rows, batch).calls), batch=batch)
         alerts = (
-            salted_join(history, changed, on=["pnum", "start"], spread_by=["seq"], how="left_semi")
+            changed_windows(counts)
             .groupBy("pnum", "start")
-            .agg(F.count("*").alias("calls"), F.count_distinct("dnum").alias("numbers"))
+            .agg(F.sum("count").alias("calls"), F.count_distinct("dnum").alias("numbers"))
             .where(F.col("numbers") >= min_numbers)
             .select("pnum", format_date("start").alias("window_start"), "calls", "numbers")
         )
         table.append(alerts, _RULE, batch)
 
     return feed_table(calls, target, apply, every)
+
+
+def changed_windows(counts: StoredTable) -> DataFrame:
+    """All stored counts of the windows that occur in the newest batch."""
+    changed = counts.last_batch()
+    shelves = changed.agg(F.collect_set("shelf")).first()[0]
+    nearby = counts.read().where(is_among("shelf", shelves))
+    windows = changed.select("pnum", "start").distinct()
+    return salted_join(nearby, windows, on=["pnum", "start"], spread_by=["dnum"], how="left_semi")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linebook.files import Location
-from linebook.workspace import new_folder
+from linebook.sources.text import text_writer
+from linebook.workspace import write_scratch
 
 LINE_SCHEMA = "value string"
 
@@ -29,8 +30,9 @@ def replay(rows: DataFrame, batches: int = 3, file_format: str = "parquet") -> D
     """Stored rows, unchanged, as a stream of about `batches` batches, to backfill a streaming job from history."""
     spark, count = rows.sparkSession, rows.count()
     files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, count // (batches * _MIN_FILE_ROWS)))
-    folder = new_folder(spark, "replay")
-    writer = rows.write.option("maxRecordsPerFile", math.ceil(count / (batches * files_per_batch)))
-    writer.format(file_format).save(folder)
+    file_rows = math.ceil(count / (batches * files_per_batch))
+    is_text = file_format == "text"
+    writer = text_writer(rows, file_rows) if is_text else rows.write.option("maxRecordsPerFile", file_rows)
+    folder = write_scratch(spark, writer.format(file_format), "replay")
     files = len(Location(spark, folder).names("part-*"))
     return watch_folder(spark, folder, rows.schema, file_format, max(1, math.ceil(files / batches)))

@@ -27,7 +27,7 @@ class CallLedger:
 
     def __init__(self, served: StoredTable):
         self._served = served
-        self._table = StoredTable(served.spark, f"{served.path}/ledger")
+        self._table = served.companion("ledger", key=["day", "seq"])
 
     def admit(self, calls: DataFrame, batch: Batch) -> Admitted:
         """Enter a batch's new calls. Trying the batch again gives the same answer."""

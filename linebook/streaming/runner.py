@@ -19,13 +19,15 @@ def feed_table(
     The query looks for new input `every` so often (`"1 minute"`), or else ends when it has caught up. Its
     checkpoint lies in the table's folder, so starting it again goes on where it stopped.
     """
+    fed = StoredTable(stream.sparkSession, target)
+    folder, checkpoint = fed.path, fed.companion("_checkpoint").path
 
     def apply_once(rows: DataFrame, number: int) -> None:
         # Batch numbers belong to a checkpoint, and the query's id lasts exactly as long as that.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        table, batch = StoredTable(rows.sparkSession, target), Batch(f"stream {query_id}", number)
+        table, batch = StoredTable(rows.sparkSession, folder), Batch(f"stream {query_id}", number)
         if not table.has_applied(batch):
             apply(rows, table, batch)
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{target}/_checkpoint")
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from linebook.files import Location
 
@@ -36,6 +36,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def write_scratch(spark: SparkSession, writer: DataFrameWriter, label: str) -> str:
+    """Write to a new folder that is removed when the application ends, and return its path."""
+    folder = Location(spark, new_folder(spark, label))
+    writer.save(folder.path)
+    folder.remove_at_exit()
+    return folder.path
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, into Parquet in the shared folder, and read them from there.
 

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from datetime import datetime
@@ -19,6 +20,9 @@ from linebook.sources.datasets import CALL_RECORD_SCHEMA, SCHEMAS, dataset_path
 
 ZONE = "+08:00"
 
+# Settings under which even a few rows stay spread over all shuffle partitions.
+UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def record(seq, pnum="a", dnum="x", date="20171214080000", length="5", kind="1") -> tuple:
     """A raw call record in which only the fields of interest need naming."""
@@ -71,6 +75,37 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     assert sorted(got, key=exact_part) == [rounded(row) for row in sorted(wanted, key=exact_part)]
 
 
+def keys_by_file(rows: DataFrame, column: str = "rowkey") -> list[list[str]]:
+    """The keys in each non-empty file behind `rows`, as stored, from the file with the least key on."""
+    return sorted(filter(None, (pq.ParquetFile(file).read([column])[column].to_pylist() for file in rows.inputFiles())))
+
+
+def assert_in_key_ranges(rows: DataFrame, min_files: int, column: str = "rowkey") -> None:
+    files = keys_by_file(rows, column)
+    keys = [key for file in files for key in file]
+    assert len(files) >= min_files and keys == sorted(set(keys))
+
+
+def largest_share(rows: DataFrame, weight: str = "1") -> float:
+    """The part of the rows, or of their weight, that the fullest partition holds."""
+    sizes = Counter()
+    for *_, amount, partition in rows.selectExpr("*", weight, "spark_partition_id()").collect():
+        sizes[partition] += amount
+    return max(sizes.values()) / sizes.total()
+
+
+@contextlib.contextmanager
+def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that is filled, at the end of the block, with the Spark jobs that it started."""
+    jobs, group = [], uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
 def physical_plan(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")

@@ -1,5 +1,3 @@
-from unittest import mock
-
 import pytest
 
 from linebook.jobs import bundles
@@ -7,7 +5,15 @@ from linebook.plans.bundles.queries import edit_day_bundles
 from linebook.sources.datasets import SCHEMAS, dataset_path
 from linebook.sources.table import StoredTable
 from tests.support import plain
-from tests.support.frames import assert_rows, dataset_rows, frame, parquet_file
+from tests.support.frames import (
+    UNCOALESCED,
+    assert_in_key_ranges,
+    assert_rows,
+    dataset_rows,
+    frame,
+    parquet_file,
+    settings,
+)
 from tests.support.stops import run_through_stops
 
 A, B, C = (("x", "20171214080000", length, "1") for length in "abc")
@@ -84,17 +90,33 @@ def test_an_empty_list_replaces_a_day_and_a_null_list_does_not(spark, table, tmp
     assert_rows(table.read(), [("k", [], 2)])
 
 
-def test_small_deliveries_give_the_same_table_without_rewriting_it(spark, awkward_dir, tmp_path):
+def test_many_key_ranges_give_the_same_table_as_one(spark, awkward_dir, tmp_path):
     stored, late, edits = (dataset_path(awkward_dir, name) for name in ("day_bundles", "late_bundles", "bundle_edits"))
 
-    def after_all_deliveries(name: str, small_share: float) -> StoredTable:
+    def after_all_deliveries(name: str) -> StoredTable:
         table = StoredTable(spark, tmp_path / name).adopt(stored)
-        with mock.patch("linebook.sources.table.SMALL_SHARE", small_share):
-            bundles.put_resent_days(spark, late, table.path)
-            bundles.apply_edits(spark, edits, table.path)
-            run_through_stops(lambda: bundles.append_late_batches(spark, late, table.path))
-        return table
-
-    rewritten, patched = after_all_deliveries("rewritten", 0), after_all_deliveries("patched", 100)
-    assert (len(rewritten.version().parts), len(patched.version().parts)) == (1, 4)
-    assert_rows(patched.read(), rewritten.read().select("rowkey", "calls", "source_seq").collect())
+        bundles.put_resent_days(spark, late, table.path)
+        bundles.apply_edits(spark, edits, table.path)
+        return bundles.append_late_batches(spark, late, table.path)
+
+    with settings(spark, UNCOALESCED | {"spark.sql.files.maxRecordsPerFile": "2"}):
+        in_ranges = after_all_deliveries("many").read()
+    assert_in_key_ranges(in_ranges, min_files=20)
+    assert_rows(in_ranges, after_all_deliveries("one").read().collect())
+
+
+def test_resent_overlapping_and_repeated_batches_count_once(spark, table, tmp_path):
+    first, second, third, impostor = (1, "k", [B]), (2, "k", [C]), (3, "k", [B]), (1, "k", [A, A])
+    for delivery in ([first, second], [first, first, second], [second, third], [impostor], [impostor], []):
+        source = parquet_file(tmp_path / "late.parquet", delivery, SCHEMAS["late_bundles"])
+        bundles.append_late_batches(spark, source, table.path)
+    assert_rows(table.read(), [("k", [A, B, C, B])])
+    assert_rows(table.quarantine("batches-conflicts").read(), [(*impostor, "seq_reused")])
+
+
+def test_resent_overlapping_and_repeated_edits_count_once(spark, table, tmp_path):
+    edits = [(1, "k", "append", None, B), (2, "k", "remove", 0, None), (3, "k", "append", None, C)]
+    for delivery in (edits[:2], [edits[1], edits[1]], edits[1:]):
+        source = parquet_file(tmp_path / "edits.parquet", delivery, SCHEMAS["bundle_edits"])
+        bundles.apply_edits(spark, source, table.path)
+    assert_rows(table.read(), [("k", [B, C])])

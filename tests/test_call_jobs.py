@@ -2,14 +2,23 @@
 
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from linebook.jobs import packed, series
 from linebook.sources.datasets import PHONE_ROWS
 from linebook.sources.table import StoredTable
 from tests.support import plain
-from tests.support.frames import ZONE, assert_rows, dataset_rows, parquet_file, record, settings
+from tests.support.frames import (
+    UNCOALESCED,
+    ZONE,
+    assert_in_key_ranges,
+    assert_rows,
+    dataset_rows,
+    parquet_file,
+    physical_plan,
+    record,
+    settings,
+)
 from tests.support.stops import run_through_stops
 
 MORNING, NEXT_DAY = "20171214080000", "20171215080000"
@@ -38,10 +47,6 @@ def delivery(spark, tmp_path):
     return parquet_file(tmp_path / "delivery.parquet", records)
 
 
-def in_file_order(table: StoredTable, column: str) -> list[str]:
-    return [key for file in sorted(table.read().inputFiles()) for key in pq.read_table(file)[column].to_pylist()]
-
-
 def test_a_load_merges_calls_of_one_second_cell_by_cell(spark, delivery, table):
     run_through_stops(lambda: series.load_calls(spark, delivery, table.path, ZONE))
     assert_rows(
@@ -58,15 +63,28 @@ def test_files_that_are_no_call_records_do_not_empty_the_table(spark, delivery,
     assert table.read().count() == 2
 
 
-def test_loads_and_indexes_are_stored_in_key_order(spark, awkward_dir, tmp_path):
+def test_loads_merges_and_indexes_are_stored_in_key_ranges(spark, awkward_dir, table, tmp_path):
     records, rows = f"{awkward_dir}/call_records.parquet", f"{awkward_dir}/phone_rows.parquet"
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        stored = [
-            in_file_order(series.load_calls(spark, records, tmp_path / "loaded", ZONE), "rowkey"),
-            in_file_order(packed.migrate_to_flat(spark, rows, tmp_path / "migrated", ZONE), "rowkey"),
-            in_file_order(series.build_other_party_index(spark, rows, tmp_path / "index"), "index_key"),
-        ]
-    assert all(keys and keys == sorted(keys) for keys in stored)
+    with settings(spark, UNCOALESCED):
+        for stored in (
+            series.load_calls(spark, records, tmp_path / "loaded", ZONE),
+            series.merge_calls(spark, records, table.adopt(rows).compact().path, ZONE),
+            packed.load_packed(spark, records, tmp_path / "packed", ZONE),
+            packed.migrate_to_flat(spark, rows, tmp_path / "migrated", ZONE),
+        ):
+            assert_in_key_ranges(stored.read(), min_files=8)
+        assert_in_key_ranges(series.build_other_party_index(spark, rows, tmp_path / "index").read(), 8, "index_key")
+
+
+def test_lookups_write_nothing_and_need_no_index(spark, awkward_dir, tmp_path):
+    rows, shared = f"{awkward_dir}/phone_rows.parquet", Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    packed.read_day(spark, rows, "18600000007", "20171214", ZONE).calls.collect()
+    direct = series.scan_party(spark, rows, "17700000100")
+    assert not direct.isEmpty() and "EqualTo(dnum,17700000100)" in physical_plan(direct)
+    assert set(shared.iterdir()) == before
+    index = series.build_other_party_index(spark, rows, tmp_path / "index")
+    assert_rows(series.scan_party(spark, index.path, "17700000100"), direct.collect())
 
 
 def test_a_merge_keeps_other_cells_and_quarantines_each_delivery_once(spark, delivery, table, phone_file, tmp_path):
@@ -84,14 +102,20 @@ def test_a_merge_keeps_other_cells_and_quarantines_each_delivery_once(spark, del
     assert_rows(table.quarantine("records").read().select("seq"), [(4,), (5,), (7,)])
 
 
-def test_a_repair_moves_only_call_cells_and_only_to_free_keys(spark, table, phone_file):
-    late = ("x", NEXT_DAY, "5", "1")
-    blocked = [phone_row(plain.key("b", MORNING), late), phone_row(plain.key("b", NEXT_DAY), name="in the way")]
-    rival = phone_row(plain.key("a", "20171214010000"), late)
-    table.adopt(phone_file([phone_row(plain.key("a", MORNING), late, b"cell"), rival, *blocked]))
+def test_a_repair_overwrites_no_call_and_a_second_one_changes_nothing(spark, table, phone_file):
+    def at(pnum: str, key_hour: int, call_hour: int, **cells) -> tuple:
+        call = ("x", f"20171214{call_hour:02d}0000", "5", "1")
+        return phone_row(plain.key(pnum, f"20171214{key_hour:02d}0000"), call, **cells)
+
+    midnight = [at("a", 8, 0, name="stays"), phone_row(plain.day_key("a", MORNING), cell=b"cell")]
+    joined = [phone_row(plain.key("a", MORNING), name="stays"), at("a", 0, 0, cell=b"cell")]
+    free_chain, swapped = [at("b", hour, hour + 1) for hour in range(9)], [at("c", 1, 2), at("c", 2, 1)]
+    moved = [*(at("b", hour, hour) for hour in range(1, 10)), at("c", 1, 1), at("c", 2, 2), at("e", 9, 9)]
+    stuck = [*(at("d", hour, min(hour + 1, 9)) for hour in range(10)), at("e", 2, 9), at("e", 1, 2)]
+    table.adopt(phone_file([*midnight, *free_chain, *swapped, at("e", 3, 9), *stuck]))
+    assert_rows(series.repair_keys(spark, table.path, ZONE).read(), [*joined, *moved, *stuck])
     run_through_stops(lambda: series.repair_keys(spark, table.path, ZONE))
-    repaired = [phone_row(plain.key("a", MORNING), cell=b"cell"), phone_row(plain.key("a", NEXT_DAY), late)]
-    assert_rows(table.read(), [*repaired, rival, *blocked])
+    assert_rows(table.read(), [*joined, *moved, *stuck])
 
 
 def test_archiving_never_loses_or_doubles_a_row(spark, awkward_dir, table, tmp_path):
@@ -127,10 +151,18 @@ def test_statements_lie_in_one_folder_per_month_and_a_rerun_replaces_them(spark,
 
     months = Path(series.current_statements(spark, tmp_path / "out")).glob("month=*")
     written = {month.name: "".join(file.read_text() for file in sorted(month.glob("part-*"))) for month in months}
-    line = "a\t{}\tdnum :x y\tdate :{}\tlength :null\ttype :1\n".format
+    line = "a\t{}\tdnum :x%0Ay\tdate :{}\tlength :null\ttype :1\n".format
     assert written == {"month=201711": line(1, "20171101000000"), "month=201712": line(1, NEXT_DAY) + line(2, MORNING)}
 
 
+def test_statements_are_read_back_from_their_files_unchanged(spark, phone_file, tmp_path):
+    pnum, dnum = "\ufeffa\t%09\n", "x\r\n%0A%25\t"
+    source = phone_file([phone_row(plain.key(pnum, MORNING), (dnum, *CALL[1:]))])
+    lines = series.export_statements(spark, source, tmp_path / "out")
+    assert_rows(lines, [(pnum, "201712", 1, f"dnum :{dnum}\tdate :{MORNING}\tlength :5\ttype :1")])
+    assert all("month=201712" in file for file in lines.inputFiles())
+
+
 def test_loading_packed_days_again_replaces_them(spark, delivery, table):
     run_through_stops(lambda: packed.load_packed(spark, delivery, table.path, ZONE))
     packed.load_packed(spark, delivery, table.path, ZONE)
@@ -158,17 +190,28 @@ def test_appending_adds_no_call_twice_and_leaves_an_unreadable_cell_alone(spark,
     assert_rows(table.quarantine("records").read().select("seq", "problem"), problems)
 
 
-def test_a_small_delivery_is_appended_without_rewriting_the_table(spark, delivery, table, phone_file):
+def test_a_delivery_rewrites_only_the_key_range_of_its_days(spark, delivery, table, phone_file):
     others = [phone_row(str(number), name=str(number**3)) for number in range(20_000)]
     today, tomorrow = plain.day_key("a", MORNING), plain.day_key("a", NEXT_DAY)
-    table.adopt(phone_file([*others, phone_row(today, CALL, b""), phone_row(tomorrow, cell=DAMAGED)]))
+    with settings(spark, UNCOALESCED):
+        table.adopt(phone_file([*others, phone_row(today, CALL, b""), phone_row(tomorrow, cell=DAMAGED)])).compact()
+    files = set(table.read().inputFiles())
     run_through_stops(lambda: packed.append_packed(spark, delivery, table.path, ZONE))
 
-    assert len(table.version().parts) == 2
+    assert (len(files), len(files - set(table.read().inputFiles()))) == (8, 1)
     appended = phone_row(today, CALL, plain.pack([CALL, ("y", *CALL[1:])]))
     assert_rows(table.read(), [*others, appended, phone_row(tomorrow, cell=DAMAGED)])
 
 
+def test_resent_overlapping_and_repeated_records_are_appended_once(spark, table, phone_file, tmp_path):
+    table.adopt(phone_file([]))
+    one, two, three = map(record, (1, 2, 3))
+    for records in ([one, two], [one, one, two], [two, three, record(1, dnum="y")]):
+        packed.append_packed(spark, parquet_file(tmp_path / "today.parquet", records), table.path, ZONE)
+    assert_rows(table.read().select("day_phone"), [(plain.pack([CALL] * 3),)])
+    assert_rows(table.quarantine("records-conflicts").read().select("seq", "dnum"), [(1, "y")])
+
+
 def test_appending_keeps_the_call_count_of_a_loaded_table_right(spark, delivery, table, tmp_path):
     packed.load_packed(spark, delivery, table.path, ZONE)
     more = parquet_file(tmp_path / "more.parquet", [record(8), record(9, pnum="b")])

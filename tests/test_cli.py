@@ -37,7 +37,7 @@ def test_people_go_from_text_to_text_and_to_a_database(spark, run, tmp_path):
     run("put @/streamed 1002 age=32,weight=60")
     assert_rows(read_table(spark, tmp_path / "streamed").where("weight > ''"), [("1002", "bea", "32", "171", "60")])
 
-    run("copy @/people @/copy --stop 1003 --in-key-order")
+    run("copy @/people @/copy --stop 1003")
     run("scan @/copy --prefix 10 --columns age --output @/scanned")
     assert_rows(read_table(spark, tmp_path / "scanned"), [(0, "1001", "30"), (1, "1002", "31")])
     run("export-text @/copy @/out --where age=30")
@@ -46,6 +46,8 @@ def test_people_go_from_text_to_text_and_to_a_database(spark, run, tmp_path):
     database = Database.embedded(spark)
     run(f"export-database @/copy {database.url} from_the_command_line --start 1002")
     assert_rows(database.read("from_the_command_line"), [("1002", "bea", "31")])
+    run(f"import-database {database.url} from_the_command_line @/fetched")
+    assert_rows(read_table(spark, tmp_path / "fetched"), [("1002", "bea", "31")])
 
 
 def test_generated_calls_read_the_same_flat_and_packed(spark, run, tmp_path):
@@ -83,11 +85,16 @@ def test_puts_give_the_same_table_in_bulk_and_as_a_stream(spark, run, tmp_path):
     assert "|k     |bea |31 |" in run("scan @/bulk")
 
 
-def test_catalog_tables_come_and_go(spark, run):
-    run("create-table from_the_command_line cf name,age")
-    assert spark.table("from_the_command_line").columns == ["rowkey", "name", "age"]
-    run("drop-table from_the_command_line")
-    assert not spark.catalog.tableExists("from_the_command_line")
+@pytest.mark.parametrize("families", ["cf1:name,age/cf2:note", "cf1/cf2 --free-qualifiers"])
+def test_a_named_table_takes_puts_and_serves_its_families(run, families):
+    run(f"create-table phone {families}")
+    run("put phone 123 name=ann,age=30")
+    run("put phone 123 line=186 --family cf2")
+    first, second = run("get phone 123 --family cf1"), run("scan phone --family cf2")
+    assert ("ann" in first, "186" in first, "ann" in second, "186" in second) == (True, False, False, True)
+    run("drop-table phone")
+    with pytest.raises(FileNotFoundError, match="no table is named phone"):
+        run("put phone 123 name=bea")
 
 
 def test_queries_are_run_by_name(run, awkward_dir):

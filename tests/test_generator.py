@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from linebook.plans.series import queries
+from linebook.sources.datasets import read_dataset
 from linebook.sources.generator import generate_calls, generate_subscribers
 from tests.support import plain
 from tests.support.frames import assert_rows, dataset_rows, tuples
@@ -41,4 +41,5 @@ def test_impossible_parameters_are_refused(spark, calls_each, period):
 
 def test_every_line_of_the_person_table_gets_its_calls(spark, data_dir):
     lines = {person["pnum"] for person in dataset_rows(data_dir, "people") if person["pnum"]}
-    assert_rows(queries.generate_calls(spark, data_dir).groupBy("pnum").count(), [(line, 100) for line in lines])
+    holders = read_dataset(spark, data_dir, "people").where("pnum <> ''")
+    assert_rows(generate_calls(holders, 100, "2017").groupBy("pnum").count(), [(line, 100) for line in lines])

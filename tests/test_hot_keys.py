@@ -1,19 +1,34 @@
 """Ordered work and joins stay exact, and stay balanced, when one key holds a third of the rows."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linebook.operators.bundles import pack_days
+from linebook.operators.bundles import merge_bundles, pack_days
+from linebook.operators.edits import edit_bundles
+from linebook.operators.lists import join_pieces
+from linebook.operators.merge_rules import CallsBySeq
 from linebook.operators.ordering import first_rows, in_order, number_rows
 from linebook.operators.packed import flat_to_packed, pack_cells
 from linebook.operators.sampling import DRAWS_PER_TASK, sample_keys
 from linebook.operators.series import load_series
 from linebook.operators.skew import salted_join
+from linebook.sources.datasets import SCHEMAS
 from tests.support import plain
-from tests.support.frames import ZONE, assert_rows, frame, physical_plan, record, settings, tuples
+from tests.support.frames import (
+    UNCOALESCED,
+    ZONE,
+    assert_rows,
+    frame,
+    largest_share,
+    physical_plan,
+    record,
+    settings,
+    tuples,
+)
 
 
 def skewed(spark, count: int) -> DataFrame:
@@ -22,11 +37,6 @@ def skewed(spark, count: int) -> DataFrame:
     return spark.range(count).selectExpr("xxhash64(id) AS id", key, "if(id % 41 = 0, id, NULL) AS value")
 
 
-def largest_share(rows: DataFrame) -> float:
-    sizes = Counter(row[-1] for row in rows.withColumn("partition", F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.mark.parametrize("count", [0, 1, 2, 30, 3_000])
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_slices_give_what_a_plain_window_gives(spark, tiny_tasks, count, group):
@@ -118,3 +128,25 @@ def test_a_crowded_day_is_packed_in_pieces_and_comes_out_whole(spark, tiny_tasks
     ):
         assert "piece" in physical_plan(result)
         assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("module", ["bundles", "edits", "merge_rules"])
+def test_the_additions_to_a_hot_bundle_are_deduplicated_and_ordered_in_many_tasks(spark, tiny_tasks, module):
+    added = [(seq, "hot" if seq % 3 == 0 else f"k{seq % 100}", (str(seq), "", "", "")) for seq in range(3_000)]
+    lists = defaultdict(list)
+    for _, key, call in added:
+        lists[key].append(call)
+    stored = frame(spark, [(key, None) for key in lists], SCHEMAS["day_bundles"])
+    appends = [(seq, key, "append", None, call) for seq, key, call in added[::-1] + added[:500]]
+    edits = frame(spark, appends, SCHEMAS["bundle_edits"])
+    batches = edits.select("seq", "rowkey", F.array("detail").alias("calls"))
+    operators = {
+        "bundles": lambda: merge_bundles(stored, batches),
+        "edits": lambda: edit_bundles(stored, edits).bundles,
+        "merge_rules": lambda: CallsBySeq().combine(batches.withColumn("_seqs", F.array("seq"))).drop("_seqs"),
+    }
+    watched = mock.patch(f"linebook.operators.{module}.join_pieces", wraps=join_pieces)
+    with settings(spark, UNCOALESCED), watched as join:
+        assert_rows(operators[module](), lists.items())
+        pieces = join.call_args.args[0].where("rowkey = 'hot'")
+        assert largest_share(pieces, weight=f"size({pieces.columns[-1]})") < 0.25

@@ -5,7 +5,17 @@ from linebook.operators import scans
 from linebook.operators.series import scan_time_range
 from linebook.sources.datasets import PEOPLE
 from tests.support import plain
-from tests.support.frames import ZONE, assert_rows, frame, parquet_file, physical_plan, settings, tuples
+from tests.support.frames import (
+    ZONE,
+    assert_rows,
+    frame,
+    largest_share,
+    parquet_file,
+    physical_plan,
+    settings,
+    started_jobs,
+    tuples,
+)
 
 CALLS_SCHEMA = "rowkey string, dnum string, date string, length string, type string, note string"
 MAY_CALLS = {
@@ -57,6 +67,17 @@ def test_bounds_filters_and_columns_reach_the_parquet_scan(spark, calls):
     assert "note" not in plan
 
 
+def test_a_period_is_read_once_and_numbered_in_many_tasks(spark, tmp_path):
+    dates = [f"201705{day:02d}{hour:02d}3000" for day in range(31, 0, -1) for hour in range(23, -1, -1)]
+    rows = [(plain.key("186", date), "x", date, "5", "1", "") for date in dates]
+    table = spark.read.parquet(parquet_file(tmp_path / "may.parquet", rows[::-1], CALLS_SCHEMA))
+    with started_jobs(spark) as jobs:
+        found = scan_time_range(table, "186", "20170501", "20170601", ZONE)
+    assert not jobs and physical_plan(found).count(") Scan parquet") == 1
+    assert tuples(found.select("position", "date")) == list(enumerate(dates))
+    assert largest_share(found) < 0.2
+
+
 def test_keys_sort_by_their_utf8_bytes(spark, tiny_tasks):
     keys = ["", " 1", "01", "1", "10", "9", "Z", "a", "é", "￮", "😀"]
     rows = frame(spark, [(key,) for key in reversed(keys)], "rowkey string")

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from linebook import workspace
 from linebook.operators.merge_rules import NewestCells, Totals
-from linebook.sources.table import PARTS_PER_MERGE, Batch, StoredTable, read_table
-from tests.support.frames import assert_rows, frame, parquet_file, physical_plan
+from linebook.sources.table import Batch, StoredTable, read_table
+from tests.support.frames import (
+    UNCOALESCED,
+    assert_in_key_ranges,
+    assert_rows,
+    frame,
+    parquet_file,
+    physical_plan,
+    settings,
+)
 from tests.support.stops import Stopped, stopping
 
 NAMES = "rowkey string, name string"
@@ -21,6 +29,13 @@ def table(spark, tmp_path):
     return StoredTable(spark, tmp_path / "table")
 
 
+def fill(table: StoredTable, count: int) -> set[str]:
+    """Store rows with the keys from 0 in up to eight key ranges, and return the files."""
+    with settings(table.spark, UNCOALESCED):
+        table.replace(table.spark.range(count).selectExpr("string(id) AS rowkey", "'007' AS name"))
+    return set(table.read().inputFiles())
+
+
 def test_a_missing_table_is_an_error_and_an_empty_one_is_not(spark, table):
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -42,7 +57,7 @@ def test_readers_keep_their_version_and_old_versions_stay_readable(spark, table)
     assert_rows(before, [("a", "ann")])
     assert_rows(table.read(version=1), [("a", "ann")])
     assert_rows(table.read(), [("a", "bea")])
-    assert table.unused_parts() == [table.part_path(part) for part in table.version(1).parts]
+    assert table.unused_parts() == [table.part_path(part) for part in table.version(1).ranges]
 
 
 def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, table):
@@ -64,16 +79,14 @@ def test_a_batch_is_written_once(spark, table):
     assert_rows(table.read(), [("a", 3)])
 
 
-def test_small_batches_are_merged_without_rewriting_the_large_part(spark, table):
-    table.replace(spark.range(50_000).selectExpr("string(xxhash64(id)) AS rowkey", "1L AS calls"))
-    (large,) = table.version().parts
-    for _ in range(PARTS_PER_MERGE + 2):
-        table.append(frame(spark, [("a", 2)], COUNTS), Totals())
-
-    assert list(table.version().parts)[0] == large
-    assert len(table.version().parts) == 4
-    assert_rows(table.read().where("calls > 1"), [("a", 2 * (PARTS_PER_MERGE + 2))])
-    assert table.read().count() == 50_001
+def test_batches_are_added_without_rewriting_anything_until_the_table_is_compacted(spark, table):
+    table.replace(frame(spark, [("a", 1), ("b", 1)], COUNTS))
+    for _ in range(10):
+        before = set(table.read().inputFiles())
+        assert before < set(table.append(frame(spark, [("a", 2)], COUNTS), Totals()).read().inputFiles())
+    assert_rows(table.read(), [("a", 21), ("b", 1)])
+    assert_rows(table.compact().read(), [("a", 21), ("b", 1)])
+    assert_in_key_ranges(table.read(), min_files=1)
 
 
 def test_compaction_spares_readers_the_shuffle_and_remembers_the_write_order(spark, table):
@@ -89,30 +102,66 @@ def test_compaction_spares_readers_the_shuffle_and_remembers_the_write_order(spa
     assert_rows(table.read(), [("a", "newest")])
 
 
-def test_a_small_put_neither_rewrites_nor_shuffles_a_large_table(spark, table):
-    table.replace(spark.range(50_000).selectExpr("string(id) AS rowkey", "string(xxhash64(id)) AS name"))
-    (large,) = table.version().parts
-    table.put(frame(spark, [("7", "zoe", "30"), ("new", None, "40")], f"{NAMES}, age string"))
-    table.put(frame(spark, [("7", "ann")], NAMES))
+@pytest.mark.parametrize("count", [3, 50_000])
+def test_a_put_behaves_alike_on_a_tiny_and_a_large_table(spark, table, count):
+    fill(table, count)
+    table.put(frame(spark, [("no cell", None, None), ("1", None, "30")], f"{NAMES}, `in.years` string"))
+    with pytest.raises(ValueError, match="does not fit"):
+        table.put(frame(spark, [("1", 7)], "rowkey string, NAME int"))
+    for write in (table.put, table.replace):
+        with pytest.raises(ValueError, match="reserved"):
+            write(frame(spark, [("1", "feed")], "rowkey string, _src string"))
+    assert_rows(table.read().groupBy("name", "`in.years`").count(), [("007", None, count - 1), ("007", "30", 1)])
+
+
+def test_a_put_rewrites_only_the_key_ranges_that_it_touches(spark, table):
+    files = fill(table, 5_000)
+    table.put(frame(spark, [("2500", "one")], NAMES))
+    (replaced,) = files - set(table.read().inputFiles())
+    assert [f"file://{path}" for path in table.unused_parts()] == [replaced]
+
+    ends = [("", "before all"), ("4", "between"), ("é", "after all")]
+    assert len(files & set(table.put(frame(spark, ends, NAMES)).read().inputFiles())) == 4
+    table.put(frame(spark, [], NAMES)).put(frame(spark, [("éé", "later")], NAMES))
+    assert_rows(table.read().where("name <> '007'"), [*ends, ("2500", "one"), ("éé", "later")])
+    assert table.read().count() == 5_003
+    assert_in_key_ranges(table.read(), min_files=8)
 
-    assert large in table.version().parts
-    assert "BroadcastHashJoin LeftAnti" in physical_plan(table.read())
-    assert_rows(table.read().where("age IS NOT NULL"), [("7", "ann", "30"), ("new", None, "40")])
-    assert table.read().count() == 50_001
 
+def test_a_write_beyond_its_announced_keys_fails_instead_of_doubling_a_row(spark, table):
+    fill(table, 5_000)
+    with pytest.raises(Exception, match="announced"):
+        announced, stray = (frame(spark, [(key, "x")], NAMES) for key in ("1", "999"))
+        table.rewrite(lambda rows: rows.union(stray), keys=announced)
+    assert table.read().count() == 5_000
 
-def test_the_later_write_wins_when_streams_and_patches_take_turns(spark, table):
+
+def test_a_streamed_table_remembers_its_write_order_through_batch_writes(spark, table):
     rule = NewestCells()
-    table.append(rule.stamp(frame(spark, [(900, "a", "streamed")], f"seq bigint, {NAMES}")), rule)
-    assert_rows(table.patch(frame(spark, [("a", "patched")], NAMES)).read(), [("a", "patched")])
-    table.append(rule.stamp(frame(spark, [(-1, "a", "streamed again")], f"seq bigint, {NAMES}")), rule)
-    assert_rows(table.read(), [("a", "streamed again")])
+
+    def stream(seq: int, name: str) -> None:
+        table.append(rule.stamp(frame(spark, [(seq, key, name) for key in "ab"], f"seq bigint, {NAMES}")), rule)
+
+    stream(900, "streamed")
+    table.put(frame(spark, [("b", "put"), ("c", "put")], NAMES)).rewrite(lambda rows: rows.where("rowkey < 'c'"))
+    stream(1, "stale")
+    assert_rows(table.read(), [("a", "streamed"), ("b", "put")])
+    stream(901, "newer")
+    assert_rows(table.read(), [("a", "newer"), ("b", "newer")])
+
+
+def test_a_table_of_streamed_totals_refuses_other_writes(spark, table):
+    one = frame(spark, [("a", 1)], COUNTS)
+    with pytest.raises(ValueError, match="only its stream"):
+        table.append(one, Totals()).put(one)
+    with pytest.raises(ValueError, match="does not fit"):
+        table.append(one, NewestCells())
 
 
 def test_a_batch_that_does_not_fit_the_table_is_refused(spark, table):
     table.replace(frame(spark, [("a", "ann")], NAMES))
     with pytest.raises(ValueError, match="does not fit"):
-        table.patch(frame(spark, [("a", 1)], "rowkey string, name int"))
+        table.put(frame(spark, [("a", 1)], "rowkey string, name int"))
     with pytest.raises(ValueError, match="does not fit"):
         table.append(frame(spark, [("a", 1)], COUNTS), Totals())
     assert_rows(table.read(), [("a", "ann")])

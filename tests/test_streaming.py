@@ -5,7 +5,6 @@ import shutil
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
-from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,11 +19,11 @@ from linebook.plans.streams import queries
 from linebook.sources.datasets import CALL_RECORD_SCHEMA, SCHEMAS, dataset_path, read_dataset
 from linebook.sources.table import StoredTable
 from linebook.streaming import upserts
-from linebook.streaming.bursts import stream_bursts
+from linebook.streaming.bursts import changed_windows, stream_bursts
 from linebook.streaming.feeds import replay, watch_folder
 from linebook.streaming.sessions import stream_sessions
 from linebook.streaming.traffic import stream_traffic
-from tests.support.frames import ZONE, assert_rows, frame, parquet_file, record, run_sql
+from tests.support.frames import ZONE, assert_rows, frame, parquet_file, record, run_sql, tuples
 from tests.support.stops import run_stream_through_stops, stopping
 
 JOBS = {
@@ -117,6 +116,14 @@ def test_a_late_call_completes_a_burst_across_midnight(deliver, table):
     assert_rows(table.read(), [("a", "20171214235500", 5, 5)])
 
 
+def test_a_late_call_regroups_only_its_own_subscribers_windows(deliver, table):
+    everybody = [record(seq, pnum=str(seq % 50), date=f"20171214{seq // 50:02d}0000") for seq in range(500)]
+    deliver(stream_bursts, everybody)
+    deliver(stream_bursts, [record(999, pnum="7", dnum="late")])
+    regrouped = changed_windows(table.companion("dialled"))
+    assert_rows(regrouped.select("pnum", "dnum"), [("7", "x"), ("7", "late")] * 2)
+
+
 def test_a_batch_without_usable_records_changes_nothing(deliver, table):
     deliver(stream_traffic, [record(1)])
     deliver(stream_traffic, [record(2, date="soon")])
@@ -137,6 +144,15 @@ def test_a_lost_checkpoint_neither_skips_nor_doubles_calls(deliver, table):
     assert_rows(table.read().select("calls"), [(2,)])
 
 
+def test_a_ledger_can_be_compacted_while_a_batch_is_unfinished(deliver, table):
+    deliver(stream_traffic, [record(1)])
+    with pytest.raises(StreamingQueryException, match="Stopped"), stopping(iter([False, True])):
+        deliver(stream_traffic, [record(2)])
+    table.companion("ledger").compact()
+    deliver(stream_traffic, [record(1), record(3)])
+    assert_rows(table.read().select("calls"), [(3,)])
+
+
 def test_a_checkpoint_that_is_lost_in_mid_batch_is_an_error_and_not_a_wrong_count(deliver, table):
     with pytest.raises(StreamingQueryException, match="Stopped"), stopping(iter([False, True])):
         deliver(stream_traffic, [record(1)])
@@ -146,10 +162,11 @@ def test_a_checkpoint_that_is_lost_in_mid_batch_is_an_error_and_not_a_wrong_coun
 
 
 @pytest.mark.parametrize("query", [queries.stream_call_sessions, queries.stream_pack_days], ids=["sessions", "bundles"])
-def test_merging_parts_between_batches_changes_nothing(spark, awkward_dir, table, query):
-    with mock.patch("linebook.sources.table.PARTS_PER_MERGE", 2):
-        JOBS[query][1](replay(read_dataset(spark, awkward_dir, "call_records"), 6), table.path).awaitTermination()
-    assert len(table.version().parts) < 6
+def test_compacting_between_batches_changes_nothing(spark, tiny_tasks, awkward_dir, deliver, table, query):
+    records = tuples(read_dataset(spark, awkward_dir, "call_records"))
+    for third in range(3):
+        deliver(JOBS[query][1], records[third::3])
+        assert not table.compact().version().parts
     assert_rows(shown(table.read()), run_sql(awkward_dir, expected_sql(query)).fetchall())
 
 

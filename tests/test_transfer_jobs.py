@@ -1,5 +1,4 @@
 import itertools
-import uuid
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -7,13 +6,12 @@ import pytest
 
 from linebook.files import Location
 from linebook.jobs import transfer
-from linebook.model import PERSON_COLUMNS, TableSpec
+from linebook.model import PERSON_COLUMNS
 from linebook.plans.transfer.queries import copy_people_sorted
-from linebook.sources import catalog
 from linebook.sources.jdbc import SETTINGS_PREFIX, Database
 from linebook.sources.table import StoredTable
 from linebook.sources.text import read_export
-from tests.support.frames import assert_rows, dataset_rows, frame, parquet_file, settings, tuples
+from tests.support.frames import assert_rows, dataset_rows, frame, parquet_file, settings, started_jobs, tuples
 from tests.support.stops import Stopped, run_through_stops, stopping
 
 PERSON = "rowkey string, name string, age string, height string"
@@ -108,12 +106,21 @@ def test_a_second_database_export_inserts_every_row_again(spark, source, databas
     assert_rows(database.read("twice"), [person[:3] for person in PEOPLE] * 2)
 
 
-def test_a_failed_insert_fails_the_export_and_leaves_nothing_behind(spark, tmp_path, database):
+def test_a_plain_export_is_one_job(spark, source, database):
+    rows = spark.read.parquet(source)
+    with mock.patch.object(transfer, "read_table", return_value=rows), started_jobs(spark) as jobs:
+        transfer.export_jdbc(spark, source, database, "plain")
+    assert len(jobs) == 1
+
+
+def test_a_failed_insert_fails_the_export_and_a_staged_one_leaves_nothing_behind(spark, tmp_path, database):
     people = frame(spark, [*PEOPLE, ("too long", None, None, None)], PERSON)
     people.repartition(4).write.parquet(str(tmp_path / "people"))
     narrow = Database(spark, database.url, {"createTableColumnTypes": "id VARCHAR(3)"})
     with pytest.raises(Exception, match="truncation"):
-        transfer.export_jdbc(spark, tmp_path / "people", narrow, "narrow")
+        transfer.export_jdbc(spark, tmp_path / "people", narrow, "partly_filled")
+    with pytest.raises(Exception, match="truncation"):
+        transfer.export_jdbc(spark, tmp_path / "people", narrow, "narrow", staged=True)
     assert_rows(database.read("narrow"), [])
     assert_rows(database.read("(SELECT tablename FROM sys.systables WHERE tablename LIKE 'STAGING%') AS leftover"), [])
 
@@ -127,7 +134,7 @@ def test_a_task_that_is_repeated_after_its_commit_doubles_no_row(spark, source,
             append(self, rows.limit(1), table)
 
     with mock.patch.object(Database, "append", with_a_repeat):
-        transfer.export_jdbc(spark, source, database, "once")
+        transfer.export_jdbc(spark, source, database, "once", staged=True)
     assert_rows(database.read("once"), [person[:3] for person in PEOPLE])
 
 
@@ -137,6 +144,25 @@ def test_reading_in_ranges_gives_every_row_once_whatever_the_bounds(spark, sourc
     assert_rows(database.read_in_ranges(f"ranges{len(bounds)}", "id", bounds), [person[:3] for person in PEOPLE])
 
 
+def test_a_database_import_merges_and_a_failed_read_loses_nothing(spark, source, database, tmp_path):
+    target = StoredTable(spark, tmp_path / "target").adopt(source)
+    with pytest.raises(Exception, match="does not exist"):
+        transfer.import_jdbc(spark, database, "incoming", target.path)
+    rows = [("1", None, "40"), ("1", None, "40"), ("1 ", "bea", None), ("4", None, None), (None, "keyless", None)]
+    database.append(frame(spark, rows, "id string, name string, age string"), "incoming")
+    run_through_stops(lambda: transfer.import_jdbc(spark, database, "incoming", target.path))
+    assert_rows(target.read(), [("1", "ann", "40", "170"), ("1 ", "bea", None, None), *PEOPLE[1:]])
+    assert_rows(target.quarantine("rows").read(), [(None, "keyless", None)])
+
+
+def test_a_line_that_begins_like_a_byte_order_mark_survives_at_the_start_of_a_file(spark, tmp_path):
+    names = ["\ufeffa", "\ufeffb", "\ufeff", "c", "d"]
+    source = parquet_file(tmp_path / "people.parquet", [(name, name, None, None) for name in names], PERSON)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        transfer.export_delimited(spark, source, tmp_path / "out", ["name"])
+    assert_rows(read_export(spark, tmp_path / "out"), [(name,) for name in names])
+
+
 def test_the_login_comes_from_the_session_and_is_not_printed(spark):
     # The address and the password are made up for the test.
     login = {"url": "jdbc:example://nowhere", "user": "tester", "password": "not-a-real-password"}
@@ -145,27 +171,3 @@ def test_the_login_comes_from_the_session_and_is_not_printed(spark):
         database = Database.from_session(spark)
     assert {"url": database.url, **database.options} == login
     assert login["password"] not in repr(database)
-
-
-def test_a_catalog_table_is_created_empty_and_dropped_with_its_data(spark, tmp_path):
-    database = f"test_{uuid.uuid4().hex}"
-    catalog.create_database(spark, database, str(tmp_path / "it's here"))
-    name = f"{database}.people"
-    assert not catalog.drop_table(spark, name)
-
-    spec = TableSpec({"cf1": ["name", "age", "height"], "cf2": ["photo"]}, binary=("photo",))
-    catalog.create_table(spark, name, spec)
-    assert catalog.table_spec(spark, name) == spec
-    catalog.load_table(spark, name, frame(spark, PEOPLE, PERSON))
-    assert_rows(catalog.scan_table(spark, name), [(*person, None) for person in PEOPLE[:2]])
-    with pytest.raises(ValueError, match="already holds rows"):
-        catalog.load_table(spark, name, frame(spark, PEOPLE, PERSON))
-
-    catalog.create_table(spark, name, TableSpec({"cf": ["name"]}))
-    assert catalog.scan_table(spark, name).columns == ["rowkey", "name"]
-    assert catalog.scan_table(spark, name).isEmpty()
-    with pytest.raises(ValueError, match="has no columns"):
-        catalog.load_table(spark, name, frame(spark, PEOPLE, PERSON))
-
-    assert catalog.drop_table(spark, name)
-    assert not list(tmp_path.rglob("*.parquet"))
