@@ -6,6 +6,7 @@ most projections and others on few (Huang et al., "Query-aware locality-sensitiv
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,8 @@ PROJECTIONS = 32
 # The half-width of a window, in distances at the threshold.
 _WINDOW_DISTANCES = 1.6
 
+_MAX_CELL_BITS = 40
+
 
 @dataclass(frozen=True)
 class SearchPlan:
@@ -32,8 +35,14 @@ class SearchPlan:
     layouts: int
 
     @classmethod
-    def calibrated(cls, vectors: int, threshold: float, recall: float, cell_size: int) -> "SearchPlan":
-        """The cheapest plan that finds a pair at the threshold with probability `recall`, nearer ones more often."""
+    def calibrated(
+        cls, vectors: int, threshold: float, recall: float, cell_size: int, cosines: Sequence[float] = ()
+    ) -> "SearchPlan":
+        """The cheapest plan that finds a pair at the threshold with probability `recall`, nearer ones more often.
+
+        `cosines` are those of some random pairs. Vectors that all point roughly one way need more bits to be parted
+        into cells of `cell_size` than unrelated ones, which are assumed without such a sample.
+        """
         if not (0 < threshold < 1 and 0 < recall < 1):
             raise ValueError("the threshold and the recall must lie strictly between 0 and 1")
         collides = math.erf(_WINDOW_DISTANCES / math.sqrt(2))
@@ -41,10 +50,20 @@ class SearchPlan:
         chances = [math.comb(PROJECTIONS, k) * collides**k * (1 - collides) ** (PROJECTIONS - k) for k in counts]
         # A tenth of the allowed misses is left to the count, and the rest to the cells.
         min_collisions = int(np.searchsorted(np.cumsum(chances), 0.1 * (1 - recall), "right"))
-        cell_bits = (max(vectors - 1, 0) // cell_size).bit_length()
-        same_cell = (1 - math.acos(threshold) / math.pi) ** cell_bits
-        layouts = math.ceil(math.log(0.9 * (1 - recall)) / math.log1p(-same_cell)) if cell_bits else 1
-        return cls(threshold, _WINDOW_DISTANCES * math.sqrt(2 - 2 * threshold), min_collisions, cell_bits, layouts)
+
+        def layouts(bits: int) -> int:
+            same_cell = _same_side(threshold) ** bits
+            return math.ceil(math.log(0.9 * (1 - recall)) / math.log1p(-same_cell)) if bits else 1
+
+        pairs, edges = np.histogram(np.append(cosines, 0), bins=200, range=(-1, threshold))
+        strangers = _same_side((edges[:-1] + edges[1:]) / 2)
+
+        def work(bits: int) -> float:
+            return layouts(bits) * max(cell_size, vectors * np.average(strangers**bits, weights=pairs))
+
+        cell_bits = min(range(_MAX_CELL_BITS + 1), key=work)
+        half_width = _WINDOW_DISTANCES * math.sqrt(2 - 2 * threshold)
+        return cls(threshold, half_width, min_collisions, cell_bits, layouts(cell_bits))
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """The cell of each unit vector in each layout."""
@@ -79,5 +98,10 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _same_side(cosine: float | np.ndarray) -> float | np.ndarray:
+    """The chance that a random projection gives two vectors the same sign."""
+    return 1 - np.arccos(cosine) / np.pi
+
+
 def _directions(dimensions: int, count: int, seed: int) -> np.ndarray:
     return np.random.default_rng([seed, dimensions]).standard_normal((dimensions, count))

@@ -29,8 +29,8 @@ RECALL = 0.995
 CELL_SIZE = 256
 BLOCK_SIZE = 1024
 
-# Crowded spots are looked for in a sample of this many vectors. The sample only saves work; no link depends on it.
-_SPOT_SAMPLE = 1024
+# So many vectors are fetched to size the cells and to find crowded spots. The recall does not depend on them.
+_SAMPLE_SIZE = 1024
 _MIN_SPOT_DRAWS = 8
 _NO_CLIQUE = -1
 
@@ -64,8 +64,10 @@ def embedding_groups(
     distinct = store(distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")), "distinct-vectors")
 
     count = distinct.count()
-    plan = SearchPlan.calibrated(count, threshold, recall, cell_size)
-    place = partial(_place, plan=plan, spots=_crowded_spots(distinct, count, threshold))
+    sample = _sampled_units(distinct, count)
+    cosines = np.concatenate([[], *((units @ units.T).ravel() for units in sample)])
+    plan = SearchPlan.calibrated(count, threshold, recall, cell_size, cosines)
+    place = partial(_place, plan=plan, spots=_crowded_spots(sample, threshold))
     schema = distinct.schema.toDDL() + ", dimensions int, clique long, cells array<long>"
     points = distinct.mapInArrow(place, schema).withColumn("point", F.monotonically_increasing_id())
     points = store(points, "placed-vectors")
@@ -105,19 +107,23 @@ def _clique_cosine(threshold: float) -> float:
     return math.sqrt((1 + threshold) / 2) + 1e-9
 
 
-def _crowded_spots(distinct: DataFrame, count: int, threshold: float) -> dict[int, np.ndarray]:
+def _sampled_units(distinct: DataFrame, count: int) -> list[np.ndarray]:
+    """At most `_SAMPLE_SIZE` unit vectors in all, as one matrix for each length."""
+    drawn = distinct.where(F.pmod(F.xxhash64("identity"), F.lit(max(count, 1))) < _SAMPLE_SIZE)
+    sample = drawn.orderBy("identity").limit(_SAMPLE_SIZE).select("embedding").toArrow()
+    return [units for batch in sample.combine_chunks().to_batches() for _, units in _by_length(batch)]
+
+
+def _crowded_spots(sample: list[np.ndarray], threshold: float) -> dict[int, np.ndarray]:
     """For each length of vectors, the centres of the groups that hold about a hundredth of all vectors or more."""
-    lot = F.pmod(F.xxhash64("identity"), F.lit(max(count, 1)))
-    sample = distinct.where(lot < _SPOT_SAMPLE).orderBy("identity").limit(_SPOT_SAMPLE).select("embedding").toArrow()
     spots = {}
-    for batch in sample.combine_chunks().to_batches():
-        for _, units in _by_length(batch):
-            is_near, centres = units @ units.T >= threshold, []
-            while (crowd := is_near[is_near.sum(axis=1).argmax()].copy()).sum() >= _MIN_SPOT_DRAWS:
-                centres.append(units[crowd].mean(axis=0))
-                is_near[crowd] = is_near[:, crowd] = False
-            if centres:
-                spots[units.shape[1]] = unit_vectors(np.array(centres))
+    for units in sample:
+        is_near, centres = units @ units.T >= threshold, []
+        while (crowd := is_near[is_near.sum(axis=1).argmax()].copy()).sum() >= _MIN_SPOT_DRAWS:
+            centres.append(units[crowd].mean(axis=0))
+            is_near[crowd] = is_near[:, crowd] = False
+        if centres:
+            spots[units.shape[1]] = unit_vectors(np.array(centres))
     return spots
 
 

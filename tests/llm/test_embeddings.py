@@ -44,6 +44,17 @@ def test_the_plan_reaches_its_recall_at_the_threshold_and_passes_few_strangers(v
     assert passes.mean() < 0.002
 
 
+def test_vectors_that_all_lean_one_way_get_finer_cells():
+    units = unit_vectors(np.random.default_rng(4).standard_normal((20_000, 64)) + 1)
+    plain = SearchPlan.calibrated(len(units), 0.95, 0.99, 256)
+    fitted = SearchPlan.calibrated(len(units), 0.95, 0.99, 256, (units[:300] @ units[:300].T).ravel())
+
+    def pairs_in_cells(plan: SearchPlan) -> int:
+        return sum((np.unique(cells, return_counts=True)[1] ** 2).sum() for cells in plan.cells(units).T)
+
+    assert pairs_in_cells(fitted) < pairs_in_cells(plain) / 2
+
+
 def test_groups_are_those_of_comparing_all_pairs_when_a_third_are_near_copies(spark, tiny_tasks):
     random = np.random.default_rng(2)
     lone = unit_vectors(random.standard_normal((400, 32)))
