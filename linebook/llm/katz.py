@@ -5,35 +5,34 @@
 
 `c*` is the Good-Turing discounted count, and `alpha(h)` hands exactly what the discounts saved to the words that
 never followed `h` (Katz, 1987). What unigrams save is shared by as many unknown words as there are known ones, plus
-one. No n-gram is pruned.
-
-The tables are never broadcast. Each block of documents asks the buckets of the model for its distinct n-grams, gets
-their entries back and evaluates the recursion for every token, as in Brants et al., "Large language models in machine
-translation" (2007). A frequent word thus costs one request for each block, however often it occurs.
+one. No n-gram is pruned. `linebook.llm.katz_scoring` applies the model.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linebook.llm.arrays import bounds_of, equal_runs, lists, look_up
-from linebook.llm.frames import (
-    DOCUMENT_KEY,
-    Batches,
-    document_key,
-    in_text_slices,
-    parts_of_size,
-    store,
-    stream_past,
-    text_or_empty,
+from linebook.files import Location
+from linebook.llm.arrays import look_up
+from linebook.llm.frames import Batches, in_text_slices, parts_of_size, store, stream_past, text_or_empty
+from linebook.llm.ngrams import (
+    bucket_of,
+    by_key,
+    grams_by_order,
+    in_large_lots,
+    ngram_keys,
+    packed,
+    summed,
+    tokenize,
+    unpacked,
 )
-from linebook.llm.ngrams import Grams, bucket_of, grams_by_order, ngram_keys, packed, summed, tokenize, unpacked
 
 ORDER = 2
 
@@ -43,9 +42,6 @@ MAX_DISCOUNTED_COUNT = 5
 # The text behind one bucket of the model, and in one block of scored documents.
 BLOCK_BYTES = 1 << 22
 
-# The blocks are scored in this many passes, each of which frees its shuffle files for the next.
-PASSES = 4
-
 # Reliable counts give up this much all the same, so that a context with only such followers still admits others.
 _TOKEN_LOSS = 0.01
 
@@ -72,6 +68,24 @@ class KatzModel:
     buckets: int
     totals: "Totals"
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, where it outlives the application. Its description is written last."""
+        for name, tables in (("ngrams", self.ngrams), ("backoffs", self.backoffs)):
+            for order, table in enumerate(tables, 1):
+                table.write.parquet(f"{folder}/{name}/order={order}", compression="zstd")
+        description = json.dumps({"buckets": self.buckets, **asdict(self.totals)}, default=np.ndarray.tolist)
+        Location(self.ngrams[0].sparkSession, f"{folder}/model.json").write_text(description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        saved = json.loads(Location(spark, f"{folder}/model.json").read_text())
+        buckets, losses = saved.pop("buckets"), list(map(np.array, saved.pop("losses")))
+        ngrams, backoffs = (
+            [spark.read.parquet(f"{folder}/{name}/order={order}") for order in range(1, orders + 1)]
+            for name, orders in (("ngrams", len(losses)), ("backoffs", len(losses) - 1))
+        )
+        return cls(ngrams, backoffs, buckets, Totals(losses=losses, **saved))
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -107,26 +121,6 @@ def fit_katz_model(docs: DataFrame, order: int = ORDER, block_bytes: int = BLOCK
     return KatzModel(ngrams, backoffs, buckets, totals)
 
 
-def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES, passes: int = PASSES) -> DataFrame:
-    """For every row its `doc_id`, `n_tokens`, `n_known`, `score` and `unigram_score`, and no other input column.
-
-    `score` is the log10 probability of the whole text and its end. `unigram_score` is the same under unigrams with
-    half a count added to each, a yardstick for what context gains. `n_known` counts the tokens seen in training.
-    A null text counts as empty. Repeated rows and rows without an id each get their result.
-    """
-    blocks = parts_of_size(docs, block_bytes)
-    keyed = docs.select(F.col("doc_id").cast("long"), text_or_empty(), *document_key())
-    dealt = keyed.select(F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(blocks)).alias("block"), "doc_id", "text")
-    per_pass = max(-(-blocks // passes), docs.sparkSession.sparkContext.defaultParallelism)
-    scores = [
-        store(_score_blocks(dealt.where(F.col("block").between(first, first + per_pass - 1)), model), "text-scores")
-        for first in range(0, blocks, per_pass)
-    ]
-    # Rows that were repeated are scored once.
-    each_copy = reduce(DataFrame.union, scores).withColumn("copies", F.explode(F.array_repeat(F.lit(True), "copies")))
-    return each_copy.drop("copies")
-
-
 def good_turing_losses(kinds: np.ndarray) -> np.ndarray:
     """What Katz's discount takes from each count from 0 to one above the limit, where `kinds[r]` n-grams have `r`."""
     counts = np.arange(1, MAX_DISCOUNTED_COUNT + 1)
@@ -166,12 +160,12 @@ def _count(texts: DataFrame, size: int, shorter: DataFrame | None, tokens: int,
     is_hot = F.col("count") > tokens / min(16 * buckets, _MAX_HOT_SUFFIXES)
     frequent = shorter.where(is_hot).select("prefix", "suffix", "count").toArrow()
     prefixes, suffixes, counts = (column.to_numpy() for column in frequent.columns)
-    hot = _by_key(ngram_keys(prefixes, suffixes), counts)
+    hot = by_key(ngram_keys(prefixes, suffixes), counts)
     count_locally = partial(_partial_counts, size=size, hot=hot, buckets=buckets)
     partial_counts = texts.mapInArrow(count_locally, _PARTIAL_COUNTS)
     schema = "prefix long, suffix long, count long, suffix_count long"
     add_up = partial(_total_counts, hot=hot)
-    return stream_past(_entries([shorter], [], buckets), partial_counts, "bucket", add_up, schema)
+    return stream_past(packed_entries([shorter], [], buckets), partial_counts, "bucket", add_up, schema)
 
 
 def _partial_counts(batches: Batches, size: int, hot: list[np.ndarray], buckets: int) -> Batches:
@@ -191,8 +185,8 @@ def _total_counts(shorter: pa.Table, partial_counts: Batches, hot: list[np.ndarr
     totals = [np.zeros(0, np.int64)] * 3
     for batch in partial_counts:
         totals = summed(*map(np.concatenate, zip(totals, unpacked(batch, "prefix", "suffix", "count"))))
-    suffixes, prefixes, counts = _by_key(totals[1], totals[0], totals[2])
-    known = _by_key(*map(np.concatenate, zip(hot, unpacked(shorter, "key", "count"))))
+    suffixes, prefixes, counts = by_key(totals[1], totals[0], totals[2])
+    known = by_key(*map(np.concatenate, zip(hot, unpacked(shorter, "key", "count"))))
     columns = {"prefix": prefixes, "suffix": suffixes, "count": counts, "suffix_count": look_up(suffixes, *known)}
     yield pa.record_batch(columns)
 
@@ -224,17 +218,17 @@ def _backoff_weights(ngrams: list[DataFrame], level: int, totals: Totals) -> Dat
     return contexts.select("prefix", F.log10(F.col("saved") / F.col("total") / left_below).alias("backoff"))
 
 
-def _entries(ngrams: Sequence[DataFrame], backoffs: Sequence[DataFrame], buckets: int) -> DataFrame:
+def packed_entries(ngrams: Sequence[DataFrame], backoffs: Sequence[DataFrame], buckets: int) -> DataFrame:
     """Model tables as packed rows, each with `key` and `count` or with `context` and `backoff`."""
 
     def pack_counts(batches: Batches) -> Batches:
-        for prefixes, suffixes, counts in _in_large_lots(batches):
-            keys, counts = _by_key(ngram_keys(prefixes, suffixes), counts)
+        for prefixes, suffixes, counts in in_large_lots(batches):
+            keys, counts = by_key(ngram_keys(prefixes, suffixes), counts)
             yield pa.record_batch(packed(bucket_of(keys, buckets), key=keys, count=counts))
 
     def pack_backoffs(batches: Batches) -> Batches:
-        for columns in _in_large_lots(batches):
-            keys, weights = _by_key(*columns)
+        for columns in in_large_lots(batches):
+            keys, weights = by_key(*columns)
             yield pa.record_batch(packed(bucket_of(keys, buckets), context=keys, backoff=weights))
 
     counts = reduce(DataFrame.union, ngrams).select("prefix", "suffix", "count")
@@ -244,97 +238,3 @@ def _entries(ngrams: Sequence[DataFrame], backoffs: Sequence[DataFrame], buckets
         weights = table.mapInArrow(pack_backoffs, "bucket long, context array<long>, backoff array<double>")
         entries = entries.unionByName(weights, allowMissingColumns=True)
     return entries
-
-
-def _in_large_lots(batches: Batches, rows: int = 1 << 20):
-    """The columns of about `rows` rows at a time, so that each bucket gets long lists from them."""
-    lot = []
-    for batch in batches:
-        lot.append(batch)
-        if sum(map(len, lot)) >= rows:
-            yield [column.to_numpy() for column in pa.concat_batches(lot).columns]
-            lot = []
-    if lot:
-        yield [column.to_numpy() for column in pa.concat_batches(lot).columns]
-
-
-def _by_key(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
-    order = np.argsort(keys)
-    return [column[order] for column in (keys, *values)]
-
-
-def _score_blocks(dealt: DataFrame, model: KatzModel) -> DataFrame:
-    totals, buckets = model.totals, model.buckets
-
-    def ask(block: pa.Table) -> pa.Table:
-        keys = np.sort(np.concatenate(_needed_keys(*_block_grams(block, totals))))
-        keys = keys[equal_runs(keys)[:-1]]
-        requests = packed(bucket_of(keys, buckets), key=keys)
-        return pa.table(requests | {"block": pa.repeat(block["block"][0], len(requests["bucket"]))})
-
-    def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _evaluate(block, answers.sort_by("bucket"), totals)
-
-    # Merging repeated rows keeps a block within its size.
-    blocks = dealt.repartition("block").groupBy(*dealt.columns).agg(F.count("*").cast("int").alias("copies"))
-    requests = blocks.groupBy("block").applyInArrow(ask, "bucket long, key array<long>, block long")
-    entries = _entries(model.ngrams, model.backoffs, buckets)
-    schema = "block long, bucket long, count array<long>, backoff array<double>"
-    answers = stream_past(entries, requests, "bucket", _answer, schema)
-    schema = "doc_id long, n_tokens long, n_known long, score double, unigram_score double, copies int"
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(evaluate, schema)
-
-
-def _block_grams(block: pa.Table, totals: Totals) -> tuple[list[Grams], np.ndarray]:
-    tokens, bounds = tokenize(block["text"].combine_chunks())
-    return list(grams_by_order(tokens, bounds, len(totals.losses))), bounds
-
-
-def _needed_keys(orders: list[Grams], bounds: np.ndarray) -> list[np.ndarray]:
-    """The n-grams of each order, and then the contexts that are no n-grams: the paddings before a text."""
-    return [*(grams.keys for grams in orders), np.array([grams.prefixes[bounds[0]] for grams in orders[1:]], np.int64)]
-
-
-def _answer(entries: pa.Table, requests: Batches) -> Batches:
-    """The count and the back-off weight of each requested key, in the order of the request; 0 where it has none."""
-    counts, backoffs = (_by_key(*unpacked(entries, *names)) for names in (("key", "count"), ("context", "backoff")))
-    for batch in requests:
-        (keys,), bounds = unpacked(batch, "key"), bounds_of(pc.list_value_length(batch["key"]).to_numpy())
-        found = {"count": lists(bounds, look_up(keys, *counts)), "backoff": lists(bounds, look_up(keys, *backoffs))}
-        yield pa.record_batch({"block": batch["block"], "bucket": batch["bucket"]} | found)
-
-
-def _evaluate(block: pa.Table, answers: pa.Table, totals: Totals) -> pa.Table:
-    """Run the back-off recursion for all tokens of a block at once, from unigrams upwards."""
-    orders, bounds = _block_grams(block, totals)
-    needed = _needed_keys(orders, bounds)
-    places = np.unique(np.concatenate(needed), return_inverse=True)[1]
-    *gram_places, padding_places = np.split(places, bounds_of(list(map(len, needed)))[1:-1])
-    counts, backoffs = unpacked(answers, "count", "backoff")
-
-    def log_shares(level: int, context_counts: np.ndarray | int, otherwise: np.ndarray | float) -> np.ndarray:
-        seen = counts[gram_places[level]]
-        discounted = seen - totals.losses[level].take(seen, mode="clip")
-        shares = np.where(seen > 0, discounted / np.maximum(context_counts, 1), 1)
-        return np.where(seen > 0, np.log10(shares), otherwise)
-
-    log_probabilities = log_shares(0, totals.tokens, np.log10(totals.unseen_mass / (totals.vocabulary + 1)))
-    for level in range(1, len(orders)):
-        contexts = np.roll(gram_places[level - 1], 1)
-        contexts[bounds[:-1]] = padding_places[level - 1]
-        context_counts = counts[contexts]
-        context_counts[bounds[:-1]] = totals.texts
-        log_probabilities = log_shares(level, context_counts, backoffs[contexts] + log_probabilities)
-
-    word_counts = counts[gram_places[0]]
-    smoothed = np.log10((word_counts + 0.5) / (totals.tokens + 0.5 * (totals.vocabulary + 1)))
-    return pa.table(
-        {
-            "doc_id": block["doc_id"],
-            "n_tokens": np.diff(bounds),
-            "n_known": np.add.reduceat(word_counts > 0, bounds[:-1], dtype=np.int64),
-            "score": np.add.reduceat(log_probabilities, bounds[:-1]),
-            "unigram_score": np.add.reduceat(smoothed, bounds[:-1]),
-            "copies": block["copies"],
-        }
-    )

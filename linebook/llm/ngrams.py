@@ -5,7 +5,7 @@ An n-gram is named by a 64-bit `key` that is made from those of its `prefix`, al
 each n-gram, which spares most of its time and space.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,3 +72,21 @@ def summed(prefixes: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> li
     order = np.argsort(keys)
     firsts = equal_runs(keys[order])[:-1]
     return [prefixes[order[firsts]], suffixes[order[firsts]], np.add.reduceat(counts[order], firsts)]
+
+
+def in_large_lots(batches: Iterable[pa.RecordBatch], rows: int = 1 << 20) -> Iterator[list[np.ndarray]]:
+    """The columns of about `rows` rows at a time, so that each bucket gets long lists from them."""
+    lot = []
+    for batch in batches:
+        lot.append(batch)
+        if sum(map(len, lot)) >= rows:
+            yield [column.to_numpy() for column in pa.concat_batches(lot).columns]
+            lot = []
+    if lot:
+        yield [column.to_numpy() for column in pa.concat_batches(lot).columns]
+
+
+def by_key(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """The keys in ascending order, and each column of values in that order."""
+    order = np.argsort(keys)
+    return [column[order] for column in (keys, *values)]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from linebook.llm.decontamination import find_benchmark_overlaps
 from linebook.llm.embeddings import embedding_groups
-from linebook.llm.katz import fit_katz_model, score_texts
+from linebook.llm.katz import fit_katz_model
+from linebook.llm.katz_scoring import score_texts
 from linebook.llm.language_id import fit_language_network, identify_languages
 from linebook.llm.license_templates import MENTIONS
 from linebook.llm.licenses import scan_licenses

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from linebook.llm import queries
-from linebook.llm.katz import fit_katz_model, good_turing_losses, score_texts
+from linebook.llm.katz import KatzModel, fit_katz_model, good_turing_losses
+from linebook.llm.katz_scoring import score_texts
 from tests.llm.corpus import documents, lower_ascii, odd_rows, with_clashing_columns, words_of
 from tests.support.frames import assert_rows, dataset_rows
 
@@ -72,6 +73,13 @@ def test_scores_are_those_of_the_definition(spark, order):
     assert_rows(scores, [plain.row(*row) for row in rows])
 
 
+def test_a_saved_model_scores_the_same(spark, tmp_path):
+    training, rows = zipf_texts(1, 50), list(enumerate(zipf_texts(2, 20)))
+    fit_katz_model(documents(spark, enumerate(training))).save(f"{tmp_path}/model")
+    scores = score_texts(documents(spark, rows), KatzModel.load(spark, f"{tmp_path}/model"))
+    assert_rows(scores, [PlainKatz(training, 2).row(*row) for row in rows])
+
+
 def test_the_probabilities_after_any_context_add_up_to_one():
     plain = PlainKatz(zipf_texts(1, 300) + ["always together"] * 9, order=3)
     for context in [(START, START), (START, "always"), ("w1", "w1"), ("w2", "w3"), ("new", "w1"), ("new", "new")]:
