@@ -29,7 +29,8 @@ ORDER = 4
 # The channel's costs, in nats like those of the character model.
 _SUBSTITUTION_COST = 1.0
 _LITERAL_SIGN_COST = 5.0
-_DROPPED_DOUBLE_COST = 4.0
+_DROPPED_DOUBLE_COST = 6.0
+_KEPT_SEPARATOR_COST = 5.0
 _DROPPED_FILLER_COST = 0.3
 
 # A doubled letter is suspicious only if it surprises the character model by more nats than this.
@@ -150,7 +151,9 @@ def lattice(stretch: bytes) -> list[list[tuple[bytes, float]]]:
             readings = [(stretch[place : place + 1], _LITERAL_SIGN_COST if is_inner_sign else 0.0)]
             readings += [(in_case(letter.encode()), _SUBSTITUTION_COST) for letter in LEETSPEAK.get(chr(byte), "")]
             if byte in SEPARATORS:
-                readings.append((b"", _DROPPED_FILLER_COST))
+                # The longer a row of single characters is, the less likely they are words of their own.
+                kept = _KEPT_SEPARATOR_COST * min(1, len(stretch) / 15)
+                readings = [(bytes([byte]), kept), (b"", _DROPPED_FILLER_COST)]
             elif repeat and byte < 0x80 and place < decorated_from:
                 # Of a long run the second character is the dearest to drop, as many words have double letters.
                 doubled = _DROPPED_DOUBLE_COST / (length - 1) if repeat == 1 else 0.0
