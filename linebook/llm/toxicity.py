@@ -29,8 +29,8 @@ from linebook.llm.frames import (
 MAX_TRAINING_ROWS = 20_000
 MAX_CUES = 50_000
 
-# A text is scored by this many of the cues that occur anywhere in it, the most significant ones.
-CUES_PER_TEXT = 64
+# A training example is fetched with this many of its cues, the most significant ones. Scores use all of them.
+CUES_PER_EXAMPLE = 128
 
 _PREFIX_BYTES = (4, 5, 6, 7)
 _MIN_SIGNIFICANCE = 12.0
@@ -58,14 +58,13 @@ class Cues:
         return cls(hashes[ranks], ranks, np.bincount(hashes % _FILTER_SIZE, minlength=_FILTER_SIZE) > 0)
 
     def find(self, restored: pa.Array) -> pa.ListArray:
-        """For each text its most significant cues, as their `rank` and `density`."""
+        """For each text its cues from the most significant on, as their `rank` and `density`."""
         hashes, owners, word_counts = _terms(restored)
         likely = np.flatnonzero(self.may_be_cue[hashes & (_FILTER_SIZE - 1)])
         ranks = look_up(hashes[likely], self.hashes, self.ranks, missing=-1)
         pairs, counts = np.unique((owners[likely] << 32 | ranks)[ranks >= 0], return_counts=True)
-        is_among_first = np.arange(len(pairs)) - np.searchsorted(pairs, pairs >> 32 << 32) < CUES_PER_TEXT
-        owners, ranks = np.divmod(pairs[is_among_first], 1 << 32)
-        densities = np.sqrt(100 * counts[is_among_first] / (word_counts[owners] + _EXTRA_WORDS))
+        owners, ranks = np.divmod(pairs, 1 << 32)
+        densities = np.sqrt(100 * counts / (word_counts[owners] + _EXTRA_WORDS))
         return lists(np.searchsorted(owners, np.arange(len(restored) + 1)), structs(rank=ranks, density=densities))
 
 
@@ -93,8 +92,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_T
     restored = restored_text(valid_text(), characters).alias("text")
     sample = store(sample.select("label", F.xxhash64("text").alias("text_hash"), restored), "restored-examples")
     cues = _select_cues(sample)
-    found = text_function(cues.find, "array<struct<rank: long, density: double>>")("text").alias("cues")
-    examples = fetch_examples(sample.select("text_hash", "label", found), max_rows)
+    found = text_function(cues.find, "array<struct<rank: long, density: double>>")("text")
+    strongest = F.slice(found, 1, CUES_PER_EXAMPLE).alias("cues")
+    examples = fetch_examples(sample.select("text_hash", "label", strongest), max_rows)
     weights = _fit_weights(examples["cues"].combine_chunks(), examples["label"].to_numpy(), len(cues.hashes))
     return ToxicityModel(characters, cues, weights)
 
