@@ -29,13 +29,14 @@ class StoredTable(VersionedFolder):
     """A table, given by its folder or by the name under which it was created.
 
     Batch jobs leave it in sorted files with disjoint ranges of its key. Streams add their batches beside those, until
-    the next compaction. The columns `key` apply if the table is new; without any, it is a plain list of rows.
+    the next compaction. The key is `rowkey`, unless other columns, or none for a plain list, are given as `key` when
+    the table is made or replaced.
     """
 
-    def __init__(self, spark: SparkSession, table: str, key: Sequence[str] = (KEY,)):
+    def __init__(self, spark: SparkSession, table: str, key: Sequence[str] | None = None):
         named_folder = folder_of_name(spark, table)
         super().__init__(spark, named_folder or table)
-        self._new_key = list(key)
+        self._given_key = None if key is None else list(key)
         if named_folder and not self.exists():
             raise FileNotFoundError(f"no table is named {table}; create it first, or write ./{table} for a folder")
 
@@ -76,13 +77,13 @@ class StoredTable(VersionedFolder):
         files = Location(self.spark, parquet_path)
         schema = self.spark.read.parquet(files.path).schema
         refuse_reserved(schema.names)
-        self.commit(self.version().emptied(), parts=[files.uri()], schema=schema.jsonValue())
+        self.commit(self._emptied(), parts=[files.uri()], schema=schema.jsonValue())
         return self
 
     def replace(self, rows: DataFrame) -> Self:
         """Make `rows` the whole table."""
         refuse_reserved(rows.columns)
-        self._store(self.version().emptied(), rows)
+        self._store(self._emptied(), rows)
         return self
 
     def put(self, changes: DataFrame, family: str | None = None) -> Self:
@@ -149,7 +150,11 @@ class StoredTable(VersionedFolder):
     def _key(self, version: Version) -> list[str]:
         if version.merge_rule:
             return version.merge_rule["key"]
-        return self._new_key if version.key is None else version.key
+        return next(key for key in (version.key, self._given_key, [KEY]) if key is not None)
+
+    def _emptied(self) -> Version:
+        version = self.version().emptied()
+        return version if self._given_key is None else replace(version, key=self._given_key)
 
     def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
         if version.schema is None:
