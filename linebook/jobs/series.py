@@ -56,7 +56,7 @@ def archive_calls(spark: SparkSession, live: str, archive: str, cutoff: str, zon
     table, is_old = StoredTable(spark, live), is_older_than(cutoff, zone)
 
     def move_out(rows: DataFrame) -> DataFrame:
-        StoredTable(spark, archive).put(rows.where(is_old))
+        StoredTable(spark, archive).put(rows.where(is_old), keep_bare_keys=True)
         return rows.where(~is_old)
 
     table.rewrite(move_out)

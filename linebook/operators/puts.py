@@ -26,13 +26,15 @@ def latest_cells(puts: DataFrame, seq: str = "seq") -> DataFrame:
     return puts.where(any_present(columns)).groupBy(KEY).agg(*newest)
 
 
-def overlay(base: DataFrame | None, changes: DataFrame, key: Sequence[str] = (KEY,)) -> DataFrame:
+def overlay(
+    base: DataFrame | None, changes: DataFrame, key: Sequence[str] = (KEY,), keep_bare_keys: bool = False
+) -> DataFrame:
     """Lay one put per key over a table, or over none. New keys add rows and new columns widen the table.
 
-    A put without any cell does nothing, and one whose column has another type than the table's is refused. Both sides
-    meet in one shuffle by key range, so the result can be stored in key order without another.
+    A put without any cell adds no row, unless `keep_bare_keys` is on, and one whose column has another type than the
+    table's is refused. Both sides meet in one shuffle by key range, so storing the result in key order takes no other.
     """
-    supplied = changes.where(any_present(map(_cell, changes.drop(*key).columns)))
+    supplied = changes if keep_bare_keys else changes.where(any_present(map(_cell, changes.drop(*key).columns)))
     if base is None:
         return supplied
     columns = widened(base.schema, changes.schema).names

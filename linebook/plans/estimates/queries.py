@@ -12,7 +12,8 @@ from linebook.workspace import new_folder
 def approx_distinct_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct subscribers and other parties per month and overall, from a stored table of daily sketches."""
     days = sketches.daily_sketches(read_dataset(spark, data_dir, "call_records"))
-    return sketches.distinct_parties(StoredTable(spark, new_folder(spark, "sketches")).replace(days).read())
+    stored = StoredTable(spark, new_folder(spark, "sketches"), key=["day"]).replace(days)
+    return sketches.distinct_parties(stored.read())
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,15 +86,15 @@ class StoredTable(VersionedFolder):
         self._store(self._emptied(), rows)
         return self
 
-    def put(self, changes: DataFrame, family: str | None = None) -> Self:
+    def put(self, changes: DataFrame, family: str | None = None, keep_bare_keys: bool = False) -> Self:
         """`overlay` one put per key on the table, creating it if need be. New columns join `family`, or the first."""
         base = self.version()
         key, noted = self._key(base), {}
         if family:
             noted["spec"] = self.spec().with_columns(changes.drop(*key).columns, family).to_dict()
         if base.schema is None:
-            return self.replace(overlay(None, changes, key))
-        return self.rewrite(lambda rows: overlay(rows, changes, key), changes, base, **noted)
+            return self.replace(overlay(None, changes, key, keep_bare_keys))
+        return self.rewrite(lambda rows: overlay(rows, changes, key, keep_bare_keys), changes, base, **noted)
 
     def rewrite(self, change: Transform, keys: DataFrame | None = None, base: Version | None = None, **noted) -> Self:
         """Replace the rows of the newest version, or of `base`, by a function of them, and commit `noted` with that.

@@ -136,6 +136,14 @@ def test_archiving_never_loses_or_doubles_a_row(spark, awkward_dir, table, tmp_p
     assert_rows(stored_keys(), keys)
 
 
+def test_a_stored_row_without_any_cell_is_archived_like_any_other(spark, table, phone_file, tmp_path):
+    rows = [phone_row(plain.key("a", date)) for date in (MORNING, NEXT_DAY)]
+    table.adopt(phone_file(rows))
+    for cutoff in ("20171215", "20171216"):
+        series.archive_calls(spark, table.path, tmp_path / "archive", cutoff, ZONE)
+    assert_rows(StoredTable(spark, tmp_path / "archive").read(), rows)
+
+
 def test_a_rebuilt_index_has_no_stale_entries(spark, table, phone_file):
     key = plain.key("a", MORNING)
     series.build_other_party_index(spark, phone_file([phone_row(plain.key("gone", MORNING), CALL)], "old"), table.path)
