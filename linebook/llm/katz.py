@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linebook.files import Location
-from linebook.llm.arrays import look_up
+from linebook.llm.arrays import lists, look_up
 from linebook.llm.frames import Batches, in_text_slices, parts_of_size, store, stream_past, text_or_empty
 from linebook.llm.ngrams import (
+    ascending_order,
     bucket_of,
     by_key,
     grams_by_order,
@@ -51,6 +52,10 @@ _FALLBACK_LOSS = 0.5
 # Their keys and counts take 16 MB.
 _MAX_HOT_SUFFIXES = 1 << 20
 
+# Spark spends far more on a row than on an element of a list, so a stored row lists this many n-grams.
+_NGRAMS_PER_ROW = 64
+
+_NGRAMS = "prefix array<long>, suffix array<long>, count array<long>, suffix_count array<long>"
 _PARTIAL_COUNTS = "bucket long, prefix array<long>, suffix array<long>, count array<int>"
 
 
@@ -58,7 +63,7 @@ _PARTIAL_COUNTS = "bucket long, prefix array<long>, suffix array<long>, count ar
 class KatzModel:
     """A trained model. Its tables are Parquet files in the shared folder, partitioned by order and by hash.
 
-    `ngrams[k]` has the `prefix`, `suffix`, `count` and `suffix_count` of the n-grams of `k + 1` words, and
+    `ngrams[k]` lists the `prefix`, `suffix`, `count` and `suffix_count` of the n-grams of `k + 1` words, and
     `losses[k][r]` is what discounting takes from such a count `r`, the last entry from all greater ones.
     `backoffs[k]` has the `prefix` and, as `backoff`, the log10 of alpha for the contexts of `k + 1` words.
     """
@@ -121,6 +126,11 @@ def fit_katz_model(docs: DataFrame, order: int = ORDER, block_bytes: int = BLOCK
     return KatzModel(ngrams, backoffs, buckets, totals)
 
 
+def one_per_row(ngrams: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of one of a model's `ngrams` tables, with a row for each n-gram."""
+    return ngrams.select(F.inline(F.arrays_zip(*columns)))
+
+
 def good_turing_losses(kinds: np.ndarray) -> np.ndarray:
     """What Katz's discount takes from each count from 0 to one above the limit, where `kinds[r]` n-grams have `r`."""
     counts = np.arange(1, MAX_DISCOUNTED_COUNT + 1)
@@ -142,7 +152,8 @@ class _CountsOfCounts:
     @classmethod
     def of(cls, ngrams: DataFrame) -> "_CountsOfCounts":
         kinds = np.zeros(MAX_DISCOUNTED_COUNT + 3, np.int64)
-        rows = ngrams.groupBy(F.least("count", F.lit(len(kinds) - 1))).agg(F.count("*"), F.sum("count")).collect()
+        by_count = one_per_row(ngrams, "count").groupBy(F.least("count", F.lit(len(kinds) - 1)))
+        rows = by_count.agg(F.count("*"), F.sum("count")).collect()
         for count, number, _ in rows:
             kinds[count] = number
         return cls(kinds, sum(tokens for *_, tokens in rows))
@@ -156,27 +167,26 @@ def _count(texts: DataFrame, size: int, shorter: DataFrame | None, tokens: int,
     sent to all tasks. The share is never so low that more than `_MAX_HOT_SUFFIXES` could exceed it.
     """
     if shorter is None:
-        shorter = texts.sparkSession.createDataFrame([], "prefix long, suffix long, count long").limit(0)
+        shorter = texts.sparkSession.createDataFrame([], _NGRAMS).limit(0)
     is_hot = F.col("count") > tokens / min(16 * buckets, _MAX_HOT_SUFFIXES)
-    frequent = shorter.where(is_hot).select("prefix", "suffix", "count").toArrow()
+    frequent = one_per_row(shorter, "prefix", "suffix", "count").where(is_hot).toArrow()
     prefixes, suffixes, counts = (column.to_numpy() for column in frequent.columns)
     hot = by_key(ngram_keys(prefixes, suffixes), counts)
     count_locally = partial(_partial_counts, size=size, hot=hot, buckets=buckets)
     partial_counts = texts.mapInArrow(count_locally, _PARTIAL_COUNTS)
-    schema = "prefix long, suffix long, count long, suffix_count long"
     add_up = partial(_total_counts, hot=hot)
-    return stream_past(packed_entries([shorter], [], buckets), partial_counts, "bucket", add_up, schema)
+    return stream_past(packed_entries([shorter], [], buckets), partial_counts, "bucket", add_up, _NGRAMS)
 
 
 def _partial_counts(batches: Batches, size: int, hot: list[np.ndarray], buckets: int) -> Batches:
-    hot_keys = pa.array(hot[0])
+    hot_keys, spare_bits = pa.array(hot[0]), 63 - buckets.bit_length()
     for batch in in_text_slices(batches, size=BLOCK_BYTES):
         *_, grams = grams_by_order(*tokenize(batch["text"]), size)
         prefixes, suffixes, counts = summed(grams.prefixes, grams.suffixes, np.ones(len(grams.keys), np.int32))
         is_hot = pc.is_in(suffixes, hot_keys).to_numpy(zero_copy_only=False)
         homes = bucket_of(np.where(is_hot, ngram_keys(prefixes, suffixes), suffixes), buckets)
         # With equal suffixes side by side, the shuffle compresses well.
-        order = np.argsort(homes << 32 | suffixes & 0xFFFFFFFF)
+        order = ascending_order(homes << spare_bits | suffixes & (1 << spare_bits) - 1)
         columns = {"prefix": prefixes[order], "suffix": suffixes[order], "count": counts[order].astype(np.int32)}
         yield pa.record_batch(packed(homes[order], **columns))
 
@@ -188,7 +198,8 @@ def _total_counts(shorter: pa.Table, partial_counts: Batches, hot: list[np.ndarr
     suffixes, prefixes, counts = by_key(totals[1], totals[0], totals[2])
     known = by_key(*map(np.concatenate, zip(hot, unpacked(shorter, "key", "count"))))
     columns = {"prefix": prefixes, "suffix": suffixes, "count": counts, "suffix_count": look_up(suffixes, *known)}
-    yield pa.record_batch(columns)
+    bounds = np.append(np.arange(0, len(counts), _NGRAMS_PER_ROW), len(counts))
+    yield pa.record_batch({name: lists(bounds, values) for name, values in columns.items()})
 
 
 def _backoff_weights(ngrams: list[DataFrame], level: int, totals: Totals) -> DataFrame:
@@ -198,7 +209,7 @@ def _backoff_weights(ngrams: list[DataFrame], level: int, totals: Totals) -> Dat
         return F.get(F.lit(losses.tolist()), F.least(count, F.lit(len(losses) - 1)).cast("int"))
 
     contexts = (
-        ngrams[level]
+        one_per_row(ngrams[level], "prefix", "count", "suffix_count")
         .groupBy("prefix")
         .agg(
             F.sum("count").alias("total"),
@@ -212,7 +223,8 @@ def _backoff_weights(ngrams: list[DataFrame], level: int, totals: Totals) -> Dat
         # A context is an n-gram of the level below, and knows there the count of its own suffix. Only the padding
         # before a text is not, and shorter padding occurs just as often.
         key = F.arrow_udf(lambda *parts: pa.array(ngram_keys(*(part.to_numpy() for part in parts))), "long")
-        shorter = ngrams[level - 1].select(key("prefix", "suffix").alias("prefix"), "suffix_count")
+        shorter = one_per_row(ngrams[level - 1], "prefix", "suffix", "suffix_count")
+        shorter = shorter.select(key("prefix", "suffix").alias("prefix"), "suffix_count")
         contexts, lower_total = contexts.join(shorter, "prefix", "left"), F.coalesce("suffix_count", "total")
     left_below = (lower_total - F.col("lower_counts") + F.col("lower_saved")) / lower_total
     return contexts.select("prefix", F.log10(F.col("saved") / F.col("total") / left_below).alias("backoff"))
@@ -222,7 +234,8 @@ def packed_entries(ngrams: Sequence[DataFrame], backoffs: Sequence[DataFrame], b
     """Model tables as packed rows, each with `key` and `count` or with `context` and `backoff`."""
 
     def pack_counts(batches: Batches) -> Batches:
-        for prefixes, suffixes, counts in in_large_lots(batches):
+        for batch in batches:
+            prefixes, suffixes, counts = unpacked(batch, "prefix", "suffix", "count")
             keys, counts = by_key(ngram_keys(prefixes, suffixes), counts)
             yield pa.record_batch(packed(bucket_of(keys, buckets), key=keys, count=counts))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linebook.llm.arrays import bounds_of, equal_runs, lists, look_up
 from linebook.llm.frames import DOCUMENT_KEY, Batches, document_key, parts_of_size, store, stream_past, text_or_empty
 from linebook.llm.katz import BLOCK_BYTES, KatzModel, Totals, packed_entries
-from linebook.llm.ngrams import Grams, bucket_of, by_key, grams_by_order, packed, tokenize, unpacked
+from linebook.llm.ngrams import Grams, ascending_order, bucket_of, by_key, grams_by_order, packed, tokenize, unpacked
 
 # The blocks are scored in this many passes, each of which frees its shuffle files for the next.
 PASSES = 4
@@ -74,6 +74,14 @@ def _needed_keys(orders: list[Grams], bounds: np.ndarray) -> list[np.ndarray]:
     return [*(grams.keys for grams in orders), np.array([grams.prefixes[bounds[0]] for grams in orders[1:]], np.int64)]
 
 
+def _places_among_distinct(keys: np.ndarray) -> np.ndarray:
+    """Where each key stands among the distinct ones in ascending order, which is the order of the answers."""
+    order, places = ascending_order(keys), np.zeros(len(keys), np.int32)
+    repeats = np.diff(equal_runs(keys[order]))
+    places[order] = np.repeat(np.arange(len(repeats), dtype=np.int32), repeats)
+    return places
+
+
 def _answer(entries: pa.Table, requests: Batches) -> Batches:
     """The count and the back-off weight of each requested key, in the order of the request; 0 where it has none."""
     counts, backoffs = (by_key(*unpacked(entries, *names)) for names in (("key", "count"), ("context", "backoff")))
@@ -87,7 +95,7 @@ def _evaluate(block: pa.Table, answers: pa.Table, totals: Totals) -> pa.Table:
     """Run the back-off recursion for all tokens of a block at once, from unigrams upwards."""
     orders, bounds = _block_grams(block, totals)
     needed = _needed_keys(orders, bounds)
-    places = np.unique(np.concatenate(needed), return_inverse=True)[1]
+    places = _places_among_distinct(np.concatenate(needed))
     *gram_places, padding_places = np.split(places, bounds_of(list(map(len, needed)))[1:-1])
     counts, backoffs = unpacked(answers, "count", "backoff")
 

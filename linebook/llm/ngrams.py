@@ -69,7 +69,7 @@ def unpacked(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
 def summed(prefixes: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """The prefix, suffix and total count of each distinct n-gram."""
     keys = ngram_keys(prefixes, suffixes)
-    order = np.argsort(keys)
+    order = ascending_order(keys)
     firsts = equal_runs(keys[order])[:-1]
     return [prefixes[order[firsts]], suffixes[order[firsts]], np.add.reduceat(counts[order], firsts)]
 
@@ -88,5 +88,15 @@ def in_large_lots(batches: Iterable[pa.RecordBatch], rows: int = 1 << 20) -> Ite
 
 def by_key(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     """The keys in ascending order, and each column of values in that order."""
-    order = np.argsort(keys)
+    order = ascending_order(keys)
     return [column[order] for column in (keys, *values)]
+
+
+def ascending_order(keys: np.ndarray) -> np.ndarray:
+    """`np.argsort` for hashes, and several times faster.
+
+    A plain sort with each key's place in its low bits gets all but a few right, which leaves a merge sort no work.
+    """
+    bits = len(keys).bit_length()
+    order = np.sort(keys >> bits << bits | np.arange(len(keys))) & (1 << bits) - 1
+    return order[np.argsort(keys[order], kind="stable")]

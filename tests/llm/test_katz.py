@@ -10,6 +10,7 @@ import pytest
 from linebook.llm import queries
 from linebook.llm.katz import KatzModel, fit_katz_model, good_turing_losses
 from linebook.llm.katz_scoring import score_texts
+from linebook.llm.ngrams import ascending_order
 from tests.llm.corpus import documents, lower_ascii, odd_rows, with_clashing_columns, words_of
 from tests.support.frames import assert_rows, dataset_rows
 
@@ -73,6 +74,12 @@ def test_scores_are_those_of_the_definition(spark, order):
     assert_rows(scores, [plain.row(*row) for row in rows])
 
 
+def test_keys_that_differ_only_in_their_low_bits_are_sorted_too():
+    random = np.random.default_rng(0)
+    keys = random.choice(random.integers(-(2**63), 2**63, 20), 1_000) ^ random.integers(0, 50, 1_000)
+    assert np.array_equal(keys[ascending_order(keys)], np.sort(keys))
+
+
 def test_a_saved_model_scores_the_same(spark, tmp_path):
     training, rows = zipf_texts(1, 50), list(enumerate(zipf_texts(2, 20)))
     fit_katz_model(documents(spark, enumerate(training))).save(f"{tmp_path}/model")
