@@ -55,8 +55,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
 
     Fingerprints link if at most `max_distance` bits differ. The component is the smallest `doc_id` that can be
     reached over links. Null and empty texts share the fingerprint 0, so they form one group. Repeated rows each
-    get a result row, and rows with the same id are one node even if their texts differ. A row without an id links
-    nothing: it takes the component of an equal fingerprint, or else null.
+    get a result row. Ids only name the groups: unrelated texts stay apart even under one id, and a group in which no
+    row has an id has a null component.
     """
     return _keyed_groups(docs, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
 
@@ -64,13 +64,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One unchanged row of each group of `simhash_groups`: the one with the smallest id.
-
-    Of rows that tie for it, one stays. Rows without a component count as one group per fingerprint.
-    """
+    """One unchanged row of each group of `simhash_groups`: that with the smallest id, or one of those that tie."""
     groups = _keyed_groups(docs, shingle_words, max_distance)
-    groups = groups.withColumn("loose", F.when(F.col("component_id").isNull(), F.col("fingerprint")))
-    winners = first_rows(groups, 1, [F.col("doc_id").asc_nulls_last(), "text_hash"], ["component_id", "loose"])
+    winners = first_rows(groups, 1, [F.col("doc_id").asc_nulls_last(), "text_hash"], ["root"])
     # One row per key, picked before and after the shuffle that the join needs anyway.
     other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))
     rows = first_rows(docs.select(*document_key(), whole_row()), 1, [other_columns], DOCUMENT_KEY)
@@ -78,7 +74,7 @@ def drop_near_duplicates(
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Every pair of distinct `fingerprint`s that differ in at most `max_distance` bits, once, as `node` and `other`."""
+    """Every pair of distinct `fingerprint`s that differ in at most `max_distance` bits, once, in two columns."""
     if not 0 <= max_distance <= LARGEST_DISTANCE:
         raise ValueError(f"the distance must be between 0 and {LARGEST_DISTANCE}")
     fingerprint = F.col("fingerprint")
@@ -90,32 +86,31 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     routes = F.broadcast(fingerprints.sparkSession.createDataFrame(_routes(COVERING_RADIUS + max_distance)))
     visitors = (
         placed.join(routes, "syndrome")
-        .select("node", "fingerprint", "home", F.explode("flips").alias("flips"))
+        .select("fingerprint", "home", F.explode("flips").alias("flips"))
         .withColumn("anchor", fingerprint.bitwiseXOR(F.col("flips")))
         # A pair would meet at both homes. The one with the greater hash will do, which halves the shuffle.
         .where(F.xxhash64("anchor") >= F.xxhash64("home"))
-        .select("anchor", "flips", "node")
-    )
-    residents = placed.select(
-        F.col("home").alias("anchor"), fingerprint.bitwiseXOR(F.col("home")).alias("own"), F.col("node").alias("other")
+        .select("anchor", "flips")
     )
+    residents = placed.select(F.col("home").alias("anchor"), fingerprint.bitwiseXOR(F.col("home")).alias("own"))
     is_close = F.bit_count(F.col("flips").bitwiseXOR(F.col("own"))) <= max_distance
     lives_elsewhere = (F.bit_count("flips") > COVERING_RADIUS) | (F.col("flips") == 1)
     met = visitors.join(residents.hint("shuffle_hash"), "anchor")
-    return met.where(is_close & (lives_elsewhere | (F.col("flips") < F.col("own")))).select("node", "other")
+    pairs = met.where(is_close & (lives_elsewhere | (F.col("flips") < F.col("own"))))
+    return pairs.selectExpr("anchor ^ flips AS visitor", "anchor ^ own AS resident")
 
 
 def _keyed_groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     fingerprint = simhash(text_or_empty(), shingle_words).alias("fingerprint")
     signed = store(docs.select(F.col("doc_id").cast("long"), *document_key(), fingerprint), "fingerprints")
-    # Copies, however many, become one fingerprint, named by its smallest id.
-    named = signed.where(F.col("doc_id").isNotNull())
-    distinct = store(named.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    members = store(salted_join(signed, distinct, ["fingerprint"], DOCUMENT_KEY, "left"), "members")
-    links = close_pairs(distinct, max_distance).union(members.select("node", "doc_id").dropna().distinct())
-    roots = smallest_reachable(links)
-    rooted = salted_join(members, roots, ["node"], DOCUMENT_KEY, "left")
-    return rooted.select("doc_id", *DOCUMENT_KEY, "fingerprint", F.coalesce("root", "node").alias("component_id"))
+    # Copies, however many, become one fingerprint.
+    distinct = store(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
+    roots = smallest_reachable(close_pairs(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = store(rooted, "rooted-fingerprints")
+    names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    named = salted_join(rooted.drop("least_id"), names, on=["root"], spread_by=["fingerprint"])
+    return salted_join(signed, named, on=["fingerprint"], spread_by=DOCUMENT_KEY)
 
 
 def _syndrome(word: Column) -> Column:
