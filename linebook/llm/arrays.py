@@ -15,12 +15,20 @@ NON_ASCII = bytes(range(128, 256))
 LETTERS = LOWER_CASE + UPPER_CASE + NON_ASCII
 NOT_WHITE_SPACE = bytes(byte for byte in range(256) if byte not in WHITE_SPACE)
 
+# The blocks of Unicode that hold punctuation, symbols, invisible marks and emoji rather than letters.
+SYMBOL_BLOCKS = (
+    (0x80, 0xBF), (0x2000, 0x20FF), (0x2180, 0x2BFF), (0x3000, 0x303F), (0xFE00, 0xFE3F), (0x1F000, 0x1FFFF),
+)
+
 # So much text is worked on at a time that the arrays made from it stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _ODD_CONSTANT = np.uint64(0x9E3779B97F4A7C15)
 
+# In UTF-8 the first two bytes of a character tell whether it is in one of those blocks.
+_SYMBOL_HEADS = {chr(code).encode()[:2] for first, last in SYMBOL_BLOCKS for code in range(first, last + 1)}
+
 
 @dataclass(frozen=True)
 class Spans:
@@ -69,6 +77,18 @@ class Texts:
         """The texts with A to Z, and nothing else, in lower case."""
         return Texts(self.data.lower(), self.bounds)
 
+    def without_symbols(self) -> "Texts":
+        """The texts with a space for every byte of a character in `SYMBOL_BLOCKS`, so that all places stay."""
+        leads = np.flatnonzero(self.is_among(bytes({head[0] for head in _SYMBOL_HEADS})))
+        if not len(leads):
+            return self
+        heads = np.frombuffer(b"".join(_SYMBOL_HEADS), "<u2")
+        codes, places = self.codes.copy(), leads[np.isin(self.octets()[leads].astype(np.uint16), heads)]
+        while len(places):
+            codes[places] = ord(" ")
+            places = places[codes[places + 1] >> 6 == 0b10] + 1
+        return Texts(codes.tobytes(), self.bounds)
+
     def is_among(self, members: bytes) -> np.ndarray:
         """For every byte, whether it is one of `members`."""
         table = np.zeros(256, np.uint8)
@@ -106,6 +126,11 @@ class Texts:
         return pa.array([self.data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
+def is_symbol(character: bytes) -> bool:
+    """Whether `Texts.without_symbols` blanks a character."""
+    return character[:2] in _SYMBOL_HEADS
+
+
 def hash_words(words: Iterable[str]) -> np.ndarray:
     """The hashes that `Texts.hashes` gives these words."""
     texts = Texts.of(pa.array(list(words), pa.string()))

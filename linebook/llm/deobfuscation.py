@@ -5,6 +5,7 @@ gives a lattice of readings. Viterbi's algorithm finds the one with the least su
 under a character model of the corpus. Ordinary words have only one reading, so they are passed over in bulk.
 """
 
+import re
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linebook.llm.arrays import DIGITS, LETTERS, LOWER_CASE, NON_ASCII, UPPER_CASE, Texts, true_runs
+from linebook.llm.arrays import DIGITS, LETTERS, LOWER_CASE, UPPER_CASE, Spans, Texts, bounds_of, is_symbol, true_runs
 from linebook.llm.frames import Batches, in_text_slices, text_function, text_or_empty
 
 # The letters that each sign is used for.
@@ -22,7 +23,10 @@ LEETSPEAK = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "li", "+": "t", "*": "aeiou",
 }
+
+# What stands between spaced-out letters: up to this many bytes of these, or of any symbols beyond ASCII.
 SEPARATORS = b" .-_~/"
+MAX_GAP_BYTES = 4
 
 ORDER = 4
 
@@ -32,19 +36,28 @@ _LITERAL_SIGN_COST = 5.0
 _DROPPED_DOUBLE_COST = 6.0
 _KEPT_SEPARATOR_COST = 5.0
 _DROPPED_FILLER_COST = 0.3
+_DROPPED_STAR_COST = 2.0
 
 # A doubled letter is suspicious only if it surprises the character model by more nats than this.
 _ODD_DOUBLE_COST = 8.0
 
-# The character model tells apart: no letter or digit (0), a to z in either case, other letters, and digits.
+# The character model tells apart: no letter or digit (0), a to z in either case, the first byte of any other letter
+# (27), and digits. The further bytes of a letter are spread over all symbols but 0, alike for both cases of Latin-1.
 _SYMBOL_BITS = 5
 _ALPHABET = 1 << _SYMBOL_BITS
 _SYMBOL_OF = {byte: 1 + index % 26 for index, byte in enumerate(LOWER_CASE + UPPER_CASE)}
-_SYMBOL_OF |= dict.fromkeys(NON_ASCII, 27) | dict.fromkeys(DIGITS, 28)
+_SYMBOL_OF |= dict.fromkeys(range(0xC0, 0x100), 27) | dict.fromkeys(DIGITS, 28)
+_SYMBOL_OF |= {byte: 1 + byte % _ALPHABET % (_ALPHABET - 1) for byte in range(0x80, 0xC0)}
 _SYMBOLS = bytes(_SYMBOL_OF.get(byte, 0) for byte in range(256))
 _SIGNS = "".join(LEETSPEAK).encode()
 _CONTEXT_MASK = _ALPHABET ** (ORDER - 1) - 1
 
+# Accented Latin, Greek, Cyrillic, Hebrew and Arabic letters take two bytes. Scripts that take more are left alone.
+_TWO_BYTE_LEADS = bytes(range(0xC2, 0xE0))
+_CHARACTER = re.compile(rb"[\xc0-\xff][\x80-\xbf]*|.", re.DOTALL)
+
+Readings = list[tuple[bytes, float]]
+
 
 @dataclass(frozen=True)
 class CharacterModel:
@@ -66,7 +79,7 @@ class CharacterModel:
     def restore(self, column: pa.Array) -> pa.Array:
         """The texts with each suspicious stretch replaced by its likeliest reading."""
         texts = Texts.of(column)
-        starts, ends = self._suspicious_stretches(texts)
+        starts, ends = self._suspicious_stretches(texts.without_symbols())
         stretches = texts.cut(starts, ends).to_pylist()
         readings = {stretch: self.decode(stretch) for stretch in set(stretches)}
         between = texts.cut(np.append(0, ends), np.append(starts, len(texts.data))).to_pylist()
@@ -81,13 +94,13 @@ class CharacterModel:
         # For each context of symbols, the best way to it: its cost, and its text as a linked list from the end.
         best = {0: (0.0, None)}
         for readings in [*lattice(stretch), [(b" ", 0.0)]]:
-            reached = {}
+            reached, spelt = {}, [(reading, _spelt(reading), cost) for reading, cost in readings]
             for context, (cost, path) in best.items():
-                for reading, channel_cost in readings:
+                for reading, symbols, channel_cost in spelt:
                     state, total = context, cost + channel_cost
-                    if reading:
-                        gram = context << _SYMBOL_BITS | _SYMBOLS[reading[0]]
-                        state, total = gram & _CONTEXT_MASK if gram % _ALPHABET else 0, total + costs[gram]
+                    for symbol in symbols:
+                        gram = state << _SYMBOL_BITS | symbol
+                        state, total = gram & _CONTEXT_MASK if symbol else 0, total + costs[gram]
                     if state not in reached or total < reached[state][0]:
                         reached[state] = (total, (reading, path))
             best = reached
@@ -99,25 +112,25 @@ class CharacterModel:
 
     def _suspicious_stretches(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of words with signs or odd repeats, and of three or more spaced-out characters."""
-        codes = texts.lowered().codes
-        is_letter, is_sign = texts.is_among(LOWER_CASE + UPPER_CASE), texts.is_among(_SIGNS)
-        words = texts.words(LETTERS + _SIGNS)
-        repeats = np.append(codes[:-1] == codes[1:], [False, False])
-        triples = repeats[:-1] & repeats[1:]
-        # At the end of a word, exclamation marks, stars and long runs of one sign are mere decoration.
-        closing = texts.is_among(DIGITS + b"@$") & ~triples
-        mixed = np.flatnonzero(is_sign[:-1] & is_letter[1:] | is_letter[:-1] & (closing[1:] | triples[:-1]))
-        doubles = np.flatnonzero(is_letter & repeats[:-1]) + 1
-        odd = doubles[self.costs[_grams(texts, doubles)] > _ODD_DOUBLE_COST]
-        marked = np.unique(np.searchsorted(words.ends, np.concatenate([mixed, odd]), "right"))
-
-        single = np.flatnonzero(words.ends - words.starts == 1)
-        places = words.starts[single]
-        first, last = true_runs((np.diff(places) == 2) & texts.is_among(SEPARATORS)[places[:-1] + 1])
-        letters = np.append(0, np.cumsum(is_letter[places]))
-        spaced = (last - first >= 2) & (letters[last + 1] - letters[first] >= 2)
-        starts = np.concatenate([words.starts[marked], places[first[spaced]]])
-        return np.sort(starts), np.sort(np.concatenate([words.ends[marked], places[last[spaced]] + 1]))
+        texts = texts.lowered()
+        words, wide = texts.words(LETTERS + _SIGNS), np.flatnonzero(texts.is_among(_TWO_BYTE_LEADS))
+        is_letter = texts.is_among(LOWER_CASE).copy()
+        is_letter[wide] = is_letter[wide + 1] = True
+        places = np.concatenate([_signs_among_letters(texts, is_letter), self._odd_repeats(texts, wide)])
+        marked = np.unique(np.searchsorted(words.ends, places, "right"))
+        starts, ends = _spaced_out(texts, words, is_letter)
+        return np.sort(np.append(words.starts[marked], starts)), np.sort(np.append(words.ends[marked], ends))
+
+    def _odd_repeats(self, texts: Texts, wide: np.ndarray) -> np.ndarray:
+        """Where a letter stands thrice, or twice to the model's surprise. Letters of two bytes begin at `wide`."""
+        codes, octets, found = texts.codes, texts.octets(), []
+        narrow = np.flatnonzero((codes[:-1] == codes[1:]) & texts.is_among(LOWER_CASE)[:-1])
+        for size, places in ((1, narrow), (2, wide)):
+            first, second, third = octets[places].view(f"<u{size}").reshape(-1, 8 // size).T[:3]
+            places, is_triple = places[first == second], (first == third)[first == second]
+            surprise = sum(self.costs[_grams(texts, places + size + byte)] for byte in range(size))
+            found.append(places[is_triple | (surprise > _ODD_DOUBLE_COST)])
+        return np.concatenate(found)
 
 
 def fit_character_model(docs: DataFrame) -> CharacterModel:
@@ -126,7 +139,7 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
     def count(batches: Batches) -> Batches:
         counts = np.zeros(_ALPHABET**ORDER, np.int64)
         for batch in in_text_slices(batches):
-            np.add.at(counts, _grams(Texts.of(batch["text"]), slice(None)), 1)
+            np.add.at(counts, _grams(Texts.of(batch["text"]).without_symbols(), slice(None)), 1)
         yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     partial_counts = docs.select(text_or_empty()).mapInArrow(count, "gram long, count long")
@@ -135,33 +148,66 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
 
 
 def restored_text(text: Column, model: CharacterModel) -> Column:
-    """A text with its disguised words restored. All else is kept as it is, and null becomes empty."""
+    """Valid UTF-8 with its disguised words restored. All else is kept as it is, and null becomes empty."""
     return text_function(model.restore, "string")(text)
 
 
-def lattice(stretch: bytes) -> list[list[tuple[bytes, float]]]:
-    """For each byte, what it may stand for and at what cost."""
+def lattice(stretch: bytes) -> list[Readings]:
+    """For each character, and for each gap as a whole, what it may stand for and at what cost."""
+    pieces, gaps = [], set()
+    for is_gap, characters in groupby(_CHARACTER.findall(stretch), lambda each: each in SEPARATORS or is_symbol(each)):
+        pieces += [b"".join(characters)] if is_gap else characters
+        gaps.update(pieces[-1:] if is_gap else ())
+    decorated_from = len(pieces) - len(stretch) + len(stretch.rstrip(b"!|+*"))
+    in_case, narrowest = bytes.upper if stretch.isupper() else bytes.lower, min(map(len, gaps), default=0)
+
     columns = []
-    decorated_from, in_case = len(stretch.rstrip(b"!|+*")), bytes.upper if stretch.isupper() else bytes.lower
-    for byte, run in groupby(stretch.lower()):
-        length = len(list(run))
-        for repeat in range(length):
-            place = len(columns)
-            is_inner_sign = byte in _SIGNS and place < decorated_from
-            readings = [(stretch[place : place + 1], _LITERAL_SIGN_COST if is_inner_sign else 0.0)]
-            readings += [(in_case(letter.encode()), _SUBSTITUTION_COST) for letter in LEETSPEAK.get(chr(byte), "")]
-            if byte in SEPARATORS:
-                # The longer a row of single characters is, the less likely they are words of their own.
-                kept = _KEPT_SEPARATOR_COST * min(1, len(stretch) / 15)
-                readings = [(bytes([byte]), kept), (b"", _DROPPED_FILLER_COST)]
-            elif repeat and byte < 0x80 and place < decorated_from:
+    for _, run in groupby(pieces, lambda piece: piece.decode(errors="replace").lower()):
+        run = list(run)
+        for repeat, piece in enumerate(run):
+            is_inner = len(columns) < decorated_from
+            readings = [(piece, _LITERAL_SIGN_COST if is_inner and piece in _SIGNS else 0.0)]
+            readings += [(in_case(letter.encode()), _SUBSTITUTION_COST) for letter in LEETSPEAK.get(chr(piece[0]), "")]
+            if piece in gaps:
+                # The longer a row of single characters is, the less likely they are words of their own. But a gap
+                # that is wider than the others may well part two words.
+                kept = _KEPT_SEPARATOR_COST * min(1, len(pieces) / 15) if len(piece) == narrowest else 0.0
+                readings = [(piece, kept), (b"", _DROPPED_FILLER_COST)]
+            elif repeat and is_inner:
                 # Of a long run the second character is the dearest to drop, as many words have double letters.
-                doubled = _DROPPED_DOUBLE_COST / (length - 1) if repeat == 1 else 0.0
+                doubled = _DROPPED_DOUBLE_COST / (len(run) - 1) if repeat == 1 else 0.0
                 readings.append((b"", doubled + _DROPPED_FILLER_COST))
+            elif piece == b"*" and is_inner:
+                readings.append((b"", _DROPPED_STAR_COST))
             columns.append(readings)
     return columns
 
 
+def _signs_among_letters(texts: Texts, is_letter: np.ndarray) -> np.ndarray:
+    """Where a sign of `LEETSPEAK` and a letter stand side by side."""
+    repeats = np.append(texts.codes[:-1] == texts.codes[1:], [False, False])
+    # At the end of a word, exclamation marks, stars and long runs of one sign are mere decoration.
+    closing = texts.is_among(DIGITS + b"@$") & ~(repeats[:-1] & repeats[1:])
+    return np.flatnonzero(texts.is_among(_SIGNS)[:-1] & is_letter[1:] | is_letter[:-1] & closing[1:])
+
+
+def _spaced_out(texts: Texts, words: Spans, is_letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of rows of three or more single characters, at least two of them letters."""
+    single = np.flatnonzero(words.ends - words.starts == 1 + texts.is_among(_TWO_BYTE_LEADS)[words.starts])
+    starts, ends, is_separator = words.starts[single], words.ends[single], texts.is_among(SEPARATORS)
+    are_joined = starts[1:] - ends[:-1] <= MAX_GAP_BYTES
+    for byte in range(MAX_GAP_BYTES):
+        are_joined &= is_separator[np.minimum(ends[:-1] + byte, starts[1:] - 1)]
+    (first, last), letters = true_runs(are_joined), bounds_of(is_letter[starts])
+    spaced = (last - first >= 2) & (letters[last + 1] - letters[first] >= 2)
+    return starts[first[spaced]], ends[last[spaced]]
+
+
+def _spelt(reading: bytes) -> bytes:
+    """A character or a gap in the character model's alphabet. A gap of any width is one boundary."""
+    return bytes(1) if reading and (reading[0] in SEPARATORS or is_symbol(reading)) else reading.translate(_SYMBOLS)
+
+
 def _grams(texts: Texts, places: np.ndarray | slice) -> np.ndarray:
     """The n-gram that ends at each of `places`. What lies before a word counts as boundary."""
     symbols = np.frombuffer(bytes(ORDER - 1) + texts.data.translate(_SYMBOLS), np.uint8)

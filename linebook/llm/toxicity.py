@@ -110,7 +110,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _terms(restored: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash and the text of every lower-cased word and beginning of a word, and each text's count of words."""
-    texts = Texts.of(pc.utf8_lower(restored))
+    texts = Texts.of(pc.utf8_lower(restored)).without_symbols()
     words = texts.words(LETTERS)
     word_owners, lengths, heads = words.owners, words.ends - words.starts, texts.octets()[words.starts]
     hashes, owners = [texts.hashes(words)], [word_owners]

@@ -1,6 +1,7 @@
 """The insults and their disguises here are made up for the tests."""
 
 import itertools
+import re
 import zlib
 from random import Random
 
@@ -21,7 +22,7 @@ INSULTS = ["idiot", "stupid", "loser", "fool", "worthless"]
 
 
 def text_of(seed: int, insults: list[str]) -> str:
-    words = [*prose(seed, 60).split(), "really", *insults]
+    words = [*prose(seed, 60).split(), "really", "crétin", "дурак", *insults]
     return " ".join(Random(seed).sample(words, len(words)))
 
 
@@ -45,6 +46,15 @@ def model(spark):
         ("stuuuupiiid fooooool", "stupid fool"),
         ("an iddiot", "an idiot"),
         ("STUP!D", "STUPID"),
+        ("c r é t i n", "crétin"),
+        ("crééééétin or cré71n", "crétin or crétin"),
+        ("д у р а к, дурааааак", "дурак, дурак"),
+        ("i - d - i - o - t", "idiot"),
+        ("s t u p i d  f o o l", "stupid  fool"),
+        ("l\u200bo\u200bs\u200be\u200br and f👏o👏o👏l", "loser and fool"),
+        ("i*d*i*o*t, st*pid", "idiot, stupid"),
+        ("“1d10t”", "“idiot”"),
+        ("2017年3月 — «café» ☕", "2017年3月 — «café» ☕"),
         ("In 2017, 3 of 4 paid $5!!! Café fool***", "In 2017, 3 of 4 paid $5!!! Café fool***"),
     ],
 )
@@ -52,10 +62,10 @@ def test_disguises_are_undone_and_all_else_is_left(model, disguised, plain):
     assert model.characters.restore(pa.array(["x", disguised, None, "l0ser"])).to_pylist() == ["x", plain, "", "loser"]
 
 
-@given(st.text("lo1s3!. ", min_size=1, max_size=6))
+@given(st.text("loé1s3!. ", min_size=1, max_size=6))
 def test_viterbi_finds_the_cheapest_of_all_readings(model, stretch):
     def cost(path: tuple) -> float:
-        reading = Texts.of(pa.array([b"".join(text for text, _ in path)]))
+        reading = Texts.of(pa.array([b"".join(re.sub(rb"[. ]+", b" ", text) for text, _ in path)]))
         return sum(cost for _, cost in path) + float(model.characters.costs[_grams(reading, slice(None))].sum())
 
     paths = list(itertools.product(*lattice(stretch.encode())))
@@ -64,7 +74,7 @@ def test_viterbi_finds_the_cheapest_of_all_readings(model, stretch):
     assert found == pytest.approx(min(map(cost, paths)), abs=1e-3)
 
 
-@given(st.lists(st.text("aab1!$ .\né"), max_size=4))
+@given(st.lists(st.text("aab1!$ .\néé—😡日"), max_size=4))
 def test_a_text_is_restored_the_same_in_any_batch(model, texts):
     alone = [model.characters.restore(pa.array([text]))[0].as_py() for text in texts]
     assert model.characters.restore(pa.array(texts, pa.string())).to_pylist() == alone
@@ -83,6 +93,12 @@ def test_disguised_insults_score_as_high_as_plain_ones(spark, model):
     assert clean < 0.1 and plain > 0.9 and others[:2] == [pytest.approx(plain)] * 2 and others[2] > 0.5
 
 
+def test_punctuation_and_emoji_beyond_ascii_do_not_hide_an_insult(model):
+    forms = ["idiot stupid", "“idiot” «stupid»", "¡idiot—stupid…", "😡idiot\u00a0stupid❗\ufe0f"]
+    plain, *others = model.score(pa.array([f"{prose(1_000, 60)} {form}" for form in forms])).to_pylist()
+    assert plain > 0.9 and others == [pytest.approx(plain)] * 3
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     labels = frame(spark, [(100, 0), (101, 0), (103, 0), (105, 1), (105, 0), (106, None), (None, 1)], LABELS)
