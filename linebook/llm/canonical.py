@@ -1,12 +1,23 @@
 """Canonical templates of texts, in which numbers, units and names are typed placeholders."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from linebook.llm.arrays import DIGITS, LETTERS, LOWER_CASE, NON_ASCII, UPPER_CASE, Spans, Texts, hash_words, look_up
+from linebook.llm.arrays import (
+    DIGITS,
+    LETTERS,
+    LOWER_CASE,
+    NON_ASCII,
+    UPPER_CASE,
+    Spans,
+    Texts,
+    combine,
+    hash_words,
+    look_up,
+)
 
 WORD, NUMBER, UNIT, NAME = range(4)
 
@@ -46,6 +57,7 @@ _PLACEHOLDERS = hash_words(["", "<number>", "<unit>", "<name>"])
 class Tokens:
     """The tokens of some texts: their places, the hash of each in lower case, and its kind."""
 
+    texts: Texts
     spans: Spans
     values: np.ndarray
     kinds: np.ndarray
@@ -73,11 +85,27 @@ class Tokens:
         kinds[_is_capitalised(written, written_starts, folded, spans.starts) & (known != _OPENER)] = NAME
         kinds[(known == UNIT) & after_number[:-1]] = UNIT
         kinds[is_number] = NUMBER
-        return cls(spans, values, kinds)
+        return cls(folded, spans, values, kinds)
 
     def with_plain_names(self) -> "Tokens":
         """The same tokens with names as ordinary words, so that their template does not depend on case."""
-        return Tokens(self.spans, self.values, np.where(self.kinds == NAME, np.int8(WORD), self.kinds))
+        return replace(self, kinds=np.where(self.kinds == NAME, np.int8(WORD), self.kinds))
+
+    def with_whole_slots(self) -> "Tokens":
+        """One token for each name or number of several parts, like `Mary Jane`, `twenty-five`, `2 million` or `3/4`."""
+        spans, kinds = self.spans, self.kinds
+        later = 1 + np.flatnonzero((kinds[1:] == kinds[:-1]) & (kinds[1:] != WORD))
+        later = later[spans.starts[later] - spans.ends[later - 1] == 1]
+        joints, has_digits = self.texts.codes[spans.ends[later - 1]], self.texts.is_among(DIGITS)[spans.starts[later]]
+        later = later[np.where(has_digits, np.isin(joints, list(b"/:")), np.isin(joints, list(b" -")))]
+
+        slots = later - 1 - np.arange(len(later))
+        part_numbers = np.arange(len(later)) - np.searchsorted(slots, slots)
+        values = np.delete(self.values, later)
+        np.add.at(values, slots, combine(self.values[later], part_numbers.view(np.uint64)))
+        bounds = spans.bounds - np.searchsorted(later, spans.bounds)
+        merged = Spans(np.delete(spans.starts, later), np.delete(spans.ends, later - 1), bounds)
+        return replace(self, spans=merged, values=values, kinds=np.delete(kinds, later))
 
     def template(self) -> np.ndarray:
         """The hash of each token, or of its placeholder."""
@@ -85,16 +113,8 @@ class Tokens:
 
 
 def _token_spans(texts: Texts) -> Spans:
-    codes, is_letter, is_digit = texts.codes, texts.is_among(LETTERS).copy(), texts.is_among(DIGITS).copy()
+    is_letter, is_digit = texts.without_symbols().is_among(LETTERS), texts.is_among(DIGITS).copy()
     is_digit[1:-1] |= texts.is_among(b".,")[1:-1] & is_digit[:-2] & is_digit[2:]
-
-    # The signs of Latin-1 (C2 ..), general punctuation and currency (E2 80-82 ..) and CJK punctuation (E3 80 ..).
-    leads = np.flatnonzero(texts.is_among(b"\xc2\xe2\xe3"))
-    lead, second = codes[leads], codes[leads + 1]
-    short = leads[lead == 0xC2]
-    long = leads[(lead == 0xE2) & (second <= 0x82) | (lead == 0xE3) & (second == 0x80)]
-    is_letter[np.concatenate([short, short + 1, long, long + 1, long + 2])] = False
-
     classes = is_letter.view(np.int8) - is_digit.view(np.int8)
     edges = np.flatnonzero(np.diff(classes, prepend=np.int8(0)) != 0)
     tokens = np.flatnonzero(classes[edges] != 0)

@@ -5,9 +5,9 @@ the same offset between item and document form an *alignment*. It counts only if
 as they are when a question is rewritten: a value of the item has the same replacement throughout, and different names
 stay different.
 
-Each text has two templates, one with names as placeholders and one with names as plain words, as a copy in all
-capitals or none shows no names. A bitmap of fixed size over the items' windows lets nearly all other windows be
-dropped where they are read, so only likely matches reach the join.
+Each text has two *readings*. In one, every name and number is one placeholder, however many words it has. In the
+other, names are plain words, as a copy in all capitals or none shows no names. A bitmap of fixed size over the items'
+windows lets nearly all other windows be dropped where they are read, so only likely matches reach the join.
 """
 
 from collections.abc import Iterator
@@ -49,10 +49,10 @@ def find_benchmark_overlaps(
     """Add `contaminated` and `overlaps`, the items of `benchmark` (`item_id`, `text`) that each document holds.
 
     A document holds an item if matching windows cover `min_tokens` of the item's tokens, or all of a shorter item.
-    Case and punctuation do not matter. An overlap has the `item_id`, its `item_tokens`, the `matched_tokens` and how
-    many of those are `changed_slots`; overlaps are in the order of their items. Null and empty texts, on either side,
-    match nothing, and neither do items of fewer than `MIN_ITEM_TOKENS`. Repeated items count once, and repeated
-    documents get the same result.
+    A quotation is found whatever its case and punctuation. An overlap has the `item_id`, its `item_tokens`, the
+    `matched_tokens` and how many of those are `changed_slots`, by the reading that leaves the fewest unmatched;
+    overlaps are in the order of their items. Null and empty texts, on either side, match nothing, and neither do items
+    of fewer than `MIN_ITEM_TOKENS`. Repeated items count once, and repeated documents get the same result.
     """
     flagged = _with_overlaps(docs, benchmark, window, min_tokens, "left").withColumns(
         {"contaminated": F.col("overlaps").isNotNull(), "overlaps": F.coalesce("overlaps", F.array())}
@@ -72,7 +72,7 @@ def _with_overlaps(docs: DataFrame, benchmark: DataFrame, window: int, min_token
         raise ValueError(f"a window has at least {MIN_ITEM_TOKENS} tokens")
     text = valid_text()
     items = benchmark.select(F.col("item_id").cast("long"), text).distinct().withColumn("item_hash", F.xxhash64("text"))
-    schema = f"item_id long, item_hash long, item_tokens int, {_WINDOW}, kinds array<tinyint>"
+    schema = f"item_id long, item_hash long, item_tokens int, reading int, {_WINDOW}, kinds array<tinyint>"
     item_windows = store(items.mapInArrow(partial(_item_windows, window=window), schema), "benchmark-windows")
 
     likely = partial(_likely_windows, bitmap=_WindowBitmap.of(item_windows))
@@ -101,7 +101,7 @@ def _consistent_matches(matches: DataFrame) -> DataFrame:
     offset = (F.col("doc_place") - F.col("place")).alias("offset")
     alignments = (
         matches.select("*", places)
-        .groupBy(*DOCUMENT_KEY, "item_id", "item_hash", "item_tokens", offset)
+        .groupBy(*DOCUMENT_KEY, "item_id", "item_hash", "item_tokens", "reading", offset)
         .agg(
             union_of(tokens).alias("tokens"),
             union_of(F.when(F.col("values") == F.col("doc_values"), F.col("places"))).alias("verbatim"),
@@ -130,7 +130,9 @@ def _overlaps(alignments: DataFrame, min_tokens: int) -> DataFrame:
     )
     held = items.where(F.col("matched_tokens") >= F.least(F.lit(min_tokens), "item_tokens"))
     overlap = F.struct("item_id", "item_tokens", "matched_tokens", "changed_slots")
-    return held.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))
+    closest = F.min_by(overlap, F.struct(F.col("item_tokens") - F.col("matched_tokens"), -F.col("item_tokens")))
+    by_item = held.groupBy(*DOCUMENT_KEY, "item_id", "item_hash").agg(closest.alias("overlap"))
+    return by_item.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list("overlap")).alias("overlaps"))
 
 
 @dataclass(frozen=True)
@@ -164,7 +166,7 @@ class _WindowBitmap:
 def _item_windows(batches: Batches, window: int) -> Batches:
     """The windows of all items. An item that is shorter than a window is one of its own length."""
     for batch in in_text_slices(batches):
-        for tokens in _both_readings(batch["text"]):
+        for reading, tokens in _both_readings(batch["text"]):
             counts, owners = tokens.spans.counts, tokens.spans.owners
             widths = np.minimum(counts, window)
             for width in np.unique(widths[widths >= MIN_ITEM_TOKENS]).tolist():
@@ -172,15 +174,16 @@ def _item_windows(batches: Batches, window: int) -> Batches:
                 starts = starts[widths[owners[starts]] == width]
                 item = {name: batch[name].take(owners[starts]) for name in ("item_id", "item_hash")}
                 item["item_tokens"] = counts[owners[starts]].astype(np.int32)
-                windows = _window_columns(tokens, _window_hashes(tokens, width), starts, width)
+                item["reading"] = np.full(len(starts), reading, np.int32)
+                windows = _window_columns(tokens, _window_hashes(tokens, reading, width), starts, width)
                 yield pa.record_batch(item | windows | {"kinds": _cut_windows(tokens.kinds, starts, width)})
 
 
 def _likely_windows(batches: Batches, bitmap: _WindowBitmap) -> Batches:
     for batch in in_text_slices(batches):
-        for tokens in _both_readings(batch["text"]):
+        for reading, tokens in _both_readings(batch["text"]):
             for width in bitmap.widths:
-                hashes = _window_hashes(tokens, width)
+                hashes = _window_hashes(tokens, reading, width)
                 starts = bitmap.likely(hashes)
                 owners = np.searchsorted(tokens.spans.bounds, starts, "right") - 1
                 fits = starts + width <= tokens.spans.bounds[owners + 1]
@@ -189,13 +192,13 @@ def _likely_windows(batches: Batches, bitmap: _WindowBitmap) -> Batches:
                     yield pa.record_batch(key | _window_columns(tokens, hashes, starts[fits], width))
 
 
-def _both_readings(texts: pa.Array) -> Iterator[Tokens]:
+def _both_readings(texts: pa.Array) -> Iterator[tuple[int, Tokens]]:
     tokens = Tokens.of(texts)
-    return iter((tokens, tokens.with_plain_names()))
+    return enumerate((tokens.with_whole_slots(), tokens.with_plain_names()))
 
 
-def _window_hashes(tokens: Tokens, width: int) -> np.ndarray:
-    """The hash of the template from each token on.
+def _window_hashes(tokens: Tokens, reading: int, width: int) -> np.ndarray:
+    """The hash of the template from each token on. Readings count places differently, so theirs never match.
 
     Rows of numbers and lists of names all look alike as templates, so a window in which under a third are plain
     words must match value for value.
@@ -204,7 +207,7 @@ def _window_hashes(tokens: Tokens, width: int) -> np.ndarray:
     words_before = bounds_of(tokens.kinds == WORD)
     bare = np.flatnonzero(3 * (words_before[width:] - words_before[:-width]) < width)
     hashes[bare] = sliding(tokens.values[ranges(bare, np.full_like(bare, width))], width)[::width]
-    return hashes
+    return hashes + np.uint64(reading)
 
 
 def _window_columns(tokens: Tokens, hashes: np.ndarray, starts: np.ndarray, width: int) -> dict:

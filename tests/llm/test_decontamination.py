@@ -26,6 +26,10 @@ CASES = [
     (ORIGINAL.upper(), (1, 24, 0)),
     ("“" + ORIGINAL.lower().replace(" ", " ") + "”", (1, 24, 0)),
     (QUESTION.format("Émile", "1,250.5", "km", "Dana", "seven", "km", "Émile", "Dana"), (1, 24, 8)),
+    (QUESTION.format("Ann Jo Lee", "twenty-five", "km", "Jean-Luc", "3/4", "km", "Ann Jo Lee", "Jean-Luc"), (1, 24, 8)),
+    (QUESTION.format("Ann Lee", "2 million", "km", "Lee Ann", 9, "km", "Ann Lee", "Lee Ann"), (1, 24, 8)),
+    (QUESTION.format("Ann Lee", 3, "km", "Dana", 9, "km", "Ann Roe", "Dana"), None),
+    (ORIGINAL.replace(" ", " ✅", 20), (1, 24, 0)),
     (" ".join(ORIGINAL.split()[:13]), (1, 13, 0)),
     (" ".join(ORIGINAL.split()[:12]), None),
     (QUESTION.format("Carl", 3, "km", "Dana", 9, "km", "Erin", "Fred"), None),
@@ -44,10 +48,21 @@ def test_tokens_are_typed():
     assert kinds == [WORD, WORD, WORD, NAME, WORD, NUMBER, UNIT, NUMBER, WORD, WORD, WORD, WORD, NAME]
 
 
-@given(st.lists(st.text() | st.text("İȺKẞǅ.1a €—"), max_size=3))
+def test_the_parts_of_a_name_or_number_make_one_slot_but_lists_of_them_do_not():
+    tokens = Tokens.of(pa.array(["Ann Lee, Bob. Al has 2 dozen at 9:30 or 1 2 Max", "Roe"])).with_whole_slots()
+    expected = [b"ann lee", b"bob", b"al", b"has", b"2 dozen", b"at", b"9:30", b"or", b"1", b"2", b"max", b"roe"]
+    assert tokens.texts.cut(tokens.spans.starts, tokens.spans.ends).to_pylist() == expected
+    assert tokens.spans.counts.tolist() == [11, 1]
+
+
+@given(st.lists(st.text() | st.text("İȺKẞǅ.1a €—ⒶↃ😀") | st.text("Aa -1/"), max_size=3))
 def test_a_text_has_the_same_template_in_any_batch(texts):
-    alone = [value for text in texts for value in Tokens.of(pa.array([text])).template()]
-    assert Tokens.of(pa.array(texts, pa.string())).template().tolist() == alone
+    def templates(some: list[str]) -> list[list[tuple]]:
+        tokens = Tokens.of(pa.array(some, pa.string()))
+        return [list(zip(reading.template(), reading.values)) for reading in (tokens, tokens.with_whole_slots())]
+
+    alone = [templates([text]) for text in texts]
+    assert templates(texts) == [[token for text in alone for token in text[reading]] for reading in range(2)]
 
 
 def test_quotes_and_consistent_rewrites_are_caught_and_lookalikes_are_not(spark, tiny_tasks):
@@ -58,6 +73,13 @@ def test_quotes_and_consistent_rewrites_are_caught_and_lookalikes_are_not(spark,
     assert [row.contaminated for row in found] == [bool(overlap) for _, overlap in CASES]
 
 
+def test_an_item_with_long_names_is_reported_once_whether_quoted_or_rewritten(spark):
+    item = QUESTION.format("Ann Jo Lee", "twenty five", "km", "Bo Roe", 5, "km", "Ann Jo Lee", "Bo Roe")
+    docs = documents(spark, enumerate([item, item.upper(), ORIGINAL]))
+    found = find_benchmark_overlaps(docs, frame(spark, [(1, item)], ITEMS)).selectExpr("doc_id", "inline(overlaps)")
+    assert_rows(found, [(0, 1, 31, 31, 0), (1, 1, 31, 31, 0), (2, 1, 24, 24, 7)])
+
+
 def test_only_the_rows_that_hold_an_item_are_dropped(spark):
     leaks = [(106, ORIGINAL), (None, f"{prose(1, 50_000)} {SHORT}"), (7, SHORT), (7, SHORT)]
     docs = with_clashing_columns(documents(spark, odd_rows() + leaks))
