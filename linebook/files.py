@@ -1,6 +1,8 @@
 """The few file operations that DataFrame readers and writers lack, on any file system Spark can reach."""
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 class Location:
@@ -46,6 +48,19 @@ class Location:
         finally:
             stream.close()
 
+    def write_whole(self, writer: DataFrameWriter) -> None:
+        """Create the folder, which must not exist, with the files of `writer`.
+
+        They are written under a hidden name beside it and renamed when all are there. A stopped write so never looks
+        finished, and never stands in the way of the next try.
+        """
+        if self.exists():
+            raise FileExistsError(f"{self.path} already exists")
+        parent, _, name = self.uri().rpartition("/")
+        draft = Location(self.spark, f"{parent}/_{name}.{uuid.uuid4().hex}.draft")
+        writer.save(draft.path)
+        draft.publish_as(self)
+
     def publish_as(self, target: "Location") -> None:
         """Give a finished file or folder its final name, which must be free."""
         if target.exists():

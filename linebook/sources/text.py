@@ -1,6 +1,5 @@
 """Folders of UTF-8 text files, one record per line."""
 
-import uuid
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -42,18 +41,9 @@ def unescaped(text: ColumnOrName, characters: str) -> Column:
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write the column `value` to a folder that must not exist yet.
-
-    The files are written under a hidden name beside it and renamed when all are there. A stopped export so
-    never looks finished, and never stands in the way of the next try.
-    """
-    target = Location(lines.sparkSession, folder)
-    if target.exists():
-        raise FileExistsError(f"{target.path} already exists")
-    parent, _, name = target.uri().rpartition("/")
-    draft = Location(lines.sparkSession, f"{parent}/_{name}.{uuid.uuid4().hex}.draft")
-    text_writer(lines).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").text(draft.path)
-    draft.publish_as(target)
+    """Write the column `value` to a folder that must not exist yet, and that appears only when it is complete."""
+    writer = text_writer(lines).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    Location(lines.sparkSession, folder).write_whole(writer)
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
