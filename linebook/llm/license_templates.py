@@ -27,9 +27,10 @@ _GRANT = "(licensed|released|distributed|published|available) under [the terms o
 
 # The GNU licences by their short name: the full name and the published versions.
 _GNU_LICENSES = {
-    "gpl": ("General Public License", ("2.0", "3.0")),
+    "gpl": ("General Public License", ("1.0", "2.0", "3.0")),
     "lgpl": ("(Lesser|Library) General Public License", ("2.0", "2.1", "3.0")),
     "agpl": ("Affero General Public License", ("3.0",)),
+    "gfdl": ("Free Documentation License", ("1.1", "1.2", "1.3")),
 }
 
 # The Creative Commons licences by their short name.
@@ -44,23 +45,33 @@ _CREATIVE_COMMONS = {
 
 _BSD_CONDITIONS = """
     Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
-    following conditions are met: [<bullet:1>] Redistributions of source code must retain the above copyright notice,
+    following conditions are met: [<bullet:1>] Redistributions of source code must retain the [above] copyright notice,
     this list of conditions and the following disclaimer. [<bullet:1>] Redistributions in binary form must reproduce
-    the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+    the [above] copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
     materials provided with the distribution.
 """
+_BSD_ADVERTISING = """
+    [<bullet:1>] All advertising materials mentioning features or use of this software must display the following
+    (acknowledgement|acknowledgment)
+"""
+_BSD_NO_ENDORSEMENT = """
+    [<bullet:1>] (Neither <holder:15> nor <holder:15> may | The (name|names) <holder:15> may not) be used to endorse or
+    promote products derived from this software without [specific] prior written permission.
+"""
 
 
 def _gnu_notice(short_name: str, name: str, version: str) -> Template:
+    """The notices that put a work under one version of a GNU licence, and the title of the licence's own text."""
     major, minor = version.split(".")
-    # "Version 2" may stand for 2.0 only where it cannot be the beginning of "version 2.1".
     number = f"{major} [0]" if minor == "0" else version
-    plain_number = version if (short_name, major) == ("lgpl", "2") else number
+    # "Version 2" may stand for 2.0 only where it cannot be the beginning of "version 2.1".
+    closing_number, date = (version, "<date:2>") if (short_name, major) == ("lgpl", "2") else (number, "<date:3>")
     return Template(
         f"{short_name}-{version}",
-        f"""({_GRANT} [GNU] {name} (version {plain_number} | v{plain_number})
-            | is free software; you can redistribute it and/or modify it under the terms of the GNU {name}
-              as published by the Free Software Foundation; [either] version {number} of the License)""",
+        f"""({_GRANT} | and/or modify (it|them|this document) under the terms of the) [GNU] {name}
+              [as published by the Free Software Foundation;] [either]
+              (version {closing_number} | v{closing_number} | version {number} (of the License | or | only))
+            | GNU {name} Version {number}, {date} Copyright (C) <years:6> Free Software Foundation""",
     )
 
 
@@ -70,9 +81,10 @@ NOTICES = (
         "mit",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of <work:12> to deal in the
         <work:2> without restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the <work:2> and to permit persons to whom the <work:2> (is|are)
-        furnished to do so, subject to the following conditions: The above copyright notice and this permission notice
-        [including the next paragraph] shall be included in all copies or substantial portions of the <work:1>""",
+        distribute, (sublicense|sub-license), and/or sell copies of the <work:2> and to permit persons to whom the
+        <work:2> (is|are) furnished to do so, subject to the following conditions: The above copyright notice and this
+        permission notice [including the next paragraph] shall be included in all copies or substantial portions of the
+        <work:1>""",
     ),
     Template(
         "apache-2.0",
@@ -80,10 +92,19 @@ NOTICES = (
         [the "License"; you may not use this <work:2> except in compliance with the License]""",
     ),
     Template("bsd-2-clause", f'{_BSD_CONDITIONS} This software is provided by <holder:12> "as is"'),
+    Template("bsd-3-clause", _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT),
+    Template("bsd-4-clause", _BSD_CONDITIONS + _BSD_ADVERTISING),
     Template(
-        "bsd-3-clause",
-        f"""{_BSD_CONDITIONS} [<bullet:1>] Neither the name of <holder:12> nor the names of its contributors may be used
-        to endorse or promote products derived from this software without specific prior written permission.""",
+        "zlib",
+        """Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+        to alter it and redistribute it freely, subject to the following restrictions: [<bullet:1>] The origin of this
+        software must not be misrepresented""",
+    ),
+    Template(
+        "bsl-1.0",
+        f"""({_GRANT} Boost Software License, Version 1.0
+            | Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+              software and accompanying documentation covered by this license)""",
     ),
     Template(
         "isc",
@@ -93,7 +114,6 @@ NOTICES = (
     Template("mpl-2.0", f"(is subject to the terms of the | {_GRANT}) Mozilla Public License, [v.|version] 2.0"),
     Template("unlicense", "This is free and unencumbered software released into the public domain."),
     Template("cc0-1.0", f"{_GRANT} [Creative Commons] CC0 [1.0] [Universal]"),
-    Template("all-rights-reserved", "[Copyright <holder:10>] All rights reserved.", 0.8),
     *(
         _gnu_notice(short_name, name, version)
         for short_name, (name, versions) in _GNU_LICENSES.items()
@@ -106,4 +126,11 @@ NOTICES = (
     ),
 )
 
-TEMPLATES = MENTIONS + NOTICES
+# The labels of the notices are SPDX identifiers, by which a source file can declare its licence in one line.
+TAGS = tuple(
+    Template(label, f"SPDX-License-Identifier: {label}") for label in sorted({notice.label for notice in NOTICES})
+)
+
+RESERVATION = Template("all-rights-reserved", "[Copyright <holder:10>] All rights reserved.", 0.8)
+
+TEMPLATES = (*MENTIONS, *NOTICES, *TAGS, RESERVATION)

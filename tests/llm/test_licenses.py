@@ -22,6 +22,8 @@ BSD = """Redistribution and use in source and binary forms, with or without modi
 NO_ENDORSEMENT = """3. Neither the name of Example Widgets Ltd. nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission."""
 DISCLAIMER = ' THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+GNU = "and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation; {}."
+TITLE = "GNU LESSER GENERAL PUBLIC LICENSE Version {} Copyright (C) 1991, 1999 Free Software Foundation, Inc."
 
 AUTOMATON = TokenAutomaton(TEMPLATES)
 
@@ -61,6 +63,15 @@ def test_the_automaton_finds_what_regular_expressions_find(texts):
         ("released under GNU General Public License v3", {"gpl", "gpl-3.0"}),
         ("Licensed under the GNU Lesser General Public License, version 2.1", {"gpl", "lgpl-2.1"}),
         ("Licensed under CC BY-NC 4.0.", {"cc-by-nc-4.0"}),
+        (BSD + "The name of the author may not" + NO_ENDORSEMENT.partition(" may")[2], {"bsd-3-clause"}),
+        (BSD + "The name of the author may" + NO_ENDORSEMENT.partition(" may")[2], set()),
+        (GNU.format("General Public", "either version 3, or any later version"), {"gpl", "gpl-3.0"}),
+        (GNU.format("Lesser General Public", "either version 2.1, or any later version"), {"gpl", "lgpl-2.1"}),
+        (GNU.format("Library General Public", "version 2 of the License"), {"gpl", "lgpl-2.0"}),
+        (TITLE.format("2.1, February 1999"), {"gpl", "lgpl-2.1"}),
+        (TITLE.format("3, 29 June 2007"), {"gpl", "lgpl-3.0"}),
+        (GNU.format("Free Documentation", "version 1.3"), {"gfdl-1.3"}),
+        ("// SPDX-License-Identifier: GPL-2.0-only\n# SPDX-License-Identifier: Zlib", {"gpl-2.0", "zlib"}),
         ("Please submit license fees. Émit license", set()),
     ],
 )
