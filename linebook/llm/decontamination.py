@@ -7,7 +7,8 @@ stay different.
 
 Each text has two *readings*. In one, every name and number is one placeholder, however many words it has. In the
 other, names are plain words, as a copy in all capitals or none shows no names. A bitmap of fixed size over the items'
-windows lets nearly all other windows be dropped where they are read, so only likely matches reach the join.
+windows lets nearly all other windows be dropped where they are read, so only likely matches reach the join. *Stock*
+windows, such as an opening that many questions share, are compared only where another window of the item has matched.
 """
 
 from collections.abc import Iterator
@@ -40,6 +41,7 @@ MIN_MATCHED_TOKENS = 13
 MIN_ITEM_TOKENS = 5
 
 _BITMAP_BITS = 1 << 25
+_ITEM_KEY = ["item_hash", "item_tokens"]
 _WINDOW = "window long, place int, values array<long>"
 
 
@@ -71,19 +73,49 @@ def _with_overlaps(docs: DataFrame, benchmark: DataFrame, window: int, min_token
     if window < MIN_ITEM_TOKENS:
         raise ValueError(f"a window has at least {MIN_ITEM_TOKENS} tokens")
     text = valid_text()
-    items = benchmark.select(F.col("item_id").cast("long"), text).distinct().withColumn("item_hash", F.xxhash64("text"))
+    items = benchmark.select(F.col("item_id").cast("long"), text).distinct()
+    items = items.withColumn("item_hash", F.xxhash64("item_id", "text"))
     schema = f"item_id long, item_hash long, item_tokens int, reading int, {_WINDOW}, kinds array<tinyint>"
     item_windows = store(items.mapInArrow(partial(_item_windows, window=window), schema), "benchmark-windows")
+    item_windows = store(_with_stock_marked(item_windows, min_tokens), "marked-windows")
 
     likely = partial(_likely_windows, bitmap=_WindowBitmap.of(item_windows))
     doc_windows = docs.select(*document_key(), text).mapInArrow(likely, f"id long, text_hash long, {_WINDOW}")
     doc_windows = store(doc_windows.distinct(), "document-windows")
-    renamed = doc_windows.withColumnsRenamed({"place": "doc_place", "values": "doc_values"})
-    matches = salted_join(renamed, item_windows, on=["window"], spread_by=DOCUMENT_KEY)
+    matches = _matches(doc_windows.withColumnsRenamed({"place": "doc_place", "values": "doc_values"}), item_windows)
     overlaps = store(_overlaps(_consistent_matches(matches), min_tokens), "overlaps")
     return docs.select(*document_key(), whole_row()).join(overlaps, DOCUMENT_KEY, how)
 
 
+def _tokens_needed(min_tokens: int) -> Column:
+    return F.least(F.lit(min_tokens), "item_tokens")
+
+
+def _with_stock_marked(windows: DataFrame, min_tokens: int) -> DataFrame:
+    """Add the `places` of each window's tokens, and `is_stock`.
+
+    The stock windows of an item are those that are commonest in the benchmark, as far as they together cover too few
+    tokens for an overlap. So a document that holds the item always matches one of its other windows.
+    """
+    placed = windows.withColumn("places", F.sequence("place", F.col("place") + F.size("values") - 1))
+    uses = windows.groupBy("window").agg(F.count("*").alias("uses"))
+    counted = salted_join(placed, uses, on=["window"], spread_by=_ITEM_KEY)
+    tokens = counted.select(*_ITEM_KEY, "uses", F.explode("places").alias("token"))
+    commonest = tokens.groupBy(*_ITEM_KEY, "token").agg(F.max("uses").alias("uses"))
+    limit = F.element_at(F.sort_array(F.collect_list("uses"), asc=False), _tokens_needed(min_tokens))
+    limits = commonest.groupBy(*_ITEM_KEY).agg(limit.alias("limit"))
+    return counted.join(limits, _ITEM_KEY).select(*placed.columns, (F.col("uses") > F.col("limit")).alias("is_stock"))
+
+
+def _matches(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """All equal windows of those documents and items that have more than stock windows in common."""
+    stock, telling = item_windows.where("is_stock"), item_windows.where(~F.col("is_stock"))
+    found = salted_join(doc_windows, telling, on=["window"], spread_by=DOCUMENT_KEY)
+    suspects = found.select(*DOCUMENT_KEY, *_ITEM_KEY).distinct()
+    wanted = salted_join(suspects, stock, on=_ITEM_KEY, spread_by=DOCUMENT_KEY)
+    return found.unionByName(wanted.join(doc_windows, [*DOCUMENT_KEY, "window"]))
+
+
 def _consistent_matches(matches: DataFrame) -> DataFrame:
     """For each alignment, the item's tokens that it `covers` and those that it `quotes` unchanged.
 
@@ -96,16 +128,11 @@ def _consistent_matches(matches: DataFrame) -> DataFrame:
     def union_of(values: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_list(values)))
 
-    places = F.sequence("place", F.col("place") + F.size("values") - 1).alias("places")
     tokens = F.arrays_zip("places", "kinds", "values", "doc_values")
     offset = (F.col("doc_place") - F.col("place")).alias("offset")
-    alignments = (
-        matches.select("*", places)
-        .groupBy(*DOCUMENT_KEY, "item_id", "item_hash", "item_tokens", "reading", offset)
-        .agg(
-            union_of(tokens).alias("tokens"),
-            union_of(F.when(F.col("values") == F.col("doc_values"), F.col("places"))).alias("verbatim"),
-        )
+    alignments = matches.groupBy(*DOCUMENT_KEY, "item_id", *_ITEM_KEY, "reading", offset).agg(
+        union_of(tokens).alias("tokens"),
+        union_of(F.when(F.col("values") == F.col("doc_values"), F.col("places"))).alias("verbatim"),
     )
     slots = F.filter("tokens", lambda token: token["kinds"] != WORD)
     names = F.filter("tokens", lambda token: token["kinds"] == NAME)
@@ -121,14 +148,14 @@ def _consistent_matches(matches: DataFrame) -> DataFrame:
 
 
 def _overlaps(alignments: DataFrame, min_tokens: int) -> DataFrame:
-    pair = [*DOCUMENT_KEY, "item_id", "item_hash", "item_tokens"]
+    pair = [*DOCUMENT_KEY, "item_id", *_ITEM_KEY]
     tokens = alignments.select(*pair, "quotes", F.explode("covers").alias("place"))
     covered = tokens.groupBy(*pair, "place").agg(F.bool_or(F.array_contains("quotes", F.col("place"))).alias("quoted"))
     items = covered.groupBy(*pair).agg(
         F.count("*").cast("int").alias("matched_tokens"),
         F.count_if(~F.col("quoted")).cast("int").alias("changed_slots"),
     )
-    held = items.where(F.col("matched_tokens") >= F.least(F.lit(min_tokens), "item_tokens"))
+    held = items.where(F.col("matched_tokens") >= _tokens_needed(min_tokens))
     overlap = F.struct("item_id", "item_tokens", "matched_tokens", "changed_slots")
     closest = F.min_by(overlap, F.struct(F.col("item_tokens") - F.col("matched_tokens"), -F.col("item_tokens")))
     by_item = held.groupBy(*DOCUMENT_KEY, "item_id", "item_hash").agg(closest.alias("overlap"))

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from linebook.llm import queries
+from linebook.llm import decontamination, queries
 from linebook.llm.canonical import NAME, NUMBER, UNIT, WORD, Tokens
 from linebook.llm.decontamination import drop_contaminated, find_benchmark_overlaps
 from tests.llm.corpus import assert_passes_columns_on, documents, odd_rows, prose, with_clashing_columns
@@ -80,6 +80,22 @@ def test_an_item_with_long_names_is_reported_once_whether_quoted_or_rewritten(sp
     assert_rows(found, [(0, 1, 31, 31, 0), (1, 1, 31, 31, 0), (2, 1, 24, 24, 7)])
 
 
+def test_an_opening_that_all_items_and_documents_share_does_not_pair_them_all(spark, monkeypatch):
+    opening, compared = "which of the following statements is true of the text below", []
+    items = [(number, f"{opening} {prose(number, 9)}") for number in range(200)]
+    rows = [(number, f"{opening} said nobody {prose(number + 500, 30)}") for number in range(200)]
+    rows += [(-1, items[7][1]), (-2, " ".join(items[8][1].split()[:13]))]
+
+    def counting(matches, check=decontamination._consistent_matches):
+        compared.append(matches.count())
+        return check(matches)
+
+    monkeypatch.setattr(decontamination, "_consistent_matches", counting)
+    found = find_benchmark_overlaps(documents(spark, rows), frame(spark, items, ITEMS))
+    assert_rows(found.selectExpr("doc_id", "inline(overlaps)"), [(-1, 7, 20, 20, 0), (-2, 8, 20, 13, 0)])
+    assert compared[0] < len(rows)
+
+
 def test_only_the_rows_that_hold_an_item_are_dropped(spark):
     leaks = [(106, ORIGINAL), (None, f"{prose(1, 50_000)} {SHORT}"), (7, SHORT), (7, SHORT)]
     docs = with_clashing_columns(documents(spark, odd_rows() + leaks))
