@@ -1,16 +1,17 @@
 """DataFrame patterns that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linebook.llm.arrays import SLICE_BYTES, equal_runs, text_slices
-from linebook.workspace import Pile
+from linebook.workspace import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -24,17 +25,23 @@ _STEP_SETTINGS = {
 }
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Compute one step of an operator into the shared folder, where it survives the loss of executors."""
-    conf = rows.sparkSession.conf
-    before = {name: conf.get(name) for name in _STEP_SETTINGS}
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """The session's settings while a step is written."""
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
         for name, value in _STEP_SETTINGS.items():
-            conf.set(name, value)
-        return Pile(rows.sparkSession, label).add(rows)
+            spark.conf.set(name, value)
+        yield
     finally:
         for name, value in before.items():
-            conf.set(name, value)
+            spark.conf.set(name, value)
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Compute one step of an operator into the shared folder, where it survives the loss of executors."""
+    with step_settings(rows.sparkSession):
+        return materialize(rows, label)
 
 
 def text_or_empty() -> Column:

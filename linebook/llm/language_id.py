@@ -11,11 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linebook.llm.arrays import LETTERS, Texts, bounds_of, ranges, structs
 from linebook.llm.frames import fetch_examples, text_function, valid_text
+from linebook.llm.parameters import load_parameters, save_parameters
 
 UNDETERMINED = "und"
 
@@ -62,6 +63,14 @@ class ByteNetwork:
         )
         return cls(languages, *(parameter.astype(np.float32) for parameter in parameters))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        save_parameters(spark, folder, vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ByteNetwork":
+        saved = load_parameters(spark, folder)
+        return cls(**saved | {"languages": saved["languages"].tolist()})
+
     @property
     def parameters(self) -> list[np.ndarray]:
         return [self.embedding, self.filters, self.filter_bias, self.output, self.output_bias]

@@ -11,10 +11,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from linebook.llm.arrays import lists, sigmoid
 from linebook.llm.frames import fetch_examples, labelled_sample, text_function, text_or_empty
+from linebook.llm.parameters import load_parameters, save_parameters
 from linebook.llm.quality_features import FEATURES, text_features
 
 MAX_TRAINING_ROWS = 50_000
@@ -50,6 +51,19 @@ class AdditiveModel:
             logits += table[tuple(bins[list(term)])]
         return sigmoid(logits)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        edges = {f"edges {feature}": edges for feature, edges in enumerate(self.edges)}
+        tables = {" ".join(map(str, term)): table for term, table in self.tables.items()}
+        outline = {"features": len(edges), "terms": list(tables), "training_rows": self.training_rows}
+        save_parameters(spark, folder, outline | edges | tables | {"intercept": self.intercept})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "AdditiveModel":
+        saved = load_parameters(spark, folder)
+        edges = [saved[f"edges {feature}"] for feature in range(saved["features"])]
+        tables = {tuple(map(int, term.split())): saved[term] for term in saved["terms"]}
+        return cls(edges, float(saved["intercept"]), tables, int(saved["training_rows"]))
+
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> AdditiveModel:
     """Learn from at most `max_rows` documents for which `labels` has a `doc_id` and a `label`, 1 for good quality.

@@ -14,7 +14,7 @@ from linebook.llm.language_id import fit_language_network, identify_languages
 from linebook.llm.license_templates import MENTIONS
 from linebook.llm.licenses import scan_licenses
 from linebook.llm.packing import pack_documents, tokenizer_file
-from linebook.llm.quality import fit_quality_model, score_quality
+from linebook.llm.quality import AdditiveModel, fit_quality_model, score_quality
 from linebook.llm.simhash import simhash_groups
 from linebook.llm.substrings import remove_repeated_passages
 from linebook.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -49,6 +49,12 @@ def training_labels(spark: SparkSession, data_dir: str, column: str, fold: tuple
     return labels.select("doc_id", F.col(column).alias("label"))
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
+    """The model of quality that the folder's labelled documents teach."""
+    labels = training_labels(spark, data_dir, "quality", QUALITY_FOLD)
+    return fit_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be toxic, once its disguised words are restored."""
     docs = read_table(spark, sf_dir, "documents")
@@ -86,9 +92,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be of good quality."""
-    docs = read_table(spark, sf_dir, "documents")
-    model = fit_quality_model(docs, training_labels(spark, sf_dir, "quality", QUALITY_FOLD))
-    return _predictions(score_quality(docs, model), QUALITY_FOLD, QUALITY_THRESHOLD)
+    scored = score_quality(read_table(spark, sf_dir, "documents"), quality_model(spark, sf_dir))
+    return _predictions(scored, QUALITY_FOLD, QUALITY_THRESHOLD)
 
 
 def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linebook.llm.arrays import LETTERS, Texts, combine, equal_runs, lists, look_up, sigmoid, structs
@@ -25,6 +25,7 @@ from linebook.llm.frames import (
     text_function,
     valid_text,
 )
+from linebook.llm.parameters import load_parameters, save_parameters
 
 MAX_TRAINING_ROWS = 20_000
 MAX_CUES = 50_000
@@ -80,6 +81,15 @@ class ToxicityModel:
         rows, columns, values = _design_matrix(self.cues.find(self.characters.restore(texts)))
         return pa.array(sigmoid(np.bincount(rows, self.weights[columns] * values, len(texts))), pa.float64())
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        by_rank = self.cues.hashes[np.argsort(self.cues.ranks)]
+        save_parameters(spark, folder, {"characters": self.characters.costs, "cues": by_rank, "weights": self.weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        saved = load_parameters(spark, folder)
+        return cls(CharacterModel(saved["characters"]), Cues.ranked(saved["cues"]), saved["weights"])
+
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
     """Learn spelling from all documents, and toxicity from at most `max_rows` that have a `label`, 1 for toxic.
