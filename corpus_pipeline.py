@@ -1,35 +1,33 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: `spark-submit corpus_pipeline.py DATA_DIR OUTPUT`.
 
 Every stage takes the documents that the one before it kept. All but the last return them with their columns
 unchanged, extra ones included, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linebook.files import Location
 from linebook.llm.decontamination import drop_contaminated
-from linebook.llm.frames import store, whole_row
+from linebook.llm.frames import step_settings, store, whole_row
 from linebook.llm.packing import pack_documents, tokenizer_file
-from linebook.llm.quality import fit_quality_model, score_quality
-from linebook.llm.queries import (
-    END_OF_DOCUMENT,
-    QUALITY_FOLD,
-    QUALITY_THRESHOLD,
-    TOKENIZER,
-    read_table,
-    training_labels,
-)
+from linebook.llm.quality import score_quality
+from linebook.llm.queries import END_OF_DOCUMENT, QUALITY_THRESHOLD, TOKENIZER, quality_model, read_table
 from linebook.llm.simhash import drop_near_duplicates
 from linebook.llm.substrings import remove_repeated_passages
+from linebook.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's quality labels rejects.
+    """Drop the documents that a model of the folder's labelled documents rejects; they need not be among those.
 
-    A null text is judged as an empty one, and repeated rows alike. If none of the documents has a label to learn
-    from, there is no ground to reject any.
+    A null text is judged as an empty one, and repeated rows alike. If the folder has no label to learn from, there is
+    no ground to reject any.
     """
-    model = fit_quality_model(docs, training_labels(spark, sf_dir, "quality", QUALITY_FOLD))
+    model = quality_model(spark, sf_dir)
     if not model.training_rows:
         return docs
     scored = score_quality(docs.select("text", whole_row()), model)
@@ -84,3 +82,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep and return the result of every stage, in the subfolder of `output` that has its name.
+
+    A subfolder appears only when it is complete, and its stage is then not run again. So a stopped run is resumed by
+    giving the same `output`, and other input needs another one.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        folder = Location(spark, output) / name
+        if not folder.exists():
+            rows = stage(spark, docs, sf_dir)
+            with step_settings(spark):
+                folder.write_whole(rows.write.format("parquet"))
+        docs = results[name] = spark.read.parquet(folder.path)
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a text corpus.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the results of the stages; give it again to resume a run")
+    arguments = parser.parse_args(argv)
+    for name, rows in run_into(build_session("corpus pipeline"), arguments.data_dir, arguments.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
