@@ -1,9 +1,12 @@
 """The documents, junk included, are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from linebook.llm.frames import store
+from linebook.llm.quality import score_quality
+from linebook.llm.queries import QUALITY_THRESHOLD, quality_model
 from tests.llm.corpus import odd_rows, prose, with_clashing_columns
 from tests.support.frames import assert_rows, frame, parquet_file
 
@@ -46,12 +49,37 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert_rows(corpus_pipeline.run(spark, folder), corpus_pipeline.pack_sequences(spark, docs, folder).collect())
 
 
+def test_new_documents_are_judged_by_the_labelled_ones_of_the_folder(spark, folder):
+    rows = [(900, TEXTS[0]), (901, JUNK[129]), (10, JUNK[128]), (110, TEXTS[1]), (None, TEXTS[2])] * 2
+    docs = with_clashing_columns(frame(spark, full_rows([*rows, (902, None), (903, "")]), DOCUMENTS))
+    kept = corpus_pipeline.keep_good_quality(spark, docs, folder)
+    assert kept.dtypes == docs.dtypes and kept.where("n_chars IS NULL").count() in (0, 2)
+    assert_rows(kept.where("n_chars > 0").select("doc_id"), [(900,), (110,), (None,)] * 2)
+
+
+def test_a_stopped_run_resumes_at_the_stage_that_was_not_finished(spark, folder, tmp_path, monkeypatch, capsys):
+    def stops(spark, docs, folder):
+        return docs.withColumn("text", F.raise_error("stopped for the test").cast("string"))
+
+    arguments, stages = [folder, str(tmp_path / "output")], corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stages[0], (stages[1][0], stops)])
+    with pytest.raises(Exception, match="stopped for the test"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(stages[0][0], stops), stages[1]])
+    corpus_pipeline.main(arguments)
+    assert capsys.readouterr().out == "quality_classifier: 104 rows\nsimhash_near_dedup: 103 rows\n"
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_odd_rows_and_an_empty_table(spark, folder, name):
     stage, rows = dict(corpus_pipeline.STAGES)[name], [(doc_id and doc_id * 10, text) for doc_id, text in odd_rows()]
     docs = with_clashing_columns(frame(spark, full_rows(rows), DOCUMENTS))
     result = stage(spark, docs, folder)
     lost = {"simhash_near_dedup": {1010, 1020}, "substring_dedup": {1050}}.get(name, set())
+    if name == "quality_classifier":
+        scored = score_quality(docs, quality_model(spark, folder)).collect()
+        lost = {doc_id for doc_id, _ in rows} - {row.doc_id for row in scored if row.score >= QUALITY_THRESHOLD}
+        assert lost.isdisjoint({1030, 1050, 1060, None})
     found = result.collect()
     assert {row.doc_id for row in found} == {doc_id for doc_id, _ in rows} - lost
     if name != "packing":
