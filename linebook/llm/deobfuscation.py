@@ -7,6 +7,7 @@ under a character model of the corpus. Ordinary words have only one reading, so
 
 import re
 from dataclasses import dataclass
+from functools import cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -56,6 +57,9 @@ _CONTEXT_MASK = _ALPHABET ** (ORDER - 1) - 1
 _TWO_BYTE_LEADS = bytes(range(0xC2, 0xE0))
 _CHARACTER = re.compile(rb"[\xc0-\xff][\x80-\xbf]*|.", re.DOTALL)
 
+# A lattice takes hundreds of bytes for each character, so a stretch far longer than any word is decoded in segments.
+_SEGMENT = re.compile(rb".{1,4096}[\x80-\xbf]*", re.DOTALL)
+
 Readings = list[tuple[bytes, float]]
 
 
@@ -81,7 +85,8 @@ class CharacterModel:
         texts = Texts.of(column)
         starts, ends = self._suspicious_stretches(texts.without_symbols())
         stretches = texts.cut(starts, ends).to_pylist()
-        readings = {stretch: self.decode(stretch) for stretch in set(stretches)}
+        decode = cache(self.decode)
+        readings = {stretch: b"".join(map(decode, _SEGMENT.findall(stretch))) for stretch in set(stretches)}
         between = texts.cut(np.append(0, ends), np.append(starts, len(texts.data))).to_pylist()
         data = b"".join(before + readings[stretch] for before, stretch in zip(between, stretches)) + between[-1]
         growth = np.cumsum([0, *(len(readings[stretch]) - len(stretch) for stretch in stretches)])

@@ -2,6 +2,7 @@
 
 import itertools
 import re
+import tracemalloc
 import zlib
 from random import Random
 
@@ -80,6 +81,16 @@ def test_a_text_is_restored_the_same_in_any_batch(model, texts):
     assert model.characters.restore(pa.array(texts, pa.string())).to_pylist() == alone
 
 
+def test_one_endless_word_is_restored_to_its_end_in_little_memory(model):
+    tracemalloc.start()
+    try:
+        (restored,) = model.characters.restore(pa.array(["é" + "1d10té" * 20_000 + " l0ser"])).to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert restored.count("idioté") > 19_900 and restored.endswith(" loser") and peak < 10_000_000
+
+
 def test_the_character_model_is_a_distribution_even_without_texts(spark, model):
     for characters in (model.characters, fit_character_model(documents(spark, []))):
         assert np.allclose(np.exp(-characters.costs.reshape(-1, 32)).sum(axis=1), 1, atol=1e-4)
