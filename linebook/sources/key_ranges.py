@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
+from linebook.functions.cells import all_present
 from linebook.functions.literals import array_literal
 from linebook.operators.ordering import with_cuts_passed
 
@@ -36,17 +37,27 @@ class KeyRanges:
     ) -> "KeyRanges":
         """Find the ranges that hold `keys`. One row for each file is fetched, as when Spark lists them.
 
-        The files of a part whose first keys are not known yet are looked at now, once.
+        The files of a part whose first keys are not known yet are looked at now, once. Only keys of text or bytes
+        without a null part can be placed in a range; any other touches all of them.
         """
         known = {file: first for file, first in ranges.items() if first is not None}
-        unknown = scan([part for part in ranges if part not in known])
-        if len(known) + len(unknown.inputFiles()) < 2:
-            return cls(touched=list(ranges))
-        firsts = unknown.groupBy("_metadata.file_path").agg(F.min(F.struct(*key)).alias("first"))
-        files = firsts.select(F.regexp_extract("file_path", _FILE_IN_TABLE, 0).alias("file"), "first.*")
+        unknown, everything = scan([part for part in ranges if part not in known]), cls(touched=list(ranges))
+        sorts_by_bytes = all(kind in ("string", "binary") for _, kind in unknown.select(*key).dtypes)
+        if not sorts_by_bytes or len(known) + len(unknown.inputFiles()) < 2:
+            return everything
+        firsts = unknown.groupBy("_metadata.file_path").agg(
+            F.min(F.struct(*key)).alias("first"), F.bool_and(all_present(key)).alias("has_whole_keys")
+        )
+        whole = firsts.withColumn("first", F.when(F.col("has_whole_keys"), F.col("first")))
+        files = whole.select(F.regexp_extract("file_path", _FILE_IN_TABLE, 0).alias("file"), "first.*")
         known |= dict(files.select("file", _sortable(key)).collect())
+        if None in known.values():
+            return everything
         in_order = cls(dict(sorted(known.items(), key=lambda entry: entry[1])))
-        hit = {index for (index,) in in_order._located(keys, key).select(_RANGE).distinct().collect()}
+        places = in_order._located(keys, key).select(F.when(all_present(key), F.col(_RANGE)))
+        hit = {index for (index,) in places.distinct().collect()}
+        if None in hit:
+            return everything
         return cls(in_order.first_keys, [file for index, file in enumerate(in_order.first_keys) if index in hit])
 
     @property
@@ -71,5 +82,5 @@ class KeyRanges:
 
 
 def _sortable(key: Sequence[str]) -> Column:
-    """Text keys as hex digits, which sort as their bytes do and pass through JSON whatever those bytes are."""
-    return F.concat_ws(" ", *map(F.hex, key))
+    """Whole keys as hex digits, which sort as their bytes do and pass through JSON whatever those bytes are."""
+    return F.when(all_present(key), F.concat_ws(" ", *map(F.hex, key)))

@@ -178,9 +178,9 @@ class StoredTable(VersionedFolder):
 
 
 def read_table(spark: SparkSession, source: str) -> DataFrame:
-    """The rows of a stored table, by name or folder, or of plain Parquet files."""
+    """The rows of a stored table, by name or folder, or of plain Parquet files. A dropped table is neither."""
     table = StoredTable(spark, source)
-    return table.read() if table.exists() else spark.read.parquet(table.path)
+    return table.read() if table.version().number else spark.read.parquet(table.path)
 
 
 def _visible(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linebook import workspace
 from linebook.operators.merge_rules import NewestCells, Totals
+from linebook.sources.catalog import drop_table
 from linebook.sources.table import Batch, StoredTable, read_table
 from tests.support.frames import (
     UNCOALESCED,
@@ -128,6 +129,29 @@ def test_a_put_rewrites_only_the_key_ranges_that_it_touches(spark, table):
     assert_in_key_ranges(table.read(), min_files=8)
 
 
+@pytest.mark.parametrize(
+    "key",
+    [{"number": "id - 1000"}, {"area": "nullif(string(id % 2), '0')", "line": "string(id)"}],
+    ids=["numbers", "null parts"],
+)
+def test_puts_find_their_rows_under_keys_that_do_not_sort_as_text(spark, tmp_path, key):
+    def rows(step: int, name: str):
+        columns = (f"{value} AS {column}" for column, value in key.items())
+        return spark.range(step - 1, 5_000, step).selectExpr(*columns, f"'{name}' AS name")
+
+    with settings(spark, UNCOALESCED):
+        table = StoredTable(spark, tmp_path / "table", key=list(key)).replace(rows(1, "old"))
+        table.put(rows(1_201, "new"))
+    assert_rows(table.read().groupBy("name").count(), [("old", 4_996), ("new", 4)])
+
+
+def test_the_files_that_a_dropped_table_leaves_are_not_read_as_plain_parquet(spark, table):
+    fill(table, 5_000)
+    drop_table(spark, table.put(frame(spark, [("2500", "one")], NAMES)).path)
+    with pytest.raises(FileNotFoundError, match="no table"):
+        read_table(spark, table.path)
+
+
 def test_a_write_beyond_its_announced_keys_fails_instead_of_doubling_a_row(spark, table):
     fill(table, 5_000)
     with pytest.raises(Exception, match="announced"):
