@@ -75,13 +75,6 @@ def with_row_schema(rows: DataFrame, results: str) -> StructType:
     return StructType([rows.schema["row"], *StructType.fromDDL(results)]).toNullable()
 
 
-def parts_of_size(docs: DataFrame, size: int) -> int:
-    """Into how many parts the documents must be dealt for each to hold about `size` bytes of text."""
-    row_overhead = 32
-    total = docs.select(F.sum(F.octet_length(text_or_empty()).cast("long") + row_overhead)).first()[0]
-    return (total or 0) // size + 1
-
-
 def task_count(rows: DataFrame) -> int:
     """A partition count for steps whose work is much larger than their input, which Spark must not coalesce."""
     spark = rows.sparkSession

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from linebook.files import Location
 from linebook.llm.arrays import lists, look_up
-from linebook.llm.frames import Batches, in_text_slices, parts_of_size, store, stream_past, text_or_empty
+from linebook.llm.dealing import parts_of_size
+from linebook.llm.frames import Batches, in_text_slices, store, stream_past, text_or_empty
 from linebook.llm.ngrams import (
     ascending_order,
     bucket_of,

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linebook.llm.arrays import bounds_of, equal_runs, lists, look_up
-from linebook.llm.frames import DOCUMENT_KEY, Batches, document_key, parts_of_size, store, stream_past, text_or_empty
+from linebook.llm.dealing import deal_documents
+from linebook.llm.frames import Batches, store, stream_past, text_or_empty
 from linebook.llm.katz import BLOCK_BYTES, KatzModel, Totals, packed_entries
 from linebook.llm.ngrams import Grams, ascending_order, bucket_of, by_key, grams_by_order, packed, tokenize, unpacked
 
@@ -29,13 +30,12 @@ def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTE
     half a count added to each, a yardstick for what context gains. `n_known` counts the tokens seen in training.
     A null text counts as empty. Repeated rows and rows without an id each get their result.
     """
-    blocks = parts_of_size(docs, block_bytes)
-    keyed = docs.select(F.col("doc_id").cast("long"), text_or_empty(), *document_key())
-    dealt = keyed.select(F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(blocks)).alias("block"), "doc_id", "text")
-    per_pass = max(-(-blocks // passes), docs.sparkSession.sparkContext.defaultParallelism)
+    deal = deal_documents(docs.select(F.col("doc_id").cast("long"), text_or_empty()), block_bytes)
+    dealt = deal.rows.select(deal.part.alias("block"), "row.*")
+    per_pass = max(-(-deal.parts // passes), docs.sparkSession.sparkContext.defaultParallelism)
     scores = [
         store(_score_blocks(dealt.where(F.col("block").between(first, first + per_pass - 1)), model), "text-scores")
-        for first in range(0, blocks, per_pass)
+        for first in range(0, deal.parts, per_pass)
     ]
     # Rows that were repeated are scored once.
     each_copy = reduce(DataFrame.union, scores).withColumn("copies", F.explode(F.array_repeat(F.lit(True), "copies")))

@@ -18,16 +18,9 @@ from pyspark.sql import functions as F
 
 from linebook.files import Location
 from linebook.llm.arrays import bounds_of, equal_runs
+from linebook.llm.dealing import deal_documents
 from linebook.llm.differencing import fit_into_windows
-from linebook.llm.frames import (
-    DOCUMENT_KEY,
-    Batches,
-    document_key,
-    parts_of_size,
-    sorted_groups,
-    task_count,
-    valid_text,
-)
+from linebook.llm.frames import DOCUMENT_KEY, Batches, sorted_groups, task_count, valid_text
 from linebook.llm.token_ids import Encoder
 
 CAPACITY = 2048
@@ -79,8 +72,8 @@ def pack_documents(
                 first_sequence = pc.max(pieces["sequence_id"]).as_py() + 1
                 yield pieces
 
-    keyed = docs.select(F.col("doc_id").cast("long"), valid_text(), *document_key())
-    pooled = keyed.withColumn("pool", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(parts_of_size(docs, pool_bytes))))
+    deal = deal_documents(docs.select(F.col("doc_id").cast("long"), "text"), pool_bytes)
+    pooled = deal.rows.select(deal.part.alias("pool"), *DOCUMENT_KEY, "row.*").withColumn("text", valid_text())
     dealt = pooled.repartitionById(task_count(docs), F.col("pool").cast("int"))
     return dealt.sortWithinPartitions("pool", *DOCUMENT_KEY).mapInArrow(pack, _PIECES)
 
@@ -101,7 +94,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _lots(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
-    """A pool in lots of about `size` bytes. Only a row that is repeated very often makes a pool larger than one."""
+    """A pool in lots of about `size` bytes. Only huge or much repeated texts make a pool larger than one."""
     lot, number, seen = [], 0, 0
     for batch in batches:
         positions = seen + bounds_of(pc.binary_length(batch["text"]).to_numpy() + 1)

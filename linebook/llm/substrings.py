@@ -36,17 +36,15 @@ from linebook.llm.arrays import (
     structs,
     true_runs,
 )
+from linebook.llm.dealing import deal_documents
 from linebook.llm.frames import (
     DOCUMENT_KEY,
     Batches,
-    document_key,
     in_text_slices,
-    parts_of_size,
     store,
     stream_past,
     text_or_empty,
     unpack_row,
-    whole_row,
     with_row_schema,
 )
 from linebook.operators.skew import salted_join
@@ -73,15 +71,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, shard_
     """
     if window < 2:
         raise ValueError("a window has at least two words")
-    shard = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(parts_of_size(docs, shard_bytes))).alias("shard")
-    excerpts = _excerpts(docs.select(*document_key(), text_or_empty()), window)
+    deal = deal_documents(docs.withColumn("text", F.col("text").cast("string")), shard_bytes)
+    rows, shard = deal.rows, deal.part.alias("shard")
+    excerpts = _excerpts(rows.select(*DOCUMENT_KEY, "row.text").withColumn("text", text_or_empty()), window)
     halves = [F.xxhash64(F.lit(name), "text").alias(name) for name in _EXCERPT_KEY]
     excerpts = store(excerpts.select(shard, *halves, "text"), "excerpts")
     passages = store(_recurring_passages(excerpts, window), "passages")
 
     wanted = excerpts.select("shard", *_EXCERPT_KEY).distinct()
     patterns = salted_join(wanted, passages, on=_EXCERPT_KEY, spread_by=["shard"]).select("shard", "text")
-    rows = docs.withColumn("text", F.col("text").cast("string")).select(*document_key(), whole_row())
     results = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_text string"
     remove = partial(_remove_in_shard, window=window)
     cleaned = stream_past(patterns, rows.select(shard, "row"), "shard", remove, with_row_schema(rows, results))
