@@ -1,4 +1,4 @@
-"""Restoring words that were disguised by leetspeak, spacing or repeated letters, as a noisy channel.
+"""Restoring words that were disguised by leetspeak, lookalike letters, spacing or repetition, as a noisy channel.
 
 Each character of a suspicious stretch may stand for itself, for a letter that it resembles, or for nothing. That
 gives a lattice of readings. Viterbi's algorithm finds the one with the least sum of channel costs and of surprise
@@ -6,6 +6,7 @@ under a character model of the corpus. Ordinary words have only one reading, so
 """
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cache
 from itertools import groupby
@@ -25,6 +26,12 @@ LEETSPEAK = {
     "@": "a", "$": "s", "!": "il", "|": "li", "+": "t", "*": "aeiou",
 }
 
+# The Cyrillic and Greek letters that look like each Latin one, in either case.
+LOOKALIKES = {
+    "a": "аα", "b": "вβ", "c": "с", "e": "еε", "h": "нη", "i": "іι", "j": "ј", "k": "кκ", "m": "мμ", "n": "ην",
+    "o": "оο", "p": "рρ", "s": "ѕ", "t": "тτ", "u": "υ", "v": "ν", "x": "хχ", "y": "уυ", "z": "ζ",
+}
+
 # What stands between spaced-out letters: up to this many bytes of these, or of any symbols beyond ASCII.
 SEPARATORS = b" .-_~/"
 MAX_GAP_BYTES = 4
@@ -55,6 +62,7 @@ _CONTEXT_MASK = _ALPHABET ** (ORDER - 1) - 1
 
 # Accented Latin, Greek, Cyrillic, Hebrew and Arabic letters take two bytes. Scripts that take more are left alone.
 _TWO_BYTE_LEADS = bytes(range(0xC2, 0xE0))
+_GREEK_AND_CYRILLIC_LEADS = range(0xCE, 0xD2)
 _CHARACTER = re.compile(rb"[\xc0-\xff][\x80-\xbf]*|.", re.DOTALL)
 
 # A lattice takes hundreds of bytes for each character, so a stretch far longer than any word is decoded in segments.
@@ -116,13 +124,13 @@ class CharacterModel:
         return b"".join(reversed(parts))
 
     def _suspicious_stretches(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and ends of words with signs or odd repeats, and of three or more spaced-out characters."""
+        """The starts and ends of words with signs, mixed scripts or odd repeats, and of spaced-out characters."""
         texts = texts.lowered()
         words, wide = texts.words(LETTERS + _SIGNS), np.flatnonzero(texts.is_among(_TWO_BYTE_LEADS))
         is_letter = texts.is_among(LOWER_CASE).copy()
         is_letter[wide] = is_letter[wide + 1] = True
-        places = np.concatenate([_signs_among_letters(texts, is_letter), self._odd_repeats(texts, wide)])
-        marked = np.unique(np.searchsorted(words.ends, places, "right"))
+        places = _signs_among_letters(texts, is_letter), _script_changes(texts, wide), self._odd_repeats(texts, wide)
+        marked = np.unique(np.searchsorted(words.ends, np.concatenate(places), "right"))
         starts, ends = _spaced_out(texts, words, is_letter)
         return np.sort(np.append(words.starts[marked], starts)), np.sort(np.append(words.ends[marked], ends))
 
@@ -166,13 +174,14 @@ def lattice(stretch: bytes) -> list[Readings]:
     decorated_from = len(pieces) - len(stretch) + len(stretch.rstrip(b"!|+*"))
     in_case, narrowest = bytes.upper if stretch.isupper() else bytes.lower, min(map(len, gaps), default=0)
 
-    columns = []
-    for _, run in groupby(pieces, lambda piece: piece.decode(errors="replace").lower()):
+    columns, stand_ins = [], _stand_ins(stretch)
+    for character, run in groupby(pieces, lambda piece: piece.decode(errors="replace").lower()):
         run = list(run)
         for repeat, piece in enumerate(run):
             is_inner = len(columns) < decorated_from
             readings = [(piece, _LITERAL_SIGN_COST if is_inner and piece in _SIGNS else 0.0)]
             readings += [(in_case(letter.encode()), _SUBSTITUTION_COST) for letter in LEETSPEAK.get(chr(piece[0]), "")]
+            readings += stand_ins.get(character, [])
             if piece in gaps:
                 # The longer a row of single characters is, the less likely they are words of their own. But a gap
                 # that is wider than the others may well part two words.
@@ -188,6 +197,26 @@ def lattice(stretch: bytes) -> list[Readings]:
     return columns
 
 
+def _stand_ins(stretch: bytes) -> dict[str, Readings]:
+    """What the letters of a stretch may stand for if it mixes Latin with a script that has `LOOKALIKES`."""
+    if stretch.isascii() or not any(byte in _GREEK_AND_CYRILLIC_LEADS for byte in stretch):
+        return {}
+    if not any(byte in LOWER_CASE for byte in stretch.lower()):
+        return {}
+    readings, in_case = defaultdict(list), str.upper if stretch.isupper() else str.lower
+    for latin, others in LOOKALIKES.items():
+        for other in others:
+            readings[other].append((in_case(latin).encode(), _SUBSTITUTION_COST))
+            readings[latin].append((in_case(other).encode(), _SUBSTITUTION_COST))
+    return readings
+
+
+def _script_changes(texts: Texts, wide: np.ndarray) -> np.ndarray:
+    """Where a Greek or Cyrillic letter stands beside one of a to z. Letters of two bytes begin at `wide`."""
+    places = wide[np.isin(texts.codes[wide], _GREEK_AND_CYRILLIC_LEADS)]
+    return places[np.isin(texts.codes[[places - 1, places + 2]], list(LOWER_CASE)).any(axis=0)]
+
+
 def _signs_among_letters(texts: Texts, is_letter: np.ndarray) -> np.ndarray:
     """Where a sign of `LEETSPEAK` and a letter stand side by side."""
     repeats = np.append(texts.codes[:-1] == texts.codes[1:], [False, False])

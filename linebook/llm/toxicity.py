@@ -1,4 +1,4 @@
-"""Toxicity scores that see through leetspeak, spacing and repeated letters.
+"""Toxicity scores that see through leetspeak, lookalike letters, spacing and repetition.
 
 A text is first restored by `linebook.llm.deobfuscation`. It is then scored by a logistic model over *cues*: words,
 and beginnings of words, that are far more common in toxic training texts than in others. A cue counts both for being

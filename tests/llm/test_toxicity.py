@@ -55,6 +55,11 @@ def model(spark):
         ("l\u200bo\u200bs\u200be\u200br and f👏o👏o👏l", "loser and fool"),
         ("i*d*i*o*t, st*pid", "idiot, stupid"),
         ("“1d10t”", "“idiot”"),
+        ("\u0456d\u0456\u043et and l\u03bfs\u0435r", "idiot and loser"),
+        ("STU\u03a1ID w0rthl\u0435ss", "STUPID worthless"),
+        ("f \u043e \u043e l", "fool"),
+        ("д" + "ypa" + "к", "дурак"),
+        ("сор, око и κακο", "сор, око и κακο"),
         ("2017年3月 — «café» ☕", "2017年3月 — «café» ☕"),
         ("In 2017, 3 of 4 paid $5!!! Café fool***", "In 2017, 3 of 4 paid $5!!! Café fool***"),
     ],
@@ -75,7 +80,7 @@ def test_viterbi_finds_the_cheapest_of_all_readings(model, stretch):
     assert found == pytest.approx(min(map(cost, paths)), abs=1e-3)
 
 
-@given(st.lists(st.text("aab1!$ .\néé—😡日"), max_size=4))
+@given(st.lists(st.text("aab1!$ .\néé—😡日дα"), max_size=4))
 def test_a_text_is_restored_the_same_in_any_batch(model, texts):
     alone = [model.characters.restore(pa.array([text]))[0].as_py() for text in texts]
     assert model.characters.restore(pa.array(texts, pa.string())).to_pylist() == alone
