@@ -5,13 +5,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from linebook.llm.arrays import Texts, bounds_of, ranges
 
 MAX_REMEMBERED_WORDS = 2_000_000
 
-_ENCODINGS_PER_CALL = 2000
+_ENCODINGS_PER_CALL = 200
+_WORDS_PER_ENCODING = 100
 
 # A text that shows whether a tokenizer's ids depend on white space or on neighbouring words.
 _PROBE = " Of the  two\tcafés, it's\n\nin New York .\r\n12 3 (a) ́b 日本 語 "
@@ -57,6 +58,12 @@ class Encoder:
     def _works_by_word(self) -> bool:
         return np.array_equal(self._encode_each([_PROBE])[0], self._encode_each(_PROBE.split())[0])
 
+    @cached_property
+    def _line_feed_id(self) -> int:
+        """Makes the line feed a token of its own. The tokenizer then encodes each line as if it stood alone."""
+        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        return self._tokenizer.token_to_id("\n")
+
     def _forget(self) -> None:
         self._hashes, self._ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
         self._starts, self._counts = np.zeros(0, np.int64), np.zeros(0, np.int32)
@@ -67,14 +74,23 @@ class Encoder:
             self._forget()
         places = np.searchsorted(self._hashes, hashes)
         is_new = places == np.searchsorted(self._hashes, hashes, "right")
-        spans = zip(starts[is_new].tolist(), ends[is_new].tolist())
-        ids, counts = self._encode_each([texts.data[start:end].decode() for start, end in spans])
+        ids, counts = self._encode_words(texts, starts[is_new], ends[is_new])
         self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
         self._starts = np.insert(self._starts, places[is_new], len(self._ids) + bounds_of(counts)[:-1])
         self._counts = np.insert(self._counts, places[is_new], counts)
         self._ids = np.concatenate([self._ids, ids])
         return places + bounds_of(is_new)[:-1]
 
+    def _encode_words(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_each`. An encoding is costly to set up, so each holds many words, one to a line."""
+        line_feed, sizes = self._line_feed_id, ends - starts + 1
+        lines, bounds = texts.codes[ranges(starts, sizes)], bounds_of(sizes)
+        lines[bounds[1:] - 1] = ord("\n")
+        pages = np.split(lines, bounds[_WORDS_PER_ENCODING:-1:_WORDS_PER_ENCODING])
+        ids, _ = self._encode_each([page.tobytes().decode() for page in pages])
+        line_ends = np.flatnonzero(ids == line_feed)
+        return np.delete(ids, line_ends), np.diff(line_ends, prepend=-1) - 1
+
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some strings one after another, and how many each has."""
         each = []
