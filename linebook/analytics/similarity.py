@@ -1,8 +1,11 @@
-"""Subscribers with largely the same contacts, found by MinHash bands and verified exactly.
+"""Subscribers with largely the same contacts, found by rare contacts and MinHash bands, and verified exactly.
+
+A rare contact has few holders, so all their pairs can be counted. That finds every similar pair except those whose
+popular contacts alone might suffice, and only the subscribers who could be in such a pair are hashed into bands.
 
 Two sets have the same least hash with a probability equal to their Jaccard similarity. A band is several such hashes,
-so it seldom agrees for subscribers who merely share a few popular numbers, while a similar pair agrees in at least
-one of many bands. No bucket is capped, and every returned figure is exact.
+so it seldom agrees for subscribers who merely share a few numbers, while a similar pair agrees in at least one of
+many bands. No bucket is capped, and every returned figure is exact.
 """
 
 import math
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linebook.functions.cells import is_filled
+from linebook.operators.sampling import tasks_for
 from linebook.operators.skew import salted_join
 from linebook.workspace import materialize
 
@@ -19,6 +23,13 @@ from linebook.workspace import materialize
 _BAND_CHANCE = 0.05
 _MAX_BAND_HASHES = 8
 
+# A contact that more subscribers have is popular.
+_MAX_RARE_HOLDERS = 32
+
+# A task hashes so many subscribers, and a subscriber with many contacts is hashed in pieces.
+_SUBSCRIBERS_PER_TASK = 5_000
+_CONTACTS_PER_PIECE = 2_000
+
 _PAIR = ["small_pnum", "large_pnum", "small_size", "large_size"]
 
 
@@ -27,7 +38,7 @@ def similar_pairs(
 ) -> DataFrame:
     """The pairs of subscribers, each with `min_contacts` or more, whose Jaccard similarity reaches `threshold`.
 
-    A pair right at the threshold is found with probability `recall`, and a more similar one more surely.
+    A pair right at the threshold is found with probability `recall` or more, and a more similar one more surely.
     """
     pairs = records.where(is_filled("pnum") & is_filled("dnum")).select("pnum", "dnum")
     contacts = materialize(pairs.distinct(), "contacts")
@@ -53,31 +64,77 @@ def similar_pairs(
 
 
 def candidate_pairs(contacts: DataFrame, threshold: float, min_contacts: int, recall: float) -> DataFrame:
-    """The pairs of subscribers in distinct `contacts` whose sizes allow the threshold, once per band that agrees."""
+    """The pairs of subscribers in distinct `contacts` that may reach the threshold. A pair can come several times."""
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must be above 0 and at most 1, and the recall between 0 and 1")
+    hashed = contacts.select("pnum", F.xxhash64("dnum").alias("contact"))
+    holders = materialize(hashed.groupBy("contact").agg(F.count("*").alias("holders")).where("holders > 1"), "holders")
+    rated = materialize(salted_join(hashed, holders, on=["contact"], spread_by=["pnum"], how="left"), "rated-contacts")
+    is_popular = F.col("holders") > _MAX_RARE_HOLDERS
+    sizes = rated.groupBy("pnum").agg(F.count("*").alias("size"), F.count_if(is_popular).alias("popular"))
+    sizes = materialize(sizes.where(F.col("size") >= min_contacts), "sizes")
+
+    rare = salted_join(rated.where(F.col("holders") <= _MAX_RARE_HOLDERS), sizes, on=["pnum"], spread_by=["contact"])
+    return _pairs_by_rare_contacts(rare, threshold).union(_pairs_by_bands(rated, sizes, threshold, recall))
+
+
+def _pairs_by_rare_contacts(rare: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that need rare contacts to reach the threshold, and share enough of them."""
+    return (
+        _side(rare, "small", "contact")
+        .join(_side(rare, "large", "contact"), "contact")
+        .where(_is_ordered() & _reaches(F.col("small_size"), threshold) & ~_reaches(_popular_at_most(), threshold))
+        .groupBy(*_PAIR, _popular_at_most().alias("popular"))
+        .count()
+        .where(_reaches(F.col("count") + F.col("popular"), threshold))
+        .select(*_PAIR)
+    )
+
+
+def _pairs_by_bands(contacts: DataFrame, sizes: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """The pairs whose popular contacts alone might reach the threshold, once per band that agrees."""
     width = max(1, sum(threshold**count >= _BAND_CHANCE for count in range(1, _MAX_BAND_HASHES + 1)))
     bands = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**width))) if threshold < 1 else 1
 
+    # At best a partner has just the popular contacts, or, if it is no smaller, those and as many others.
+    popular, size = F.col("popular"), F.col("size")
+    may_be_larger, may_be_smaller = (_reaches(popular, threshold, size + other) for other in (popular, size))
+    subscribers = materialize(sizes.where(may_be_larger), "subscribers")
+
+    # With a subscriber's contacts in one task, the least hashes are found before they are shuffled.
+    piece = F.pmod("contact", F.ceil(size / _CONTACTS_PER_PIECE))
     least_hashes = [F.min(F.xxhash64("contact", F.col("band") * width + place)) for place in range(width)]
-    banded = contacts.select("pnum", F.xxhash64("dnum").alias("contact"))
     signatures = (
-        banded.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("pnum", "band")
-        .agg(F.xxhash64(*least_hashes).alias("bucket"), F.count("*").alias("size"))
-        .where(F.col("size") >= min_contacts)
+        salted_join(contacts, subscribers, on=["pnum"], spread_by=["contact"])
+        .repartition(tasks_for(subscribers, _SUBSCRIBERS_PER_TASK), "pnum", piece)
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("pnum", "size", "popular", "band")
+        .agg(F.xxhash64(*least_hashes).alias("bucket"))
     )
-    signatures = materialize(signatures.select("bucket", "pnum", "size"), "signatures")
-    smaller, larger = (signatures.toDF("bucket", f"{side}_pnum", f"{side}_size") for side in ("small", "large"))
+    signatures = materialize(signatures.drop("band"), "signatures")
+    smaller, larger = _side(signatures.where(may_be_smaller), "small", "bucket"), _side(signatures, "large", "bucket")
     return (
         salted_join(larger, smaller, on=["bucket"], spread_by=["large_pnum"])
-        .where(F.struct("small_size", "small_pnum") < F.struct("large_size", "large_pnum"))
-        .where(_reaches(F.col("small_size"), threshold))
+        .where(_is_ordered() & _reaches(_popular_at_most(), threshold))
         .select(*_PAIR)
     )
 
 
-def _reaches(shared: Column, threshold: float) -> Column:
+def _side(rows: DataFrame, side: str, key: str) -> DataFrame:
+    return rows.select(key, *(F.col(name).alias(f"{side}_{name}") for name in ("pnum", "size", "popular")))
+
+
+def _is_ordered() -> Column:
+    return F.struct("small_size", "small_pnum") < F.struct("large_size", "large_pnum")
+
+
+def _popular_at_most() -> Column:
+    """The most popular contacts that a pair can share."""
+    return F.least("small_popular", "large_popular")
+
+
+def _reaches(shared: Column, threshold: float, both_sizes: Column | None = None) -> Column:
     """Whether a pair that shares so many contacts is similar enough, decided in integers."""
     least = Fraction(threshold).limit_denominator(1_000_000)
-    return shared * least.denominator >= (F.col("small_size") + F.col("large_size") - shared) * least.numerator
+    both_sizes = F.col("small_size") + F.col("large_size") if both_sizes is None else both_sizes
+    return shared * least.denominator >= (both_sizes - shared) * least.numerator

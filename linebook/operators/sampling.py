@@ -32,6 +32,11 @@ def min_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(MIN_TASK_ROWS)))
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks leave each at most about `rows_per_task` of the rows, and no core idle. The rows are counted."""
+    return max(-(-rows.count() // rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def sample_keys(keys: DataFrame) -> KeySample:
     """Sample `keys` in one pass. At most `DRAWS_PER_TASK` rows per shuffle partition are ever fetched."""
     spark = keys.sparkSession

@@ -80,3 +80,27 @@ def test_few_candidates_come_from_a_small_shared_pool_of_contacts(spark):
     contacts = [(f"s{line}", str(number)) for line in range(1_000) for number in dice.sample(range(200), 12)]
     candidates = candidate_pairs(frame(spark, contacts, "pnum string, dnum string"), 0.4, 10, recall=0.999)
     assert candidates.count() < 0.03 * (1_000 * 999 / 2)
+
+
+def test_service_numbers_that_everyone_calls_make_no_candidates(spark):
+    services = ["mailbox", "hotline", "balance"]
+    contacts = [(f"s{line}", dnum) for line in range(300) for dnum in [*services, *(f"{line}-{n}" for n in range(8))]]
+    contacts += [("twin", dnum) for pnum, dnum in contacts if pnum == "s0"]
+    candidates = candidate_pairs(frame(spark, contacts, "pnum string, dnum string"), 0.4, 10, recall=0.999)
+    assert_rows(candidates.distinct(), [("s0", "twin", 11, 11)])
+
+
+def test_pairs_are_found_with_any_mix_of_rare_and_popular_contacts(spark, tiny_tasks):
+    dice = Random(4)
+    contacts = {
+        f"s{line}": {f"popular{n}" for n in dice.sample(range(14), dice.randint(0, 12))}
+        | {f"{line // 5}-{n}" for n in dice.sample(range(14), dice.randint(0, 12))}
+        for line in range(150)
+    }
+    expected = [
+        (a, b, len(ours & theirs), len(ours & theirs) / len(ours | theirs))
+        for (a, ours), (b, theirs) in itertools.combinations(sorted(contacts.items()), 2)
+        if min(len(ours), len(theirs)) >= 10 and len(ours & theirs) / len(ours | theirs) >= 0.4
+    ]
+    pairs = [(pnum, dnum) for pnum, numbers in contacts.items() for dnum in numbers]
+    assert_rows(similar_pairs(frame(spark, [record(seq, *pair) for seq, pair in enumerate(pairs)])), expected)
