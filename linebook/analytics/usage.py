@@ -1,17 +1,23 @@
-"""Usage reports. All are aggregations that each task starts before the shuffle, so busy lines do no harm."""
+"""Usage reports. Many tasks each sum up a part of a line's calls, so busy lines do no harm."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linebook.functions.cells import is_filled, total, whole_number
 from linebook.functions.clock import day_of, hour_of, month_of
 from linebook.model import KEY
-from linebook.operators.calls import distinct_calls, is_incoming, is_outgoing, latest_date, talk_seconds
+from linebook.operators.calls import distinct_calls, is_incoming, is_outgoing, latest_date, talk_seconds, usable_records
 from linebook.operators.ordering import first_rows
+from linebook.operators.sampling import tasks_for
 
 UNKNOWN_AGE_BAND = -1
 MAX_AGE = 120
 
+RECORDS_PER_TASK = 250_000
+
+# The calls of one subscriber in one hour are summed up in so many lots, which can go to different tasks.
+_LOTS_PER_HOUR = 32
+
 
 def monthly_usage(records: DataFrame) -> DataFrame:
     """Each subscriber's calls by direction, talk time and distinct contacts per month."""
@@ -35,20 +41,40 @@ def favourite_contacts(records: DataFrame, count: int) -> DataFrame:
     return favourites.select("pnum", "place", "dnum", "calls", "total_length", "last_date")
 
 
-def traffic_by_period(records: DataFrame) -> DataFrame:
-    """Calls, talk time and distinct subscribers per hour, day and month, and in total."""
-    hours = distinct_calls(records, "pnum", hour_of("date").alias("hour"), "type", _talk())
-    grains = {"hour": F.col("hour"), "day": day_of("hour"), "month": month_of("hour"), "total": F.lit("all")}
-    periods = [F.struct(F.lit(grain).alias("grain"), period.alias("period")) for grain, period in grains.items()]
-    # One row per period and subscriber makes the distinct count a plain count.
-    per_subscriber = (
-        hours.select("*", F.inline(F.array(*periods)))
-        .groupBy("grain", "period", "pnum")
+def traffic_by_period(records: DataFrame, records_per_task: int = RECORDS_PER_TASK) -> DataFrame:
+    """Calls, talk time and distinct subscribers per hour, day and month, and in total.
+
+    The records are counted first, so that more of them make more tasks rather than larger ones.
+    """
+    tasks = tasks_for(records, records_per_task)
+    lot = F.pmod(F.xxhash64("seq"), F.lit(_LOTS_PER_HOUR)).alias("lot")
+    lots = (
+        usable_records(records)
+        .select("seq", "pnum", hour_of("date").alias("hour"), lot, "type", _talk())
+        .repartition(tasks, "pnum", "hour", "lot")
+        .distinct()
+        .groupBy("pnum", "hour", "lot")
         .agg(*_traffic_figures())
     )
-    return per_subscriber.groupBy("grain", "period").agg(
-        *(F.sum(figure).alias(figure) for figure in ("calls", "outgoing", "incoming", "total_length")),
-        F.count("*").alias("subscribers"),
+
+    # A subscriber is counted only in their first hour of a period, so that distinct counts add up over hours too.
+    periods, earlier = _periods_of("hour"), _periods_of("previous")
+    sums = [F.sum(figure).alias(figure) for figure in ("calls", "outgoing", "incoming", "total_length")]
+    firsts = [F.count_if(~periods[grain].eqNullSafe(earlier[grain])).alias(f"new_{grain}") for grain in periods]
+    hours = (
+        lots.repartition(tasks, "pnum")
+        .withColumn("previous", F.lag("hour").over(Window.partitionBy("pnum").orderBy("hour")))
+        .groupBy("hour")
+        .agg(*sums, *firsts)
+    )
+    grains = [
+        F.struct(F.lit(grain).alias("grain"), period.alias("period"), F.col(f"new_{grain}").alias("subscribers"))
+        for grain, period in periods.items()
+    ]
+    return (
+        hours.select("*", F.inline(F.array(*grains)))
+        .groupBy("grain", "period")
+        .agg(*sums, total("subscribers").alias("subscribers"))
     )
 
 
@@ -77,6 +103,12 @@ def usage_by_age(records: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
+def _periods_of(hour: str) -> dict[str, Column]:
+    """The period of each grain that an hour lies in; null for a null hour."""
+    whole = F.when(F.col(hour).isNotNull(), "all")
+    return {"hour": F.col(hour), "day": day_of(hour), "month": month_of(hour), "total": whole}
+
+
 def _talk() -> Column:
     return talk_seconds().alias("talk")
 
