@@ -9,18 +9,17 @@ one. No n-gram is pruned. `linebook.llm.katz_scoring` applies the model.
 """
 
 import json
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linebook.files import Location
-from linebook.llm.arrays import lists, look_up
+from linebook.llm.arrays import equal_runs, look_up, structs
 from linebook.llm.dealing import parts_of_size
 from linebook.llm.frames import Batches, in_text_slices, store, stream_past, text_or_empty
 from linebook.llm.ngrams import (
@@ -28,9 +27,12 @@ from linebook.llm.ngrams import (
     bucket_of,
     by_key,
     grams_by_order,
+    in_ascending_order,
     in_large_lots,
     ngram_keys,
     packed,
+    packed_for_storage,
+    packed_schema,
     summed,
     tokenize,
     unpacked,
@@ -53,20 +55,21 @@ _FALLBACK_LOSS = 0.5
 # Their keys and counts take 16 MB.
 _MAX_HOT_SUFFIXES = 1 << 20
 
-# Spark spends far more on a row than on an element of a list, so a stored row lists this many n-grams.
-_NGRAMS_PER_ROW = 64
+_NGRAMS = packed_schema("key", "count", "suffix_count")
+_PARTIAL_COUNTS = ("prefix", "suffix", "count")
 
-_NGRAMS = "prefix array<long>, suffix array<long>, count array<long>, suffix_count array<long>"
-_PARTIAL_COUNTS = "bucket long, prefix array<long>, suffix array<long>, count array<int>"
+# Sums over the followers of a context: their counts and what discounts save of them, and the same one order lower.
+_CONTEXT_SUMS = ("context", "count", "lower_count", "saved", "lower_saved")
 
 
 @dataclass(frozen=True)
 class KatzModel:
     """A trained model. Its tables are Parquet files in the shared folder, partitioned by order and by hash.
 
-    `ngrams[k]` lists the `prefix`, `suffix`, `count` and `suffix_count` of the n-grams of `k + 1` words, and
-    `losses[k][r]` is what discounting takes from such a count `r`, the last entry from all greater ones.
-    `backoffs[k]` has the `prefix` and, as `backoff`, the log10 of alpha for the contexts of `k + 1` words.
+    They have packed rows, as `linebook.llm.ngrams` makes them, each within one of the `buckets` of keys.
+    `ngrams[k]` holds the `key` and `count` of the n-grams of `k + 1` words, and `losses[k][r]` is what discounting
+    takes from such a count `r`, the last entry from all greater ones. `backoffs[k]` holds the key as `context` and
+    the log10 of alpha as `backoff` for the contexts of `k + 1` words.
     """
 
     ngrams: list[DataFrame]
@@ -90,6 +93,8 @@ class KatzModel:
             [spark.read.parquet(f"{folder}/{name}/order={order}") for order in range(1, orders + 1)]
             for name, orders in (("ngrams", len(losses)), ("backoffs", len(losses) - 1))
         )
+        if "prefix" in ngrams[0].columns:
+            ngrams, backoffs = _packed_from_lists(ngrams, backoffs, buckets)
         return cls(ngrams, backoffs, buckets, Totals(losses=losses, **saved))
 
 
@@ -114,22 +119,22 @@ def fit_katz_model(docs: DataFrame, order: int = ORDER, block_bytes: int = BLOCK
         raise ValueError("the order is at least 1")
     texts = docs.select(text_or_empty())
     buckets = parts_of_size(texts, block_bytes)
-    ngrams, histograms = [], []
+    ngrams, followers, histograms = [], [], []
     for size in range(1, order + 1):
         tokens = histograms[0].tokens if ngrams else 0
-        ngrams.append(store(_count(texts, size, ngrams[-1] if ngrams else None, tokens, buckets), "ngrams"))
+        counted = store(_count(texts, size, ngrams[-1] if ngrams else None, tokens, buckets, size < order), "ngrams")
+        for tables, view in ((ngrams, "ngram.*"), (followers, "follower.*")):
+            tables.append(counted.select(view).where(F.col("bucket").isNotNull()))
         histograms.append(_CountsOfCounts.of(ngrams[-1]))
 
     losses, words = [good_turing_losses(histogram.kinds) for histogram in histograms], histograms[0]
     unseen_mass = float(words.kinds @ np.append(losses[0], _TOKEN_LOSS)) / words.tokens if words.tokens else 1.0
     totals = Totals(texts.count(), words.tokens, int(words.kinds.sum()), losses, unseen_mass)
-    backoffs = [store(_backoff_weights(ngrams, level, totals), "backoffs") for level in range(1, order)]
-    return KatzModel(ngrams, backoffs, buckets, totals)
-
-
-def one_per_row(ngrams: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of one of a model's `ngrams` tables, with a row for each n-gram."""
-    return ngrams.select(F.inline(F.arrays_zip(*columns)))
+    backoffs = [
+        store(_backoff_weights(followers[level], ngrams[level - 1], level, totals, buckets), "backoffs")
+        for level in range(1, order)
+    ]
+    return KatzModel([table.drop("suffix_count") for table in ngrams], backoffs, buckets, totals)
 
 
 def good_turing_losses(kinds: np.ndarray) -> np.ndarray:
@@ -153,15 +158,25 @@ class _CountsOfCounts:
     @classmethod
     def of(cls, ngrams: DataFrame) -> "_CountsOfCounts":
         kinds = np.zeros(MAX_DISCOUNTED_COUNT + 3, np.int64)
-        by_count = one_per_row(ngrams, "count").groupBy(F.least("count", F.lit(len(kinds) - 1)))
-        rows = by_count.agg(F.count("*"), F.sum("count")).collect()
+
+        def tally(batches: Batches) -> Batches:
+            for batch in batches:
+                for start in range(0, len(batch), 1024):
+                    values, numbers = np.unique(*unpacked(batch[start : start + 1024], "count"), return_counts=True)
+                    yield pa.record_batch({"count": values, "number": numbers})
+
+        tallies = ngrams.select("count").mapInArrow(tally, "count long, number long")
+        by_count = tallies.groupBy(F.least("count", F.lit(len(kinds) - 1)))
+        rows = by_count.agg(F.sum("number"), F.sum(F.col("count") * F.col("number"))).collect()
         for count, number, _ in rows:
             kinds[count] = number
         return cls(kinds, sum(tokens for *_, tokens in rows))
 
 
-def _count(texts: DataFrame, size: int, shorter: DataFrame | None, tokens: int, buckets: int) -> DataFrame:
-    """The table of the n-grams of `size` words.
+def _count(
+    texts: DataFrame, size: int, shorter: DataFrame | None, tokens: int, buckets: int, are_contexts: bool
+) -> DataFrame:
+    """The n-grams of `size` words, twice: as `ngram` under their own key, and as `follower` under their prefix.
 
     An n-gram is summed in the bucket of its suffix, where the count of that suffix is at hand. A suffix with over a
     sixteenth of a bucket's tokens would crowd its bucket, so its n-grams are dealt by their own key and its count is
@@ -169,86 +184,112 @@ def _count(texts: DataFrame, size: int, shorter: DataFrame | None, tokens: int,
     """
     if shorter is None:
         shorter = texts.sparkSession.createDataFrame([], _NGRAMS).limit(0)
-    is_hot = F.col("count") > tokens / min(16 * buckets, _MAX_HOT_SUFFIXES)
-    frequent = one_per_row(shorter, "prefix", "suffix", "count").where(is_hot).toArrow()
-    prefixes, suffixes, counts = (column.to_numpy() for column in frequent.columns)
-    hot = by_key(ngram_keys(prefixes, suffixes), counts)
+    hot = _more_frequent_than(tokens / min(16 * buckets, _MAX_HOT_SUFFIXES), shorter)
     count_locally = partial(_partial_counts, size=size, hot=hot, buckets=buckets)
-    partial_counts = texts.mapInArrow(count_locally, _PARTIAL_COUNTS)
-    add_up = partial(_total_counts, hot=hot)
-    return stream_past(packed_entries([shorter], [], buckets), partial_counts, "bucket", add_up, _NGRAMS)
+    partial_counts = texts.mapInArrow(count_locally, packed_schema(*_PARTIAL_COUNTS))
+    add_up = partial(_total_counts, hot=hot, buckets=buckets, are_contexts=are_contexts)
+    schema = f"ngram struct<{_NGRAMS}>, follower struct<{_NGRAMS}>"
+    return stream_past(shorter.drop("suffix_count"), partial_counts, "bucket", add_up, schema)
+
+
+def _more_frequent_than(limit: float, ngrams: DataFrame) -> list[np.ndarray]:
+    """The keys, in ascending order, and the counts of the n-grams whose count exceeds `limit`."""
+
+    def pick(batches: Batches) -> Batches:
+        for lot in in_large_lots(batches):
+            keys, counts = unpacked(lot, "key", "count")
+            yield pa.record_batch({"key": keys[counts > limit], "count": counts[counts > limit]})
+
+    frequent = ngrams.select("key", "count").mapInArrow(pick, "key long, count long").toArrow()
+    return by_key(*(column.to_numpy() for column in frequent.columns))
 
 
 def _partial_counts(batches: Batches, size: int, hot: list[np.ndarray], buckets: int) -> Batches:
     hot_keys, spare_bits = pa.array(hot[0]), 63 - buckets.bit_length()
     for batch in in_text_slices(batches, size=BLOCK_BYTES):
         *_, grams = grams_by_order(*tokenize(batch["text"]), size)
-        prefixes, suffixes, counts = summed(grams.prefixes, grams.suffixes, np.ones(len(grams.keys), np.int32))
+        keys, order = in_ascending_order(grams.keys)
+        runs = equal_runs(keys)
+        keys, places, counts = keys[runs[:-1]], order[runs[:-1]], np.diff(runs)
+        suffixes = grams.suffixes[places]
         is_hot = pc.is_in(suffixes, hot_keys).to_numpy(zero_copy_only=False)
-        homes = bucket_of(np.where(is_hot, ngram_keys(prefixes, suffixes), suffixes), buckets)
+        homes = bucket_of(np.where(is_hot, keys, suffixes), buckets)
         # With equal suffixes side by side, the shuffle compresses well.
         order = ascending_order(homes << spare_bits | suffixes & (1 << spare_bits) - 1)
-        columns = {"prefix": prefixes[order], "suffix": suffixes[order], "count": counts[order].astype(np.int32)}
+        columns = {"prefix": grams.prefixes[places[order]], "suffix": suffixes[order], "count": counts[order]}
         yield pa.record_batch(packed(homes[order], **columns))
 
 
-def _total_counts(shorter: pa.Table, partial_counts: Batches, hot: list[np.ndarray]) -> Batches:
-    totals = [np.zeros(0, np.int64)] * 3
-    for batch in partial_counts:
-        totals = summed(*map(np.concatenate, zip(totals, unpacked(batch, "prefix", "suffix", "count"))))
-    suffixes, prefixes, counts = by_key(totals[1], totals[0], totals[2])
-    known = by_key(*map(np.concatenate, zip(hot, unpacked(shorter, "key", "count"))))
-    columns = {"prefix": prefixes, "suffix": suffixes, "count": counts, "suffix_count": look_up(suffixes, *known)}
-    bounds = np.append(np.arange(0, len(counts), _NGRAMS_PER_ROW), len(counts))
-    yield pa.record_batch({name: lists(bounds, values) for name, values in columns.items()})
-
-
-def _backoff_weights(ngrams: list[DataFrame], level: int, totals: Totals) -> DataFrame:
+def _total_counts(
+    shorter: pa.Table, partial_counts: Batches, hot: list[np.ndarray], buckets: int, are_contexts: bool
+) -> Batches:
+    keys = prefixes = suffixes = counts = np.zeros(0, np.int64)
+    for lot in in_large_lots(partial_counts):
+        both = zip((prefixes, suffixes, counts), unpacked(lot, *_PARTIAL_COUNTS))
+        prefixes, suffixes, counts = map(np.concatenate, both)
+        keys, order = in_ascending_order(ngram_keys(prefixes, suffixes))
+        firsts = equal_runs(keys)[:-1]
+        keys, places, counts = keys[firsts], order[firsts], np.add.reduceat(counts[order], firsts)
+        prefixes, suffixes = prefixes[places], suffixes[places]
+    known, known_counts = map(np.concatenate, zip(hot, unpacked(shorter, "key", "count")))
+    suffix_counts = pa.array(known_counts).take(pc.index_in(suffixes, pa.array(known))).fill_null(0).to_numpy()
+
+    # Only as a context does an n-gram need the count of its suffix, and zeros take no room.
+    views = {"ngram": (keys, counts, suffix_counts * are_contexts), "follower": by_key(prefixes, counts, suffix_counts)}
+    for view, (key, count, suffix_count) in views.items():
+        rows = structs(**packed_for_storage(bucket_of(key, buckets), key=key, count=count, suffix_count=suffix_count))
+        yield pa.record_batch({name: rows if name == view else pa.nulls(len(rows), rows.type) for name in views})
+
+
+def _backoff_weights(followers: DataFrame, shorter: DataFrame, level: int, totals: Totals, buckets: int) -> DataFrame:
     """For each context of `level` words, what its discounts save over what its followers leave of the lower order."""
 
-    def loss(count: str, losses: np.ndarray) -> Column:
-        return F.get(F.lit(losses.tolist()), F.least(count, F.lit(len(losses) - 1)).cast("int"))
-
-    contexts = (
-        one_per_row(ngrams[level], "prefix", "count", "suffix_count")
-        .groupBy("prefix")
-        .agg(
-            F.sum("count").alias("total"),
-            F.sum(loss("count", totals.losses[level])).alias("saved"),
-            F.sum("suffix_count").alias("lower_counts"),
-            F.sum(loss("suffix_count", totals.losses[level - 1])).alias("lower_saved"),
-        )
-    )
-    lower_total = F.lit(totals.tokens)
-    if level > 1:
-        # A context is an n-gram of the level below, and knows there the count of its own suffix. Only the padding
-        # before a text is not, and shorter padding occurs just as often.
-        key = F.arrow_udf(lambda *parts: pa.array(ngram_keys(*(part.to_numpy() for part in parts))), "long")
-        shorter = one_per_row(ngrams[level - 1], "prefix", "suffix", "suffix_count")
-        shorter = shorter.select(key("prefix", "suffix").alias("prefix"), "suffix_count")
-        contexts, lower_total = contexts.join(shorter, "prefix", "left"), F.coalesce("suffix_count", "total")
-    left_below = (lower_total - F.col("lower_counts") + F.col("lower_saved")) / lower_total
-    return contexts.select("prefix", F.log10(F.col("saved") / F.col("total") / left_below).alias("backoff"))
-
-
-def packed_entries(ngrams: Sequence[DataFrame], backoffs: Sequence[DataFrame], buckets: int) -> DataFrame:
-    """Model tables as packed rows, each with `key` and `count` or with `context` and `backoff`."""
+    def sum_locally(batches: Batches) -> Batches:
+        for lot in in_large_lots(batches):
+            contexts, counts, lower_counts = unpacked(lot, "key", "count", "suffix_count")
+            saved = totals.losses[level].take(counts, mode="clip")
+            lower_saved = totals.losses[level - 1].take(lower_counts, mode="clip")
+            sums = summed(contexts, counts, lower_counts, saved, lower_saved)
+            yield pa.record_batch(packed(bucket_of(sums[0], buckets), **dict(zip(_CONTEXT_SUMS, sums))))
+
+    def weigh(known: pa.Table, partial_sums: Batches) -> Batches:
+        sums = [np.zeros(0, np.int64)] * len(_CONTEXT_SUMS)
+        for lot in in_large_lots(partial_sums):
+            more = unpacked(lot, *_CONTEXT_SUMS[:3]) + unpacked(lot, *_CONTEXT_SUMS[3:], dtype=np.float64)
+            sums = summed(*map(np.concatenate, zip(sums, more)))
+        contexts, counts, lower_counts, saved, lower_saved = sums
+        lower_total = totals.tokens
+        if level > 1:
+            # A context is an n-gram of the level below, and knows there the count of its own suffix. Only the padding
+            # before a text is not, and shorter padding occurs just as often.
+            suffix_counts = look_up(contexts, *by_key(*unpacked(known, "key", "suffix_count")))
+            lower_total = np.where(suffix_counts > 0, suffix_counts, counts)
+        left_below = (lower_total - lower_counts + lower_saved) / lower_total
+        weights = np.log10(saved / counts / left_below)
+        yield pa.record_batch(packed_for_storage(bucket_of(contexts, buckets), context=contexts, backoff=weights))
+
+    partial_sums = followers.mapInArrow(sum_locally, packed_schema(*_CONTEXT_SUMS))
+    held = shorter if level > 1 else shorter.limit(0)
+    return stream_past(held, partial_sums, "bucket", weigh, packed_schema("context", "backoff"))
+
+
+def _packed_from_lists(
+    ngrams: list[DataFrame], backoffs: list[DataFrame], buckets: int
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The tables of a model that was saved in the older layout, with lists of prefixes, suffixes and counts."""
 
     def pack_counts(batches: Batches) -> Batches:
         for batch in batches:
-            prefixes, suffixes, counts = unpacked(batch, "prefix", "suffix", "count")
+            prefixes, suffixes, counts = (batch[name].flatten().to_numpy() for name in ("prefix", "suffix", "count"))
             keys, counts = by_key(ngram_keys(prefixes, suffixes), counts)
-            yield pa.record_batch(packed(bucket_of(keys, buckets), key=keys, count=counts))
+            yield pa.record_batch(packed_for_storage(bucket_of(keys, buckets), key=keys, count=counts))
 
     def pack_backoffs(batches: Batches) -> Batches:
-        for columns in in_large_lots(batches):
-            keys, weights = by_key(*columns)
-            yield pa.record_batch(packed(bucket_of(keys, buckets), context=keys, backoff=weights))
-
-    counts = reduce(DataFrame.union, ngrams).select("prefix", "suffix", "count")
-    entries = counts.mapInArrow(pack_counts, "bucket long, key array<long>, count array<long>")
-    entries = entries.selectExpr("*", "cast(NULL AS array<long>) AS context", "cast(NULL AS array<double>) AS backoff")
-    for table in backoffs:
-        weights = table.mapInArrow(pack_backoffs, "bucket long, context array<long>, backoff array<double>")
-        entries = entries.unionByName(weights, allowMissingColumns=True)
-    return entries
+        for batch in batches:
+            keys, weights = by_key(batch["prefix"].to_numpy(), batch["backoff"].to_numpy())
+            yield pa.record_batch(packed_for_storage(bucket_of(keys, buckets), context=keys, backoff=weights))
+
+    return (
+        [table.mapInArrow(pack_counts, packed_schema("key", "count")) for table in ngrams],
+        [table.mapInArrow(pack_backoffs, packed_schema("context", "backoff")) for table in backoffs],
+    )

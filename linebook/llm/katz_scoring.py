@@ -13,14 +13,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linebook.llm.arrays import bounds_of, equal_runs, lists, look_up
+from linebook.llm.arrays import bounds_of, equal_runs, look_up
 from linebook.llm.dealing import deal_documents
 from linebook.llm.frames import Batches, store, stream_past, text_or_empty
-from linebook.llm.katz import BLOCK_BYTES, KatzModel, Totals, packed_entries
-from linebook.llm.ngrams import Grams, ascending_order, bucket_of, by_key, grams_by_order, packed, tokenize, unpacked
-
-# The blocks are scored in this many passes, each of which frees its shuffle files for the next.
-PASSES = 4
+from linebook.llm.katz import BLOCK_BYTES, KatzModel, Totals
+from linebook.llm.ngrams import (
+    Grams,
+    bucket_of,
+    by_key,
+    cells,
+    grams_by_order,
+    in_ascending_order,
+    in_large_lots,
+    packed,
+    packed_schema,
+    tokenize,
+    unpacked,
+)
+
+# The blocks are scored in this many passes. Each shuffles the model anew, and frees its shuffle files for the next.
+PASSES = 3
 
 
 def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES, passes: int = PASSES) -> DataFrame:
@@ -56,9 +68,12 @@ def _score_blocks(dealt: DataFrame, model: KatzModel) -> DataFrame:
 
     # Merging repeated rows keeps a block within its size.
     blocks = dealt.repartition("block").groupBy(*dealt.columns).agg(F.count("*").cast("int").alias("copies"))
-    requests = blocks.groupBy("block").applyInArrow(ask, "bucket long, key array<long>, block long")
-    entries = packed_entries(model.ngrams, model.backoffs, buckets)
-    schema = "block long, bucket long, count array<long>, backoff array<double>"
+    requests = blocks.groupBy("block").applyInArrow(ask, f"{packed_schema('key')}, block long")
+    entries = reduce(DataFrame.union, model.ngrams)
+    entries = entries.selectExpr("*", "cast(NULL AS binary) AS context", "cast(NULL AS binary) AS backoff")
+    for table in model.backoffs:
+        entries = entries.unionByName(table, allowMissingColumns=True)
+    schema = f"block long, {packed_schema('tagged_count', 'backoff')}"
     answers = stream_past(entries, requests, "bucket", _answer, schema)
     schema = "doc_id long, n_tokens long, n_known long, score double, unigram_score double, copies int"
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(evaluate, schema)
@@ -76,19 +91,30 @@ def _needed_keys(orders: list[Grams], bounds: np.ndarray) -> list[np.ndarray]:
 
 def _places_among_distinct(keys: np.ndarray) -> np.ndarray:
     """Where each key stands among the distinct ones in ascending order, which is the order of the answers."""
-    order, places = ascending_order(keys), np.zeros(len(keys), np.int32)
-    repeats = np.diff(equal_runs(keys[order]))
+    (ascending, order), places = in_ascending_order(keys), np.zeros(len(keys), np.int32)
+    repeats = np.diff(equal_runs(ascending))
     places[order] = np.repeat(np.arange(len(repeats), dtype=np.int32), repeats)
     return places
 
 
 def _answer(entries: pa.Table, requests: Batches) -> Batches:
-    """The count and the back-off weight of each requested key, in the order of the request; 0 where it has none."""
-    counts, backoffs = (by_key(*unpacked(entries, *names)) for names in (("key", "count"), ("context", "backoff")))
-    for batch in requests:
-        (keys,), bounds = unpacked(batch, "key"), bounds_of(pc.list_value_length(batch["key"]).to_numpy())
-        found = {"count": lists(bounds, look_up(keys, *counts)), "backoff": lists(bounds, look_up(keys, *backoffs))}
-        yield pa.record_batch({"block": batch["block"], "bucket": batch["bucket"]} | found)
+    """The count and the back-off weight of each requested key, in the order of the request; 0 where it has none.
+
+    Few keys have a weight, so only those are sent. The `tagged_count` is twice the count, plus one for such a key.
+    """
+    counts = by_key(*unpacked(entries, "key", "count"))
+    contexts, weights = by_key(*unpacked(entries, "context"), *unpacked(entries, "backoff", dtype=np.float64))
+    is_context = np.ones(len(contexts), np.int8)
+    for lot in in_large_lots(requests):
+        (keys,) = unpacked(lot, "key")
+        bounds = bounds_of(pc.binary_length(lot["key"]).to_numpy() // keys.itemsize)
+        # Keys are found several times faster in ascending order.
+        (ascending, order), tagged = in_ascending_order(keys), np.empty_like(keys)
+        tagged[order] = 2 * look_up(ascending, *counts) + look_up(ascending, contexts, is_context)
+        weighted = np.flatnonzero(tagged & 1 == 1)
+        found = cells(bounds, tagged_count=tagged)
+        found |= cells(np.searchsorted(weighted, bounds), backoff=look_up(keys[weighted], contexts, weights))
+        yield pa.record_batch({name: lot[name].combine_chunks() for name in ("block", "bucket")} | found)
 
 
 def _evaluate(block: pa.Table, answers: pa.Table, totals: Totals) -> pa.Table:
@@ -97,7 +123,9 @@ def _evaluate(block: pa.Table, answers: pa.Table, totals: Totals) -> pa.Table:
     needed = _needed_keys(orders, bounds)
     places = _places_among_distinct(np.concatenate(needed))
     *gram_places, padding_places = np.split(places, bounds_of(list(map(len, needed)))[1:-1])
-    counts, backoffs = unpacked(answers, "count", "backoff")
+    (tagged,), (weights,) = unpacked(answers, "tagged_count"), unpacked(answers, "backoff", dtype=np.float64)
+    counts, backoffs = tagged >> 1, np.zeros(len(tagged))
+    backoffs[tagged & 1 == 1] = weights
 
     def log_shares(level: int, context_counts: np.ndarray | int, otherwise: np.ndarray | float) -> np.ndarray:
         seen = counts[gram_places[level]]

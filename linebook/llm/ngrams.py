@@ -1,8 +1,8 @@
-"""Hashed word n-grams of whole texts, and their transport between tasks as packed lists.
+"""Hashed word n-grams of whole texts, and their transport between tasks in packed rows.
 
 An n-gram is named by a 64-bit `key` that is made from those of its `prefix`, all its words but the last, and of its
-`suffix`, all but the first. A shuffle carries one row of lists for each source and bucket rather than one row for
-each n-gram, which spares most of its time and space.
+`suffix`, all but the first. A shuffle carries one row for each source and bucket rather than one for each n-gram.
+Its cells are binary, which Spark copies whole, where it would convert a list element by element.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,11 +11,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from linebook.llm.arrays import Texts, combine, equal_runs, hash_words, lists
+from linebook.llm.arrays import Texts, bounds_of, combine, equal_runs, hash_words, structs, text_slices
 
 # The token after a text and the padding before it. They hold a space, so no word equals them.
 _END, _START = hash_words(["< end>", "< start>"]).view(np.int64)
 
+# Most counts are small and take one byte. This byte says that the count stands among the large ones instead.
+_LARGE_COUNT = 255
+
+# Parquet is read some thousand rows at a time, so a stored row must stay short.
+_VALUES_PER_STORED_ROW = 1024
+
+_LOT_BYTES = 1 << 24
+_KEYS_IN_CACHE = 1 << 14
+
 
 @dataclass(frozen=True)
 class Grams:
@@ -27,15 +36,22 @@ class Grams:
 
 
 def ngram_keys(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    return combine(prefixes.view(np.uint64), suffixes.view(np.uint64)).view(np.int64)
+    keys = np.empty(len(prefixes), np.uint64)
+    for start in range(0, len(keys), _KEYS_IN_CACHE):
+        part = slice(start, start + _KEYS_IN_CACHE)
+        keys[part] = combine(prefixes[part].view(np.uint64), suffixes[part].view(np.uint64))
+    return keys.view(np.int64)
 
 
 def tokenize(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, with A to Z in lower case, and of each text's end; and where each text begins."""
-    texts = Texts.of(column).lowered()
-    words = texts.words()
-    tokens = np.insert(texts.hashes(words).view(np.int64), words.bounds[1:], _END)
-    return tokens, words.bounds + np.arange(len(texts) + 1)
+    tokens, counts = [], []
+    for part in text_slices(column):
+        texts = Texts.of(column[part]).lowered()
+        words = texts.words()
+        tokens.append(np.insert(texts.hashes(words).view(np.int64), words.bounds[1:], _END))
+        counts.append(words.counts + 1)
+    return np.concatenate(tokens), bounds_of(np.concatenate(counts))
 
 
 def grams_by_order(tokens: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[Grams]:
@@ -54,49 +70,112 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> 32) + (1 << 31)) * buckets >> 32
 
 
+def packed_schema(*names: str) -> str:
+    """The schema of packed rows. Columns whose name ends in `count` hold counts, the others any 64-bit values."""
+    kinds = ("struct<small: binary, large: binary>" if _holds_counts(name) else "binary" for name in names)
+    return ", ".join(["bucket long", *map(" ".join, zip(names, kinds))])
+
+
 def packed(buckets: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
-    """One row for each run of equal `buckets`, which lists the run's values in every column."""
+    """One row for each run of equal `buckets`, which holds the run's values in every column."""
     bounds = equal_runs(buckets)
-    return {"bucket": buckets[bounds[:-1]]} | {name: lists(bounds, values) for name, values in columns.items()}
+    return {"bucket": buckets[bounds[:-1]]} | cells(bounds, **columns)
+
+
+def packed_for_storage(buckets: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+    """Like `packed`, with a long run cut into several rows."""
+    bounds = np.union1d(equal_runs(buckets), np.arange(0, len(buckets), _VALUES_PER_STORED_ROW))
+    return {"bucket": buckets[bounds[:-1]]} | cells(bounds, **columns)
+
+
+def cells(bounds: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """Packed columns whose row `i` holds the values from `bounds[i]` up to `bounds[i + 1]`."""
+    return {name: (_count_cells if _holds_counts(name) else _cells)(bounds, values) for name, values in columns.items()}
+
+
+def unpacked(rows: pa.Table | pa.RecordBatch, *names: str, dtype: type = np.int64) -> list[np.ndarray]:
+    """All values in some packed columns."""
+
+    def values(name: str) -> np.ndarray:
+        chunks = rows[name].chunks if isinstance(rows, pa.Table) else [rows[name]]
+        if not _holds_counts(name):
+            return _values(chunks, dtype)
+        counts = _values([chunk.field("small") for chunk in chunks], np.uint8).astype(np.int64)
+        counts[counts == _LARGE_COUNT] = _values([chunk.field("large") for chunk in chunks], np.int64)
+        return counts
 
+    return list(map(values, names))
 
-def unpacked(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    """All values in some list columns."""
-    columns = (rows[name].combine_chunks() if isinstance(rows, pa.Table) else rows[name] for name in names)
-    return [column.flatten().to_numpy() for column in columns]
 
+def _holds_counts(name: str) -> bool:
+    return name.endswith("count")
 
-def summed(prefixes: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """The prefix, suffix and total count of each distinct n-gram."""
-    keys = ngram_keys(prefixes, suffixes)
-    order = ascending_order(keys)
-    firsts = equal_runs(keys[order])[:-1]
-    return [prefixes[order[firsts]], suffixes[order[firsts]], np.add.reduceat(counts[order], firsts)]
 
+def _cells(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    data = pa.py_buffer(np.ascontiguousarray(values))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
-def in_large_lots(batches: Iterable[pa.RecordBatch], rows: int = 1 << 20) -> Iterator[list[np.ndarray]]:
-    """The columns of about `rows` rows at a time, so that each bucket gets long lists from them."""
-    lot = []
+
+def _count_cells(bounds: np.ndarray, counts: np.ndarray) -> pa.Array:
+    small, large = np.minimum(counts, _LARGE_COUNT).astype(np.uint8), np.flatnonzero(counts >= _LARGE_COUNT)
+    return structs(small=_cells(bounds, small), large=_cells(np.searchsorted(large, bounds), counts[large]))
+
+
+def _values(chunks: list[pa.Array], dtype: type) -> np.ndarray:
+    def content(chunk: pa.Array) -> pa.Buffer:
+        _, offsets, data = chunk.buffers()
+        start, end = np.frombuffer(offsets, np.int32, chunk.offset + len(chunk) + 1)[[chunk.offset, -1]].tolist()
+        return data[start:end]
+
+    filled = (chunk.drop_null().cast(pa.binary()) for chunk in chunks if chunk.null_count < len(chunk))
+    return np.frombuffer(b"".join(map(content, filled)), dtype)
+
+
+def in_large_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Packed rows in tables of about `_LOT_BYTES`, however large or small the batches are."""
+    lot, size = [], 0
     for batch in batches:
-        lot.append(batch)
-        if sum(map(len, lot)) >= rows:
-            yield [column.to_numpy() for column in pa.concat_batches(lot).columns]
-            lot = []
+        step = max(len(batch) * _LOT_BYTES // (4 * batch.nbytes + 1), 1)
+        for start in range(0, len(batch), step):
+            lot.append(batch[start : start + step])
+            size += lot[-1].nbytes
+            if size >= _LOT_BYTES:
+                yield pa.Table.from_batches(lot)
+                lot, size = [], 0
     if lot:
-        yield [column.to_numpy() for column in pa.concat_batches(lot).columns]
+        yield pa.Table.from_batches(lot)
+
+
+def summed(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys in ascending order, and their totals in each column of values."""
+    keys, order = in_ascending_order(keys)
+    firsts = equal_runs(keys)[:-1]
+    return [keys[firsts], *(np.add.reduceat(column[order], firsts) for column in values)]
 
 
 def by_key(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     """The keys in ascending order, and each column of values in that order."""
-    order = ascending_order(keys)
-    return [column[order] for column in (keys, *values)]
+    keys, order = in_ascending_order(keys)
+    return [keys, *(column[order] for column in values)]
 
 
-def ascending_order(keys: np.ndarray) -> np.ndarray:
-    """`np.argsort` for hashes, and several times faster.
+def in_ascending_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`np.sort` and `np.argsort` for hashes, and several times faster.
 
     A plain sort with each key's place in its low bits gets all but a few right, which leaves a merge sort no work.
     """
-    bits = len(keys).bit_length()
-    order = np.sort(keys >> bits << bits | np.arange(len(keys))) & (1 << bits) - 1
-    return order[np.argsort(keys[order], kind="stable")]
+    low_bits = (1 << len(keys).bit_length()) - 1
+    order = keys & ~low_bits
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= low_bits
+    keys = keys[order]
+    if np.any(keys[1:] < keys[:-1]):
+        mended = np.argsort(keys, kind="stable")
+        return keys[mended], order[mended]
+    return keys, order
+
+
+def ascending_order(keys: np.ndarray) -> np.ndarray:
+    return in_ascending_order(keys)[1]

@@ -1,3 +1,4 @@
+import json
 import math
 import zlib
 from collections import Counter, defaultdict
@@ -5,14 +6,15 @@ from functools import cache
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linebook.llm import queries
 from linebook.llm.katz import KatzModel, fit_katz_model, good_turing_losses
 from linebook.llm.katz_scoring import score_texts
-from linebook.llm.ngrams import ascending_order
+from linebook.llm.ngrams import ascending_order, bucket_of, grams_by_order, packed, tokenize, unpacked
 from tests.llm.corpus import documents, lower_ascii, odd_rows, with_clashing_columns, words_of
-from tests.support.frames import assert_rows, dataset_rows
+from tests.support.frames import assert_rows, dataset_rows, frame
 
 START, END = " start", " end"
 
@@ -87,6 +89,31 @@ def test_a_saved_model_scores_the_same(spark, tmp_path):
     assert_rows(scores, [PlainKatz(training, 2).row(*row) for row in rows])
 
 
+def test_a_model_saved_with_list_columns_still_loads(spark, tmp_path):
+    plain, (words, pairs) = PlainKatz(["a b"], 2), grams_by_order(*tokenize(pa.array(["a b"])), 2)
+    lists = "prefix array<long>, suffix array<long>, count array<long>, suffix_count array<long>"
+    for order, grams in enumerate((words, pairs), 1):
+        row = (grams.prefixes.tolist(), grams.suffixes.tolist(), [1] * 3, [order - 1] * 3)
+        frame(spark, [row], lists).write.parquet(f"{tmp_path}/ngrams/order={order}")
+    weights = zip(pairs.prefixes.tolist(), (math.log10(plain.alpha((word,))) for word in (START, "a", "b")))
+    frame(spark, weights, "prefix long, backoff double").write.parquet(f"{tmp_path}/backoffs/order=1")
+    totals = {"texts": 1, "tokens": 3, "vocabulary": 3, "losses": plain.losses, "unseen_mass": plain.alpha(())}
+    (tmp_path / "model.json").write_text(json.dumps({"buckets": 2} | totals))
+
+    rows = [(1, "a b"), (2, "b a new")]
+    scores = score_texts(documents(spark, rows), KatzModel.load(spark, str(tmp_path)))
+    assert_rows(scores, [plain.row(*row) for row in rows])
+
+
+def test_a_packed_entry_takes_about_nine_bytes_and_keeps_any_count():
+    keys, counts = np.sort(np.random.default_rng(0).integers(-(2**63), 2**63, 5_000)), np.ones(5_000, np.int64)
+    counts[::1_000] = [0, 254, 255, 256, 2**40]
+    rows = pa.record_batch(packed(bucket_of(keys, 7), key=keys, count=counts))
+    assert rows["key"].type == pa.binary() and rows.nbytes < 9.2 * len(keys)
+    in_two_chunks = pa.Table.from_batches([rows[:3], rows[3:]])
+    assert np.array_equal(unpacked(in_two_chunks, "key", "count"), [keys, counts])
+
+
 def test_the_probabilities_after_any_context_add_up_to_one():
     plain = PlainKatz(zipf_texts(1, 300) + ["always together"] * 9, order=3)
     for context in [(START, START), (START, "always"), ("w1", "w1"), ("w2", "w3"), ("new", "w1"), ("new", "new")]:
