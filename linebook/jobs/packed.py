append_calls_to_packed_days: make fewer passes over a delivery

Symptom: Appending a delivery to packed days went over its records five times and gathered each day's calls twice.
Evidence: With 2.3 million records, a first delivery was shuffled and copied only to drop repeats that every later step drops anyway, the quarantine scanned it once for each kind of refusal, and a sample for key ranges that the next join discarded repeated the gathering.
Fix: Read a first delivery where it lies, find unusable records and those meant for an unreadable cell in one pass, and deal the added cells by hash.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1161 -> 1058 s, shuffle 5.49 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 2.77 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 5556 -> 4404 s, shuffle 33.54 -> 25.81 GB, spill 0.10 -> 0.00 GB, read 27.44 -> 16.78 GB, longest task 29 -> 47 s, peak JVM execution memory of a task 638 -> 319 MB; with hot keys, at 1 GB of input CPU 1112 -> 978 s, shuffle 5.34 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.75 GB, longest task 15 -> 26 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -22,12 +22,12 @@ from linebook.operators.packed import (
     pack_cells,
     packed_calls,
     packed_to_flat,
+    refused_records,
     unpackable_rows,
     unreadable_cells,
 )
 from linebook.operators.scans import get_row
 from linebook.operators.series import day_key, in_period, key_at
-from linebook.operators.skew import salted_join
 from linebook.sources.datasets import read_call_records
 from linebook.sources.deliveries import apply_once
 from linebook.sources.table import StoredTable, read_table
@@ -67,14 +67,10 @@ def append_packed(spark: SparkSession, source: str, target: str, zone: str) -> S
         return usable_records(records, need_all_fields=True).withColumn(KEY, day_key(zone))
 
     def append(rows: DataFrame, records: DataFrame) -> DataFrame:
-        additions = materialize(pack_cells(records, zone), "added-cells")
+        additions = materialize(pack_cells(records, zone, in_key_ranges=False), "added-cells")
         touched = rows.select(KEY, PACKED_DAY).join(additions, KEY, "left_semi")
         blocked = materialize(unreadable_cells(decode_bundles(touched)).select(KEY), "blocked-days")
-
-        refused = salted_join(with_days(records), blocked, on=[KEY], spread_by=["seq"], how="left_semi")
-        refused = refused.drop(KEY).withColumn("problem", F.lit("unreadable_cell"))
-        rejected = rejected_records(records, need_all_fields=True)
-        table.quarantine("records").add_missing(rejected.unionByName(refused))
+        table.quarantine("records").add_missing(refused_records(records, blocked, zone))
         return append_cells(rows, additions.join(blocked, KEY, "left_anti"))
 
     return apply_once(table, "records", read_call_records(spark, source), append, keys_of=with_days)

@@ -25,9 +25,13 @@ def usable_records(records: DataFrame, need_all_fields: bool = False) -> DataFra
     return usable.where(all_present(CALL_FIELDS)) if need_all_fields else usable
 
 
-def rejected_records(records: DataFrame, need_all_fields: bool = False) -> DataFrame:
-    """The records that `usable_records` leaves out, as they came, each with its `problem`."""
-    return records.withColumn("problem", record_problem(need_all_fields)).where(F.col("problem").isNotNull())
+def rejected_records(records: DataFrame, need_all_fields: bool = False, otherwise: Column | None = None) -> DataFrame:
+    """The records that `usable_records` leaves out, as they came, each with its `problem`.
+
+    A usable record is rejected too if `otherwise` names a problem for it.
+    """
+    problem = record_problem(need_all_fields).otherwise(otherwise)
+    return records.withColumn("problem", problem).where(F.col("problem").isNotNull())
 
 
 def distinct_calls(records: DataFrame, *columns: ColumnOrName) -> DataFrame:

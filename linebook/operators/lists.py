@@ -29,10 +29,11 @@ def gather_pieces(
     return rows.groupBy(*group, "piece").agg(entries["item"].alias("items"))
 
 
-def join_pieces(pieces: DataFrame, ascending: bool = True) -> DataFrame:
+def join_pieces(pieces: DataFrame, ascending: bool = True, in_key_ranges: bool = True) -> DataFrame:
     """One row per `rowkey`, in which the lists and bytes of its pieces are concatenated and their numbers added.
 
-    The pieces meet in key ranges, so a table that is written from the result needs no further shuffle.
+    The pieces meet in key ranges, so a table that is written from the result needs no further shuffle. Spark computes
+    them a second time to find those ranges; turn `in_key_ranges` off if the result is shuffled again anyway.
     """
 
     def joined(column: str, kind: str) -> Column:
@@ -42,7 +43,8 @@ def join_pieces(pieces: DataFrame, ascending: bool = True) -> DataFrame:
         return F.flatten(in_turn) if kind.startswith("array") else F.sum(column)
 
     cells = pieces.drop(KEY, "piece").dtypes
-    return pieces.repartitionByRange(KEY).groupBy(KEY).agg(*(joined(*cell).alias(cell[0]) for cell in cells))
+    dealt = pieces.repartitionByRange(KEY) if in_key_ranges else pieces.repartition(KEY)
+    return dealt.groupBy(KEY).agg(*(joined(*cell).alias(cell[0]) for cell in cells))
 
 
 def concatenated_bytes(parts: Column) -> Column:

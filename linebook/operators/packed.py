@@ -9,9 +9,11 @@ from linebook.functions.keys import TIME_DIGITS, is_series_key, key_time
 from linebook.functions.wire import decode_day, encode_call, encode_day, is_complete, is_unreadable
 from linebook.model import CALL_FIELDS, KEY, PACKED_DAY
 from linebook.operators.bundles import day_pieces, unpack_days, with_call_count
+from linebook.operators.calls import rejected_records
 from linebook.operators.lists import concatenated_bytes, join_pieces, with_piece
 from linebook.operators.ordering import in_order
-from linebook.operators.series import call_key, series_rows
+from linebook.operators.series import call_key, day_key, series_rows
+from linebook.operators.skew import salted_join
 
 
 def is_encodable() -> Column:
@@ -25,17 +27,22 @@ def encode_bundles(bundles: DataFrame) -> DataFrame:
     return with_call_count(bundles).withColumn(PACKED_DAY, cell).drop("calls")
 
 
-def pack_cells(records: DataFrame, zone: str) -> DataFrame:
-    """The packed days, each in ascending `seq`, of the raw records that have all required fields."""
-    return _packed_days(with_piece(records), zone, order="seq")
+def pack_cells(records: DataFrame, zone: str, in_key_ranges: bool = True) -> DataFrame:
+    """The packed days, each in ascending `seq`, of the raw records that have all required fields.
+
+    Copies of a record count once. See `join_pieces` for `in_key_ranges`.
+    """
+    return _packed_days(with_piece(records), zone, order="seq", in_key_ranges=in_key_ranges)
 
 
-def _packed_days(calls: DataFrame, zone: str, order: str, ascending: bool = True) -> DataFrame:
+def _packed_days(
+    calls: DataFrame, zone: str, order: str, ascending: bool = True, in_key_ranges: bool = True
+) -> DataFrame:
     """Each call is encoded while it is still a flat row, so only its bytes are gathered."""
     encoded = calls.where(all_present(CALL_FIELDS)).withColumn("encoded", encode_call())
     pieces, items = day_pieces(encoded, zone, order, F.col("encoded"), ascending), F.col("items")
     cells = F.array_size(items).alias("call_count"), concatenated_bytes(items).alias(PACKED_DAY)
-    return join_pieces(pieces.select(KEY, "piece", *cells), ascending)
+    return join_pieces(pieces.select(KEY, "piece", *cells), ascending, in_key_ranges)
 
 
 def decode_bundles(rows: DataFrame) -> DataFrame:
@@ -71,6 +78,19 @@ def append_cells(rows: DataFrame, additions: DataFrame) -> DataFrame:
     return rows.join(additions, KEY, "full").withColumns(changes).drop("added")
 
 
+def refused_records(records: DataFrame, blocked: DataFrame, zone: str) -> DataFrame:
+    """The raw records that cannot be appended, each with its `problem`, found in one pass.
+
+    They are the unusable ones, and those meant for an unreadable cell, whose keys are in `blocked`.
+    """
+    # The copies of a record share their `seq`, so only the task that read them can spread them.
+    dated = records.withColumns({KEY: day_key(zone), "task": F.spark_partition_id()})
+    days = blocked.select(KEY, F.lit(True).alias("is_blocked"))
+    marked = salted_join(dated, days, on=[KEY], spread_by=["seq", "task"], how="left")
+    unreadable = F.when(F.col("is_blocked"), "unreadable_cell")
+    return rejected_records(marked, need_all_fields=True, otherwise=unreadable).select(*records.columns, "problem")
+
+
 def newest_first(bundles: DataFrame) -> DataFrame:
     """The calls of some bundles, numbered in `position` by key, then descending date, then `stored_position`."""
 

@@ -22,12 +22,14 @@ def apply_once(
 
     The table keeps a receipt for each row of a `feed`, and commits the receipts together with the change. A row that
     has a known `seq` but other content is not applied: it goes to the quarantine `<feed>-conflicts`. `keys_of` gives
-    the keys that some new rows write to, if they are not in the rows already.
+    the keys that some new rows write to, if they are not in the rows already. The new rows may hold copies, which
+    `change` must count once.
     """
     base = table.version()
     receipts = base.receipts.get(feed, [])
-    rows = delivery.distinct().withColumn("_digest", F.xxhash64(F.to_json(F.struct(*sorted(delivery.columns)))))
+    digest = F.xxhash64(F.to_json(F.struct(*sorted(delivery.columns))))
     if receipts:
+        rows = delivery.distinct().withColumn("_digest", digest)
         # Feeds count upwards, so Parquet's statistics skip nearly all older receipts.
         near = F.col("seq").between(*delivery.agg(F.min("seq"), F.max("seq")).first())
         known = table.read_parts(receipts, _RECEIPT).where(near)
@@ -38,7 +40,8 @@ def apply_once(
         table.quarantine(f"{feed}-conflicts").add_missing(conflicts)
         rows = unseen.where(is_new)
     else:
-        rows = materialize(rows, "delivery")
+        # All of a first delivery is new, so it is read where it lies.
+        rows = delivery.withColumn("_digest", digest)
 
     new = rows.select(*delivery.columns)
     receipt = table.write_part(rows.select("seq", "_digest").sortWithinPartitions("seq").write.format("parquet"))

@@ -106,6 +106,27 @@ def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
     jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
 
 
+@contextlib.contextmanager
+def task_totals(spark: SparkSession) -> Iterator[Counter]:
+    """Totals that are filled, at the end of the block, with the rows that its tasks `read`, `sent` and `fetched`.
+
+    The last two count shuffled rows. More are fetched than sent if a stage is computed twice.
+    """
+    totals, context = Counter(), spark.sparkContext._jsc.sc()
+
+    def next_job() -> int:
+        with started_jobs(spark) as jobs:
+            spark.range(1).collect()
+            context.listenerBus().waitUntilEmpty()
+        return jobs[0]
+
+    first, tracker = next_job(), spark.sparkContext.statusTracker()
+    yield totals
+    for number in {stage for job in range(first + 1, next_job()) for stage in tracker.getJobInfo(job).stageIds}:
+        stage = context.statusStore().lastStageAttempt(number)
+        totals.update(read=stage.inputRecords(), sent=stage.shuffleWriteRecords(), fetched=stage.shuffleReadRecords())
+
+
 def physical_plan(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")

@@ -18,6 +18,7 @@ from tests.support.frames import (
     physical_plan,
     record,
     settings,
+    task_totals,
 )
 from tests.support.stops import run_through_stops
 
@@ -198,6 +199,36 @@ def test_appending_adds_no_call_twice_and_leaves_an_unreadable_cell_alone(spark,
     assert_rows(table.quarantine("records").read().select("seq", "problem"), problems)
 
 
+def test_a_first_delivery_is_read_once_each_for_its_receipts_cells_and_quarantine(spark, table, phone_file, tmp_path):
+    table.adopt(phone_file([phone_row(plain.day_key("a", NEXT_DAY), cell=DAMAGED)]))
+    records = [*map(record, range(1_000)), record(1_000, date=NEXT_DAY), record(1_001, pnum="")]
+    with task_totals(spark) as rows:
+        packed.append_packed(spark, parquet_file(tmp_path / "many.parquet", records), table.path, ZONE)
+    assert rows["read"] // len(records) == 3
+    assert rows["sent"] < 100
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_appending_copes_with_odd_records_and_odd_stored_rows(spark, table, phone_file, tmp_path, broadcast_limit):
+    today, tomorrow = plain.day_key("a", MORNING), plain.day_key("a", NEXT_DAY)
+    untouched = [phone_row(tomorrow, cell=DAMAGED), phone_row(None, cell=DAMAGED)] * 2
+    table.adopt(phone_file([*untouched, phone_row(today), phone_row(today, cell=b"", name="twin")]))
+    # The broken dates are made up for the test. The first lies on the day of the damaged cell.
+    dates = ["20171215250000", None, "", "0", "19691231000000", "99999999999999", str(2**63 - 1), str(-(2**63))]
+    refused = [(record(seq, date=date), "bad_date") for seq, date in enumerate(dates, 10)]
+    refused += [(record(2, date=NEXT_DAY), "unreadable_cell"), (record(3, date=NEXT_DAY, kind=None), "missing_field")]
+    refused += [(record(4, pnum=None), "no_number")]
+    source = parquet_file(tmp_path / "odd.parquet", [record(1), *(row for row, _ in refused)] * 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        packed.append_packed(spark, source, table.path, ZONE)
+        packed.append_packed(spark, source, table.path, ZONE)
+
+    cell = plain.pack([CALL])
+    assert_rows(table.read(), [*untouched, phone_row(today, cell=cell), phone_row(today, cell=cell, name="twin")])
+    assert_rows(table.quarantine("records").read(), [(*row, problem) for row, problem in refused])
+    assert_rows(table.quarantine("records-conflicts").read(), [])
+
+
 def test_a_delivery_rewrites_only_the_key_range_of_its_days(spark, delivery, table, phone_file):
     others = [phone_row(str(number), name=str(number**3)) for number in range(20_000)]
     today, tomorrow = plain.day_key("a", MORNING), plain.day_key("a", NEXT_DAY)

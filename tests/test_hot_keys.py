@@ -12,7 +12,7 @@ from linebook.operators.edits import edit_bundles
 from linebook.operators.lists import join_pieces
 from linebook.operators.merge_rules import CallsBySeq
 from linebook.operators.ordering import first_rows, in_order, number_rows
-from linebook.operators.packed import flat_to_packed, pack_cells
+from linebook.operators.packed import flat_to_packed, pack_cells, refused_records
 from linebook.operators.sampling import DRAWS_PER_TASK, sample_keys
 from linebook.operators.series import load_series
 from linebook.operators.skew import salted_join
@@ -27,6 +27,7 @@ from tests.support.frames import (
     physical_plan,
     record,
     settings,
+    task_totals,
     tuples,
 )
 
@@ -124,12 +125,27 @@ def test_a_crowded_day_is_packed_in_pieces_and_comes_out_whole(spark, tiny_tasks
     for result, expected in (
         (pack_days(feed, ZONE), days.items()),
         (pack_cells(feed, ZONE), cells),
+        (pack_cells(feed, ZONE, in_key_ranges=False), cells),
         (flat_to_packed(flat, ZONE), cells),
     ):
         assert "piece" in physical_plan(result)
         assert_rows(result, expected)
 
 
+def test_days_that_need_no_key_order_are_packed_without_repeating_a_stage(spark):
+    feed = frame(spark, [record(seq, pnum=str(seq % 50)) for seq in range(200)])
+    with task_totals(spark) as rows:
+        pack_cells(feed, ZONE, in_key_ranges=False).collect()
+    assert rows["fetched"] == rows["sent"] > 0
+
+
+def test_the_copies_of_one_record_are_checked_against_blocked_days_in_many_tasks(spark, tiny_tasks):
+    copies = spark.range(3_000, numPartitions=32).crossJoin(F.broadcast(frame(spark, [record(1)]))).drop("id")
+    blocked = frame(spark, [(plain.day_key("a", "20171214080000"),)], "rowkey string")
+    with settings(spark, UNCOALESCED):
+        assert largest_share(refused_records(copies, blocked, ZONE)) < 0.4
+
+
 @pytest.mark.parametrize("module", ["bundles", "edits", "merge_rules"])
 def test_the_additions_to_a_hot_bundle_are_deduplicated_and_ordered_in_many_tasks(spark, tiny_tasks, module):
     added = [(seq, "hot" if seq % 3 == 0 else f"k{seq % 100}", (str(seq), "", "", "")) for seq in range(3_000)]
