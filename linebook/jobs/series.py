@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linebook.model import KEY
 from linebook.operators.audits import key_repairs, move_calls
 from linebook.operators.calls import rejected_records
 from linebook.operators.series import (
@@ -12,6 +13,7 @@ from linebook.operators.series import (
     other_party_index,
     scan_other_party,
     statement_lines,
+    with_series_key,
 )
 from linebook.sources.datasets import read_call_records
 from linebook.sources.table import StoredTable, read_table
@@ -35,8 +37,9 @@ def load_calls(spark: SparkSession, source: str, target: str, zone: str) -> Stor
 def merge_calls(spark: SparkSession, source: str, target: str, zone: str) -> StoredTable:
     """Put a delivery of raw records over a table, leaving all other rows and cells alone."""
     records, table = read_call_records(spark, source), StoredTable(spark, target)
-    table.quarantine("records").add_missing(rejected_records(records))
-    return table.put(load_series(records, zone))
+    located = table.locate(with_series_key(records, zone).select(KEY, *records.columns))
+    table.quarantine("records").add_missing(rejected_records(located.keyless.drop(KEY)))
+    return table.put(load_series(records, zone), located=located)
 
 
 def repair_keys(spark: SparkSession, target: str, zone: str) -> StoredTable:

@@ -8,13 +8,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from linebook.functions.cells import all_present
 from linebook.functions.literals import array_literal
 from linebook.operators.ordering import with_cuts_passed
+from linebook.workspace import materialize
 
 _RANGE = "_range"
 _FILE_IN_TABLE = r"data/[0-9a-f]{32}/(_range=\d+/)?[^/]+$"
@@ -26,6 +27,8 @@ class KeyRanges:
 
     first_keys: Mapping[str, str] = field(default_factory=dict)
     touched: Sequence[str] = ()
+    # The rows without a key, if a search for the touched files has set them apart.
+    keyless: DataFrame | None = None
 
     @classmethod
     def touched_by(
@@ -34,11 +37,13 @@ class KeyRanges:
         key: Sequence[str],
         ranges: Mapping[str, str | None],
         scan: Callable[[Sequence[str]], DataFrame],
+        set_keyless_apart: bool = False,
     ) -> "KeyRanges":
         """Find the ranges that hold `keys`. One row for each file is fetched, as when Spark lists them.
 
         The files of a part whose first keys are not known yet are looked at now, once. Only keys of text or bytes
-        without a null part can be placed in a range; any other touches all of them.
+        without a null part can be placed in a range; any other touches all of them. With `set_keyless_apart`, rows
+        with a null in their key touch none instead, and the pass that places the others stores them as `keyless`.
         """
         known = {file: first for file, first in ranges.items() if first is not None}
         unknown, everything = scan([part for part in ranges if part not in known]), cls(touched=list(ranges))
@@ -54,11 +59,15 @@ class KeyRanges:
         if None in known.values():
             return everything
         in_order = cls(dict(sorted(known.items(), key=lambda entry: entry[1])))
-        places = in_order._located(keys, key).select(F.when(all_present(key), F.col(_RANGE)))
-        hit = {index for (index,) in places.distinct().collect()}
+        placed = in_order._located(keys, key).withColumn(_RANGE, F.when(all_present(key), F.col(_RANGE)))
+        if set_keyless_apart:
+            hit, keyless = _hit_and_keyless(placed)
+        else:
+            hit, keyless = {index for (index,) in placed.select(_RANGE).distinct().collect()}, None
         if None in hit:
             return everything
-        return cls(in_order.first_keys, [file for index, file in enumerate(in_order.first_keys) if index in hit])
+        touched = [file for index, file in enumerate(in_order.first_keys) if index in hit]
+        return cls(in_order.first_keys, touched, keyless)
 
     @property
     def kept(self) -> dict[str, str]:
@@ -81,6 +90,14 @@ class KeyRanges:
         return with_cuts_passed(rows, _RANGE, _sortable(key), list(self.first_keys.values())[1:], StringType())
 
 
+def _hit_and_keyless(placed: DataFrame) -> tuple[set[int], DataFrame]:
+    """Store the rows that lie in no range, and note on the way the ranges of all others."""
+    seen = Observation()
+    watched = placed.observe(seen, F.collect_set(_RANGE).alias("hit"))
+    keyless = materialize(watched.where(F.col(_RANGE).isNull()).drop(_RANGE), "keyless")
+    return set(seen.get["hit"]), keyless
+
+
 def _sortable(key: Sequence[str]) -> Column:
     """Whole keys as hex digits, which sort as their bytes do and pass through JSON whatever those bytes are."""
     return F.when(all_present(key), F.concat_ws(" ", *map(F.hex, key)))

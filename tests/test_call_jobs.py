@@ -103,6 +103,32 @@ def test_a_merge_keeps_other_cells_and_quarantines_each_delivery_once(spark, del
     assert_rows(table.quarantine("records").read().select("seq"), [(4,), (5,), (7,)])
 
 
+@pytest.mark.parametrize("unusable", [[], [record(-1, pnum=None)]], ids=["clean", "dirty"])
+def test_a_merge_finds_its_files_and_its_unusable_records_in_one_pass(spark, table, phone_file, tmp_path, unusable):
+    with settings(spark, UNCOALESCED):
+        table.adopt(phone_file([phone_row(str(number), name="ann") for number in range(20)])).compact()
+    records = [record(seq, pnum=f"a{seq}") for seq in range(1_000)]
+    source, files = parquet_file(tmp_path / "many.parquet", records + unusable), set(table.read().inputFiles())
+    with task_totals(spark) as rows:
+        series.merge_calls(spark, source, table.path, ZONE)
+    assert rows["read"] // len(records) == 2
+    # The puts are shuffled to be reduced, merged and laid out between the kept files, but not to be located.
+    assert rows["sent"] // len(records) == 3
+    assert (len(files), len(files - set(table.read().inputFiles()))) == (8, 1)
+    assert (table.read().count(), table.quarantine("records").read().count()) == (1_020, len(unusable))
+
+
+def test_a_merge_copes_with_odd_records_odd_stored_rows_and_an_empty_delivery(spark, table, phone_file, tmp_path):
+    key, untouched = plain.key("a", MORNING), [phone_row(None, name="keyless"), phone_row(""), phone_row("bare")]
+    with settings(spark, UNCOALESCED):
+        table.adopt(phone_file([*untouched, phone_row(key, CALL), phone_row(key, name="twin")])).compact()
+    records = [record(1, dnum="", kind=None), record(2, dnum=None, length="9", kind=None), record(3, date=None)]
+    for name, rows in (("odd", records * 2), ("unusable", records[2:]), ("empty", [])):
+        series.merge_calls(spark, parquet_file(tmp_path / f"{name}.parquet", rows), table.path, ZONE)
+        assert_rows(table.read(), [*untouched, phone_row(key, ("", MORNING, "9", "1"), name="twin")])
+        assert_rows(table.quarantine("records").read(), [(*records[2], "bad_date")])
+
+
 def test_a_repair_overwrites_no_call_and_a_second_one_changes_nothing(spark, table, phone_file):
     def at(pnum: str, key_hour: int, call_hour: int, **cells) -> tuple:
         call = ("x", f"20171214{call_hour:02d}0000", "5", "1")

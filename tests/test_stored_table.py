@@ -73,6 +73,16 @@ def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, tab
     assert_rows(table.read(), [("a", "ann"), ("b", "bea")])
 
 
+def test_a_put_fails_if_the_table_has_changed_since_its_keys_were_located(spark, table):
+    fill(table, 100)
+    late = frame(spark, [("5", "late")], NAMES)
+    located = table.locate(late)
+    table.put(frame(spark, [("5", "early")], NAMES))
+    with pytest.raises(FileExistsError):
+        table.put(late, located=located)
+    assert_rows(table.read().where("name <> '007'"), [("5", "early")])
+
+
 def test_a_batch_is_written_once(spark, table):
     one = frame(spark, [("a", 1)], COUNTS)
     for batch in (Batch("feed", 0), Batch("feed", 1), Batch("feed", 1), Batch("feed", 0), Batch("other", 0)):
