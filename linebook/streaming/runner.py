@@ -1,7 +1,9 @@
 """Starting a stream that feeds a stored table."""
 
-from collections.abc import Callable
+import contextlib
+from collections.abc import Callable, Iterator
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,3 +33,18 @@ def feed_table(
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+@contextlib.contextmanager
+def read_once(rows: DataFrame) -> Iterator[None]:
+    """Let all writes in the block share one read of a micro-batch's source.
+
+    The batch lies on the executors' disks meanwhile, so it need not fit in memory, and a lost part is read again.
+    """
+    # Encoding the columns of so brief a copy costs more than a second read. The session is the stream's own.
+    rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist()

@@ -15,7 +15,7 @@ from linebook.operators.lines import LineFormat, keyed_lines
 from linebook.operators.merge_rules import CallsBySeq, GreatestRow, MergeRule, NewestCells
 from linebook.operators.series import call_puts, day_key
 from linebook.sources.table import Batch, StoredTable
-from linebook.streaming.runner import feed_table
+from linebook.streaming.runner import feed_table, read_once
 
 
 def stream_puts(puts: DataFrame, target: str, columns: Sequence[str], every: str | None = None) -> StreamingQuery:
@@ -43,8 +43,9 @@ def stream_series(records: DataFrame, target: str, zone: str, every: str | None
     rule = NewestCells()
 
     def apply(rows: DataFrame, table: StoredTable, batch: Batch) -> None:
-        table.quarantine("records").append(rejected_records(rows), batch=batch)
-        table.append(rule.combine(rule.stamp(call_puts(rows, zone))), rule, batch)
+        with read_once(rows):
+            table.quarantine("records").append(rejected_records(rows), batch=batch)
+            table.append(rule.combine(rule.stamp(call_puts(rows, zone))), rule, batch)
 
     return feed_table(records, target, apply, every)
 

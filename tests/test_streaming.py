@@ -137,6 +137,27 @@ def test_unusable_records_are_quarantined_batch_by_batch(deliver, table):
     assert_rows(table.quarantine("records").read().select("seq", "problem"), [(2, "no_number"), (3, "bad_date")])
 
 
+def test_a_batch_of_calls_is_read_once_and_leaves_the_session_as_it_was(spark, table, tmp_path):
+    parquet_file(tmp_path / "inbox" / "0.parquet", [record(1), record(2), record(3, pnum=None)])
+    records, before = watch_folder(spark, tmp_path / "inbox", CALL_RECORD_SCHEMA), spark.conf.getAll
+    persisted = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with pytest.raises(StreamingQueryException, match="Stopped"), stopping(iter([True])):
+        upserts.stream_series(records, table.path, ZONE).awaitTermination()
+    query = upserts.stream_series(records, table.path, ZONE)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= persisted
+    assert spark.conf.getAll == before
+
+
+def test_streamed_calls_may_be_incomplete_repeated_or_late_and_batches_empty(deliver, table):
+    job, undated = partial(upserts.stream_series, zone=ZONE), record(9, date=None)
+    for records in ([], [record(5, dnum="", length=None, kind=None)] * 2, [undated] * 2, [record(1, kind=None)]):
+        deliver(job, records)
+    assert_rows(table.compact().read().drop("rowkey"), [("", "20171214080000", "5", None)])
+    assert_rows(table.quarantine("records").read(), [(*undated, "bad_date")] * 2)
+
+
 def test_a_lost_checkpoint_neither_skips_nor_doubles_calls(deliver, table):
     deliver(stream_traffic, [record(1)])
     shutil.rmtree(f"{table.path}/_checkpoint")
