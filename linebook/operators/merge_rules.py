@@ -30,6 +30,10 @@ class MergeRule:
         """Reduce rows to one per key, keeping their columns."""
         raise NotImplementedError
 
+    def deal_for_compaction(self, batches: DataFrame) -> DataFrame:
+        """Spread stored batches over tasks for a `combine` whose result is then sorted by key."""
+        return batches
+
     def carry_over(self, stored: DataFrame, rewritten: DataFrame) -> DataFrame:
         """Give rows that a batch job has rewritten what the rule needs to merge later batches with them."""
         raise ValueError(f"only its stream can write to a table that is merged by {type(self).__name__}; copy it first")
@@ -71,6 +75,10 @@ class NewestCells(MergeRule):
                 newest[stamp] = F.max(stamp)
         return rows.groupBy(*self.key).agg(*(value.alias(column) for column, value in newest.items()))
 
+    def deal_for_compaction(self, batches: DataFrame) -> DataFrame:
+        """One shuffle by key range serves both the merge and the sort. Even a hot key has just one row per batch."""
+        return batches.repartitionByRange(*self.key)
+
     def carry_over(self, stored: DataFrame, rewritten: DataFrame) -> DataFrame:
         """Every cell keeps its place in the write order, so a stale put loses to it whatever was written since."""
         return rewritten.join(stored.select(*self.key, *filter(is_reserved, stored.columns)), list(self.key), "left")

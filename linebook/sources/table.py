@@ -177,7 +177,9 @@ class StoredTable(VersionedFolder):
         base = self.version()
         # A stream that is started again may ask for the `last_batch` of a list that it keeps, so that stays apart.
         apart = base.parts[-1:] if base.applied and not base.merge_rule else []
-        self._store(base, self._merged(replace(base, parts=base.parts[: len(base.parts) - len(apart)])), parts=apart)
+        deal = MergeRule.from_dict(base.merge_rule).deal_for_compaction if base.merge_rule else None
+        rows = self._merged(replace(base, parts=base.parts[: len(base.parts) - len(apart)]), deal)
+        self._store(base, rows, parts=apart)
         return self
 
     def _key(self, version: Version) -> list[str]:

@@ -18,6 +18,7 @@ from tests.support.frames import (
     parquet_file,
     physical_plan,
     settings,
+    task_totals,
 )
 from tests.support.stops import Stopped, stopping
 
@@ -113,6 +114,17 @@ def test_compaction_spares_readers_the_shuffle_and_remembers_the_write_order(spa
     assert_rows(table.read(), [("a", "newest")])
 
 
+def test_streamed_cells_are_compacted_into_key_ranges_by_one_shuffle(spark, table):
+    rule, keys = NewestCells(), [None, "", *map(str, range(98))]
+    for seq, name in ((2, "newer"), (1, "older")):
+        table.append(rule.stamp(frame(spark, [(seq, key, name) for key in keys], f"seq bigint, {NAMES}")), rule)
+    with settings(spark, UNCOALESCED), task_totals(spark) as rows:
+        table.compact()
+    assert rows["sent"] == rows["fetched"] == 2 * len(keys)
+    assert_rows(table.read(), [(key, "newer") for key in keys])
+    assert len(table.read().inputFiles()) == 8
+
+
 @pytest.mark.parametrize("count", [3, 50_000])
 def test_a_put_behaves_alike_on_a_tiny_and_a_large_table(spark, table, count):
     fill(table, count)
